@@ -34,7 +34,7 @@ def in_service(schedule: str, minute: str) -> Column:
 def service_minutes(schedule: str, start: str, end: str) -> Column:
     """The covered minutes from wall minute ``start`` up to, not including, ``end``; 0 if they are reversed."""
     covered = _covered_before(schedule, end) - _covered_before(schedule, start)
-    return F.when(F.col(end) <= F.col(start), 0).otherwise(covered)
+    return F.when(F.col(end) <= F.col(start), 0).when(F.col(end) > F.col(start), covered)
 
 
 def minute_after_service(schedule: str, start: str, minutes: ColumnOrName) -> Column:

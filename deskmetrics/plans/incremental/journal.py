@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmetrics.codes import ROLE_ACTIONS
-from deskmetrics.functions.columns import differs
+from deskmetrics.functions.columns import differs, flag
 from deskmetrics.functions.times import month_of
 from deskmetrics.operators.ordered import ordered_groups
 from deskmetrics.operators.skew import find_hot_groups
@@ -90,8 +90,9 @@ class FirstLevelFlags:
 class DailyAgentCounts:
     """The daily interaction counts of ``active_agents``, kept current by adding and retracting.
 
-    Beside the counts, it stores when each ticket was last assigned and the interactions counted so far.
-    That time only ever moves forward, so an interaction that it has passed never counts again.
+    Beside the counts, it stores when each ticket was last assigned, and the interactions that count or
+    are waiting for their ticket's first assignment. That time only ever moves forward, so an interaction
+    that it has already passed need not be kept.
     """
 
     KEYS = ("date", "user_id", "role_id")
@@ -111,27 +112,34 @@ class DailyAgentCounts:
             "object_id string, role_id string, since timestamp_ntz, previously_since timestamp_ntz",
             ["object_id"],
         )
-        self._counted = BatchTable(
+        self._interactions = BatchTable(
             desk.spark,
-            f"{folder}/counted_interactions",
-            "object_id string, created_at timestamp_ntz, creator_id string, role_id string",
+            f"{folder}/interactions",
+            "object_id string, created_at timestamp_ntz, creator_id string, role_id string, counted_on_arrival int",
         )
 
     def apply(self, delivery: DataFrame, number: int) -> None:
         """Count the delivery's new interactions, and retract those that its role assignments make void."""
         touched = self._advance_assignments(delivery, number)
-        earlier = self._counted.read(last=number - 1)
-        at = F.col("created_at")
+        earlier = self._interactions.read(last=number - 1)
+        counts_now, counted_before = (flag(F.col("created_at") >= F.col(time)) for time in ("since", "previously_since"))
 
-        interactions = manual_entries(delivery, self.as_of).select(*INTERACTION).distinct()
+        delivered = manual_entries(delivery, self.as_of).select(*INTERACTION).distinct()
         busy = find_hot_groups(delivery, ["object_id"], ["created_at"])
-        counting = ordered_groups(interactions, ["object_id"], ["created_at"], busy).join(touched).rows
-        self._counted.append(counting.where(at >= F.col("since")).join(earlier, list(INTERACTION), "left_anti"), number)
+        self._interactions.append(
+            ordered_groups(delivered, ["object_id"], ["created_at"], busy)
+            .join(touched)
+            .rows.where(F.isnull("since") | (counts_now == 1))
+            .join(earlier, list(INTERACTION), "left_anti")
+            .withColumn("counted_on_arrival", counts_now),
+            number,
+        )
 
-        reassigned = touched.where(F.col("since") > F.col("previously_since")).drop("role_id")
-        exposed = ordered_groups(earlier, ["object_id"], ["created_at"]).join(reassigned).rows
-        voided = exposed.where((at >= F.col("previously_since")) & (at < F.col("since")))
-        self._add_to_counts(self._counted.read(number, number), voided, number)
+        reassigned = touched.where(differs("since", "previously_since")).drop("role_id")
+        revised = ordered_groups(earlier, ["object_id"], ["created_at"]).join(reassigned).rows
+        key = (F.to_date("created_at").alias("date"), F.col("creator_id").alias("user_id"), "role_id")
+        added = self._interactions.read(number, number).select(*key, F.col("counted_on_arrival").alias("change"))
+        self._add_to_counts(added.union(revised.select(*key, counts_now - counted_before)), number)
 
     def changes(self, number: int) -> DataFrame:
         """The rows that a delivery inserted, updated or deleted, with their counts before and after."""
@@ -160,13 +168,10 @@ class DailyAgentCounts:
         )
         return self._assigned.changes(number)
 
-    def _add_to_counts(self, added: DataFrame, voided: DataFrame, number: int) -> None:
-        key = (F.to_date("created_at").alias("date"), F.col("creator_id").alias("user_id"), "role_id")
+    def _add_to_counts(self, changes: DataFrame, number: int) -> None:
         stored = self.counts.read(last=number - 1).select(*self.KEYS, F.col("journal_interactions").alias("previous_count"))
         self.counts.upsert(
-            added.select(*key, F.lit(1).alias("change"))
-            .union(voided.select(*key, F.lit(-1)))
-            .groupBy(*self.KEYS)
+            changes.groupBy(*self.KEYS)
             .agg(F.sum("change").alias("change"))
             .where(F.col("change") != 0)
             .join(stored, list(self.KEYS), "left")
