@@ -32,6 +32,11 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def all_once(*named_values: Column) -> Column:
+    """Like :func:`once` for several aliased expressions, each of which becomes a column."""
+    return F.inline(F.array(F.struct(*named_values)))
+
+
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` computed a single time however often ``use`` mentions it."""
     return F.transform(F.array(value), use)[0]

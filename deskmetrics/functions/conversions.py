@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_LOCAL_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d(?:\.\d++)?)?"
+_MINUTE = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d"
+_SECONDS = r"(?::\d\d(?:\.\d+)?)"
 _OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
 
@@ -14,10 +15,13 @@ def convert(text: Column, type_name: str) -> Column:
 
 def _timestamp(text: Column) -> Column:
     """An ISO 8601 date and time, cut to microseconds. It is in UTC unless it has an offset."""
-    zoned = F.when(text.rlike(rf"{_LOCAL_TIME}{_OFFSET}\z"), text).when(
-        text.rlike(rf"{_LOCAL_TIME}\z"), F.concat(text, F.lit("Z"))
+    with_seconds = F.regexp_replace(text, rf"{_MINUTE}(?!:)", "$0:00")
+    completed = (
+        F.when(text.rlike(rf"{_MINUTE}{_SECONDS}{_OFFSET}\z"), text)
+        .when(text.rlike(rf"{_MINUTE}{_SECONDS}?\z"), F.concat(with_seconds, F.lit("Z")))
+        .when(text.rlike(rf"{_MINUTE}{_OFFSET}\z"), with_seconds)
     )
-    return F.regexp_replace(zoned, r"\A(.{16})(?!:)", "$1:00").try_cast("timestamp_ltz")
+    return completed.try_cast("timestamp_ltz")
 
 
 def _boolean(text: Column) -> Column:

@@ -1,11 +1,12 @@
 """Strict reading of a page body, which should be one JSON array of records."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from deskmetrics.functions.columns import ColumnOrName, column, let
 
-_RECORD = "map<string, string>"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
 
@@ -24,14 +25,19 @@ def page_fault(body: ColumnOrName) -> Column:
     )
 
 
-def page_records(body: ColumnOrName) -> Column:
-    """The page's elements as maps of fields, in the order sent; an element that is no object is null.
+def page_records(body: ColumnOrName, fields: Sequence[str] | None = None) -> Column:
+    """The page's elements as records; an element that is no object is null.
 
-    A string value is decoded, and any other value becomes compact JSON text. A page of nothing but
+    A record is a struct of the given ``fields`` or, without any, a map of all its fields in the order
+    sent. A string value is decoded, and any other value becomes compact JSON text. A page of nothing but
     objects is parsed in one go, and only the others element by element.
     """
-    one_by_one = F.transform(element_texts(body), lambda text: F.when(text.startswith("{"), F.from_json(text, _RECORD)))
-    return F.coalesce(_array_of(column(body), _RECORD), one_by_one)
+    body = column(body)
+    record = f"struct<{', '.join(f'`{field}`: string' for field in fields)}>" if fields else "map<string, string>"
+    strings_may_deceive = body.contains('"{') | body.contains(r'"\u007')
+    texts = F.when(strings_may_deceive, element_texts(body)).otherwise(_array_of(body, "string"))
+    one_by_one = F.transform(texts, lambda text: F.when(text.startswith("{"), F.from_json(text, record)))
+    return F.coalesce(_array_of(body, record), one_by_one)
 
 
 def element_texts(body: ColumnOrName) -> Column:

@@ -32,11 +32,11 @@ _DECLARATION = (
 
 # The layout in which the desk writes nearly every payload: blocks of ids and of plain notes. Text
 # that matches is well-formed and has no look-alike elements, so it does not need the XML parser.
-_NOTE = r"<Value>(?:[^<>&\x00-\x08\x0B\x0C\x0E-\x1F￾￿]++|&(?:amp|lt|gt|quot|apos);)*+</Value>"
-_IDS = _parent(_LIST, rf"<{_FRAGMENT}>[\w \t\r\n-]*+</{_FRAGMENT}>")
+_NOTE = r"<Value>(?:[?-\uD7FF -%'-;=\t\r\n]+|[\uE000-\uFFFD\x{10000}-\x{10FFFF}]|&(?:amp|lt|gt|quot|apos);)*+</Value>"
+_IDS = _parent(_LIST, rf"<{_FRAGMENT}>[\w \t\r\n-]*</{_FRAGMENT}>")
 _USUAL_LAYOUT = rf"\A(?:{_DECLARATION})?+{_SPACE}*+{_parent(_ROOT, _parent(_BLOCK, f'{_IDS}|{_NOTE}'))}\z"
 
-_PROLOG = rf"(?s)\A﻿?(?:{_DECLARATION})?(?:{_SPACE}*<!DOCTYPE{_SPACE}[^\[>]++(?:\[.*?\]{_SPACE}*)?>)?"
+_PROLOG = rf"(?s)\A\uFEFF?(?:{_DECLARATION})?(?:{_SPACE}*<!DOCTYPE{_SPACE}[^\[>]++(?:\[.*?\]{_SPACE}*)?>)?"
 _NAMES = "|".join(_PATH)
 _WRONG_CASE_TAG = rf"(</?)(?!(?:{_NAMES})[\s/>])(?=(?i:{_NAMES}|xs_any|_VALUE)[\s/>])"
 _ENVELOPE = "payload-envelope"
@@ -50,7 +50,7 @@ _ENVELOPE_SCHEMA = f"""
 def fragment_texts(payload: ColumnOrName) -> Column:
     """The text of every fragment, in order; null unless the payload is a well-formed XML document."""
     payload = column(payload)
-    matched = F.regexp_extract_all(payload, F.lit(f"<{_FRAGMENT}>([^<]*+)"))
+    matched = F.regexp_extract_all(payload, F.lit(f"<{_FRAGMENT}>([^<]*)"))
     return F.when(payload.rlike(_USUAL_LAYOUT), matched).otherwise(_parse_fragments(payload))
 
 

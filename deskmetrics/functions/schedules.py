@@ -1,67 +1,62 @@
 """Arithmetic on weekly schedules, at a cost that does not depend on how many weeks are spanned.
 
-A schedule is an array of sorted, disjoint ``(start, end)`` spans in minutes since Monday 00:00. Time
-is counted in *wall minutes*: every local day has 1,440 of them, also when the clocks change.
+A *schedule* is a struct of its ``weekly`` minutes and its ``spans``. These are sorted and disjoint, run
+from ``start`` up to ``end`` in minutes since Monday 00:00, and know the covered minutes ``before`` them.
+A *wall minute* is a struct of a ``week`` and a ``minute`` within it. Every local day has 1,440 of them,
+also when the clocks change. Both are passed by column name, as they are read inside loops.
 """
 
-from datetime import datetime
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from deskmetrics.functions.columns import ColumnOrName, column
-from deskmetrics.functions.times import MINUTES_PER_DAY, MINUTES_PER_WEEK, day_number, instant, minute_of_day
-
-_MINUTE_ZERO = datetime(1969, 12, 29)
+from deskmetrics.functions.times import FIRST_MONDAY, MINUTES_PER_DAY, MINUTES_PER_WEEK, instant, minute_of_day, week_number
 
 
 def wall_minute(local_time: ColumnOrName) -> Column:
-    """The number of a local time's minute, counted from a Monday 00:00."""
-    return day_number(local_time).cast("bigint") * MINUTES_PER_DAY + minute_of_day(local_time)
-
-
-def wall_time(minute: ColumnOrName) -> Column:
-    """The local time at which a wall minute begins."""
-    return instant(_MINUTE_ZERO) + F.expr("INTERVAL '1' MINUTE") * column(minute)
+    """The wall minute in which a local time lies."""
+    minute = F.weekday(local_time) * MINUTES_PER_DAY + minute_of_day(local_time)
+    return F.struct(week_number(local_time).alias("week"), minute.alias("minute"))
 
 
-def in_service(schedule: str, minute: str) -> Column:
+def in_service(schedule: str, at: str) -> Column:
     """Whether the schedule covers a wall minute."""
-    of_week = F.pmod(minute, MINUTES_PER_WEEK)
-    return F.exists(schedule, lambda span: (span["start"] <= of_week) & (of_week < span["end"]))
+    minute = F.col(at)["minute"]
+    return F.exists(F.col(schedule)["spans"], lambda span: (span["start"] <= minute) & (minute < span["end"]))
 
 
 def service_minutes(schedule: str, start: str, end: str) -> Column:
     """The covered minutes from wall minute ``start`` up to, not including, ``end``; 0 if they are reversed."""
-    covered = _covered_before(schedule, end) - _covered_before(schedule, start)
-    return F.when(F.col(end) <= F.col(start), 0).when(F.col(end) > F.col(start), covered)
+    first, last = F.col(start), F.col(end)
+    return F.aggregate(
+        F.col(schedule)["spans"],
+        (last["week"] - first["week"]) * F.col(schedule)["weekly"],
+        lambda total, span: total + (_clamp(last["minute"], span) - _clamp(first["minute"], span)),
+        lambda total: F.when(total < 0, 0).otherwise(total),
+    )
 
 
-def minute_after_service(schedule: str, start: str, minutes: ColumnOrName) -> Column:
-    """The earliest wall minute by which a positive number of covered minutes has passed since ``start``.
+def time_after_service(schedule: str, start: str, minutes: ColumnOrName) -> Column:
+    """The earliest local time by which a positive number of covered minutes has passed since ``start``.
 
     It is null for an empty schedule.
     """
-    weekly = F.nullifzero(F.aggregate(schedule, F.lit(0), lambda total, span: total + _length(span)))
-    last_needed = _covered_before(schedule, start) + column(minutes) - 1
-
-    def spend(state: Column, span: Column) -> Column:
-        reached = F.when(state["left"] > 0, span["start"] + state["left"]).otherwise(state["reached"])
-        return F.struct((state["left"] - _length(span)).alias("left"), reached.alias("reached"))
-
-    final_week = F.struct((F.pmod(last_needed, weekly) + 1).alias("left"), F.lit(None).cast("bigint").alias("reached"))
-    return F.floor(last_needed / weekly) * MINUTES_PER_WEEK + F.aggregate(schedule, final_week, spend)["reached"]
-
-
-def _covered_before(schedule: str, minute: str) -> Column:
-    weeks, of_week = F.floor(F.col(minute) / MINUTES_PER_WEEK), F.pmod(minute, MINUTES_PER_WEEK)
+    spans, weekly, first = F.col(schedule)["spans"], F.col(schedule)["weekly"], F.col(start)
 
-    def add(total: Column, span: Column) -> Column:
-        this_week = F.greatest(F.least(of_week, span["end"]) - span["start"], F.lit(0))
-        return total + weeks * _length(span) + this_week
+    def end_of_covered_minute(index: Column) -> Column:
+        of_week = index % weekly
+        span = F.element_at(F.filter(spans, lambda span: span["before"] <= of_week), -1)
+        week = first["week"] + F.floor(index / weekly)
+        return week * MINUTES_PER_WEEK + span["start"] + (of_week - span["before"]) + 1
 
-    return F.aggregate(schedule, F.lit(0).cast("bigint"), add)
+    due = F.aggregate(
+        spans,
+        column(minutes) - 1,
+        lambda index, span: index + (_clamp(first["minute"], span) - span["start"]),
+        end_of_covered_minute,
+    )
+    return F.when(weekly > 0, instant(FIRST_MONDAY) + F.expr("INTERVAL '1' MINUTE") * due)
 
 
-def _length(span: Column) -> Column:
-    return span["end"] - span["start"]
+def _clamp(minute: Column, span: Column) -> Column:
+    return F.least(F.greatest(minute, span["start"]), span["end"])

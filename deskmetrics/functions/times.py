@@ -1,6 +1,6 @@
 """Arithmetic on zone-less timestamps that hold UTC. Nothing here depends on the session's time zone."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from deskmetrics.functions.columns import ColumnOrName, column
 MINUTES_PER_DAY = 24 * 60
 MINUTES_PER_WEEK = 7 * MINUTES_PER_DAY
 
+FIRST_MONDAY = datetime(1970, 1, 5)
 _EPOCH = datetime(1970, 1, 1)
 
 
@@ -30,9 +31,14 @@ def iso_weekday(time: ColumnOrName) -> Column:
     return F.weekday(time) + 1
 
 
-def day_number(time: ColumnOrName) -> Column:
-    """Days since a fixed Monday, so that dividing by 7 gives the week and the day within it."""
-    return F.unix_date(F.to_date(time)) + _EPOCH.weekday()
+def week_number(time: ColumnOrName) -> Column:
+    """Whole weeks since ``FIRST_MONDAY``."""
+    return F.floor((F.unix_date(F.to_date(time)) - (FIRST_MONDAY - _EPOCH).days) / 7)
+
+
+def period_number(time: ColumnOrName, length: timedelta) -> Column:
+    """Which of the consecutive periods of ``length``, a whole number of seconds, holds ``time``."""
+    return F.floor(whole_seconds(instant(datetime.min), time) / length.total_seconds())
 
 
 def minute_of_day(time: ColumnOrName) -> Column:
@@ -55,11 +61,6 @@ def whole_days(start: ColumnOrName, end: ColumnOrName) -> Column:
     return (whole_seconds(start, end) / 86_400).cast("int")
 
 
-def epoch_seconds(time: ColumnOrName) -> Column:
-    """Whole seconds since 1970."""
-    return whole_seconds(instant(_EPOCH), time)
-
-
 def to_local(time: ColumnOrName, zone: ColumnOrName) -> Column:
     """The wall-clock time in an IANA zone, which may differ from row to row."""
     return F.convert_timezone(F.lit("UTC"), column(zone), time)

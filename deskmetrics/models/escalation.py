@@ -8,7 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskmetrics.models.features import HASHED_FEATURES, category_terms, split_by_creation
+from deskmetrics.models.features import HASHED_FEATURES, category_terms, split_by_creation, stored
 from deskmetrics.periods import DEFAULT_AS_OF
 from deskmetrics.plans.kpis.first_level import first_level_tickets
 from deskmetrics.plans.tickets import ticket_type
@@ -21,7 +21,11 @@ PENALTY = 4.0
 
 
 def escalation_risk_model(
-    spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF, train_before: datetime | None = None
+    spark: SparkSession,
+    source: Source,
+    as_of: datetime = DEFAULT_AS_OF,
+    output: str | None = None,
+    train_before: datetime | None = None,
 ) -> DataFrame:
     """Score the later closed first-level tickets with their probability of escalation, next to the outcome.
 
@@ -45,5 +49,5 @@ def escalation_risk_model(
         labelCol="is_escalated", weightCol="count", regParam=PENALTY / size, standardization=False, maxIter=30, tol=1e-4
     )
     model = learner.fit(hasher.transform(earlier.groupBy("terms", "is_escalated").count()))
-    scored = model.transform(hasher.transform(later))
+    scored = stored(model, spark, output, "escalation_risk_model").transform(hasher.transform(later))
     return scored.select("ticket_id", "is_escalated", vector_to_array(F.col("probability"))[1].alias("risk"))

@@ -2,14 +2,15 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml import Model
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmetrics.codes import CHANNELS
 from deskmetrics.functions.times import instant
 from deskmetrics.plans.history.entries import action_in, with_role_and_user
 from deskmetrics.plans.tickets import ticket_type
-from deskmetrics.session import checkpoint
+from deskmetrics.session import checkpoint, output_folder
 from deskmetrics.sources.desk import Desk
 
 # Categories are hashed into this many slots, so that null and unseen values need no dictionary.
@@ -28,6 +29,16 @@ def with_creation_facts(desk: Desk, tickets: DataFrame) -> DataFrame:
     return tickets.join(creations, "object_id", "left").withColumn("ticket_type", ticket_type())
 
 
+def stored(model: Model, spark: SparkSession, output: str | None, name: str) -> Model:
+    """Save a trained model as ``<output>/<name>`` for later use, and load it back.
+
+    The loaded model lacks the training summary, which would otherwise travel to every scoring task.
+    """
+    location = f"{output_folder(spark, output)}/{name}"
+    model.write().overwrite().save(location)
+    return type(model).load(location)
+
+
 def category_terms(*features: tuple[str, ...]) -> Column:
     """An array with one text per feature, which names the feature's columns and their values in this row."""
     return F.array(*(F.to_json(F.struct(*names), {"ignoreNullFields": "false"}) for names in features)).alias("terms")

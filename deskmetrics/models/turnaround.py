@@ -7,7 +7,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskmetrics.models.features import HASHED_FEATURES, category_terms, split_by_creation, with_creation_facts
+from deskmetrics.models.features import HASHED_FEATURES, category_terms, split_by_creation, stored, with_creation_facts
 from deskmetrics.operators.joins import broadcast_if_small
 from deskmetrics.periods import DEFAULT_AS_OF
 from deskmetrics.plans.business_time.profiles import LEVEL_KEYS, sla_profiles
@@ -29,7 +29,11 @@ PENALTY = 10.0
 
 
 def turnaround_model(
-    spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF, train_before: datetime | None = None
+    spark: SparkSession,
+    source: Source,
+    as_of: datetime = DEFAULT_AS_OF,
+    output: str | None = None,
+    train_before: datetime | None = None,
 ) -> DataFrame:
     """Predict the business hours of the later tickets from what is known at creation, next to the actual hours.
 
@@ -52,6 +56,7 @@ def turnaround_model(
 
     hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES)
     learner = LinearRegression(loss="huber", epsilon=1.1, regParam=PENALTY / size, standardization=False, maxIter=30, tol=1e-4)
-    scored = learner.fit(hasher.transform(earlier)).transform(hasher.transform(later))
+    model = learner.fit(hasher.transform(earlier))
+    scored = stored(model, spark, output, "turnaround_model").transform(hasher.transform(later))
     within_experience = F.greatest(F.least("prediction", F.lit(greatest)), F.lit(least))
     return scored.select("ticket_id", "actual_hours", F.expm1(within_experience).alias("predicted_hours"))

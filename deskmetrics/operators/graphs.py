@@ -8,7 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskmetrics.operators.joins import broadcast_if_small
@@ -20,28 +20,25 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     """Weighted PageRank: ``node`` and ``score``. A node without outgoing edges passes its score to all nodes."""
     edges = checkpoint(edges.select("src", "dst", "weight"))
     ends = edges.select(F.col("src").alias("node"), "weight").union(edges.select("dst", F.lit(0)))
-    nodes = checkpoint(ends.groupBy("node").agg(F.sum("weight").alias("out_weight")))
+    nodes = ends.groupBy("node").agg(F.sum("weight").alias("out_weight"))
     is_sink = F.col("out_weight") == 0
     size, sinks = nodes.agg(F.count("*"), F.count_if(is_sink)).first()
-    if size == 0:
-        return nodes.select("node", F.lit(0.0).alias("score"))
 
     outgoing = ordered_groups(edges, ["src"], ["dst"])
-    scores, sunk = nodes.withColumn("score", F.lit(1 / size)), sinks / size
-    for _ in range(iterations):
+    scores = nodes.withColumn("score", F.try_divide(F.lit(1), F.lit(size)))
+    for _ in range(iterations if size else 0):
+        scores = checkpoint(scores)
+        sunk = scores.where(is_sink).agg(F.sum("score")).scalar() if sinks else F.lit(0.0)
         senders = scores.select(F.col("node").alias("src"), F.try_divide("score", "out_weight").alias("per_weight"))
         received = outgoing.join(broadcast_if_small(senders, size)).rows.select(
             F.col("dst").alias("node"), (damping * F.col("per_weight") * F.col("weight")).alias("score")
         )
-        totals = Observation()
-        scores = checkpoint(
-            nodes.withColumn("score", F.lit((1 - damping + damping * sunk) / size))
+        scores = (
+            scores.withColumn("score", (1 - damping + damping * sunk) / size)
             .unionByName(received, allowMissingColumns=True)
             .groupBy("node")
             .agg(F.max("out_weight").alias("out_weight"), F.sum("score").alias("score"))
-            .observe(totals, F.sum(F.when(is_sink, F.col("score")).otherwise(0.0)).alias("sunk"))
         )
-        sunk = totals.get["sunk"]
     return scores.select("node", "score")
 
 

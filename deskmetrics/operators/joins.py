@@ -15,8 +15,8 @@ def broadcast_limit(spark: SparkSession) -> int:
 def broadcast_if_small(table: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Mark a derived lookup table for broadcast if it proves small; otherwise leave it to a shuffle join.
 
-    Spark's own estimate for the result of a join or an aggregate is far too high, so it would shuffle
-    the large side before finding out. ``max_rows`` is a bound that the caller has counted already.
+    Spark's own estimate for a derived table is often far too high, and then it shuffles the large side
+    before it finds out. ``max_rows`` is a bound that the caller has counted already.
     Without it the table is read up to the limit, and those rows are reused rather than computed again.
     """
     limit = broadcast_limit(table.sparkSession)

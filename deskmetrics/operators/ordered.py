@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from deskmetrics.functions.columns import ColumnOrName, column, once
+from deskmetrics.functions.columns import ColumnOrName, column
 from deskmetrics.operators.skew import HotGroups, find_hot_groups
 
 _SLICE = "_slice"
@@ -165,7 +165,7 @@ def ordered_groups(
     if hot is None:
         hot = find_hot_groups(rows, keys, order)
     if hot:
-        rows = rows.withColumn(_SLICE, once(hot.slice_of(keys, order)))
+        rows = hot.with_slice(rows, keys, order, _SLICE)
     return OrderedGroups(rows, tuple(keys), tuple(order), hot)
 
 

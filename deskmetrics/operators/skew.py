@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deskmetrics.functions.columns import once
+
 SLICE_ROWS_SETTING = "spark.deskmetrics.minSliceRows"
 DEFAULT_SLICE_ROWS = 50_000
 
@@ -35,16 +37,17 @@ class HotGroups:
     def __bool__(self) -> bool:
         return bool(self.key_hashes)
 
-    def slice_of(self, keys: Sequence[str], order: Sequence[str]) -> Column:
-        """0 for a row of an ordinary group; in a hot group, a number from 1 that never falls along ``order``."""
-        point = _point(order[: self.cut_width])
-        strides = F.lit([1 << bit for bit in reversed(range(self.cut_count.bit_length()))])
-
-        def advance(passed: Column, stride: Column) -> Column:
-            return F.when(F.try_element_at(self.cuts, passed + stride) <= point, passed + stride).otherwise(passed)
-
-        cuts_passed = F.aggregate(strides, F.lit(0), advance)
-        return F.when(self._is_hot(keys), cuts_passed + 1).otherwise(0)
+    def with_slice(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+        """Add the column ``name``: 0 in an ordinary group; in a hot one, 1 plus the cuts at or before the row.
+
+        The cuts are found by a binary search, one projection per step, which keeps it in generated code.
+        """
+        point, number = _point(order[: self.cut_width]), F.col(name)
+        rows = rows.withColumn(name, self._is_hot(keys).cast("int"))
+        for bit in reversed(range(self.cut_count.bit_length())):
+            passed = (number > 0) & (F.try_element_at(self.cuts, number + (2**bit - 1)) <= point)
+            rows = rows.withColumn(name, F.when(passed, number + 2**bit).otherwise(number))
+        return rows.withColumn(name, once(number))
 
     def slices_of(self, keys: Sequence[str]) -> Column:
         """All slice numbers that the rows of a group can have."""

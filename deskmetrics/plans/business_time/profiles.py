@@ -1,6 +1,8 @@
 """From a ticket's service agreement and priority to a weekly schedule and its time zone."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskmetrics.functions.times import MINUTES_PER_DAY, MINUTES_PER_WEEK
@@ -29,16 +31,16 @@ def working_hours(desk: Desk, midnight_is_end_of_day: bool = False) -> DataFrame
     shifts count as working time. An end at 24:00 wraps to 00:00 unless ``midnight_is_end_of_day``.
     """
 
-    def weekly(aggregate: str, minute: str, wrap: bool):
-        days = (f"{aggregate}(IF(weekday = {weekday}, {minute}, NULL))" for weekday in range(1, 8))
-        return F.array(*(F.expr(f"pmod({day}, {MINUTES_PER_DAY})" if wrap else day) for day in days))
+    def by_weekday(aggregate: str, minute: str, modulus: int) -> Column:
+        days = (f"{aggregate}({minute}) FILTER (WHERE weekday = {weekday}) % {modulus}" for weekday in range(1, 8))
+        return F.expr(f"array({', '.join(days)})")
 
     return (
         _complete_shifts(desk)
         .groupBy("profile_object_id")
         .agg(
-            weekly("min", "start_minute", wrap=True).alias("opens"),
-            weekly("max", "end_minute", wrap=not midnight_is_end_of_day).alias("closes"),
+            by_weekday("min", "start_minute", MINUTES_PER_DAY).alias("opens"),
+            by_weekday("max", "end_minute", MINUTES_PER_DAY + (1 if midnight_is_end_of_day else 0)).alias("closes"),
         )
     )
 
@@ -47,7 +49,8 @@ def working_hours_by_level(desk: Desk, midnight_is_end_of_day: bool = False) ->
     """A lookup with one row per agreement, priority and profile: its zone and working hours.
 
     ``levels`` counts the service levels behind the row, and ``profiles`` the rows for its agreement and
-    priority.
+    priority. ``minutes_before`` and ``days_before`` hold the working minutes and days of the week's first
+    0 to 7 days.
     """
     levels = (
         sla_profiles(desk)
@@ -55,12 +58,17 @@ def working_hours_by_level(desk: Desk, midnight_is_end_of_day: bool = False) ->
         .agg(F.count("*").cast("int").alias("levels"))
         .withColumn("profiles", F.count("*").over(Window.partitionBy(*LEVEL_KEYS)))
     )
-    hours = working_hours(desk, midnight_is_end_of_day)
-    return broadcast_if_small(levels.join(hours, "profile_object_id", "left").drop("profile_object_id"))
+    hours = levels.join(working_hours(desk, midnight_is_end_of_day), "profile_object_id", "left")
+    lengths = F.zip_with("closes", "opens", lambda closes, opens: closes - opens)
+    totals = {
+        "minutes_before": _weekday_totals(lengths, lambda length: F.coalesce(length, F.lit(0))),
+        "days_before": _weekday_totals(lengths, lambda length: length.isNotNull().cast("int")),
+    }
+    return broadcast_if_small(hours.withColumns(totals).drop("profile_object_id"))
 
 
 def service_schedules(desk: Desk) -> DataFrame:
-    """Per profile, its true ``schedule``: sorted, disjoint spans of minutes since Monday 00:00.
+    """Per profile, the ``weekly`` minutes and the ``spans`` of its true schedule.
 
     Overlapping shifts are merged, a night shift runs into the next day, and Sunday night into Monday.
     """
@@ -69,14 +77,16 @@ def service_schedules(desk: Desk) -> DataFrame:
     start, end = day_start + F.col("start_minute"), day_start + F.col("end_minute") + overnight
     this_week = F.struct(start.alias("start"), F.least(end, F.lit(MINUTES_PER_WEEK)).alias("end"))
     next_week = F.struct(F.lit(0).alias("start"), (end - MINUTES_PER_WEEK).alias("end"))
-    earlier = Window.partitionBy("profile_object_id").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("profile_object_id").orderBy("start", "end")
+    earlier, length = in_order.rowsBetween(Window.unboundedPreceding, -1), F.col("end") - F.col("start")
     return (
         _complete_shifts(desk)
         .select("profile_object_id", F.inline(F.array(this_week, next_week)))
         .withColumn("start", F.greatest("start", F.max("end").over(earlier)))
         .where(F.col("start") < F.col("end"))
+        .withColumn("span", F.struct("start", "end", (F.sum(length).over(in_order) - length).alias("before")))
         .groupBy("profile_object_id")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("schedule"))
+        .agg(F.sum(length).alias("weekly"), F.sort_array(F.collect_list("span")).alias("spans"))
     )
 
 
@@ -91,8 +101,17 @@ def schedules_by_level(desk: Desk) -> DataFrame:
         .agg(F.min(F.struct("profile_id", "profile_object_id", "zone")).alias("profile"))
         .select(*LEVEL_KEYS, "profile.*")
     )
-    scheduled = chosen.join(service_schedules(desk), "profile_object_id", "left").drop("profile_object_id")
-    return broadcast_if_small(scheduled.withColumn("schedule", F.coalesce("schedule", F.array())))
+    scheduled = chosen.join(service_schedules(desk), "profile_object_id", "left")
+    schedule = F.struct(F.zeroifnull("weekly").alias("weekly"), F.coalesce("spans", F.array()).alias("spans"))
+    return broadcast_if_small(scheduled.select(*LEVEL_KEYS, "profile_id", "zone", schedule.alias("schedule")))
+
+
+def _weekday_totals(days: Column, amount: Callable[[Column], Column]) -> Column:
+    def total(count: Column) -> Column:
+        summed = F.aggregate(F.slice(days, F.lit(1), count), F.lit(0), lambda so_far, day: so_far + amount(day))
+        return F.coalesce(summed, F.lit(0))
+
+    return F.transform(F.sequence(F.lit(0), F.lit(7)), total)
 
 
 def _complete_shifts(desk: Desk) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmetrics.codes import PAUSES
-from deskmetrics.functions.columns import ColumnOrName
-from deskmetrics.functions.schedules import in_service, minute_after_service, service_minutes, wall_minute, wall_time
-from deskmetrics.functions.times import instant, iso_weekday, month_of, to_local, whole_seconds
+from deskmetrics.functions.columns import ColumnOrName, all_once, once
+from deskmetrics.functions.schedules import in_service, service_minutes, time_after_service, wall_minute
+from deskmetrics.functions.times import instant, month_of, to_local, whole_seconds
 from deskmetrics.operators.ordered import Following
 from deskmetrics.periods import DEFAULT_AS_OF, look_back_start
 from deskmetrics.plans.business_time.profiles import LEVEL_KEYS, schedules_by_level
@@ -25,16 +25,17 @@ TARGET_MINUTES = MappingProxyType({1: 240, 2: 480, 3: 1_440})
 OTHER_TARGET_MINUTES = 2_400
 
 
-def with_service_minutes(
-    scheduled: DataFrame, start: ColumnOrName, end: ColumnOrName, name: str = "service_minutes"
-) -> DataFrame:
-    """Add the service minutes between two UTC instants to rows that have a ``zone`` and a ``schedule``."""
-    return (
-        scheduled.withColumns({"_start": to_local(start, "zone"), "_end": to_local(end, "zone")})
-        .withColumns({"_start": wall_minute("_start"), "_end": wall_minute("_end")})
-        .withColumn(name, service_minutes("schedule", "_start", "_end"))
-        .drop("_start", "_end")
-    )
+def with_wall_minutes(scheduled: DataFrame, **instants: ColumnOrName) -> DataFrame:
+    """Add the wall minute of each UTC instant, under its keyword, to rows that have a ``zone``."""
+    local = {f"_local_{name}": to_local(time, "zone") for name, time in instants.items()}
+    minutes = (wall_minute(time).alias(name) for name, time in zip(instants, local))
+    return scheduled.withColumns(local).select("*", all_once(*minutes)).drop(*local)
+
+
+def with_service_minutes(scheduled: DataFrame, start: ColumnOrName, end: ColumnOrName) -> DataFrame:
+    """Add the ``service_minutes`` between two UTC instants to rows that have a ``zone`` and a ``schedule``."""
+    spans = with_wall_minutes(scheduled, first_minute=start, end_minute=end)
+    return spans.withColumn("service_minutes", service_minutes("schedule", "first_minute", "end_minute"))
 
 
 def service_turnaround(spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -67,9 +68,9 @@ def turnaround_net_of_pauses(spark: SparkSession, source: Source, as_of: datetim
         .where(F.col("began_at") < F.col("ended_at"))
     )
     paused = (
-        with_service_minutes(pauses.join(schedules, LEVEL_KEYS), "began_at", "ended_at", "minutes")
+        with_service_minutes(pauses.join(schedules, LEVEL_KEYS), "began_at", "ended_at")
         .groupBy("object_id")
-        .agg(F.count("*").alias("pauses"), F.sum("minutes").alias("paused_minutes"))
+        .agg(F.count("*").alias("pauses"), F.sum("service_minutes").alias("paused_minutes"))
     )
     return (
         with_service_minutes(tickets.join(schedules, LEVEL_KEYS), "created_at", "closed_at")
@@ -147,14 +148,14 @@ def sla_due_times(
     if min((other_target_minutes, *target_minutes.values())) < 1:
         raise ValueError("Targets must be at least one minute.")
     by_priority = (F.when(F.col("priority") == priority, minutes) for priority, minutes in target_minutes.items())
-    tickets = _arrivals(Desk.open(spark, source), as_of)
+    tickets = _recent_scheduled(Desk.open(spark, source), as_of)
     return (
         with_service_minutes(tickets, "created_at", F.coalesce("closed_at", instant(as_of)))
         .withColumn("target_minutes", F.coalesce(*by_priority, F.lit(other_target_minutes)))
         .select(
             "ticket_id",
             "target_minutes",
-            wall_time(minute_after_service("schedule", "created_minute", "target_minutes")).alias("due_local"),
+            time_after_service("schedule", "first_minute", "target_minutes").alias("due_local"),
             (F.col("service_minutes") > F.col("target_minutes")).alias("breached"),
         )
     )
@@ -162,10 +163,12 @@ def sla_due_times(
 
 def arrival_heatmap(spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Ticket arrivals per time profile, local weekday and hour, and how many came outside service hours."""
+    hour_of_week = (F.col("arrival.minute") / 60).cast("int")
+    weekday, hour = (hour_of_week / 24).cast("int") + 1, hour_of_week % 24
     return (
-        _arrivals(Desk.open(spark, source), as_of)
-        .withColumn("outside", ~in_service("schedule", "created_minute"))
-        .groupBy("profile_id", iso_weekday("created_local").alias("weekday"), F.hour("created_local").alias("hour"))
+        with_wall_minutes(_recent_scheduled(Desk.open(spark, source), as_of), arrival="created_at")
+        .withColumn("outside", once(~in_service("schedule", "arrival")))
+        .groupBy("profile_id", weekday.alias("weekday"), hour.alias("hour"))
         .agg(F.count("*").alias("tickets"), F.count_if("outside").alias("outside_service"))
     )
 
@@ -174,11 +177,5 @@ def _recent_closed(desk: Desk, as_of: datetime) -> DataFrame:
     return desk["tickets"].where(in_look_back(as_of) & F.isnotnull("closed_at"))
 
 
-def _arrivals(desk: Desk, as_of: datetime) -> DataFrame:
-    return (
-        desk["tickets"]
-        .where(in_look_back(as_of))
-        .join(schedules_by_level(desk), LEVEL_KEYS)
-        .withColumn("created_local", to_local("created_at", "zone"))
-        .withColumn("created_minute", wall_minute("created_local"))
-    )
+def _recent_scheduled(desk: Desk, as_of: datetime) -> DataFrame:
+    return desk["tickets"].where(in_look_back(as_of)).join(schedules_by_level(desk), LEVEL_KEYS)

@@ -11,11 +11,13 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskmetrics.functions.times import day_number, minute_of_day, month_of, to_local, whole_seconds
+from deskmetrics.functions.columns import all_once
+from deskmetrics.functions.times import minute_of_day, month_of, to_local, week_number, whole_seconds
 from deskmetrics.operators.ranking import exact_percentiles
 from deskmetrics.periods import CALENDAR_END, CALENDAR_START, DEFAULT_AS_OF
 from deskmetrics.plans.business_time.profiles import LEVEL_KEYS, working_hours_by_level
 from deskmetrics.plans.tickets import in_look_back
+from deskmetrics.session import checkpoint
 from deskmetrics.sources.desk import Desk, Source
 
 _LOCAL_TIMES = ("start_local", "end_local", "start_offset_min", "end_offset_min")
@@ -35,6 +37,7 @@ def ticket_day_windows(
     null on days off.
     """
     day = F.col("date")
+    opens, closes = F.col("opens")[F.weekday(day)], F.col("closes")[F.weekday(day)]
     return (
         _within_calendar(_localized(Desk.open(spark, source), as_of, midnight_is_end_of_day))
         .withColumn("date", F.explode(F.sequence("first_day", "last_day")))
@@ -43,8 +46,8 @@ def ticket_day_windows(
             "profile_id",
             "date",
             "levels",
-            F.when(day == F.col("first_day"), F.col("first_start")).otherwise(_opens(day)).alias("effective_start"),
-            F.when(day == F.col("last_day"), F.col("last_end")).otherwise(_closes(day)).alias("effective_end"),
+            F.when(day == F.col("first_day"), F.col("first_start")).otherwise(opens).alias("effective_start"),
+            F.when(day == F.col("last_day"), F.col("last_end")).otherwise(closes).alias("effective_end"),
         )
     )
 
@@ -61,30 +64,31 @@ def with_turnaround(
 ) -> DataFrame:
     """The turnaround columns next to the ticket columns in ``keep``, which must identify the ticket.
 
-    The cost per ticket does not grow with its age: each weekday's hours are multiplied by how often
-    that weekday occurs, and the uncounted parts of the first and last day are taken off. Only the few
-    tickets that have more than one profile are shuffled, to add their profiles up.
+    The cost per ticket does not grow with its age: the full days come from running totals over the week,
+    and the uncounted parts of the first and last day are taken off. Only the few tickets that have more
+    than one profile are shuffled, to add their profiles up.
     """
-    occurrences = "((last_number - {0}) DIV 7 - (first_number - {0} - 1) DIV 7)"
-    full_minutes = " + ".join(f"{occurrences} * coalesce(closes[{{0}}] - opens[{{0}}], 0)".format(n) for n in range(7))
-    full_days = " + ".join(f"IF(opens[{{0}}] IS NULL, 0, {occurrences})".format(n) for n in range(7))
-    late_start = F.coalesce(F.col("first_start") - _opens(F.col("first_day")), F.lit(0))
-    early_end = F.coalesce(_closes(F.col("last_day")) - F.col("last_end"), F.lit(0))
-    per_profile = (
-        _within_calendar(_localized(desk, as_of, midnight_is_end_of_day))
-        .withColumns({"first_number": day_number("first_day"), "last_number": day_number("last_day")})
-        .select(
-            *keep,
-            *_LOCAL_TIMES,
-            "profiles",
-            ((F.expr(full_minutes) - late_start - early_end) * F.col("levels")).alias("minutes"),
-            (F.expr(full_days) * F.col("levels")).alias("days"),
-        )
+
+    def over_full_days(before: Column) -> Column:
+        weeks = week_number("last_day") - week_number("first_day")
+        return weeks * before[7] + before[F.col("last_weekday") + 1] - before[F.col("first_weekday")]
+
+    late_start = F.zeroifnull(F.col("first_start") - F.col("first_opens"))
+    early_end = F.zeroifnull(F.col("last_closes") - F.col("last_end"))
+    per_profile = _within_calendar(_localized(desk, as_of, midnight_is_end_of_day)).select(
+        *keep,
+        *_LOCAL_TIMES,
+        "profiles",
+        ((over_full_days(F.col("minutes_before")) - late_start - early_end) * F.col("levels")).alias("minutes"),
+        (over_full_days(F.col("days_before")) * F.col("levels")).alias("days"),
     )
     added_up = (
         per_profile.where(F.col("profiles") > 1)
         .groupBy(*keep)
-        .agg(*(F.min(name).alias(name) for name in _LOCAL_TIMES), *(F.sum(name).alias(name) for name in ("minutes", "days")))
+        .agg(
+            *(F.min(name).alias(name) for name in _LOCAL_TIMES),
+            *(F.sum(name).alias(name) for name in ("minutes", "days")),
+        )
     )
     per_ticket = per_profile.where(F.col("profiles") == 1).drop("profiles").unionByName(added_up)
     return per_ticket.select(
@@ -98,7 +102,7 @@ def with_turnaround(
 def turnaround_percentiles(spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Mean, exact median and exact tail turnaround per service agreement and priority."""
     tickets = with_turnaround(Desk.open(spark, source), as_of, ["ticket_id", *LEVEL_KEYS])
-    histogram = tickets.groupBy(*LEVEL_KEYS, "net_turnaround_hours").count()
+    histogram = checkpoint(tickets.groupBy(*LEVEL_KEYS, "net_turnaround_hours").count())
     total_hours = F.sum(F.col("net_turnaround_hours") * F.col("count")).cast("double")
     return exact_percentiles(
         histogram,
@@ -132,9 +136,10 @@ def approx_turnaround_quantiles(
 def _localized(desk: Desk, as_of: datetime, midnight_is_end_of_day: bool = False) -> DataFrame:
     """One row per recent closed ticket and profile, with local times and the profile's working hours."""
     tickets = desk["tickets"].where(in_look_back(as_of) & F.isnotnull("closed_at"))
+    start, end = to_local("created_at", "zone"), to_local("closed_at", "zone")
     return (
         tickets.join(working_hours_by_level(desk, midnight_is_end_of_day), LEVEL_KEYS)
-        .withColumns({"start_local": to_local("created_at", "zone"), "end_local": to_local("closed_at", "zone")})
+        .select("*", all_once(start.alias("start_local"), end.alias("end_local")))
         .withColumns(
             {
                 "start_offset_min": (whole_seconds("created_at", "start_local") / 60).cast("int"),
@@ -145,35 +150,26 @@ def _localized(desk: Desk, as_of: datetime, midnight_is_end_of_day: bool = False
 
 
 def _within_calendar(localized: DataFrame) -> DataFrame:
-    """Add the first and last counted day and the minutes at which counting starts and ends on them."""
-    first, last = F.col("first_day"), F.col("last_day")
-    start, end = minute_of_day("start_local"), minute_of_day("end_local")
-    end_rounded_up = end + (F.extract(F.lit("SECOND"), "end_local") > 0).cast("int")
-    first_start = (
-        F.when((first > F.to_date("start_local")) | (_opens(first) > start), _opens(first))
-        .when(_closes(first) < start, _closes(first))
-        .when(_opens(first).isNotNull(), start)
-    )
-    last_end = (
-        F.when((last < F.to_date("end_local")) | (_closes(last) < end_rounded_up), _closes(last))
-        .when(_opens(last) > end, _opens(last))
-        .when(_opens(last).isNotNull(), end)
-    )
-    return (
-        localized.withColumns(
-            {
-                "first_day": F.greatest(F.to_date("start_local"), F.lit(CALENDAR_START)),
-                "last_day": F.least(F.to_date("end_local"), F.lit(CALENDAR_END)),
-            }
-        )
-        .where(first <= last)
-        .withColumns({"first_start": first_start, "last_end": last_end})
-    )
-
-
-def _opens(day: Column) -> Column:
-    return F.col("opens")[F.weekday(day)]
-
-
-def _closes(day: Column) -> Column:
-    return F.col("closes")[F.weekday(day)]
+    """Add the first and last counted day, their hours, and the minutes at which counting starts and ends."""
+    start_day, end_day = F.to_date("start_local"), F.to_date("end_local")
+    days = {"first_day": F.greatest(start_day, F.lit(CALENDAR_START)), "last_day": F.least(end_day, F.lit(CALENDAR_END))}
+    clock = {
+        "first_weekday": F.weekday("first_day"),
+        "last_weekday": F.weekday("last_day"),
+        "start_minute": minute_of_day("start_local"),
+        "end_minute": minute_of_day("end_local"),
+    }
+    hours = {
+        f"{day}_{edge}": F.col(edge)[F.col(f"{day}_weekday")] for day in ("first", "last") for edge in ("opens", "closes")
+    }
+    first_opens, first_closes, last_opens, last_closes = map(F.col, hours)
+    start, end = F.col("start_minute"), F.col("end_minute")
+    end_ceiling = end + (F.extract(F.lit("SECOND"), "end_local") > 0).cast("int")
+    counted = {
+        "first_start": F.when((F.col("first_day") > start_day) | (first_opens > start), first_opens)
+        .when(first_closes.isNotNull(), F.least(first_closes, start)),
+        "last_end": F.when((F.col("last_day") < end_day) | (last_closes < end_ceiling), last_closes)
+        .when(last_opens.isNotNull(), F.greatest(last_opens, end)),
+    }
+    spanned = localized.withColumns(days).where(F.col("first_day") <= F.col("last_day"))
+    return spanned.withColumns(clock).withColumns(hours).withColumns(counted)

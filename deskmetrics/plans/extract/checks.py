@@ -9,7 +9,7 @@ from deskmetrics.functions.columns import let
 from deskmetrics.functions.json_pages import element_texts, page_records
 from deskmetrics.plans.extract.loading import first_occurrences
 from deskmetrics.plans.extract.paging import PAGE, Extract
-from deskmetrics.plans.extract.records import ELEMENT, FIELD_TYPES, page_elements, typed_field
+from deskmetrics.plans.extract.records import COLUMN_FIELDS, ELEMENT, FIELD_TYPES, page_elements, typed_column
 from deskmetrics.session import checkpoint, output_folder
 from deskmetrics.sources.desk import Source
 from deskmetrics.sources.stored import replace_table
@@ -80,20 +80,21 @@ def validate_records(
 
 def extract_cast_errors(spark: SparkSession, source: Source) -> DataFrame:
     """Per saved query and non-text field: the records in which it is absent, converts, or fails to convert."""
-    counts = [
-        F.struct(
+    checked = {name: field for name, field in COLUMN_FIELDS.items() if FIELD_TYPES[field] != "string"}
+
+    def counts(name: str, field: str) -> Column:
+        present, converted = F.count(F.col("record")[field]), F.count(typed_column(name))
+        return F.struct(
             F.lit(field).alias("field"),
-            (F.count("*") - F.count(F.col("record")[field])).alias("absent"),
-            F.count(typed_field(field)).alias("converted"),
-            (F.count(F.col("record")[field]) - F.count(typed_field(field))).alias("failed"),
+            (F.count("*") - present).alias("absent"),
+            converted.alias("converted"),
+            (present - converted).alias("failed"),
         )
-        for field, type_name in FIELD_TYPES.items()
-        if type_name != "string"
-    ]
+
     return (
-        page_elements(Extract.open(spark, source).kept_pages())
+        page_elements(Extract.open(spark, source).kept_pages(), list(checked.values()))
         .dropna(subset="record")
         .groupBy("data_query_id")
-        .agg(F.array(*counts).alias("fields"))
+        .agg(F.array(*(counts(name, field) for name, field in checked.items())).alias("fields"))
         .select("data_query_id", F.inline("fields"))
     )

@@ -47,8 +47,9 @@ def export_ticket_pages(
     write_page_files(pages.withColumn("run_id", F.lit(run_id).cast("bigint")), folder)
 
     written = read_page_files(spark, folder).where((F.col("run_id") == run_id) & (F.col("page_no") < page_count))
-    fields = (F.col("record")[COLUMN_FIELDS[name]].alias(name) for name in ("id", *_EXPORTED_TIMES))
-    return page_elements(written).select("page_no", "position", *fields)
+    columns = ("id", *_EXPORTED_TIMES)
+    records = page_elements(written, [COLUMN_FIELDS[name] for name in columns])
+    return records.select("page_no", "position", "record.*").toDF("page_no", "position", *columns)
 
 
 def _open_or_changed(desk: Desk, start: datetime, end: datetime) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deskmetrics.functions.columns import all_once
 from deskmetrics.functions.conversions import convert
 from deskmetrics.functions.json_pages import page_records
 from deskmetrics.functions.times import with_utc_zone
@@ -60,14 +61,18 @@ SNAPSHOT_SCHEMA = ", ".join(
 )
 
 
-def page_elements(pages: DataFrame) -> DataFrame:
-    """One row per array element in place of each ``body``: its ``position`` and its ``record``, a map."""
-    return pages.select("*", F.posexplode(page_records("body")).alias("position", "record")).drop("body")
+def page_elements(pages: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
+    """One row per array element in place of each ``body``: its ``position`` and its ``record``.
+
+    The record is a map, or a struct if only some ``fields`` are wanted, which is much cheaper.
+    """
+    return pages.select("*", F.posexplode(page_records("body", fields)).alias("position", "record")).drop("body")
 
 
-def typed_field(field: str) -> Column:
-    """A field of ``record`` in its declared type; null if it is absent or cannot be converted."""
-    return convert(F.col("record")[field], FIELD_TYPES[field])
+def typed_column(name: str) -> Column:
+    """A column from its field in ``record``; null if the field is absent or cannot be converted."""
+    field = COLUMN_FIELDS[name]
+    return convert(F.col("record")[field], FIELD_TYPES[field]).alias(name)
 
 
 def snapshot_rows(pages: DataFrame, columns: Sequence[str] | None = None, keep: Sequence[str] = ()) -> DataFrame:
@@ -76,17 +81,18 @@ def snapshot_rows(pages: DataFrame, columns: Sequence[str] | None = None, keep:
     ``pages`` carry the columns of their runs, of which those in ``keep`` are passed on. Without
     ``columns`` the result has all typed columns, and any further fields in the map ``other_fields``.
     """
-    changed = typed_field("LastChangeDate")
-    in_window = (changed >= F.col("window_start")) & (changed < F.col("window_end"))
+    deciding = ("closed_date", "last_change_date")
+    fields = [COLUMN_FIELDS[name] for name in dict.fromkeys([*deciding, *columns])] if columns else None
     zoned_times = {"window_start": "range_start", "window_end": "range_end", "refresh_timestamp_utc": "refreshed_at"}
     other_fields = F.map_filter("record", lambda field, _: ~field.isin(*FIELD_TYPES)).alias("other_fields")
     return (
-        page_elements(pages.withColumns({name: with_utc_zone(time) for name, time in zoned_times.items()}))
-        .where(typed_field("ClosedDate").isNull() | in_window)
+        page_elements(pages.withColumns({name: with_utc_zone(time) for name, time in zoned_times.items()}), fields)
+        .select("*", all_once(*map(typed_column, deciding)))
+        .where("closed_date IS NULL OR (last_change_date >= window_start AND last_change_date < window_end)")
         .select(
             *keep,
             *ELEMENT,
-            *(typed_field(COLUMN_FIELDS[name]).alias(name) for name in columns or COLUMN_FIELDS),
+            *(name if name in deciding else typed_column(name) for name in columns or COLUMN_FIELDS),
             "refresh_timestamp_utc",
             *([] if columns else [other_fields]),
         )

@@ -38,17 +38,16 @@ def mark_first_level(rows: DataFrame, desk: Desk, ignore_null_defaults: bool = F
     default role is unset, no role is known not to be a dispatcher, so only first-level roles count and
     nothing is ever escalated. ``ignore_null_defaults`` overlooks unset defaults instead.
     """
-    dispatchers = default_roles(desk)
-    others_count = ignore_null_defaults or dispatchers.where(F.isnull("role_id")).isEmpty()
-    listed = (
+    listed = broadcast_if_small(
         first_level_roles(desk)
         .withColumn("_first_level", F.lit(True))
-        .unionByName(dispatchers.withColumn("_first_level", F.lit(False)))
+        .unionByName(default_roles(desk).withColumn("_first_level", F.lit(False)))
         .groupBy("role_id")
         .agg(F.max("_first_level").alias("_first_level"))
     )
+    others_count = ignore_null_defaults or listed.where(F.isnull("role_id")).isEmpty()
     is_fls = F.when(F.col("_first_level"), 1).when(F.isnull("_first_level") & F.isnotnull("role_id") & others_count, 0)
-    return rows.join(broadcast_if_small(listed), "role_id", "left").withColumn("is_fls", is_fls).drop("_first_level")
+    return rows.join(listed, "role_id", "left").withColumn("is_fls", is_fls).drop("_first_level")
 
 
 def relevant_assignments(desk: Desk, journal: DataFrame, ignore_null_defaults: bool = False) -> DataFrame:

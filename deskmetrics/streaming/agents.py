@@ -2,16 +2,16 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from deskmetrics.operators.ordered import Latest, Previous, ordered_groups
-from deskmetrics.operators.skew import find_hot_groups
+from deskmetrics.functions.times import period_number
+from deskmetrics.operators.ordered import ordered_groups
 from deskmetrics.periods import DEFAULT_AS_OF
 from deskmetrics.plans.history.interactions import manual_entries, typed_objects
 from deskmetrics.session import checkpoint
 from deskmetrics.sources.desk import Desk, Source
-from deskmetrics.sources.stored import KeyedTable
+from deskmetrics.sources.stored import BatchTable, KeyedTable
 from deskmetrics.streaming.live import LiveTable
 
 
@@ -64,7 +64,9 @@ class AgentSessions(LiveTable):
 
     Spark's session windows only emit a session once a watermark has ruled out late entries. Here none
     may be dropped, so a batch rebuilds the sessions that its interactions can reach and retracts those
-    that were joined to an earlier one.
+    that were joined to an earlier one. Interactions are kept per ticket and *cell*, a stretch of time as
+    long as the gap. A cell never straddles two sessions, so only cells need to be put in order, and even
+    an automation account has no more of them than the calendar.
     """
 
     name = "agent_sessions"
@@ -83,15 +85,25 @@ class AgentSessions(LiveTable):
         schema = """user_id string, session_start timestamp_ntz, session_end timestamp_ntz,
             interactions bigint, tickets bigint"""
         self.sessions = KeyedTable(self.spark, f"{self.folder}/sessions", schema, ["user_id", "session_start"])
+        schema = """user_id string, cell bigint, object_id string, first_at timestamp_ntz, last_at timestamp_ntz,
+            interactions bigint"""
+        self._visits = BatchTable(self.spark, f"{self.folder}/visits", schema)
 
     def transform(self, stream):
         entries = manual_entries(stream, self.as_of).select("creator_id", "created_at", "object_id")
         return entries.toDF(*self.log.columns).dropDuplicates()
 
     def apply(self, rows, batch):
-        stored = self.sessions.read(last=batch - 1, among=rows.select("user_id").distinct())
-        spans = checkpoint(self._spans_to_rebuild(rows, stored))
-        rebuilt = self._sessions_within(spans, self.log.read(last=batch))
+        self._visits.append(
+            ordered_groups(rows, ["object_id"], ["at"])
+            .join(typed_objects(self.desk))
+            .rows.groupBy("user_id", "object_id", period_number("at", self.gap).alias("cell"))
+            .agg(F.min("at").alias("first_at"), F.max("at").alias("last_at"), F.count("*").alias("interactions")),
+            batch,
+        )
+        stored = self.sessions.read(last=batch - 1)
+        spans = checkpoint(self._spans_to_rebuild(self._visits.read(batch, batch), stored))
+        rebuilt = self._sessions_within(spans, self._visits.read(last=batch))
         replaced = stored.join(spans, "user_id").where(F.col("session_start").between(F.col("since"), F.col("until")))
         outcome = rebuilt.join(replaced.select(*self.sessions.keys), self.sessions.keys, "full")
         self.sessions.upsert(outcome, batch, deleted=F.isnull("session_end"))
@@ -99,32 +111,38 @@ class AgentSessions(LiveTable):
     def read(self):
         return self.sessions.read()
 
-    def _spans_to_rebuild(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
+    def _spans_to_rebuild(self, arrived: DataFrame, stored: DataFrame) -> DataFrame:
         """Per agent, the span of the new interactions, widened to the stored sessions within reach of it."""
-        gap = F.lit(self.gap)
-        new = rows.groupBy(F.col("user_id").alias("agent")).agg(F.min("at").alias("since"), F.max("at").alias("until"))
-        in_reach = (F.col("session_end") + gap >= F.col("since")) & (F.col("session_start") - gap <= F.col("until"))
+        gap, since, until = F.lit(self.gap), F.col("since"), F.col("until")
+        in_reach = (F.col("session_end") + gap >= since) & (F.col("session_start") - gap <= until)
         return (
-            new.join(stored, (F.col("agent") == F.col("user_id")) & in_reach, "left")
+            arrived.groupBy(F.col("user_id").alias("agent"))
+            .agg(F.min("first_at").alias("since"), F.max("last_at").alias("until"))
+            .join(stored, (F.col("agent") == F.col("user_id")) & in_reach, "left")
             .groupBy(F.col("agent").alias("user_id"))
-            .agg(F.min(F.least("since", "session_start")).alias("since"), F.max(F.greatest("until", "session_end")).alias("until"))
+            .agg(
+                F.min(F.least(since, "session_start")).alias("since"),
+                F.max(F.greatest(until, "session_end")).alias("until"),
+            )
         )
 
-    def _sessions_within(self, spans: DataFrame, log: DataFrame) -> DataFrame:
-        order = ["at", "object_id"]
-        busy_agents, busy_tickets = find_hot_groups(log, ["user_id"], order), find_hot_groups(log, ["object_id"], ["at"])
-        within = ordered_groups(log, ["user_id"], order, busy_agents).join(spans).rows
-        within = within.where(F.col("at").between(F.col("since"), F.col("until")))
-        typed = ordered_groups(within, ["object_id"], ["at"], busy_tickets).join(typed_objects(self.desk)).rows
-        begins = F.isnull("previous_at") | (F.col("at") - F.col("previous_at") > F.lit(self.gap))
+    def _sessions_within(self, spans: DataFrame, visits: DataFrame) -> DataFrame:
+        first_at, in_order = F.col("first_at"), Window.partitionBy("user_id").orderBy("cell")
+        visits = ordered_groups(visits, ["user_id"], ["cell", "object_id"]).join(spans).rows
+        visits = visits.where(first_at.between(F.col("since"), F.col("until")))
+        continues = first_at - F.lag("last_at").over(in_order) <= F.lit(self.gap)
+        cells = (
+            visits.groupBy("user_id", "cell")
+            .agg(F.min(first_at).alias("first_at"), F.max("last_at").alias("last_at"))
+            .withColumn("new_start", F.when(continues, None).otherwise(first_at))
+            .select("user_id", "cell", F.max("new_start").over(in_order).alias("session_start"))
+        )
         return (
-            ordered_groups(typed, ["user_id"], order, busy_agents)
-            .scan(previous_at=Previous("at"))
-            .scan(session_start=Latest(F.when(begins, F.col("at"))))
-            .rows.groupBy("user_id", "session_start")
+            visits.join(cells, ["user_id", "cell"])
+            .groupBy(*self.sessions.keys)
             .agg(
-                F.max("at").alias("session_end"),
-                F.count("*").alias("interactions"),
+                F.max("last_at").alias("session_end"),
+                F.sum("interactions").alias("interactions"),
                 F.count_distinct("object_id").alias("tickets"),
             )
         )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskmetrics.codes import ACCEPTED, CLOSED, FORWARDS
-from deskmetrics.functions.times import day_number, instant
+from deskmetrics.functions.times import instant, period_number
 from deskmetrics.operators.asof import asof_join
 from deskmetrics.operators.ordered import ordered_groups
 from deskmetrics.operators.ranking import latest_per_key
@@ -90,7 +90,7 @@ class ForwardAcceptance(LiveTable):
 
 
 class IdleTickets(LiveTable):
-    """Alerts for tickets that go without a journal entry for more than ``idle_days``, unless just closed.
+    """Alerts for tickets that go without a journal entry for more than ``patience``, unless just closed.
 
     Time is cut into periods of that length. No silence inside a period is long enough, so the state is
     only each ticket's first and last entry per period, and a silence is the gap after a period's last
@@ -102,16 +102,22 @@ class IdleTickets(LiveTable):
     log_schema = "object_id string, period bigint, first_at timestamp_ntz, idle_since timestamp_ntz, is_closed boolean"
     output_mode = "update"
 
-    def __init__(self, desk: Desk, output: str | None = None, until: datetime | None = None, idle_days: int = 7):
+    def __init__(
+        self,
+        desk: Desk,
+        output: str | None = None,
+        until: datetime | None = None,
+        patience: timedelta = timedelta(days=7),
+    ):
         super().__init__(desk, output)
         self.until = until
-        self.idle_days = idle_days
+        self.patience = patience
         schema = f"{self.log_schema}, resumed_at timestamp_ntz, raised boolean"
         self.silences = KeyedTable(self.spark, f"{self.folder}/silences", schema, ["object_id", "period"])
 
     def transform(self, stream):
         at = F.col("created_at")
-        return stream.groupBy("object_id", F.floor(day_number(at) / self.idle_days).alias("period")).agg(
+        return stream.groupBy("object_id", period_number(at, self.patience).alias("period")).agg(
             F.min(at).alias("first_at"),
             F.max(at).alias("idle_since"),
             F.max(at).eqNullSafe(F.max(F.when(action_in(CLOSED), at))).alias("is_closed"),
@@ -138,7 +144,7 @@ class IdleTickets(LiveTable):
         return self.silences.read().where(F.col("raised") | due).select("object_id", "idle_since", "resumed_at")
 
     def _is_idle_at(self, time: Column) -> Column:
-        return ~F.col("is_closed") & (F.col("idle_since") + F.lit(timedelta(days=self.idle_days)) < time)
+        return ~F.col("is_closed") & (F.col("idle_since") + F.lit(self.patience) < time)
 
 
 def stream_ticket_flags(
