@@ -43,7 +43,8 @@ _ENVELOPE = "payload-envelope"
 _ENVELOPE_SCHEMA = f"""
     {_ROOT} array<struct<{_BLOCK}: array<struct<{_LIST}: array<struct<{_FRAGMENT}: array<string>>>>>>>,
     xs_any array<string>,
-    _VALUE array<string>
+    _VALUE array<string>,
+    _corrupt string
 """
 
 
@@ -73,7 +74,8 @@ def _parse_fragments(payload: Column) -> Column:
     differ from the wanted ones only in case are renamed first.
     """
     content = F.regexp_replace(F.regexp_replace(payload, _PROLOG, ""), _WRONG_CASE_TAG, "$1other-")
-    envelope = F.from_xml(F.concat(F.lit(f"<{_ENVELOPE}>"), content, F.lit(f"</{_ENVELOPE}>")), _ENVELOPE_SCHEMA)
+    wrapped = F.concat(F.lit(f"<{_ENVELOPE}>"), content, F.lit(f"</{_ENVELOPE}>"))
+    envelope = F.from_xml(wrapped, _ENVELOPE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
     return let(envelope, _fragments_in_envelope)
 
 
@@ -82,4 +84,5 @@ def _fragments_in_envelope(envelope: Column) -> Column:
     elements = envelope[_ROOT]
     for child in _PATH[1:]:
         elements = F.flatten(F.array_compact(elements[child]))
-    return F.when((roots == 1) & envelope["_VALUE"].isNull(), F.coalesce(elements, F.array()))
+    is_document = envelope["_corrupt"].isNull() & envelope["_VALUE"].isNull() & (roots == 1)
+    return F.when(is_document, F.coalesce(elements, F.array()))

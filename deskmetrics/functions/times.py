@@ -61,6 +61,11 @@ def whole_days(start: ColumnOrName, end: ColumnOrName) -> Column:
     return (whole_seconds(start, end) / 86_400).cast("int")
 
 
+def minutes_as_hours(minutes: ColumnOrName) -> Column:
+    """Hours to two decimals."""
+    return (column(minutes) / 60).cast("decimal(10,2)")
+
+
 def to_local(time: ColumnOrName, zone: ColumnOrName) -> Column:
     """The wall-clock time in an IANA zone, which may differ from row to row."""
     return F.convert_timezone(F.lit("UTC"), column(zone), time)

@@ -3,15 +3,15 @@
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskmetrics.models.features import HASHED_FEATURES, category_terms, split_by_creation, stored
+from deskmetrics.models.features import category_terms, split_by_creation, train_on_terms
 from deskmetrics.periods import DEFAULT_AS_OF
 from deskmetrics.plans.kpis.first_level import first_level_tickets
 from deskmetrics.plans.tickets import ticket_type
+from deskmetrics.session import checkpoint
 from deskmetrics.sources.desk import Desk, Source
 
 FEATURES = (("priority",), ("sla_id",), ("ticket_type",), ("first_role.role_id",))
@@ -44,10 +44,9 @@ def escalation_risk_model(
     if escalated in (0, size):
         return later.select("ticket_id", "is_escalated", F.lit((escalated + 1) / (size + 2)).alias("risk"))
 
-    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES)
     learner = LogisticRegression(
         labelCol="is_escalated", weightCol="count", regParam=PENALTY / size, standardization=False, maxIter=30, tol=1e-4
     )
-    model = learner.fit(hasher.transform(earlier.groupBy("terms", "is_escalated").count()))
-    scored = stored(model, spark, output, "escalation_risk_model").transform(hasher.transform(later))
+    cells = checkpoint(earlier.groupBy("terms", "is_escalated").count())
+    scored = train_on_terms(learner, cells, output, "escalation_risk_model").transform(later)
     return scored.select("ticket_id", "is_escalated", vector_to_array(F.col("probability"))[1].alias("risk"))

@@ -2,8 +2,9 @@
 
 from datetime import datetime
 
-from pyspark.ml import Model
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.feature import CountVectorizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskmetrics.codes import CHANNELS
@@ -13,9 +14,6 @@ from deskmetrics.plans.tickets import ticket_type
 from deskmetrics.session import checkpoint, output_folder
 from deskmetrics.sources.desk import Desk
 
-# Categories are hashed into this many slots, so that null and unseen values need no dictionary.
-HASHED_FEATURES = 2**14
-
 
 def with_creation_facts(desk: Desk, tickets: DataFrame) -> DataFrame:
     """Add ``ticket_type``, and the ``channel`` and ``initial_role_id`` of the earliest creation entry."""
@@ -29,14 +27,16 @@ def with_creation_facts(desk: Desk, tickets: DataFrame) -> DataFrame:
     return tickets.join(creations, "object_id", "left").withColumn("ticket_type", ticket_type())
 
 
-def stored(model: Model, spark: SparkSession, output: str | None, name: str) -> Model:
-    """Save a trained model as ``<output>/<name>`` for later use, and load it back.
+def train_on_terms(learner: Estimator, examples: DataFrame, output: str | None, name: str) -> PipelineModel:
+    """Fit ``learner`` to the one-hot encoded ``terms``, and save the model as ``<output>/<name>`` for later use.
 
-    The loaded model lacks the training summary, which would otherwise travel to every scoring task.
+    Terms not seen in training are ignored in scoring. The model is returned as loaded from its files,
+    without the training summary that would otherwise travel to every scoring task.
     """
-    location = f"{output_folder(spark, output)}/{name}"
-    model.write().overwrite().save(location)
-    return type(model).load(location)
+    location = f"{output_folder(examples.sparkSession, output)}/{name}"
+    encoder = CountVectorizer(inputCol="terms", outputCol="features")
+    Pipeline(stages=[encoder, learner]).fit(examples).write().overwrite().save(location)
+    return PipelineModel.load(location)
 
 
 def category_terms(*features: tuple[str, ...]) -> Column:

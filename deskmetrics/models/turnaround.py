@@ -2,12 +2,11 @@
 
 from datetime import datetime
 
-from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskmetrics.models.features import HASHED_FEATURES, category_terms, split_by_creation, stored, with_creation_facts
+from deskmetrics.models.features import category_terms, split_by_creation, train_on_terms, with_creation_facts
 from deskmetrics.operators.joins import broadcast_if_small
 from deskmetrics.periods import DEFAULT_AS_OF
 from deskmetrics.plans.business_time.profiles import LEVEL_KEYS, sla_profiles
@@ -54,9 +53,9 @@ def turnaround_model(
     if least == greatest:
         return later.select("ticket_id", "actual_hours", F.expm1(F.lit(least or 0.0)).alias("predicted_hours"))
 
-    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES)
-    learner = LinearRegression(loss="huber", epsilon=1.1, regParam=PENALTY / size, standardization=False, maxIter=30, tol=1e-4)
-    model = learner.fit(hasher.transform(earlier))
-    scored = stored(model, spark, output, "turnaround_model").transform(hasher.transform(later))
+    learner = LinearRegression(
+        loss="huber", epsilon=1.1, regParam=PENALTY / size, standardization=False, maxIter=30, tol=1e-4
+    )
+    scored = train_on_terms(learner, earlier, output, "turnaround_model").transform(later)
     within_experience = F.greatest(F.least("prediction", F.lit(greatest)), F.lit(least))
     return scored.select("ticket_id", "actual_hours", F.expm1(within_experience).alias("predicted_hours"))

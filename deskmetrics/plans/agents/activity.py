@@ -62,6 +62,12 @@ def current_roles(desk: Desk) -> DataFrame:
     return desk["tickets"].where(is_typed()).select("object_id", F.col("recipient_role_id").alias("role_id")).dropna()
 
 
+def last_assignments(desk: Desk) -> DataFrame:
+    """Per ticket, the time ``since`` which its role has not been assigned again. No payload is read for this."""
+    assignments = desk["ticket_journal"].where(action_in(*ROLE_ACTIONS))
+    return assignments.groupBy("object_id").agg(F.max("created_at").alias("since"))
+
+
 def rolling_active_agents(spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Per role and day, the exact number of agents active in the 1, 7 and 28 days up to that day.
 
@@ -145,10 +151,7 @@ def activity_by_period(sketches: DataFrame) -> DataFrame:
 
 
 def _daily_under_current_role(desk: Desk, as_of: datetime) -> DataFrame:
-    last_assigned = (
-        desk["ticket_journal"].where(action_in(*ROLE_ACTIONS)).groupBy("object_id").agg(F.max("created_at").alias("since"))
-    )
-    interactions = interactions_on(desk, current_roles(desk).join(last_assigned, "object_id"), as_of).rows
+    interactions = interactions_on(desk, current_roles(desk).join(last_assignments(desk), "object_id"), as_of).rows
     return _count_daily(interactions.where(F.col("created_at") >= F.col("since")))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmetrics.functions.columns import all_once
-from deskmetrics.functions.times import minute_of_day, month_of, to_local, week_number, whole_seconds
+from deskmetrics.functions.times import minute_of_day, minutes_as_hours, month_of, to_local, week_number, whole_seconds
 from deskmetrics.operators.ranking import exact_percentiles
 from deskmetrics.periods import CALENDAR_END, CALENDAR_START, DEFAULT_AS_OF
 from deskmetrics.plans.business_time.profiles import LEVEL_KEYS, working_hours_by_level
@@ -94,7 +94,7 @@ def with_turnaround(
     return per_ticket.select(
         *keep,
         *_LOCAL_TIMES,
-        (F.col("minutes") / 60).cast("decimal(10,2)").alias("net_turnaround_hours"),
+        minutes_as_hours("minutes").alias("net_turnaround_hours"),
         F.col("days").alias("net_turnaround_days"),
     )
 

@@ -76,7 +76,7 @@ def land_extract(desk: Desk, folder: str, on_error: OnError = "stop") -> Extract
     Every fault goes to the table ``<folder>/page_errors``, and the first thousand to the Python log too.
     """
     write_page_files(desk["extract_pages"].dropDuplicates(PAGE), f"{folder}/pages")
-    extract = Extract(desk["extract_runs"], read_page_files(desk.spark, f"{folder}/pages"), on_error).pin_manifest()
+    extract = Extract(desk["extract_runs"], read_page_files(desk.spark, f"{folder}/pages"), on_error)
     faults = replace_table(extract.faults(), folder, "page_errors").orderBy(*PAGE).take(MAX_LOG_LINES + 1)
     for fault in faults[:MAX_LOG_LINES]:
         logger.warning(fault["message"])

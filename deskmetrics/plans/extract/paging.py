@@ -4,12 +4,13 @@ Paging begins at the first page and stops at the first that is missing, failed o
 that one are the run's *kept* pages.
 """
 
-from typing import Literal
+from functools import cached_property
+from typing import Literal, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskmetrics.functions.columns import once
+from deskmetrics.functions.columns import differs, once
 from deskmetrics.functions.json_pages import element_count, page_fault
 from deskmetrics.operators.joins import broadcast_limit
 from deskmetrics.operators.ordered import RunningSum, ordered_groups
@@ -46,27 +47,50 @@ class Extract:
         self.pages = pages.where(F.col("page_no") >= first_page)
         if self._few_runs:
             self.pages = self.pages.join(F.broadcast(runs.select("run_id")), "run_id", "left_semi")
-        self.manifest = self._describe_pages()
 
     @classmethod
-    def open(cls, spark: SparkSession, source: Source, on_error: OnError = "stop") -> "Extract":
+    def open(cls, spark: SparkSession, source: Source, on_error: OnError = "stop") -> Self:
         """All runs and pages of a desk."""
         desk = Desk.open(spark, source)
         return cls(desk["extract_runs"], desk["extract_pages"], on_error)
 
-    def pin_manifest(self) -> "Extract":
-        """Compute the manifest now, for a job that needs it more than once."""
-        self.manifest = checkpoint(self.manifest)
-        return self
+    @cached_property
+    def manifest(self) -> DataFrame:
+        """One row per page that has landed or should have: its number of ``elements`` and its ``error``."""
+        error = F.when(F.isnull("elements"), page_fault("body"))
+        own_and_next = F.sequence("page_no", F.col("page_no") + F.when(F.col("elements") > 0, 1).otherwise(0))
+        landed = (
+            self.pages.withColumn("elements", once(element_count("body")))
+            .withColumn("content", F.struct("elements", error.alias("error")))
+            .select("run_id", "content", F.posexplode(own_and_next).alias("ahead", "page_no"))
+            .select(*PAGE, F.when(F.col("ahead") == 0, F.col("content")).alias("content"))
+        )
+        first_pages = self.runs.select("run_id", F.lit(self.first_page).alias("page_no"))
+        return checkpoint(
+            landed.unionByName(first_pages, allowMissingColumns=True)
+            .groupBy(*PAGE)
+            .agg(F.max("content").alias("content"))
+            .select(
+                *PAGE,
+                F.coalesce("content.elements", F.lit(0)).alias("elements"),
+                F.when(F.isnull("content"), "missing").otherwise(F.col("content.error")).alias("error"),
+            )
+        )
 
     def kept_pages(self) -> DataFrame:
         """Each kept page once, with its ``body`` and the columns of its run."""
         if self.on_error == "fail" and (fault := self.faults().orderBy(*PAGE).first()):
             raise PageError(fault["message"])
-        ends = (F.col("elements") == 0) & (F.isnull("error") | (self.on_error != "skip"))
-        stops = self.manifest.where(ends).groupBy("run_id").agg(F.min("page_no").alias("stop_page"))
-        pages = self.join_runs(self.pages.select(*PAGE, "body").dropDuplicates(PAGE), self.runs.join(stops, "run_id", "left"))
-        return pages.where(F.isnull("stop_page") | (F.col("page_no") < F.col("stop_page"))).drop("stop_page")
+        pages = self.mark_kept(self.pages.select(*PAGE, "body").dropDuplicates(PAGE))
+        return pages.where("is_kept").drop("is_kept")
+
+    def mark_kept(self, pages: DataFrame) -> DataFrame:
+        """Add to the pages of known runs the columns of their run, and ``is_kept``: whether paging passes them."""
+        ends_run = (F.col("elements") == 0) & (F.isnull("error") | (self.on_error != "skip"))
+        stops = self.manifest.where(ends_run).groupBy("run_id").agg(F.min("page_no").alias("stop_page"))
+        is_kept = F.isnull("stop_page") | (F.col("page_no") < F.col("stop_page"))
+        runs = self.runs.join(stops, "run_id", "left")
+        return self.join_runs(pages, runs).withColumn("is_kept", is_kept).drop("stop_page")
 
     def faults(self) -> DataFrame:
         """The failed and missing pages, also those beyond a run's first fault."""
@@ -98,34 +122,10 @@ class Extract:
         long_runs = find_hot_groups(self.pages, ["run_id"], ["page_no"], PAGE_WEIGHT)
         return ordered_groups(rows, ["run_id"], ["page_no"], long_runs).join(per_run).rows
 
-    def _describe_pages(self) -> DataFrame:
-        """One row per page that has landed or should have: its number of ``elements`` and its ``error``."""
-        error = F.when(F.isnull("elements"), page_fault("body"))
-        own_and_next = F.sequence("page_no", F.col("page_no") + F.when(F.col("elements") > 0, 1).otherwise(0))
-        landed = (
-            self.pages.withColumn("elements", once(element_count("body")))
-            .withColumn("content", F.struct("elements", error.alias("error")))
-            .select("run_id", "content", F.posexplode(own_and_next).alias("ahead", "page_no"))
-            .select(*PAGE, F.when(F.col("ahead") == 0, F.col("content")).alias("content"))
-        )
-        first_pages = self.runs.select("run_id", F.lit(self.first_page).alias("page_no"))
-        return (
-            landed.unionByName(first_pages, allowMissingColumns=True)
-            .groupBy(*PAGE)
-            .agg(F.max("content").alias("content"))
-            .select(
-                *PAGE,
-                F.coalesce("content.elements", F.lit(0)).alias("elements"),
-                F.when(F.isnull("content"), "missing").otherwise(F.col("content.error")).alias("error"),
-            )
-        )
-
     def _with_rows_after(self) -> DataFrame:
         """The manifest of the known runs, with the number of elements on each page's later pages."""
-        backwards = {"backwards": -F.col("page_no")}
-        long_runs = find_hot_groups(self.pages.withColumns(backwards), ["run_id"], ["backwards"])
         return (
-            ordered_groups(self.manifest.withColumns(backwards), ["run_id"], ["backwards"], long_runs)
+            ordered_groups(self.manifest.withColumn("backwards", -F.col("page_no")), ["run_id"], ["backwards"])
             .join(self.runs)
             .scan(rows_from_here=RunningSum("elements"))
             .rows.withColumn("rows_after", F.col("rows_from_here") - F.col("elements"))
@@ -137,6 +137,13 @@ def error_message() -> Column:
     return F.format_string("Page %d of run %d was not loaded: %s", "page_no", "run_id", "error").alias("message")
 
 
+def page_cutoff(spark: SparkSession, source: Source) -> DataFrame:
+    """Every landed page with its number of records, and whether it lies before the point where its run stops."""
+    extract = Extract.open(spark, source)
+    landed = extract.manifest.where(differs("error", F.lit("missing")))
+    return extract.mark_kept(landed).select(*PAGE, "elements", "is_kept")
+
+
 def page_errors(spark: SparkSession, source: Source) -> DataFrame:
     """Every failed or missing page, with the number of records on the pages behind it.
 

@@ -1,6 +1,6 @@
 """Stored tables that are fed by numbered deliveries of the journal."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +24,7 @@ from deskmetrics.plans.kpis.first_level import (
 )
 from deskmetrics.plans.tickets import flagged_tickets
 from deskmetrics.session import output_folder
-from deskmetrics.sources.deliveries import land, split_at
+from deskmetrics.sources.deliveries import split_at
 from deskmetrics.sources.desk import SCHEMAS, Desk, Source
 from deskmetrics.sources.stored import BatchTable, KeyedTable
 
@@ -42,11 +42,13 @@ class DecodedJournal:
 
     def apply(self, delivery: DataFrame, number: int) -> None:
         """Add the entries not stored yet. Copies share their month, so only the delivery's months are searched."""
+        if number in self.table.batches():
+            return
         delivery = delivery.withColumn("month", month_of("created_at"))
         entries = with_role_and_user(delivery).select(*self.table.columns).distinct()
         if self.table.batches():
             months = [row["month"] for row in delivery.select("month").distinct().collect()]
-            stored = self.table.read(last=number - 1).where(F.col("month").isin(months))
+            stored = self.table.read().where(F.col("month").isin(months))
             entries = entries.join(stored, "entry_id", "left_anti")
         self.table.append(entries, number)
 
@@ -67,14 +69,14 @@ class FirstLevelFlags:
 
     def apply(self, delivery: DataFrame, number: int) -> None:
         """Upsert the tickets that the delivery touches. Earlier deliveries are not read again."""
+        if number in self.table.batches():
+            return
         summaries = relevant_assignments(self.desk, delivery).groupBy("object_id").agg(*role_summary())
-        stored = self.table.read(last=number - 1).select("ticket_id", F.struct("*").alias("stored"))
+        tickets = flagged_tickets(self.desk, self.as_of).select("object_id", "ticket_id", "is_closed")
         flags = ("is_closed", *FIRST_LEVEL_FLAGS)
         changed = differs(F.array(*flags), F.array(*(f"stored.{name}" for name in flags)))
         self.table.upsert(
-            flagged_tickets(self.desk, self.as_of)
-            .join(summaries, "object_id")
-            .join(stored, "ticket_id", "left")
+            self.table.with_stored(tickets.join(summaries, "object_id"), number)
             .withColumn("first_role", F.least("first_role", "stored.first_role"))
             .withColumn("has_non_fls_history", F.greatest("has_non_fls_history", "stored.has_non_fls_history"))
             .withColumns(first_level_flags())
@@ -120,6 +122,8 @@ class DailyAgentCounts:
 
     def apply(self, delivery: DataFrame, number: int) -> None:
         """Count the delivery's new interactions, and retract those that its role assignments make void."""
+        if number in self.counts.batches():
+            return
         touched = self._advance_assignments(delivery, number)
         earlier = self._interactions.read(last=number - 1)
         counts_now, counted_before = (flag(F.col("created_at") >= F.col(time)) for time in ("since", "previously_since"))
@@ -157,28 +161,18 @@ class DailyAgentCounts:
 
     def _advance_assignments(self, delivery: DataFrame, number: int) -> DataFrame:
         last_assignment = F.max(F.when(action_in(*ROLE_ACTIONS), F.col("created_at")))
-        stored = self._assigned.read(last=number - 1).select("object_id", F.col("since").alias("previously_since"))
-        self._assigned.upsert(
-            delivery.groupBy("object_id")
-            .agg(last_assignment.alias("since"))
-            .join(current_roles(self.desk), "object_id")
-            .join(stored, "object_id", "left")
-            .withColumn("since", F.greatest("since", "previously_since")),
-            number,
-        )
+        tickets = delivery.groupBy("object_id").agg(last_assignment.alias("since"))
+        times = {"since": F.greatest("since", "stored.since"), "previously_since": F.col("stored.since")}
+        compared = self._assigned.with_stored(tickets.join(current_roles(self.desk), "object_id"), number)
+        self._assigned.upsert(compared.withColumns(times), number)
         return self._assigned.changes(number)
 
     def _add_to_counts(self, changes: DataFrame, number: int) -> None:
-        stored = self.counts.read(last=number - 1).select(*self.KEYS, F.col("journal_interactions").alias("previous_count"))
-        self.counts.upsert(
-            changes.groupBy(*self.KEYS)
-            .agg(F.sum("change").alias("change"))
-            .where(F.col("change") != 0)
-            .join(stored, list(self.KEYS), "left")
-            .withColumn("journal_interactions", F.nullifzero(F.zeroifnull("previous_count") + F.col("change"))),
-            number,
-            deleted=F.isnull("journal_interactions"),
-        )
+        net = changes.groupBy(*self.KEYS).agg(F.sum("change").alias("change")).where(F.col("change") != 0)
+        before = F.col("stored.journal_interactions")
+        after = F.nullifzero(F.zeroifnull(before) + F.col("change"))
+        counts = self.counts.with_stored(net, number).withColumns({"previous_count": before, "journal_interactions": after})
+        self.counts.upsert(counts, number, deleted=after.isNull())
 
 
 def journal_ingest(
@@ -195,8 +189,11 @@ def journal_ingest(
     """
     folder = output_folder(spark, output)
     journal = DecodedJournal(spark, folder)
-    for number, delivery in _deliveries(Desk.open(spark, source), f"{folder}/journal_deliveries", cutoffs, overlap):
-        journal.apply(delivery, number)
+    inbox = BatchTable(spark, f"{folder}/journal_deliveries", SCHEMAS["ticket_journal"])
+    deliveries = split_at(Desk.open(spark, source)["ticket_journal"], "exported_at", cutoffs, overlap)
+    for number, delivery in enumerate(deliveries, start=1):
+        inbox.append(delivery, number)
+        journal.apply(inbox.read(number, number), number)
     return journal.read()
 
 
@@ -229,10 +226,3 @@ def incremental_active_agents(
     counts.apply(earlier, 1)
     counts.apply(later, 2)
     return counts.changes(2)
-
-
-def _deliveries(
-    desk: Desk, folder: str, cutoffs: Sequence[datetime], overlap: timedelta
-) -> Iterator[tuple[int, DataFrame]]:
-    inbox = BatchTable(desk.spark, folder, SCHEMAS["ticket_journal"])
-    return land(split_at(desk["ticket_journal"], "exported_at", cutoffs, overlap), inbox)

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmetrics.codes import FIRST_LEVEL_ROLE_TYPE
-from deskmetrics.functions.columns import flag
 from deskmetrics.functions.times import whole_seconds
 from deskmetrics.operators.joins import broadcast_if_small
 from deskmetrics.operators.ordered import Position, Previous

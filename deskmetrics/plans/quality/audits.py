@@ -5,10 +5,14 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskmetrics.functions.times import minutes_as_hours, month_of
 from deskmetrics.operators.joins import broadcast_if_small
 from deskmetrics.periods import DEFAULT_AS_OF
+from deskmetrics.plans.agents.activity import last_assignments
 from deskmetrics.plans.business_time.profiles import LEVEL_KEYS, sla_profiles
+from deskmetrics.plans.business_time.service_time import service_turnaround
 from deskmetrics.plans.business_time.turnaround import with_turnaround
+from deskmetrics.plans.history.interactions import interactions_on
 from deskmetrics.plans.kpis.facts import journal_summaries
 from deskmetrics.plans.tickets import closed_flags, in_look_back, is_typed
 from deskmetrics.sources.desk import Desk, Source
@@ -49,6 +53,45 @@ def kpi_coverage(spark: SparkSession, source: Source, as_of: datetime = DEFAULT_
     )
 
 
+def active_agents_coverage(spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Per month, the interactions that the daily agent counts include, and the others by why they are left out."""
+    desk = Desk.open(spark, source)
+    tickets = desk["tickets"].where(is_typed()).select("object_id", "recipient_role_id")
+    outcome = (
+        F.when(F.isnull("recipient_role_id"), "no_current_role")
+        .when(F.isnull("since"), "never_assigned")
+        .when(F.col("created_at") < F.col("since"), "before_last_assignment")
+        .otherwise("included")
+    )
+    return (
+        interactions_on(desk, tickets.join(last_assignments(desk), "object_id", "left"), as_of)
+        .rows.groupBy(month_of("created_at").alias("month"), outcome.alias("outcome"))
+        .agg(F.count("*").alias("interactions"))
+    )
+
+
+def turnaround_method_gap(spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Per time profile, how far the reported turnaround is from the service time by the true shifts.
+
+    Breaks, night shifts, shifts that end at midnight and repeated service levels all distort the reported
+    figure. This shows whose numbers would move, and by how much, on a switch to service time.
+    """
+    desk = Desk.open(spark, source)
+    reported, true = F.col("net_turnaround_hours"), minutes_as_hours("service_minutes")
+    return (
+        service_turnaround(spark, desk, as_of)
+        .join(with_turnaround(desk, as_of, ["ticket_id"]), "ticket_id")
+        .groupBy("profile_id")
+        .agg(
+            F.count("*").alias("tickets"),
+            F.count_if(reported > true).alias("overstated"),
+            F.count_if(reported < true).alias("understated"),
+            F.sum(reported).cast("double").alias("reported_hours"),
+            F.sum(true).cast("double").alias("service_hours"),
+        )
+    )
+
+
 def _journal_checks(desk: Desk) -> DataFrame:
     instants = (
         desk["ticket_journal"]

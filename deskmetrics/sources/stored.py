@@ -11,7 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from deskmetrics.functions.columns import differs
+from deskmetrics.operators.joins import broadcast_if_small
 from deskmetrics.operators.ranking import latest_per_key
+from deskmetrics.session import checkpoint
 from deskmetrics.sources.folders import mark_folder, marked_folders
 
 _FINISHED = "_FINISHED"
@@ -86,9 +89,20 @@ class KeyedTable:
 
     def upsert_changed(self, rows: DataFrame, batch: int) -> None:
         """Like :meth:`upsert`, leaving out the rows that are stored with the same values already."""
-        stored = self.read(last=batch - 1).select(*self.keys, F.struct(*self.columns).alias("_stored"))
-        changed = rows.join(stored, self.keys, "left").where(~F.struct(*self.columns).eqNullSafe(F.col("_stored")))
-        self.upsert(changed, batch)
+        compared = self.with_stored(rows.select(*self.columns), batch)
+        self.upsert(compared.where(differs(F.struct(*self.columns), "stored")), batch)
+
+    def with_stored(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Add to one row per key the struct ``stored``: that key's row before ``batch``, or null.
+
+        The keys of a small batch are broadcast, so the table is only scanned for them and never shuffled.
+        """
+        keys = None
+        if self.batches():
+            rows = checkpoint(rows)
+            keys = broadcast_if_small(rows.select(*self.keys), rows.count())
+        stored = self.read(batch - 1, keys).select(*self.keys, F.struct(*self.columns).alias("stored"))
+        return rows.join(stored, self.keys, "left")
 
     def read(self, last: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or those after batch ``last``.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskmetrics.functions.times import period_number
+from deskmetrics.operators.joins import broadcast_if_small
 from deskmetrics.operators.ordered import ordered_groups
 from deskmetrics.periods import DEFAULT_AS_OF
 from deskmetrics.plans.history.interactions import manual_entries, typed_objects
@@ -42,18 +43,18 @@ class AgentActivity(LiveTable):
         keys = self.days.keys
         on_typed_tickets = ordered_groups(rows, ["object_id"], keys).join(typed_objects(self.desk)).rows
         added = on_typed_tickets.groupBy(*keys).agg(
-            F.count("at").alias("new_interactions"),
-            F.count_if(F.isnull("at")).alias("new_tickets"),
-            F.min("at").alias("earliest"),
-            F.max("at").alias("latest"),
+            F.count("at").alias("interactions"),
+            F.count_if(F.isnull("at")).alias("tickets"),
+            F.min("at").alias("first_at"),
+            F.max("at").alias("last_at"),
         )
         totals = {
-            "interactions": F.zeroifnull("interactions") + F.col("new_interactions"),
-            "tickets": F.zeroifnull("tickets") + F.col("new_tickets"),
-            "first_at": F.least("first_at", "earliest"),
-            "last_at": F.greatest("last_at", "latest"),
+            "interactions": F.col("interactions") + F.zeroifnull("stored.interactions"),
+            "tickets": F.col("tickets") + F.zeroifnull("stored.tickets"),
+            "first_at": F.least("first_at", "stored.first_at"),
+            "last_at": F.greatest("last_at", "stored.last_at"),
         }
-        self.days.upsert(added.join(self.days.read(last=batch - 1), keys, "left").withColumns(totals), batch)
+        self.days.upsert(self.days.with_stored(added, batch).withColumns(totals), batch)
 
     def read(self):
         return self.days.read()
@@ -101,9 +102,13 @@ class AgentSessions(LiveTable):
             .agg(F.min("at").alias("first_at"), F.max("at").alias("last_at"), F.count("*").alias("interactions")),
             batch,
         )
-        stored = self.sessions.read(last=batch - 1)
-        spans = checkpoint(self._spans_to_rebuild(self._visits.read(batch, batch), stored))
-        rebuilt = self._sessions_within(spans, self._visits.read(last=batch))
+        arrived = self._visits.read(batch, batch)
+        stored = self.sessions.read(batch - 1, among=arrived.select("user_id").distinct())
+        spans = checkpoint(self._spans_to_rebuild(arrived, stored))
+        agents, first_cell = spans.agg(F.count("*"), period_number(F.min("since"), self.gap)).first()
+        spans = broadcast_if_small(spans, agents)
+
+        rebuilt = self._sessions_within(spans, self._visits.read(last=batch).where(F.col("cell") >= first_cell))
         replaced = stored.join(spans, "user_id").where(F.col("session_start").between(F.col("since"), F.col("until")))
         outcome = rebuilt.join(replaced.select(*self.sessions.keys), self.sessions.keys, "full")
         self.sessions.upsert(outcome, batch, deleted=F.isnull("session_end"))

@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -10,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from deskmetrics.session import output_folder
 from deskmetrics.sources.deliveries import even_cutoffs, split_at
 from deskmetrics.sources.desk import Desk
+from deskmetrics.sources.folders import make_folder
 from deskmetrics.sources.stored import BatchTable
 
 # State lives on disk rather than in the executors' heaps, unless the session says otherwise.
@@ -55,19 +57,24 @@ class LiveTable(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Follow ``stream``, resuming where an earlier query stopped. ``trigger`` is as for ``DataStreamWriter``."""
-        writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._process)
-        with _stream_defaults(self.spark):
-            return (writer.trigger(**trigger) if trigger else writer).start(checkpointLocation=f"{self.folder}/checkpoint")
+        return self._start(self.transform(stream), trigger or {"processingTime": "0 seconds"})
 
-    def replay(self, history: DataFrame, arrival: str, deliveries: int = 3) -> "LiveTable":
+    def replay(self, history: DataFrame, arrival: str, deliveries: int = 3) -> Self:
         """Backfill from a table: land it in ``deliveries`` by its ``arrival`` time, and stream each as it lands."""
         inbox = BatchTable(self.spark, f"{self.folder}/inbox", history.schema.toDDL())
+        make_folder(self.spark, inbox.location)
+        stream = self.spark.readStream.schema(history.schema).parquet(inbox.location, recursiveFileLookup=True)
+        query = self.transform(stream)
         for number, rows in enumerate(split_at(history, arrival, even_cutoffs(history, arrival, deliveries))):
             inbox.append(rows, number)
-            stream = self.spark.readStream.schema(inbox.schema).parquet(inbox.location, recursiveFileLookup=True)
-            self.start(stream, availableNow=True).awaitTermination()
+            self._start(query, {"availableNow": True}).awaitTermination()
         return self
 
+    def _start(self, query: DataFrame, trigger: dict) -> StreamingQuery:
+        writer = query.writeStream.outputMode(self.output_mode).foreachBatch(self._process).trigger(**trigger)
+        with _stream_defaults(self.spark):
+            return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
+
     def _process(self, rows: DataFrame, batch: int) -> None:
         if batch in self.log.batches():
             # Spark commits a batch's state only if its rows are consumed.

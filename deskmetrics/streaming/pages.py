@@ -62,9 +62,8 @@ class CurrentTickets(LivePages):
     def apply(self, rows, batch):
         columns = ["closed_date", "state_value", "recipient_role_value", "recipient_value"]
         arrived = latest_per_key(identified_rows(self.with_runs(rows), columns), ["id"], RECENCY)
-        stored = self.tickets.read(last=batch - 1).select("id", F.struct(*RECENCY).alias("stored"))
-        is_newer = F.isnull("stored") | (F.struct(*RECENCY) > F.col("stored"))
-        self.tickets.upsert(arrived.join(stored, "id", "left").where(is_newer), batch)
+        stored_recency = F.struct(*(f"stored.{name}" for name in RECENCY))
+        self.tickets.upsert(self.tickets.with_stored(arrived, batch).where(F.struct(*RECENCY) > stored_recency), batch)
 
     def read(self):
         return self.tickets.read().drop("page_no", "position")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmetrics.codes import CLOSED, ROLE_ACTIONS
+from deskmetrics.functions.columns import differs
 from deskmetrics.functions.times import with_utc_zone
 from deskmetrics.operators.ranking import top_per_group
 from deskmetrics.plans.history.entries import action_in, with_role_and_user
@@ -60,10 +61,10 @@ class RoleInflow(LiveTable):
             rows.where(F.isnull("late_entry") & F.isnotnull("role_id"))
             .select(F.window("created_at", "1 hour", "30 minutes")["start"].alias("window_start"), "role_id")
             .groupBy(*self.windows.keys)
-            .agg(F.count("*").alias("added"))
+            .count()
         )
-        totals = added.join(self.windows.read(last=batch - 1), self.windows.keys, "left")
-        self.windows.upsert(totals.withColumn("assignments", F.zeroifnull("assignments") + F.col("added")), batch)
+        total = F.col("count") + F.zeroifnull("stored.assignments")
+        self.windows.upsert(self.windows.with_stored(added, batch).withColumn("assignments", total), batch)
 
     def read(self):
         return self.windows.read()
@@ -81,8 +82,8 @@ class CurrentRoles(LiveTable):
 
     def __init__(self, desk: Desk, output: str | None = None):
         super().__init__(desk, output)
-        schema = """object_id string, role_id string, assigned_at timestamp_ntz, previous_role_id string,
-            is_closed boolean, previously_assigned_at timestamp_ntz, closed_at timestamp_ntz"""
+        assignment = "struct<at: timestamp_ntz, role_id: string>"
+        schema = f"object_id string, current {assignment}, previous {assignment}, closed_at timestamp_ntz"
         self.tickets = KeyedTable(self.spark, f"{self.folder}/tickets", schema, ["object_id"])
 
     def transform(self, stream):
@@ -90,35 +91,35 @@ class CurrentRoles(LiveTable):
         return entries.where(action_in(CLOSED) | F.isnotnull("role_id")).withColumnRenamed("created_at", "at")
 
     def apply(self, rows, batch):
-        stored = self.tickets.read(last=batch - 1, among=rows.select("object_id").distinct())
-        stored_marks = stored.select(
-            "object_id",
-            F.stack(F.lit(3), "role_id", "assigned_at", "previous_role_id", "previously_assigned_at", F.lit(None), "closed_at"),
-        )
-        marks = rows.union(stored_marks).dropna(subset="at").groupBy("object_id", "role_id").agg(F.max("at").alias("at"))
         has_role = F.isnotnull("role_id")
-        current, previous = F.get("roles", 0), F.get("roles", 1)
-        self.tickets.upsert_changed(
+        marks = rows.groupBy("object_id", "role_id").agg(F.max("at").alias("at"))
+        arrived = (
             top_per_group(marks, ["object_id"], [has_role, F.desc("at"), F.desc("role_id")], 3)
             .groupBy("object_id")
             .agg(
-                F.sort_array(F.collect_list(F.when(has_role, F.struct("at", "role_id"))), asc=False).alias("roles"),
+                F.collect_list(F.when(has_role, F.struct("at", "role_id"))).alias("roles"),
                 F.max(F.when(~has_role, F.col("at"))).alias("closed_at"),
             )
-            .withColumns(
-                {
-                    "role_id": current["role_id"],
-                    "assigned_at": current["at"],
-                    "previous_role_id": previous["role_id"],
-                    "previously_assigned_at": previous["at"],
-                    "is_closed": F.coalesce(F.col("closed_at") >= current["at"], F.lit(False)),
-                }
-            ),
+        )
+        self.tickets.upsert(
+            self.tickets.with_stored(arrived, batch)
+            .withColumn("roles", F.concat("roles", F.array("stored.current", "stored.previous")))
+            .withColumn("current", F.array_max("roles"))
+            .withColumn("previous", F.array_max(F.filter("roles", lambda r: r["role_id"] != F.col("current.role_id"))))
+            .withColumn("closed_at", F.greatest("closed_at", "stored.closed_at"))
+            .where(differs(F.struct(*self.tickets.columns), "stored")),
             batch,
         )
 
     def read(self):
-        return self.tickets.read().dropna(subset="role_id").drop("previously_assigned_at", "closed_at")
+        assigned = self.tickets.read().dropna(subset="current")
+        return assigned.select(
+            "object_id",
+            "current.role_id",
+            F.col("current.at").alias("assigned_at"),
+            F.col("previous.role_id").alias("previous_role_id"),
+            F.coalesce(F.col("closed_at") >= F.col("current.at"), F.lit(False)).alias("is_closed"),
+        )
 
 
 def stream_role_events(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

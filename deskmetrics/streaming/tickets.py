@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from deskmetrics.codes import ACCEPTED, CLOSED, FORWARDS
 from deskmetrics.functions.times import instant, period_number
 from deskmetrics.operators.asof import asof_join
+from deskmetrics.operators.joins import broadcast_if_small
 from deskmetrics.operators.ordered import ordered_groups
 from deskmetrics.operators.ranking import latest_per_key
 from deskmetrics.operators.skew import find_hot_groups
@@ -54,7 +55,8 @@ class ForwardAcceptance(LiveTable):
     """
 
     name = "forward_acceptance"
-    log_schema = "entry_id bigint, object_id string, created_at timestamp_ntz, creator_id string, action_code int"
+    log_schema = """entry_id bigint, object_id string, created_at timestamp_ntz, creator_id string, action_code int,
+        date date"""
 
     def __init__(self, desk: Desk, output: str | None = None, within: timedelta = timedelta(hours=4)):
         super().__init__(desk, output)
@@ -64,14 +66,15 @@ class ForwardAcceptance(LiveTable):
         self.forwards = KeyedTable(self.spark, f"{self.folder}/forwards", schema, ["entry_id"])
 
     def transform(self, stream):
-        return stream.where(action_in(ACCEPTED, *FORWARDS))
+        return stream.where(action_in(ACCEPTED, *FORWARDS)).withColumn("date", F.to_date("created_at"))
 
     def apply(self, rows, batch):
         at, within = F.col("created_at"), F.lit(self.within)
-        log = self.log.read(last=batch)
+        size, first_day = rows.agg(F.count("*"), F.to_date(F.min(at) - within)).first()
+        log = self.log.read(last=batch).where(F.col("date") >= first_day)
         busy = find_hot_groups(log, ["object_id"], ["created_at"])
         spans = rows.groupBy("object_id").agg(F.min(at).alias("since"), F.max(at).alias("until"))
-        nearby = ordered_groups(log, ["object_id"], ["created_at"], busy).join(spans).rows
+        nearby = ordered_groups(log, ["object_id"], ["created_at"], busy).join(broadcast_if_small(spans, size)).rows
         nearby = nearby.where(at.between(F.col("since") - within, F.col("until") + within))
 
         forwards = nearby.where(action_in(*FORWARDS) & (at <= F.col("until"))).select("entry_id", "object_id", at).distinct()

@@ -1,8 +1,9 @@
 """Builders for small desks, and ways to compare results."""
 
 import json
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
+from io import StringIO
 from itertools import count
 from pathlib import Path
 
@@ -116,6 +117,17 @@ def files_in(folder: Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}
 
 
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
+def stop(*_arguments, **_options):
+    """Stands in for a step during which the application is stopped."""
+    raise InterruptedError
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict):
     for key, value in values.items():
