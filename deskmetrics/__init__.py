@@ -6,5 +6,6 @@ folder that holds the desk's Parquet tables or a :class:`Desk` built from DataFr
 
 from deskmetrics.session import build_session
 from deskmetrics.sources.desk import Desk
+from deskmetrics.sources.stored import read_table
 
-__all__ = ["Desk", "build_session"]
+__all__ = ["Desk", "build_session", "read_table"]

@@ -10,7 +10,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from deskmetrics.functions.columns import ColumnOrName, column
-from deskmetrics.functions.times import FIRST_MONDAY, MINUTES_PER_DAY, MINUTES_PER_WEEK, instant, minute_of_day, week_number
+from deskmetrics.functions.times import (
+    FIRST_MONDAY,
+    MINUTES_PER_DAY,
+    MINUTES_PER_WEEK,
+    instant,
+    minute_of_day,
+    week_number,
+)
 
 
 def wall_minute(local_time: ColumnOrName) -> Column:

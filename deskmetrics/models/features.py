@@ -13,6 +13,7 @@ from deskmetrics.plans.history.entries import action_in, with_role_and_user
 from deskmetrics.plans.tickets import ticket_type
 from deskmetrics.session import checkpoint, output_folder
 from deskmetrics.sources.desk import Desk
+from deskmetrics.sources.folders import new_version
 
 
 def with_creation_facts(desk: Desk, tickets: DataFrame) -> DataFrame:
@@ -33,10 +34,11 @@ def train_on_terms(learner: Estimator, examples: DataFrame, output: str | None,
     Terms not seen in training are ignored in scoring. The model is returned as loaded from its files,
     without the training summary that would otherwise travel to every scoring task.
     """
-    location = f"{output_folder(examples.sparkSession, output)}/{name}"
-    encoder = CountVectorizer(inputCol="terms", outputCol="features")
-    Pipeline(stages=[encoder, learner]).fit(examples).write().overwrite().save(location)
-    return PipelineModel.load(location)
+    spark = examples.sparkSession
+    model = Pipeline(stages=[CountVectorizer(inputCol="terms", outputCol="features"), learner]).fit(examples)
+    with new_version(spark, f"{output_folder(spark, output)}/{name}") as version:
+        model.save(version)
+    return PipelineModel.load(version)
 
 
 def category_terms(*features: tuple[str, ...]) -> Column:
@@ -44,7 +46,9 @@ def category_terms(*features: tuple[str, ...]) -> Column:
     return F.array(*(F.to_json(F.struct(*names), {"ignoreNullFields": "false"}) for names in features)).alias("terms")
 
 
-def split_by_creation(examples: DataFrame, as_of: datetime, train_before: datetime | None) -> tuple[DataFrame, DataFrame]:
+def split_by_creation(
+    examples: DataFrame, as_of: datetime, train_before: datetime | None
+) -> tuple[DataFrame, DataFrame]:
     """The rows created before and from ``train_before``, which defaults to the start of the year of ``as_of``."""
     examples = checkpoint(examples)
     is_earlier = F.col("created_at") < instant(train_before or datetime(as_of.year, 1, 1))

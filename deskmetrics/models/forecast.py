@@ -1,6 +1,6 @@
 """How many tickets will arrive in the coming weeks."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ def ticket_volume_forecast(spark: SparkSession, source: Source, as_of: datetime
 
     Only earlier days are used, so the result shows how good the forecast is.
     """
-    start = as_of - timedelta(days=HORIZON_DAYS)
+    start = as_of.date() - timedelta(days=HORIZON_DAYS)
     tickets = Desk.open(spark, source)["tickets"]
     daily = tickets.groupBy("priority", F.to_date("created_at").alias("date")).agg(F.count("*").alias("actual"))
     forecast, actual = forecast_arrivals(daily, start).alias("forecast"), daily.alias("actual")
@@ -34,7 +34,7 @@ def ticket_volume_forecast(spark: SparkSession, source: Source, as_of: datetime
     )
 
 
-def forecast_arrivals(daily: DataFrame, start: datetime) -> DataFrame:
+def forecast_arrivals(daily: DataFrame, start: date) -> DataFrame:
     """From daily ``actual`` counts per priority, a ``forecast`` for each of the four weeks' days from ``start``.
 
     The expected count is the desk's level in the last eight weeks, times the way it moved on from this
@@ -42,9 +42,9 @@ def forecast_arrivals(daily: DataFrame, start: datetime) -> DataFrame:
     clipped first. The forecast is the median of a Poisson count with that mean, which is the figure
     with the least absolute error.
     """
-    first = start.date() - timedelta(days=SEASON_YEARS * YEAR_DAYS + RECENT_DAYS)
-    history = fill_days(daily.where(F.col("date") < start.date()), ["priority"], first, start.date() - timedelta(days=1))
-    age = F.datediff(F.lit(start.date()), "date")
+    first = start - timedelta(days=SEASON_YEARS * YEAR_DAYS + RECENT_DAYS)
+    history = fill_days(daily.where(F.col("date") < start), ["priority"], first, start - timedelta(days=1))
+    age = F.datediff(F.lit(start), "date")
     days_after_anniversary = F.pmod(-age, YEAR_DAYS)
     periods = {
         "year": age <= YEAR_DAYS,
@@ -65,12 +65,13 @@ def forecast_arrivals(daily: DataFrame, start: datetime) -> DataFrame:
     totals = totals.withColumns({f"weekday_{name}": F.sum(name).over(by_weekday) for name in periods})
     desk = {name: F.sum(f"weekday_{name}").over(by_priority) for name in periods}
     season = (desk["after"] / HORIZON_DAYS + SEASON_DAMPING) / (desk["before"] / RECENT_DAYS + SEASON_DAMPING)
-    weekly = 7 * desk["recent"] / RECENT_DAYS * F.greatest(F.least(season, F.lit(SEASON_BOUNDS[1])), F.lit(SEASON_BOUNDS[0]))
+    lowest, highest = map(F.lit, SEASON_BOUNDS)
+    weekly = 7 * desk["recent"] / RECENT_DAYS * F.greatest(lowest, F.least(season, highest))
     share = F.try_divide(F.col("weekday_year") * F.sum("year").over(by_priority), desk["year"] * desk["year"])
     return (
         totals.withColumn("mean", F.zeroifnull(weekly * share))
         .withColumn("day", F.explode(F.sequence("weekday", F.lit(HORIZON_DAYS - 1), F.lit(7))))
-        .select("priority", F.date_add(F.lit(start.date()), "day").alias("date"), _poisson_median("mean").alias("forecast"))
+        .select("priority", F.date_add(F.lit(start), "day").alias("date"), _poisson_median("mean").alias("forecast"))
     )
 
 

@@ -47,7 +47,8 @@ def routing_model(
         .agg(F.sum("weight").alias("score"))
     )
     best = top_per_group(scores, ["terms"], [F.desc("score"), "suggested_role_id"], suggestions)
-    return later.join(broadcast_if_small(best), "terms").select("ticket_id", "place", "suggested_role_id", "actual_role_id")
+    suggested = later.join(broadcast_if_small(best), "terms")
+    return suggested.select("ticket_id", "place", "suggested_role_id", "actual_role_id")
 
 
 def _train(examples: DataFrame) -> DataFrame:
@@ -56,7 +57,8 @@ def _train(examples: DataFrame) -> DataFrame:
     Weights are decimals, so that their sums, and with them the ranking, do not depend on the order of rows.
     """
     examples = examples.withColumnRenamed("actual_role_id", "suggested_role_id")
-    priors = examples.groupBy("suggested_role_id").agg(F.try_divide(F.count("*"), F.lit(examples.count())).alias("prior"))
+    share = F.try_divide(F.count("*"), F.lit(examples.count()))
+    priors = examples.groupBy("suggested_role_id").agg(share.alias("prior"))
     evidence = (
         examples.select("suggested_role_id", F.explode("terms").alias("term"))
         .groupBy("suggested_role_id", "term")

@@ -111,7 +111,8 @@ def _is_star_forest(links: DataFrame) -> bool:
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each node's greater neighbours at the least node of its neighbourhood."""
     least = _both_ways(links).groupBy("dst").agg(F.least("dst", F.min("src")).alias("least"))
-    return ordered_groups(links, ["dst"], ["src"]).join(least).rows.select("src", F.col("least").alias("dst")).distinct()
+    joined = ordered_groups(links, ["dst"], ["src"]).join(least).rows
+    return joined.select("src", F.col("least").alias("dst")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:

@@ -45,9 +45,8 @@ def exact_percentiles(
     bins = (
         binned.groupBy(*keys, "_bin")
         .agg(F.sum(count).alias("_size"))
-        .withColumns(
-            {"_below": F.sum("_size").over(group.orderBy("_bin")) - F.col("_size"), "_total": F.sum("_size").over(group)}
-        )
+        .withColumn("_below", F.sum("_size").over(group.orderBy("_bin")) - F.col("_size"))
+        .withColumn("_total", F.sum("_size").over(group))
     )
     last_rank = F.col("_below") + F.sum(count).over(Window.partitionBy(*keys, "_bin").orderBy(value))
     percentiles = [

@@ -1,5 +1,7 @@
 -- uses: agent_interactions, role_events
-WITH named AS (SELECT object_id, valid_from, max(role_id) AS role_id FROM role_events WHERE role_id IS NOT NULL GROUP BY ALL),
+WITH named AS (
+    SELECT object_id, valid_from, max(role_id) AS role_id FROM role_events WHERE role_id IS NOT NULL GROUP BY ALL
+),
 roles AS (
     SELECT * FROM named
     UNION ALL

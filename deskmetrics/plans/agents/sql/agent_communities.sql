@@ -14,7 +14,9 @@ labelled AS (
     SELECT DISTINCT 0 AS iteration, voter AS user_id, voter AS label FROM voters
     UNION ALL
     SELECT iteration + 1, target, first(label ORDER BY votes DESC, label)
-    FROM (SELECT iteration, target, label, sum(weight) AS votes FROM labelled JOIN voters ON user_id = voter GROUP BY ALL)
+    FROM (
+        SELECT iteration, target, label, sum(weight) AS votes FROM labelled JOIN voters ON user_id = voter GROUP BY ALL
+    )
     WHERE iteration < 10
     GROUP BY iteration, target
 )

@@ -1,5 +1,7 @@
 -- uses: active_agents, reported_days
-WITH grid AS (SELECT role_id, unnest((SELECT list(date) FROM reported_days)) AS date FROM active_agents GROUP BY role_id)
+WITH grid AS (
+    SELECT role_id, unnest((SELECT list(date) FROM reported_days)) AS date FROM active_agents GROUP BY role_id
+)
 SELECT g.role_id, g.date,
     count(DISTINCT user_id) FILTER (a.date = g.date) AS agents_1d,
     count(DISTINCT user_id) FILTER (a.date > g.date - 7) AS agents_7d,

@@ -42,7 +42,8 @@ def service_turnaround(spark: SparkSession, source: Source, as_of: datetime = DE
     """Service minutes from creation to closing, for each recent closed ticket that has a time profile."""
     desk = Desk.open(spark, source)
     scheduled = _recent_closed(desk, as_of).join(schedules_by_level(desk), LEVEL_KEYS)
-    return with_service_minutes(scheduled, "created_at", "closed_at").select("ticket_id", "profile_id", "service_minutes")
+    timed = with_service_minutes(scheduled, "created_at", "closed_at")
+    return timed.select("ticket_id", "profile_id", "service_minutes")
 
 
 def turnaround_net_of_pauses(spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -93,7 +94,8 @@ def first_response_time(spark: SparkSession, source: Source, as_of: datetime = D
         .rows.where(F.col("created_at") >= F.col("opened_at"))
         .groupBy("object_id")
         .agg(F.min(F.struct("created_at", "creator_id")).alias("first"))
-        .select("object_id", F.col("first.created_at").alias("responded_at"), F.col("first.creator_id").alias("user_id"))
+        .select("object_id", "first.*")
+        .toDF("object_id", "responded_at", "user_id")
     )
     scheduled = tickets.join(responses, "object_id", "left").join(schedules_by_level(desk), LEVEL_KEYS, "left")
     return with_service_minutes(scheduled, "opened_at", "responded_at").select(

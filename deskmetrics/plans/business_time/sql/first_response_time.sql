@@ -1,7 +1,8 @@
 -- uses: recent_typed_tickets, agent_interactions, service_clock
 WITH responses AS (
     SELECT DISTINCT ON (ticket_id) t.*, i.created_at AS responded_at, creator_id AS user_id
-    FROM recent_typed_tickets t LEFT JOIN agent_interactions i ON i.object_id = t.object_id AND i.created_at >= t.created_at
+    FROM recent_typed_tickets t
+    LEFT JOIN agent_interactions i ON i.object_id = t.object_id AND i.created_at >= t.created_at
     ORDER BY responded_at, user_id
 )
 SELECT ticket_id, responded_at, user_id, date_sub('second', created_at, responded_at) AS wait_seconds,

@@ -1,6 +1,7 @@
 -- uses: service_turnaround, service_clock
 WITH pauses AS (
-    SELECT p.object_id, min(greatest(p.created_at, t.created_at)) AS began_at, least(r.created_at, closed_at) AS ended_at
+    SELECT p.object_id, min(greatest(p.created_at, t.created_at)) AS began_at,
+        least(r.created_at, closed_at) AS ended_at
     FROM (SELECT * FROM ticket_journal WHERE action_code IN (82, 83)) p
     ASOF LEFT JOIN (SELECT * FROM ticket_journal WHERE action_code NOT IN (82, 83)) r
         ON p.object_id = r.object_id AND p.created_at < r.created_at

@@ -152,7 +152,10 @@ def _localized(desk: Desk, as_of: datetime, midnight_is_end_of_day: bool = False
 def _within_calendar(localized: DataFrame) -> DataFrame:
     """Add the first and last counted day, their hours, and the minutes at which counting starts and ends."""
     start_day, end_day = F.to_date("start_local"), F.to_date("end_local")
-    days = {"first_day": F.greatest(start_day, F.lit(CALENDAR_START)), "last_day": F.least(end_day, F.lit(CALENDAR_END))}
+    days = {
+        "first_day": F.greatest(start_day, F.lit(CALENDAR_START)),
+        "last_day": F.least(end_day, F.lit(CALENDAR_END)),
+    }
     clock = {
         "first_weekday": F.weekday("first_day"),
         "last_weekday": F.weekday("last_day"),
@@ -160,16 +163,19 @@ def _within_calendar(localized: DataFrame) -> DataFrame:
         "end_minute": minute_of_day("end_local"),
     }
     hours = {
-        f"{day}_{edge}": F.col(edge)[F.col(f"{day}_weekday")] for day in ("first", "last") for edge in ("opens", "closes")
+        "first_opens": F.get("opens", "first_weekday"),
+        "first_closes": F.get("closes", "first_weekday"),
+        "last_opens": F.get("opens", "last_weekday"),
+        "last_closes": F.get("closes", "last_weekday"),
     }
     first_opens, first_closes, last_opens, last_closes = map(F.col, hours)
     start, end = F.col("start_minute"), F.col("end_minute")
     end_ceiling = end + (F.extract(F.lit("SECOND"), "end_local") > 0).cast("int")
+    from_opening = (F.col("first_day") > start_day) | (first_opens > start)
+    until_closing = (F.col("last_day") < end_day) | (last_closes < end_ceiling)
     counted = {
-        "first_start": F.when((F.col("first_day") > start_day) | (first_opens > start), first_opens)
-        .when(first_closes.isNotNull(), F.least(first_closes, start)),
-        "last_end": F.when((F.col("last_day") < end_day) | (last_closes < end_ceiling), last_closes)
-        .when(last_opens.isNotNull(), F.greatest(last_opens, end)),
+        "first_start": F.when(from_opening, first_opens).when(first_closes.isNotNull(), F.least(first_closes, start)),
+        "last_end": F.when(until_closing, last_closes).when(last_opens.isNotNull(), F.greatest(last_opens, end)),
     }
     spanned = localized.withColumns(days).where(F.col("first_day") <= F.col("last_day"))
     return spanned.withColumns(clock).withColumns(hours).withColumns(counted)

@@ -11,6 +11,7 @@ from deskmetrics.periods import DEFAULT_AS_OF, look_back_start
 from deskmetrics.plans.extract.records import COLUMN_FIELDS, page_elements
 from deskmetrics.session import checkpoint, output_folder
 from deskmetrics.sources.desk import Desk, Source
+from deskmetrics.sources.folders import new_version
 from deskmetrics.sources.page_files import read_page_files, write_page_files
 
 PAGE_SIZE = 10_000
@@ -43,12 +44,11 @@ def export_ticket_pages(
         .agg(F.to_json(records, {"ignoreNullFields": "false"}).alias("body"))
         .union(spark.range(1, numPartitions=1).select(F.lit(page_count), F.lit("[]")))
     )
-    folder = f"{output_folder(spark, output)}/exported_pages"
-    write_page_files(pages.withColumn("run_id", F.lit(run_id).cast("bigint")), folder)
+    with new_version(spark, f"{output_folder(spark, output)}/exported_pages") as folder:
+        write_page_files(pages.withColumn("run_id", F.lit(run_id).cast("bigint")), folder)
 
-    written = read_page_files(spark, folder).where((F.col("run_id") == run_id) & (F.col("page_no") < page_count))
     columns = ("id", *_EXPORTED_TIMES)
-    records = page_elements(written, [COLUMN_FIELDS[name] for name in columns])
+    records = page_elements(read_page_files(spark, folder), [COLUMN_FIELDS[name] for name in columns])
     return records.select("page_no", "position", "record.*").toDF("page_no", "position", *columns)
 
 

@@ -42,12 +42,12 @@ def refresh_changes(spark: SparkSession, source: Source) -> DataFrame:
     Every row is read once and enters two comparisons: that of its own run and that of the next.
     """
     desk = Desk.open(spark, source)
-    runs = ordered_groups(desk["extract_runs"], WINDOW, RUN_ORDER).scan(before=Previous("run_id"), after=Following("run_id"))
-    compared = runs.rows.dropna(how="all", subset=["before", "after"])
-
-    def comparison(run: str, previous_run: str, is_new: bool):
-        return F.struct(F.col(run).alias("run_id"), F.col(previous_run).alias("previous_run_id"), F.lit(is_new).alias("is_new"))
-
+    compared = (
+        ordered_groups(desk["extract_runs"], WINDOW, RUN_ORDER)
+        .scan(before=Previous("run_id"), after=Following("run_id"))
+        .rows.dropna(how="all", subset=["before", "after"])
+    )
+    comparisons = F.expr("stack(2, run_id, before, true, after, run_id, false) AS (run_id, previous_run_id, is_new)")
     is_new, changed_at = F.col("is_new"), F.col("last_change_date")
     change = (
         F.when(F.bool_and(is_new), "added")
@@ -56,7 +56,7 @@ def refresh_changes(spark: SparkSession, source: Source) -> DataFrame:
     )
     return (
         identified_rows(Extract(compared, desk["extract_pages"]).kept_pages(), keep=["before", "after"])
-        .select("id", changed_at, F.inline(F.array(comparison("run_id", "before", True), comparison("after", "run_id", False))))
+        .select("id", changed_at, comparisons)
         .dropna(subset=["run_id", "previous_run_id"])
         .groupBy("run_id", "id", "previous_run_id")
         .agg(change.alias("change"))
@@ -79,9 +79,10 @@ def extract_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
         .when(F.isnull("run_id"), F.when(F.isnull("closed_at"), "not_extracted"))
         .when(F.greatest(*differences.values()), "differs")
     )
+    flags = (F.when(F.col("finding") == "differs", flag).alias(name) for name, flag in differences.items())
     return (
         extracted.join(tickets, "id", "full")
         .withColumn("finding", finding)
         .dropna(subset="finding")
-        .select("id", "finding", *(F.when(F.col("finding") == "differs", d).alias(name) for name, d in differences.items()))
+        .select("id", "finding", *flags)
     )

@@ -1,12 +1,14 @@
 -- uses: latest_ticket_snapshot, role_intervals
 WITH breaches AS (
-    SELECT id, lower(ud_solution_time_escalated_in_role_value) AS noted_role_id, timezone('UTC', solution_point) AS deadline
+    SELECT id, lower(ud_solution_time_escalated_in_role_value) AS noted_role_id,
+        timezone('UTC', solution_point) AS deadline
     FROM latest_ticket_snapshot
     WHERE solution_time_escalated AND solution_point IS NOT NULL
 ),
 stays AS (SELECT * FROM breaches JOIN tickets ON id = ticket_id JOIN role_intervals USING (object_id)),
 holding AS (
-    SELECT id, role_id AS holding_role_id FROM stays WHERE valid_from <= deadline AND coalesce(deadline < valid_to, true)
+    SELECT id,
+        role_id AS holding_role_id FROM stays WHERE valid_from <= deadline AND coalesce(deadline < valid_to, true)
 ),
 longest AS (
     SELECT DISTINCT ON (id) id, role_id AS longest_role_id,

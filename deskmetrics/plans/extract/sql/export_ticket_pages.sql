@@ -1,5 +1,6 @@
 WITH numbered AS (
-    SELECT *, row_number() OVER (ORDER BY ticket_id) - 1 AS number, greatest(created_at, closed_at, last_entry) AS changed_at
+    SELECT *, row_number() OVER (ORDER BY ticket_id) - 1 AS number,
+        greatest(created_at, closed_at, last_entry) AS changed_at
     FROM tickets
     LEFT JOIN (SELECT object_id, max(created_at) AS last_entry FROM ticket_journal GROUP BY ALL) USING (object_id)
     WHERE closed_at IS NULL OR changed_at >= '2021-10-01' AND changed_at < '2024-10-01'

@@ -1,6 +1,7 @@
 -- uses: landed_pages
 WITH expected AS (
-    SELECT run_id, 0 AS page_no FROM extract_runs UNION SELECT run_id, page_no + 1 FROM landed_pages WHERE len(elements) > 0
+    SELECT run_id, 0 AS page_no FROM extract_runs
+    UNION SELECT run_id, page_no + 1 FROM landed_pages WHERE len(elements) > 0
 ),
 faults AS (
     SELECT run_id, page_no, 'missing' AS error FROM expected ANTI JOIN landed_pages USING (run_id, page_no)
@@ -11,7 +12,9 @@ faults AS (
     WHERE elements IS NULL
 )
 SELECT *,
-    (SELECT coalesce(sum(len(elements)), 0) FROM landed_pages p WHERE p.run_id = f.run_id AND p.page_no > f.page_no)::BIGINT
+    (
+        SELECT coalesce(sum(len(elements)), 0) FROM landed_pages p WHERE p.run_id = f.run_id AND p.page_no > f.page_no
+    )::BIGINT
         AS rows_after,
     printf('Page %d of run %d was not loaded: %s', page_no, run_id, f.error) AS message
 FROM faults f

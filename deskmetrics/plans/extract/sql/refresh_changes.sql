@@ -1,7 +1,8 @@
 -- uses: ticket_activities
 WITH pairs AS (
     SELECT run_id,
-        lag(run_id) OVER (PARTITION BY data_query_id, range_start, range_end ORDER BY refreshed_at, run_id) AS previous_run_id
+        lag(run_id) OVER (PARTITION BY data_query_id, range_start, range_end ORDER BY refreshed_at, run_id)
+            AS previous_run_id
     FROM extract_runs
     QUALIFY previous_run_id IS NOT NULL
 ),

@@ -47,7 +47,10 @@ times AS (
             '^(\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):\d\d)(:\d\d(?:\.\d+)?|)(Z|[+-]\d\d(?::?\d\d)?|)$',
             ['minute', 'second', 'zone']
         ) AS part
-        FROM (SELECT unnest([last_change_date, closed_date, created_date, escalated_date, solution_point]) AS text FROM texts)
+        FROM (
+            SELECT unnest([last_change_date, closed_date, created_date, escalated_date, solution_point]) AS text
+            FROM texts
+        )
     )
 )
 SELECT * REPLACE (

@@ -111,14 +111,15 @@ def closure_survival(spark: SparkSession, source: Source, as_of: datetime = DEFA
     now = instant(as_of)
     ended_at = F.least("closed_at", now)
     is_closed = flag(F.col("closed_at") < now)
-    by_priority = Window.partitionBy("priority")
+    younger = Window.partitionBy("priority").orderBy("age_days")
+    older = Window.partitionBy("priority").orderBy(F.desc("age_days"))
     return (
         recent_typed_tickets(Desk.open(spark, source), as_of)
         .where((F.col("created_at") < now) & (ended_at >= F.col("created_at")))
         .groupBy("priority", whole_days("created_at", ended_at).alias("age_days"))
         .agg(F.sum(is_closed).alias("closed"), F.sum(1 - is_closed).alias("censored"))
-        .withColumn("at_risk", F.sum(F.col("closed") + F.col("censored")).over(by_priority.orderBy(F.desc("age_days"))))
-        .withColumn("still_open", F.product(1 - F.col("closed") / F.col("at_risk")).over(by_priority.orderBy("age_days")))
+        .withColumn("at_risk", F.sum(F.col("closed") + F.col("censored")).over(older))
+        .withColumn("still_open", F.product(1 - F.col("closed") / F.col("at_risk")).over(younger))
         .select("priority", "age_days", "at_risk", "closed", "censored", "still_open")
     )
 

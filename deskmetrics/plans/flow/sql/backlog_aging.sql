@@ -1,6 +1,7 @@
 -- uses: typed_tickets, agent_interactions
 SELECT recipient_role_id AS role_id,
-    list_max([band FOR band IN [0, 7, 30, 90, 365] IF created_at + to_days(band) <= TIMESTAMP '2024-10-01']) AS age_from_days,
+    list_max([band FOR band IN [0, 7, 30, 90, 365] IF created_at + to_days(band) <= TIMESTAMP '2024-10-01'])
+        AS age_from_days,
     count(*) AS tickets,
     count(*) FILTER (object_id NOT IN (
         SELECT i.object_id FROM agent_interactions i WHERE i.created_at >= '2024-09-01' AND i.created_at < '2024-10-01'

@@ -7,7 +7,8 @@ WITH ages AS (
     GROUP BY priority, age_days
 ),
 risks AS (
-    SELECT priority, age_days, (sum(closed + censored) OVER (PARTITION BY priority ORDER BY age_days DESC))::BIGINT AS at_risk,
+    SELECT priority, age_days,
+        (sum(closed + censored) OVER (PARTITION BY priority ORDER BY age_days DESC))::BIGINT AS at_risk,
         closed, censored
     FROM ages
 )

@@ -6,7 +6,9 @@ WITH changes AS (
     UNION ALL
     SELECT role_id, unnest((SELECT list(date::TIMESTAMP) FROM reported_days)), 0 FROM role_intervals GROUP BY role_id
 ),
-levels AS (SELECT role_id, instant, (sum(change) OVER (PARTITION BY role_id ORDER BY instant))::BIGINT AS held FROM changes)
+levels AS (
+    SELECT role_id, instant, (sum(change) OVER (PARTITION BY role_id ORDER BY instant))::BIGINT AS held FROM changes
+)
 SELECT role_id, date, arg_min(held, instant) AS held_at_start, max(held) AS peak_held
 FROM levels JOIN reported_days ON date = instant::DATE
 GROUP BY ALL

@@ -4,7 +4,8 @@ WITH marked AS (
         role_id = lag(role_id, 2) OVER (PARTITION BY ticket_id ORDER BY stay_no) AS is_ping_pong
     FROM role_intervals JOIN recent_typed_tickets USING (object_id)
 )
-SELECT ticket_id, count(*) AS stays, count(DISTINCT role_id) AS distinct_roles, count(*) FILTER (is_return) AS "returns",
+SELECT ticket_id, count(*) AS stays, count(DISTINCT role_id) AS distinct_roles,
+    count(*) FILTER (is_return) AS "returns",
     count(*) FILTER (is_ping_pong) AS ping_pongs,
     list_max([len(rally) FOR rally IN string_split(string_agg(IF(is_ping_pong, 'x', ' '), '' ORDER BY stay_no), ' ')])
         AS longest_rally

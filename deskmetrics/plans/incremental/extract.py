@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmetrics.functions.columns import differs
-from deskmetrics.functions.times import with_utc_zone
+from deskmetrics.operators.joins import broadcast_if_small
 from deskmetrics.operators.ordered import Following, Position, Previous, ordered_groups
 from deskmetrics.operators.ranking import latest_per_key
 from deskmetrics.periods import DEFAULT_AS_OF, months_before
@@ -17,8 +17,7 @@ from deskmetrics.plans.extract.snapshots import RECENCY, RUN_ORDER, WINDOW, iden
 from deskmetrics.session import checkpoint, output_folder
 from deskmetrics.sources.deliveries import split_at
 from deskmetrics.sources.desk import Desk, Source
-from deskmetrics.sources.folders import make_folder
-from deskmetrics.sources.stored import KeyedTable
+from deskmetrics.sources.stored import BatchTable, KeyedTable
 
 LAST_MONTH = (months_before(DEFAULT_AS_OF, 1),)
 
@@ -26,40 +25,37 @@ TRACKED = ("state_value", "recipient_role_value", "recipient_value")
 
 
 class WindowedSnapshot:
-    """The typed ticket snapshot as a Parquet table with one partition per window, holding its latest run.
+    """The typed ticket snapshot, stored with one folder per window and holding each window's latest run.
 
-    Each partition also has one header row, without a page number, that names the run. It lets a run
-    without rows replace its window, and keeps an older run from replacing a newer one.
+    A refresh writes new folders for the windows fetched again, and then points the table ``windows`` at
+    them in one step. Readers never see half a refresh, and a run without rows clears its window.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.location = f"{folder}/windowed_snapshot"
-        make_folder(spark, self.location)
+        location = f"{folder}/windowed_snapshot"
+        window = "data_query_id string, range_start timestamp_ntz, range_end timestamp_ntz"
+        by_window = ["range_start", "range_end", "data_query_id"]
+        self._rows = BatchTable(spark, f"{location}/rows", f"{SNAPSHOT_SCHEMA}, {window}", by_window)
+        schema = f"{window}, refreshed_at timestamp_ntz, run_id bigint, loaded_in int"
+        self.windows = KeyedTable(spark, f"{location}/windows", schema, WINDOW)
 
     def refresh(self, runs: DataFrame, pages: DataFrame) -> None:
         """Replace the windows of which ``runs`` has a newer fetch. No file of another window is touched."""
-        fetch = F.struct("refresh_timestamp_utc", "run_id")
-        loaded = self._stored().where(F.isnull("page_no")).select(*WINDOW, fetch.alias("loaded"))
-        newer = checkpoint(
-            latest_per_key(runs, WINDOW, RUN_ORDER)
-            .withColumn("refresh_timestamp_utc", with_utc_zone("refreshed_at"))
-            .join(loaded, WINDOW, "left")
-            .where(F.isnull("loaded") | (F.col("loaded") < fetch))
-            .drop("loaded")
-        )
-        rows = snapshot_rows(Extract(newer, pages).kept_pages(), keep=WINDOW)
-        with_headers = rows.unionByName(newer.drop("refreshed_at"), allowMissingColumns=True).hint("rebalance", *WINDOW)
-        writer = with_headers.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("range_start", "range_end", "data_query_id").parquet(self.location)
+        batch = max(self._rows.batches(), default=0) + 1
+        is_newer = F.struct(*RUN_ORDER) > F.struct(*(f"stored.{name}" for name in RUN_ORDER))
+        compared = self.windows.with_stored(latest_per_key(runs, WINDOW, RUN_ORDER), batch)
+        newer = checkpoint(compared.where(is_newer).drop("stored"))
+        if not newer.isEmpty():
+            self._rows.append(snapshot_rows(Extract(newer, pages).kept_pages(), keep=WINDOW), batch)
+            self.windows.upsert(newer.withColumn("loaded_in", F.lit(batch)), batch)
 
     def read(self) -> DataFrame:
-        """The snapshot rows of all windows."""
-        return self._stored().where(F.isnotnull("page_no"))
-
-    def _stored(self) -> DataFrame:
-        schema = f"{SNAPSHOT_SCHEMA}, range_start timestamp_ntz, range_end timestamp_ntz, data_query_id string"
-        return self.spark.read.schema(schema).parquet(self.location)
+        """The current rows of all windows."""
+        current = checkpoint(self.windows.read().select(*WINDOW, F.col("loaded_in").alias("batch")))
+        windows_per_batch = dict(current.groupBy("batch").count().collect())
+        rows = self._rows.read_where(lambda batch: batch in windows_per_batch)
+        current = broadcast_if_small(current, sum(windows_per_batch.values()))
+        return rows.join(current, current.columns, "left_semi").drop("batch")
 
 
 class TicketHistory:

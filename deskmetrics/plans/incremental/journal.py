@@ -126,7 +126,8 @@ class DailyAgentCounts:
             return
         touched = self._advance_assignments(delivery, number)
         earlier = self._interactions.read(last=number - 1)
-        counts_now, counted_before = (flag(F.col("created_at") >= F.col(time)) for time in ("since", "previously_since"))
+        counts_now = flag(F.col("created_at") >= F.col("since"))
+        counted_before = flag(F.col("created_at") >= F.col("previously_since"))
 
         delivered = manual_entries(delivery, self.as_of).select(*INTERACTION).distinct()
         busy = find_hot_groups(delivery, ["object_id"], ["created_at"])
@@ -171,8 +172,8 @@ class DailyAgentCounts:
         net = changes.groupBy(*self.KEYS).agg(F.sum("change").alias("change")).where(F.col("change") != 0)
         before = F.col("stored.journal_interactions")
         after = F.nullifzero(F.zeroifnull(before) + F.col("change"))
-        counts = self.counts.with_stored(net, number).withColumns({"previous_count": before, "journal_interactions": after})
-        self.counts.upsert(counts, number, deleted=after.isNull())
+        counts = {"previous_count": before, "journal_interactions": after}
+        self.counts.upsert(self.counts.with_stored(net, number).withColumns(counts), number, deleted=after.isNull())
 
 
 def journal_ingest(

@@ -13,7 +13,8 @@ earlier AS (
     GROUP BY ALL
 )
 SELECT date, user_id, role_id,
-    CASE WHEN old_count IS NULL THEN 'insert' WHEN journal_interactions IS NULL THEN 'delete' ELSE 'update' END AS change,
+    CASE WHEN old_count IS NULL THEN 'insert' WHEN journal_interactions IS NULL THEN 'delete' ELSE 'update' END
+        AS change,
     old_count, journal_interactions AS new_count
 FROM earlier FULL JOIN active_agents USING (date, user_id, role_id)
 WHERE old_count IS DISTINCT FROM journal_interactions

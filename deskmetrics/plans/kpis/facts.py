@@ -41,7 +41,8 @@ _RATES = {
 def journal_summaries(desk: Desk, journal: DataFrame, *more: Column) -> DataFrame:
     """One row per ticket with all that the KPI flags need from ``journal``, and any ``more`` aggregates."""
     entries = with_role_and_user(journal.where(action_in(*ROLE_ACTIONS, *PARTICIPANT_ACTIONS, *CHANNELS)))
-    return mark_first_level(entries, desk).groupBy("object_id").agg(*role_summary("created_at"), sole_participant(), *more)
+    by_ticket = mark_first_level(entries, desk).groupBy("object_id")
+    return by_ticket.agg(*role_summary("created_at"), sole_participant(), *more)
 
 
 def kpi_flags() -> dict[str, Column]:

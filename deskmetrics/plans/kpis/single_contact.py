@@ -68,7 +68,9 @@ def reopened_tickets(spark: SparkSession, source: Source, as_of: datetime = DEFA
         .join(_participation(desk), "object_id", "left")
         .join(closed_flags(desk), "object_id", "left")
         .fillna({"interactions_after": 0})
-        .select("ticket_id", "closings", "first_closed_at", "last_closed_at", "interactions_after", single_contact_flag())
+        .select(
+            "ticket_id", "closings", "first_closed_at", "last_closed_at", "interactions_after", single_contact_flag()
+        )
     )
 
 

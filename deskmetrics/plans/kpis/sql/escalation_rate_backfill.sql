@@ -1,9 +1,11 @@
 -- uses: typed_tickets, relevant_entries
 WITH reports AS (
-    SELECT day::DATE AS report_date FROM generate_series(DATE '2023-11-01', DATE '2024-10-01', INTERVAL 1 MONTH) AS d(day)
+    SELECT day::DATE AS report_date
+    FROM generate_series(DATE '2023-11-01', DATE '2024-10-01', INTERVAL 1 MONTH) AS d(day)
 ),
 flags AS (
-    SELECT report_date, ticket_id, first(is_fls ORDER BY e.created_at, role_id) = 1 AS started, min(is_fls) = 0 AS left_it
+    SELECT report_date, ticket_id, first(is_fls ORDER BY e.created_at, role_id) = 1 AS started,
+        min(is_fls) = 0 AS left_it
     FROM typed_tickets t
     JOIN ticket_state USING (object_id)
     JOIN relevant_entries e USING (object_id)

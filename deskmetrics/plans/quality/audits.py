@@ -132,5 +132,5 @@ def _ticket_checks(desk: Desk) -> DataFrame:
 
 def _violations(rows: DataFrame, **checks: Column) -> DataFrame:
     """Sum each check, a condition or a number per row, in one pass."""
-    totals = rows.agg(*(F.coalesce(F.sum(check.cast("bigint")), F.lit(0)).alias(name) for name, check in checks.items()))
+    totals = rows.agg(*(F.zeroifnull(F.sum(check.cast("bigint"))).alias(name) for name, check in checks.items()))
     return totals.unpivot([], list(checks), "check_name", "violations")

@@ -23,7 +23,8 @@ outcomes AS (
             ELSE 'no_participant'
         END AS outcome
     FROM (
-        SELECT *, unnest(['first_level_resolution', 'single_contact_resolution', 'ticket_turnaround']) AS kpi FROM tickets
+        SELECT *, unnest(['first_level_resolution', 'single_contact_resolution', 'ticket_turnaround']) AS kpi
+        FROM tickets
     )
     LEFT JOIN included USING (kpi, ticket_id)
 )

@@ -8,6 +8,9 @@ SELECT entry_id, needed, object_id, action_code,
         WHEN needed = 'role' AND guids[number] NOT IN (SELECT role_id FROM support_roles) THEN 'unknown_role'
     END AS reason
 FROM parsed_entries
-JOIN (VALUES (1, 'role', 1), (2, 'user', 1), (3, 'role', 1), (19, 'role', 1), (30, 'role', 1), (30, 'user', 2), (74, 'role', 2))
+JOIN (
+    VALUES (1, 'role', 1), (3, 'role', 1), (19, 'role', 1), (30, 'role', 1), (74, 'role', 2),
+        (2, 'user', 1), (30, 'user', 2)
+)
     AS needs(action_code, needed, number) USING (action_code)
 WHERE reason IS NOT NULL

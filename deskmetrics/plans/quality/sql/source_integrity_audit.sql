@@ -22,4 +22,7 @@ SELECT 'unknown_sla', count(sla_id) FROM tickets ANTI JOIN slas USING (sla_id)
 UNION ALL
 SELECT 'several_levels', count(*)
 FROM tickets t
-WHERE (SELECT count(*) FROM slas s JOIN sla_levels l USING (object_id) WHERE s.sla_id = t.sla_id AND l.priority = t.priority) > 1
+WHERE (
+    SELECT count(*) FROM slas s JOIN sla_levels l USING (object_id)
+    WHERE s.sla_id = t.sla_id AND l.priority = t.priority
+) > 1

@@ -21,8 +21,8 @@ from deskmetrics.plans.kpis.first_level import first_level_resolution
 from deskmetrics.plans.kpis.single_contact import single_contact_resolution
 from deskmetrics.session import output_folder
 from deskmetrics.sources.desk import Desk, Source
-from deskmetrics.sources.folders import mark_folder, marked_folders
-from deskmetrics.sources.stored import replace_table
+from deskmetrics.sources.folders import current_version
+from deskmetrics.sources.stored import read_table, replace_table
 
 
 class Report(NamedTuple):
@@ -52,20 +52,18 @@ def report_refresh(
     """Publish the six report tables for ``as_of`` below ``output``, and return their manifest.
 
     Nothing is written unless all inputs have their declared columns and types. Each table replaces its
-    earlier version and is then marked as done for this ``as_of`` and ``edition``, so a stopped run resumes
-    with the tables that are missing. Raise ``edition`` to publish the same date again from newer data.
+    earlier version and is tagged with this ``as_of`` and ``edition``, so a stopped run resumes with the
+    tables that are missing. Raise ``edition`` to publish the same date again from newer data.
     """
     desk = Desk.open(spark, source)
     desk.check()
     folder = output_folder(spark, output)
-    marker = f"_PUBLISHED_{as_of:%Y%m%dT%H%M%S}_{edition}"
-    published = marked_folders(spark, folder, marker)
+    tag = f"{as_of:%Y%m%dT%H%M%S%f}_{edition}"
 
     def publish(name: str) -> DataFrame:
-        if name not in published:
-            replace_table(REPORTS[name].compute(spark, desk, as_of), folder, name)
-            mark_folder(spark, f"{folder}/{name}", marker)
-        return spark.read.parquet(f"{folder}/{name}").agg(
+        if current_version(spark, f"{folder}/{name}", tag) is None:
+            replace_table(REPORTS[name].compute(spark, desk, as_of), folder, name, tag=tag)
+        return read_table(spark, folder, name).agg(
             F.lit(name).alias("dataset"),
             F.count("*").alias("row_count"),
             F.zeroifnull(F.expr(REPORTS[name].control_total)).alias("control_total"),

@@ -1,7 +1,42 @@
-"""Folders and marker files, on whichever file system Spark is configured to reach."""
+"""Write-once version folders, on whichever file system Spark is configured to reach.
+
+Nothing is ever overwritten or deleted. Each write goes to a new ``<location>/version=<n>`` and is marked
+when it has finished; readers take the newest marked version. So a write that is cut short is invisible,
+and the version before it stays readable throughout. A location has one writer at a time.
+"""
+
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_FINISHED = "_FINISHED"
+
+
+@contextmanager
+def new_version(spark: SparkSession, location: str, tag: str | None = None) -> Iterator[str]:
+    """Yield an unused folder, which becomes the current version of ``location`` if the block succeeds."""
+    numbers = map(_number, _matching(spark, location, "version=*"))
+    folder = f"{location}/version={max(numbers, default=0) + 1}"
+    yield folder
+    for marker in [f"_TAG_{tag}", _FINISHED] if tag else [_FINISHED]:
+        file_system, path = _locate(spark, f"{folder}/{marker}")
+        file_system.create(path, False).close()
+
+
+def current_version(spark: SparkSession, location: str, tag: str | None = None) -> str | None:
+    """The folder of the current version, if there is one and, where a ``tag`` is given, it was written with it."""
+    versions = _finished(spark, location, "version=*")
+    if versions and (tag is None or _matching(spark, versions[-1], f"_TAG_{tag}")):
+        return versions[-1]
+    return None
+
+
+def current_batches(spark: SparkSession, location: str) -> dict[int, str]:
+    """By number, the current version of every ``<location>/batch=<n>`` that has one."""
+    return {_number(folder.rpartition("/")[0]): folder for folder in _finished(spark, location, "batch=*/version=*")}
+
 
 def make_folder(spark: SparkSession, folder: str) -> str:
     """Create ``folder`` unless it exists, and return its full URI."""
@@ -10,18 +45,21 @@ def make_folder(spark: SparkSession, folder: str) -> str:
     return file_system.makeQualified(path).toUri().toASCIIString()
 
 
-def marked_folders(spark: SparkSession, parent: str, marker: str) -> list[str]:
-    """The names of the folders directly below ``parent`` that hold a file called ``marker``."""
-    file_system, pattern = _locate(spark, f"{parent}/*/{marker}")
-    return [status.getPath().getParent().getName() for status in file_system.globStatus(pattern) or []]
+def _finished(spark: SparkSession, parent: str, pattern: str) -> list[str]:
+    markers = _matching(spark, parent, f"{pattern}/{_FINISHED}")
+    return sorted((marker.rpartition("/")[0] for marker in markers), key=_number)
+
+
+def _number(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
 
 
-def mark_folder(spark: SparkSession, folder: str, marker: str) -> None:
-    """Put an empty file called ``marker`` into ``folder``."""
-    file_system, path = _locate(spark, f"{folder}/{marker}")
-    file_system.create(path, True).close()
+def _matching(spark: SparkSession, parent: str, pattern: str) -> list[str]:
+    literal_parent = re.sub(r"[][{}*?\\]", r"\\\g<0>", parent)
+    file_system, path = _locate(spark, f"{literal_parent}/{pattern}")
+    return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 
 def _locate(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

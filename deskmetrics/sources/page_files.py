@@ -1,11 +1,11 @@
 """Extract pages as files: one JSON file per page, named by its run and page number."""
 
-import posixpath
 import re
 import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,27 +21,26 @@ def write_page_files(pages: DataFrame, folder: str, shards: int = 16) -> None:
     """Write each row's ``body`` to ``<folder>/<shard>/run-<run_id>-page-<page_no>.json``, from the executors.
 
     Spark's own writers cannot name their files, so this uses Arrow's file systems (a shared mount, HDFS,
-    S3 or GCS). A file gets its name only when complete, so a task that is lost or run twice does no harm.
-    ``shards`` subfolders keep any one listing short.
+    S3 or GCS). A file gets its name only when complete, and a page that has landed before is left as it
+    is, so a task that is lost or run twice does no harm. ``shards`` subfolders keep any one listing short.
     """
     root = re.sub(r"^s3[an]:", "s3:", make_folder(pages.sparkSession, folder))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyarrow.fs import FileSystem
-
         file_system, base = FileSystem.from_uri(root)
         for batch in batches:
-            for shard in batch["shard"].unique():
-                file_system.create_dir(posixpath.join(base, shard.as_py()))
-            for shard, name, content in zip(*batch.columns):
-                unfinished = posixpath.join(base, shard.as_py(), f".{uuid.uuid4().hex}")
-                with file_system.open_output_stream(unfinished) as file:
-                    file.write(content.as_buffer())
-                file_system.move(unfinished, posixpath.join(base, shard.as_py(), name.as_py()))
+            for shard in batch["shard"].unique().to_pylist():
+                file_system.create_dir(f"{base}/{shard}")
+            for shard, name, content in zip(batch["shard"].to_pylist(), batch["name"].to_pylist(), batch["content"]):
+                path, unfinished = f"{base}/{shard}/{name}", f"{base}/{shard}/.{uuid.uuid4().hex}"
+                if not file_system.get_file_info(path).is_file:
+                    with file_system.open_output_stream(unfinished) as file:
+                        file.write(content.as_buffer())
+                    file_system.move(unfinished, path)
             yield batch.select(["name"])
 
     files = pages.select(
-        F.pmod(F.hash("run_id", "page_no"), shards).cast("string").alias("shard"),
+        F.pmod(F.hash("run_id", "page_no"), shards).alias("shard"),
         F.format_string(_FILE_NAME, "run_id", "page_no").alias("name"),
         # Spark skips files of no bytes, and the line end keeps a page without a body from being one.
         F.concat_ws("", "body", F.lit("\n")).alias("content"),

@@ -1,11 +1,10 @@
-"""Parquet tables that incremental and streaming jobs extend batch by batch.
+"""Stored Parquet tables: replaced as a whole, or extended batch by batch.
 
-Each batch is a folder of its own and counts only once it is marked as finished. A batch that was cut
-short is therefore invisible and simply written again, and one that is replayed is skipped. A table
-has one writer at a time.
+Every write is a version folder of its own (see ``folders``). A batch that was cut short is therefore
+invisible and simply written again, and one that is replayed is skipped.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +14,23 @@ from deskmetrics.functions.columns import differs
 from deskmetrics.operators.joins import broadcast_if_small
 from deskmetrics.operators.ranking import latest_per_key
 from deskmetrics.session import checkpoint
-from deskmetrics.sources.folders import mark_folder, marked_folders
+from deskmetrics.sources.folders import current_batches, current_version, new_version
 
-_FINISHED = "_FINISHED"
+
+def replace_table(
+    rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = (), tag: str | None = None
+) -> DataFrame:
+    """Make ``rows`` the current version of the table ``<folder>/<name>``, and read them back."""
+    version = _write_version(rows, f"{folder}/{name}", partition_by, tag)
+    return rows.sparkSession.read.schema(rows.schema).parquet(version).select(*rows.columns)
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The current version of a table that a job has published in ``folder``."""
+    version = current_version(spark, f"{folder}/{name}")
+    if version is None:
+        raise FileNotFoundError(f"{folder}/{name} has no finished version")
+    return spark.read.parquet(version)
 
 
 class BatchTable:
@@ -32,30 +45,24 @@ class BatchTable:
 
     def batches(self) -> list[int]:
         """The finished batches, in order."""
-        return sorted(int(name.removeprefix("batch=")) for name in marked_folders(self.spark, self.location, _FINISHED))
+        return sorted(current_batches(self.spark, self.location))
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Store ``rows`` as the given batch, unless that batch is finished already."""
-        if batch in self.batches():
-            return
-        rows = rows.select(*self.columns)
-        if self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
-        rows.write.mode("overwrite").partitionBy(*self.partition_by).parquet(self._folder(batch))
-        mark_folder(self.spark, self._folder(batch), _FINISHED)
+        location = f"{self.location}/batch={batch}"
+        if current_version(self.spark, location) is None:
+            _write_version(rows.select(*self.columns), location, self.partition_by)
 
     def read(self, first: int | None = None, last: int | None = None) -> DataFrame:
         """The rows of the finished batches from ``first`` through ``last``, each with its ``batch``."""
-        folders = [
-            self._folder(batch)
-            for batch in self.batches()
-            if (first is None or batch >= first) and (last is None or batch <= last)
-        ]
-        reader = self.spark.read.schema(f"{self.schema}, batch int")
-        return reader.option("basePath", self.location).parquet(*folders) if folders else reader.parquet().limit(0)
+        return self.read_where(lambda batch: (first is None or batch >= first) and (last is None or batch <= last))
 
-    def _folder(self, batch: int) -> str:
-        return f"{self.location}/batch={batch}"
+    def read_where(self, wanted: Callable[[int], bool]) -> DataFrame:
+        """The rows of the finished batches whose number is ``wanted``. The others are not even listed."""
+        folders = [folder for batch, folder in current_batches(self.spark, self.location).items() if wanted(batch)]
+        reader = self.spark.read.schema(f"{self.schema}, batch int")
+        rows = reader.option("basePath", self.location).parquet(*folders) if folders else reader.parquet().limit(0)
+        return rows.drop("version")
 
 
 class KeyedTable:
@@ -123,10 +130,9 @@ class KeyedTable:
         return self._changes.read(batch, batch).drop("batch")
 
 
-def replace_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Store ``rows`` as the Parquet table ``<folder>/<name>``, in place of an earlier version, and read it back."""
-    location = f"{folder}/{name}"
+def _write_version(rows: DataFrame, location: str, partition_by: Sequence[str], tag: str | None = None) -> str:
+    """Rebalancing gives each partition few files, and splits a very large partition over many tasks."""
     balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
-    writer = balanced.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(location)
-    return rows.sparkSession.read.schema(rows.schema).parquet(location).select(*rows.columns)
+    with new_version(rows.sparkSession, location, tag) as version:
+        balanced.write.partitionBy(*partition_by).parquet(version)
+    return version

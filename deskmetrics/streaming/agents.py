@@ -24,6 +24,7 @@ class AgentActivity(LiveTable):
     """
 
     name = "agent_activity"
+    unused_columns = ("payload",)
     log_schema = "date date, user_id string, object_id string, at timestamp_ntz"
 
     def __init__(self, desk: Desk, output: str | None = None, as_of: datetime = DEFAULT_AS_OF):
@@ -71,6 +72,7 @@ class AgentSessions(LiveTable):
     """
 
     name = "agent_sessions"
+    unused_columns = ("payload",)
     log_schema = "user_id string, at timestamp_ntz, object_id string"
 
     def __init__(
@@ -157,13 +159,11 @@ def stream_agent_activity(
     spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF, output: str | None = None
 ) -> DataFrame:
     """Replay the journal as a stream, keeping each agent's daily interaction and ticket counts current."""
-    desk = Desk.open(spark, source)
-    return AgentActivity(desk, output, as_of).replay(desk["ticket_journal"].drop("payload"), "exported_at").read()
+    return AgentActivity(Desk.open(spark, source), output, as_of).replay().read()
 
 
 def stream_agent_sessions(
     spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF, output: str | None = None
 ) -> DataFrame:
     """Replay the journal as a stream, grouping each agent's interactions into work sessions."""
-    desk = Desk.open(spark, source)
-    return AgentSessions(desk, output, as_of).replay(desk["ticket_journal"].drop("payload"), "exported_at").read()
+    return AgentSessions(Desk.open(spark, source), output, as_of).replay().read()

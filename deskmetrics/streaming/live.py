@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from deskmetrics.session import output_folder
 from deskmetrics.sources.deliveries import even_cutoffs, split_at
-from deskmetrics.sources.desk import Desk
+from deskmetrics.sources.desk import SCHEMAS, Desk
 from deskmetrics.sources.folders import make_folder
 from deskmetrics.sources.stored import BatchTable
 
@@ -37,6 +37,9 @@ class LiveTable(ABC):
     name: str
     log_schema: str
     output_mode = "append"
+    source_table = "ticket_journal"
+    arrival = "exported_at"
+    unused_columns: tuple[str, ...] = ()
 
     def __init__(self, desk: Desk, output: str | None = None):
         self.desk = desk
@@ -59,13 +62,21 @@ class LiveTable(ABC):
         """Follow ``stream``, resuming where an earlier query stopped. ``trigger`` is as for ``DataStreamWriter``."""
         return self._start(self.transform(stream), trigger or {"processingTime": "0 seconds"})
 
-    def replay(self, history: DataFrame, arrival: str, deliveries: int = 3) -> Self:
-        """Backfill from a table: land it in ``deliveries`` by its ``arrival`` time, and stream each as it lands."""
+    def inbox_stream(self) -> DataFrame:
+        """The Parquet files that land anywhere below ``<folder>/inbox``, as a stream of source rows."""
+        inbox = f"{self.folder}/inbox"
+        make_folder(self.spark, inbox)
+        return self.spark.readStream.schema(SCHEMAS[self.source_table]).parquet(inbox, recursiveFileLookup=True)
+
+    def replay(self, deliveries: int = 3) -> Self:
+        """Backfill from the desk's table: land it in ``deliveries`` in order of arrival, streaming each in turn.
+
+        Calling it again on the same table resumes a backfill that was stopped.
+        """
+        history = self.desk[self.source_table].drop(*self.unused_columns)
         inbox = BatchTable(self.spark, f"{self.folder}/inbox", history.schema.toDDL())
-        make_folder(self.spark, inbox.location)
-        stream = self.spark.readStream.schema(history.schema).parquet(inbox.location, recursiveFileLookup=True)
-        query = self.transform(stream)
-        for number, rows in enumerate(split_at(history, arrival, even_cutoffs(history, arrival, deliveries))):
+        query = self.transform(self.inbox_stream())
+        for number, rows in enumerate(split_at(history, self.arrival, even_cutoffs(history, self.arrival, deliveries))):
             inbox.append(rows, number)
             self._start(query, {"availableNow": True}).awaitTermination()
         return self

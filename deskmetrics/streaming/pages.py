@@ -16,6 +16,8 @@ from deskmetrics.streaming.live import LiveTable
 class LivePages(LiveTable):
     """A live table fed by pages, each taken once however often it lands. The state is one key per page."""
 
+    source_table = "extract_pages"
+    arrival = "landed_at"
     log_schema = "run_id bigint, page_no int, body string"
 
     def transform(self, stream):
@@ -35,7 +37,8 @@ class TicketActivities(LivePages):
     def __init__(self, desk: Desk, output: str | None = None):
         super().__init__(desk, output)
         self.snapshot = BatchTable(self.spark, f"{self.folder}/snapshot", SNAPSHOT_SCHEMA)
-        self.errors = BatchTable(self.spark, f"{self.folder}/errors", f"{self.log_schema}, error string, message string")
+        error_schema = f"{self.log_schema}, error string, message string"
+        self.errors = BatchTable(self.spark, f"{self.folder}/errors", error_schema)
 
     def apply(self, rows, batch):
         pages = self.with_runs(rows)
@@ -71,11 +74,9 @@ class CurrentTickets(LivePages):
 
 def stream_ticket_activities(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Replay the extract's pages as a stream, appending each page's typed rows exactly once."""
-    desk = Desk.open(spark, source)
-    return TicketActivities(desk, output).replay(desk["extract_pages"], "landed_at").read()
+    return TicketActivities(Desk.open(spark, source), output).replay().read()
 
 
 def stream_ticket_upsert(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Replay the extract's pages as a stream, keeping one current row per ticket."""
-    desk = Desk.open(spark, source)
-    return CurrentTickets(desk, output).replay(desk["extract_pages"], "landed_at").read()
+    return CurrentTickets(Desk.open(spark, source), output).replay().read()

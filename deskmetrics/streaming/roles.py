@@ -124,17 +124,14 @@ class CurrentRoles(LiveTable):
 
 def stream_role_events(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Replay the journal as a stream, publishing each role assignment exactly once."""
-    desk = Desk.open(spark, source)
-    return RoleEvents(desk, output).replay(desk["ticket_journal"], "exported_at").read()
+    return RoleEvents(Desk.open(spark, source), output).replay().read()
 
 
 def stream_role_inflow(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Replay the journal as a stream, counting each role's punctual assignments in sliding one-hour windows."""
-    desk = Desk.open(spark, source)
-    return RoleInflow(desk, output).replay(desk["ticket_journal"], "exported_at").read()
+    return RoleInflow(Desk.open(spark, source), output).replay().read()
 
 
 def stream_current_role(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Replay the journal as a stream, tracking which role holds each ticket and whether it has been closed since."""
-    desk = Desk.open(spark, source)
-    return CurrentRoles(desk, output).replay(desk["ticket_journal"], "exported_at").read()
+    return CurrentRoles(Desk.open(spark, source), output).replay().read()

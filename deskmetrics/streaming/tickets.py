@@ -55,6 +55,7 @@ class ForwardAcceptance(LiveTable):
     """
 
     name = "forward_acceptance"
+    unused_columns = ("payload",)
     log_schema = """entry_id bigint, object_id string, created_at timestamp_ntz, creator_id string, action_code int,
         date date"""
 
@@ -77,7 +78,8 @@ class ForwardAcceptance(LiveTable):
         nearby = ordered_groups(log, ["object_id"], ["created_at"], busy).join(broadcast_if_small(spans, size)).rows
         nearby = nearby.where(at.between(F.col("since") - within, F.col("until") + within))
 
-        forwards = nearby.where(action_in(*FORWARDS) & (at <= F.col("until"))).select("entry_id", "object_id", at).distinct()
+        affected = nearby.where(action_in(*FORWARDS) & (at <= F.col("until")))
+        forwards = affected.select("entry_id", "object_id", at).distinct()
         acceptances = (
             nearby.where(action_in(ACCEPTED))
             .groupBy("object_id", at)
@@ -102,6 +104,7 @@ class IdleTickets(LiveTable):
     """
 
     name = "idle_tickets"
+    unused_columns = ("payload",)
     log_schema = "object_id string, period bigint, first_at timestamp_ntz, idle_since timestamp_ntz, is_closed boolean"
     output_mode = "update"
 
@@ -154,19 +157,16 @@ def stream_ticket_flags(
     spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF, output: str | None = None
 ) -> DataFrame:
     """Replay the journal as a stream, keeping each ticket's first-level and single-contact flags current."""
-    desk = Desk.open(spark, source)
-    return TicketFlags(desk, output, as_of).replay(desk["ticket_journal"], "exported_at").read()
+    return TicketFlags(Desk.open(spark, source), output, as_of).replay().read()
 
 
 def stream_forward_acceptance(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Replay the journal as a stream, matching each forward with its acceptance within four hours, if any."""
-    desk = Desk.open(spark, source)
-    return ForwardAcceptance(desk, output).replay(desk["ticket_journal"].drop("payload"), "exported_at").read()
+    return ForwardAcceptance(Desk.open(spark, source), output).replay().read()
 
 
 def stream_idle_tickets(
     spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF, output: str | None = None
 ) -> DataFrame:
     """Replay the journal as a stream, with an alert for every silence of over seven days up to ``as_of``."""
-    desk = Desk.open(spark, source)
-    return IdleTickets(desk, output, until=as_of).replay(desk["ticket_journal"].drop("payload"), "exported_at").read()
+    return IdleTickets(Desk.open(spark, source), output, until=as_of).replay().read()

@@ -116,7 +116,7 @@ def _payload(random: Random, ids: list[str]) -> str | None:
 def _service_levels(random: Random) -> dict[str, list]:
     minutes = [0, 0, 60, 240, 360, 480, 481, 720, 1_020, 1_320, 1_440, 1_440, None]
     shifts = [
-        (f"object of {random.choice(PROFILES[1:])}", random.randint(1, 7), random.choice(minutes), random.choice(minutes))
+        (f"object of {random.choice(PROFILES[1:])}", random.randint(1, 7), *random.choices(minutes, k=2))
         for _ in range(70)
     ]
     levels = [
@@ -153,7 +153,9 @@ def _pages(random: Random, run: dict, tickets: list[dict]) -> list[dict]:
         body = json.dumps([_element(random, tickets) for _ in range(random.randint(1, 12))], indent=page_no % 2 or None)
         if not is_long and random.random() < 0.25:
             body = random.choice(bad_bodies)
-        page = {"run_id": run["run_id"], "page_no": page_no, "landed_at": _later(random, run["refreshed_at"]), "body": body}
+        page = {
+            "run_id": run["run_id"], "page_no": page_no, "landed_at": _later(random, run["refreshed_at"]), "body": body
+        }
         pages += [page] * random.choice([1] * 8 + [2, 1 if is_long else 0])
     return pages
 

@@ -45,5 +45,7 @@ def make_desk(spark, tmp_path_factory):
 @pytest.fixture
 def as_if_huge(spark):
     """Take the paths meant for very large data: slice even small hot groups, and broadcast nothing."""
-    with settings(spark, {SLICE_ROWS_SETTING: 2, BROADCAST_ROWS_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    with settings(
+        spark, {SLICE_ROWS_SETTING: 2, BROADCAST_ROWS_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
+    ):
         yield

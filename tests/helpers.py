@@ -42,7 +42,9 @@ def ticket(name: str, created: str = "08:00", closed: str | None = None, **colum
     return {"ticket_id": name.upper(), "object_id": name, "type_ticket": name, **times, **columns}
 
 
-def entry(name: str, time: str, action: int, *fragments: str, by: str | None = None, exported: str | None = None) -> dict:
+def entry(
+    name: str, time: str, action: int, *fragments: str, by: str | None = None, exported: str | None = None
+) -> dict:
     return {
         "entry_id": next(_entry_ids),
         "object_id": name,

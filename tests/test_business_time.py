@@ -43,7 +43,9 @@ CASES = [
 @pytest.fixture
 def desk(make_desk):
     return make_desk(
-        tickets=[ticket(f"{n:02}", start, end, sla_id=name, priority=1) for n, (name, start, end, *_) in enumerate(CASES)],
+        tickets=[
+            ticket(f"{n:02}", start, end, sla_id=name, priority=1) for n, (name, start, end, *_) in enumerate(CASES)
+        ],
         slas=[(name, name) for name in SCHEDULES],
         sla_levels=[(name, 1, name) for name in [*SCHEDULES, "twice"]],
         time_profiles=[(name, name, 1) for name in SCHEDULES],
@@ -54,11 +56,15 @@ def desk(make_desk):
 
 def test_turnaround(spark, desk):
     expected = [(f"{n:02}", Decimal(hours), days) for n, (*_, hours, days, _) in enumerate(CASES) if hours]
-    assert rows_of(ticket_turnaround(spark, desk), "ticket_id", "net_turnaround_hours", "net_turnaround_days") == expected
+    assert rows_of(
+        ticket_turnaround(spark, desk), "ticket_id", "net_turnaround_hours", "net_turnaround_days"
+    ) == expected
 
 
 def test_midnight_can_be_taken_as_the_end_of_the_day(spark, desk):
-    hours = dict(rows_of(ticket_turnaround(spark, desk, midnight_is_end_of_day=True), "ticket_id", "net_turnaround_hours"))
+    hours = dict(
+        rows_of(ticket_turnaround(spark, desk, midnight_is_end_of_day=True), "ticket_id", "net_turnaround_hours")
+    )
     assert (hours["00"], hours["12"], hours["13"]) == (Decimal("2.50"), 48, 32)
 
 

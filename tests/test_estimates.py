@@ -50,7 +50,9 @@ def test_expected_handoffs_and_hours_satisfy_their_equations(spark, desk):
 
     ahead = expected.reindex(stays.groupby("object_id")["role_id"].shift(-1)).set_axis(stays.index)
     stays["handoffs"] = (1 + ahead["expected_handoffs"]).fillna(0)
-    stays["hours"] = (stays["valid_to"] - stays["valid_from"]) / pd.Timedelta(hours=1) + ahead["expected_hours"].fillna(0)
+    stays["hours"] = (
+        stays["valid_to"] - stays["valid_from"]
+    ) / pd.Timedelta(hours=1) + ahead["expected_hours"].fillna(0)
     means = stays.groupby("role_id").agg(n=("stay_no", "size"), handoffs=("handoffs", "mean"), hours=("hours", "mean"))
     assert list(expected.index) == list(means.index)
     np.testing.assert_allclose(expected, means, rtol=1e-9)

@@ -10,6 +10,7 @@ from deskmetrics.plans.extract.loading import load_extract, ticket_activities
 from deskmetrics.plans.extract.paging import PageError
 from deskmetrics.sources.desk import SCHEMAS
 from deskmetrics.sources.page_files import read_page_files, write_page_files
+from deskmetrics.sources.stored import read_table
 from tests.helpers import frame, pages, rows_of, run, ticket
 
 
@@ -19,8 +20,8 @@ def desk(make_desk):
     return make_desk(extract_runs=[run(1)], extract_pages=pages(1, *bodies))
 
 
-def stored(spark, folder, *columns):
-    return rows_of(spark.read.parquet(str(folder)), *columns)
+def stored(spark, table, *columns):
+    return rows_of(read_table(spark, str(table.parent), table.name), *columns)
 
 
 def test_a_failed_page_ends_its_run_and_is_logged(spark, desk, tmp_path, caplog):
@@ -42,7 +43,9 @@ def test_the_wide_table_has_a_column_per_field_or_overflows_into_a_map(spark, de
     wide = spark.read.parquet(str(tmp_path / "extract"))
     assert [field.metadata["field"] for field in wide.schema if field.metadata] == ["Id", "Extra", "ID"]
     assert rows_of(wide, "Id", "Extra", "ID_") == [("a", "[1]", None), ("b", None, "2"), ("c", None, None)]
-    assert stored(spark, tmp_path / "load_metrics", "pages_fetched", "rows_fetched", "stop_reason") == [(2, 3, "failed")]
+    assert stored(
+        spark, tmp_path / "load_metrics", "pages_fetched", "rows_fetched", "stop_reason"
+    ) == [(2, 3, "failed")]
     assert len(cells) == 9
     assert rows_of(load_extract(spark, desk, max_columns=1)) == cells
 

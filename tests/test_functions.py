@@ -50,7 +50,9 @@ def test_only_one_whole_json_array_is_a_good_page(spark):
 def test_a_string_that_looks_like_an_object_is_no_record(spark):
     body = r'[{"b": [1, "x y"], "a": "é"}, "{\"a\": 1}", "\u007b}", null, 7]'
     assert evaluate(spark, page_records, [body])[body] == [[("b", '[1,"x y"]'), ("a", "é")], None, None, None, None]
-    assert evaluate(spark, element_texts, [body])[body] == ['{"b":[1,"x y"],"a":"é"}', r'"{\"a\": 1}"', '"{}"', "null", "7"]
+    assert evaluate(spark, element_texts, [body])[body] == [
+        '{"b":[1,"x y"],"a":"é"}', r'"{\"a\": 1}"', '"{}"', "null", "7"
+    ]
 
 
 def test_a_time_that_the_session_zone_skips_survives_every_conversion(spark):
@@ -77,4 +79,6 @@ def test_the_default_calendar_runs_from_2010_through_2099(spark):
 
 def test_installing_the_calendar_again_replaces_it(spark, tmp_path):
     install_calendar(spark, str(tmp_path))
-    assert rows_of(install_calendar(spark, str(tmp_path), date(2024, 1, 8), date(2024, 1, 8))) == [(0, date(2024, 1, 8), 1)]
+    assert rows_of(install_calendar(spark, str(tmp_path), date(2024, 1, 8), date(2024, 1, 8))) == [
+        (0, date(2024, 1, 8), 1)
+    ]

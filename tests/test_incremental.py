@@ -13,6 +13,7 @@ from deskmetrics.plans.quality.journal import payload_quarantine
 from deskmetrics.plans.report.refresh import REPORTS, report_refresh
 from deskmetrics.sources.deliveries import even_cutoffs, split_at
 from deskmetrics.sources.desk import SCHEMAS, SchemaError
+from deskmetrics.sources.stored import read_table
 from tests.helpers import (
     assert_same_rows,
     by_definition,
@@ -39,19 +40,26 @@ def extract(spark, runs, landed):
     return frame(spark, runs, SCHEMAS["extract_runs"]), frame(spark, landed, SCHEMAS["extract_pages"])
 
 
-def test_a_refresh_replaces_or_clears_only_the_windows_fetched_again(spark, tmp_path):
+def test_a_refresh_replaces_or_clears_only_the_windows_fetched_again(spark, tmp_path, monkeypatch):
     snapshot = WindowedSnapshot(spark, str(tmp_path))
     landed = [page for run_id in (1, 2, 3, 4) for page in pages(run_id, [{"Id": f"from run {run_id}"}])]
     first_load = extract(spark, [run(1, query="kept"), run(2, query="replaced"), run(3, query="cleared")], landed)
+    second_load = extract(spark, [run(4, "2024-09-01", "replaced"), run(5, "2024-09-01", "cleared")], landed)
     snapshot.refresh(*first_load)
-    kept_files = {path: time for path, time in files_in(tmp_path).items() if "=kept" in str(path)}
+    first_files = files_in(tmp_path)
 
-    snapshot.refresh(*extract(spark, [run(4, "2024-09-01", "replaced"), run(5, "2024-09-01", "cleared")], landed))
-    assert rows_of(snapshot.read(), "data_query_id", "id") == [("kept", "from run 1"), ("replaced", "from run 4")]
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(snapshot.windows, "upsert", stop)
+        snapshot.refresh(*second_load)
+    assert rows_of(snapshot.read(), "run_id") == [(1,), (2,), (3,)]
+
+    snapshot.refresh(*second_load)
     refreshed_files = files_in(tmp_path)
-    assert kept_files and kept_files.items() <= refreshed_files.items()
+    assert rows_of(snapshot.read(), "data_query_id", "id") == [("kept", "from run 1"), ("replaced", "from run 4")]
+    assert not [path for path, _ in refreshed_files.items() ^ first_files.items() if "=kept" in str(path)]
 
     snapshot.refresh(*first_load)
+    snapshot.refresh(*second_load)
     assert files_in(tmp_path) == refreshed_files
 
 
@@ -86,7 +94,9 @@ def test_a_delivery_writes_flags_only_for_the_tickets_it_touches(spark, make_des
     flags.apply(delivery(spark, *late), 2)
     flags.apply(delivery(spark, *late), 3)
     assert rows_of(flags.table.changes(2), "ticket_id") == [("REVISED",), ("TOUCHED",)]
-    assert rows_of(flags.read()) == [("REVISED", 1, 0, 0, 0, 2), ("TOUCHED", 1, 1, 1, 0, 1), ("UNTOUCHED", 1, 1, 1, 0, 1)]
+    assert rows_of(flags.read()) == [
+        ("REVISED", 1, 0, 0, 0, 2), ("TOUCHED", 1, 1, 1, 0, 1), ("UNTOUCHED", 1, 1, 1, 0, 1)
+    ]
 
 
 def test_an_interaction_waits_for_its_assignment_and_is_retracted_by_the_next(spark, make_desk, tmp_path):
@@ -102,7 +112,9 @@ def test_an_interaction_waits_for_its_assignment_and_is_retracted_by_the_next(sp
 
 def test_agent_counts_equal_a_rebuild_despite_a_stop_and_repeated_rows(spark, awkward_desk, tmp_path, monkeypatch):
     desk = Desk(spark, awkward_desk)
-    earlier, later = split_at(desk["ticket_journal"], "exported_at", even_cutoffs(desk["ticket_journal"], "exported_at", 2))
+    earlier, later = split_at(
+        desk["ticket_journal"], "exported_at", even_cutoffs(desk["ticket_journal"], "exported_at", 2)
+    )
     counts = DailyAgentCounts(desk, str(tmp_path), DEFAULT_AS_OF)
     counts.apply(earlier, 1)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -116,7 +128,7 @@ def test_agent_counts_equal_a_rebuild_despite_a_stop_and_repeated_rows(spark, aw
 
 def test_quarantined_entries_keep_their_payload(spark, make_desk, tmp_path):
     payload_quarantine(spark, make_desk(ticket_journal=[entry("t", "09:00", FORWARDED_TO_ROLE, "?")]), str(tmp_path))
-    stored = spark.read.parquet(str(tmp_path / "payload_quarantine"))
+    stored = read_table(spark, str(tmp_path), "payload_quarantine")
     assert rows_of(stored, "reason", "payload") == [("not_guid", payload("?"))]
 
 
@@ -125,14 +137,15 @@ def test_a_stopped_report_resumes_without_redoing_finished_tables(spark, awkward
         patch.setitem(REPORTS, "active_agents", REPORTS["active_agents"]._replace(compute=stop))
         report_refresh(spark, awkward_desk, output=str(tmp_path))
     finished = files_in(tmp_path)
-    assert {path.parent.name for path in finished} == set(REPORTS) - {"active_agents"}
+    assert {path.parents[1].name for path in finished} == set(REPORTS) - {"active_agents"}
 
     manifest = report_refresh(spark, awkward_desk, output=str(tmp_path))
     assert_same_rows(manifest, by_definition("report_refresh", awkward_desk))
     assert finished.items() <= files_in(tmp_path).items()
 
     report_refresh(spark, awkward_desk, output=str(tmp_path), edition=2)
-    assert not finished.keys() & files_in(tmp_path).keys()
+    current = [path for name in REPORTS for path in read_table(spark, str(tmp_path), name).inputFiles()]
+    assert all("version=2" in path for path in current)
 
 
 def test_nothing_is_published_from_inputs_of_the_wrong_shape(spark, awkward_desk, tmp_path):

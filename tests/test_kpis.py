@@ -91,7 +91,9 @@ def test_timeline_stays_and_agent_counts_of_a_forwarded_ticket(spark, make_desk)
     ]
     desk = make_desk(tickets=[ticket("t", "09:00", "13:00", recipient_role_id=SECOND)], ticket_journal=journal)
     day, nine, eleven, one = date(2024, 1, 8), at("09:00"), at("11:00"), at("13:00")
-    assert rows_of(participating_roles(spark, desk)) == [("t", nine, FIRST_A), ("t", eleven, SECOND), ("t", one, SECOND)]
+    assert rows_of(participating_roles(spark, desk)) == [
+        ("t", nine, FIRST_A), ("t", eleven, SECOND), ("t", one, SECOND)
+    ]
     assert rows_of(role_intervals(spark, desk)) == [("t", 1, FIRST_A, nine, eleven), ("t", 2, SECOND, eleven, one)]
     assert rows_of(active_agents(spark, desk)) == [(day, ANN, SECOND, 2)]
     assert rows_of(active_agents_full_history(spark, desk)) == [(day, ANN, FIRST_A, 1), (day, ANN, SECOND, 2)]

@@ -46,12 +46,16 @@ def test_predicted_turnaround_beats_the_median_and_ignores_held_out_closings(spa
     assert (actual - predicted).abs().mean() < 0.92 * (actual - np.log1p(median)).abs().mean()
 
     closed_at_once = with_changed_tickets(spark, sample_desk, HELD_OUT, "closed_at", "created_at")
-    blind = turnaround_model(spark, closed_at_once).toPandas().join(scored, on="ticket_id", how="inner", rsuffix="_before")
+    blind = turnaround_model(spark, closed_at_once).toPandas().join(
+        scored, on="ticket_id", how="inner", rsuffix="_before"
+    )
     np.testing.assert_allclose(blind["predicted_hours"], blind["predicted_hours_before"], rtol=1e-4)
 
 
 def test_routing_beats_the_commonest_roles_and_ignores_held_out_roles(spark, sample_desk):
-    tickets = by_definition("recent_typed_tickets", sample_desk).to_pandas().dropna(subset=["closed_at", "recipient_role_id"])
+    tickets = by_definition("recent_typed_tickets", sample_desk).to_pandas().dropna(
+        subset=["closed_at", "recipient_role_id"]
+    )
     commonest = tickets.query(f"not {HELD_OUT}")["recipient_role_id"].value_counts().index[:3]
     suggested = routing_model(spark, sample_desk).toPandas()
     hit_rate = 3 * (suggested["suggested_role_id"] == suggested["actual_role_id"]).mean()
@@ -70,9 +74,13 @@ def test_the_forecast_beats_the_yearly_mean_and_ignores_the_days_it_predicts(spa
     days = forecast.fillna(0).toPandas()
     assert len(days) == 28 * tickets["priority"].nunique()
     assert days["actual"].sum() == len(tickets.query("'2024-09-03' <= created_at < '2024-10-01'"))
-    assert (days["actual"] - days["forecast"]).abs().sum() < 0.9 * (days["actual"] - days["priority"].map(means)).abs().sum()
+    assert (days["actual"] - days["forecast"]).abs().sum() < 0.9 * (
+        days["actual"] - days["priority"].map(means)
+    ).abs().sum()
 
-    blind = ticket_volume_forecast(spark, with_changed_tickets(spark, sample_desk, "created_at >= '2024-09-03'", "priority", 9))
+    blind = ticket_volume_forecast(
+        spark, with_changed_tickets(spark, sample_desk, "created_at >= '2024-09-03'", "priority", 9)
+    )
     assert rows_of(blind.drop("actual")) == rows_of(forecast.drop("actual"))
 
 

@@ -48,7 +48,9 @@ def test_scans_over_slices_equal_scans_over_whole_groups(spark, as_if_huge):
         for place, total in enumerate(accumulate(times)):
             latest = next((rare for rare in rares[place::-1] if rare is not None), None)
             following = next((rare for rare in rares[place + 1 :] if rare is not None), None)
-            expected.append((key, times[place], place + 1, total, times[place - 1] if place else None, latest, following))
+            expected.append(
+                (key, times[place], place + 1, total, times[place - 1] if place else None, latest, following)
+            )
     assert groups.hot.cut_count > 10
     assert rows_of(scanned.rows, "key", "time", "n", "s", "p", "l", "f") == expected
 
@@ -79,7 +81,9 @@ def test_a_table_is_broadcast_only_within_the_limit(spark):
 
 def test_exact_percentiles_equal_positions_in_the_sorted_values(spark):
     random = Random(3)
-    values = {key: sorted(random.randint(-40, 90) for _ in range(size)) for key, size in enumerate([1, 2, 10, 100, 333])}
+    values = {
+        key: sorted(random.randint(-40, 90) for _ in range(size)) for key, size in enumerate([1, 2, 10, 100, 333])
+    }
     counts = [(key, value, count) for key in values for value, count in Counter(values[key]).items()]
     percents = {"p1": 1, "p50": 50, "p99": 99, "p100": 100}
     result = exact_percentiles(frame(spark, counts, "key int, value int, n bigint"), ["key"], "value", "n", percents, 7)
@@ -90,7 +94,8 @@ def test_exact_percentiles_equal_positions_in_the_sorted_values(spark):
 
 
 def test_fill_days_keeps_earlier_rows_and_groups_that_only_appear_later(spark):
-    daily = frame(spark, [(None, date(2024, 1, 1), 5), (None, date(2024, 1, 4), 6), (1, date(2024, 2, 1), 7)], "k int, date date, n int")
+    rows = [(None, date(2024, 1, 1), 5), (None, date(2024, 1, 4), 6), (1, date(2024, 2, 1), 7)]
+    daily = frame(spark, rows, "k int, date date, n int")
     filled = fill_days(daily, ["k"], date(2024, 1, 3), date(2024, 1, 5)).select("k", F.day("date"), "n")
     assert rows_of(filled) == [(None, 1, 5), (None, 3, 0), (None, 4, 6), (None, 5, 0), (1, 3, 0), (1, 4, 0), (1, 5, 0)]
 
@@ -123,9 +128,13 @@ def test_overlap_join_equals_comparing_all_members(spark, at_least):
     for group, size in enumerate([40, 39, 25, 12, *[3] * 40, 1]):
         for member in random.sample(range(40), size):
             groups[member].add(group)
-    memberships = frame(spark, [(member, group) for member in groups for group in groups[member]], "member int, group int")
+    memberships = frame(
+        spark, [(member, group) for member in groups for group in groups[member]], "member int, group int"
+    )
     pairs = [(a, b, len(groups[a]), len(groups[b]), len(groups[a] & groups[b])) for a, b in combinations(range(40), 2)]
-    assert rows_of(overlapping_members(memberships, at_least, tile_size=4)) == [row for row in pairs if row[-1] >= at_least]
+    assert rows_of(overlapping_members(memberships, at_least, tile_size=4)) == [
+        row for row in pairs if row[-1] >= at_least
+    ]
 
 
 def test_overlap_join_does_not_list_the_billions_of_pairs_in_two_giant_groups(spark):

@@ -69,13 +69,17 @@ def test_every_cut_and_every_dropped_character_is_judged_like_expat(spark):
 
 
 def random_element(random, depth):
-    name = random.choice([["parameters", *PATH.split("/")][depth]] * 6 + ["other", "FRAGMENTIDS", "fragmentId"[: 7 + depth]])
+    name = random.choice(
+        [["parameters", *PATH.split("/")][depth]] * 6 + ["other", "FRAGMENTIDS", "fragmentId"[: 7 + depth]]
+    )
     tag = name + random.choice(["", "", " ", ' kind="ids"', " a='1' b=\"2\""])
     if depth == 3:
         content = random.choice([ONE, f" {TWO}\n", "", "x &amp; y"])
     else:
         fillers = ["", "", "\n  ", "text", "<!-- <fragmentId/> -->", "<?target data?>", "<![CDATA[<a>]]>"]
-        content = "".join(random.choice(fillers) + random_element(random, depth + 1) for _ in range(random.randint(0, 3)))
+        content = "".join(
+            random.choice(fillers) + random_element(random, depth + 1) for _ in range(random.randint(0, 3))
+        )
     return f"<{tag}>{content}</{name}>" if content or random.random() < 0.5 else f"<{tag}/>"
 
 
@@ -84,7 +88,9 @@ def random_element(random, depth):
 def test_random_documents_are_read_like_expat(spark, seed):
     random = Random(seed)
     documents = [random_element(random, 0) for _ in range(400)]
-    assert dict(zip(documents, read_with_spark(spark, documents))) == {text: read_with_expat(text) for text in documents}
+    assert dict(zip(documents, read_with_spark(spark, documents))) == {
+        text: read_with_expat(text) for text in documents
+    }
 
 
 def test_a_fragment_counts_only_if_it_is_a_guid(spark):

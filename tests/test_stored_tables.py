@@ -7,15 +7,27 @@ from pyspark.sql import functions as F
 
 from deskmetrics.session import CHECKPOINT_SETTING, output_folder, shared_folder
 from deskmetrics.sources.desk import Desk, SchemaError
-from deskmetrics.sources.stored import BatchTable, KeyedTable
+from deskmetrics.sources.stored import BatchTable, KeyedTable, read_table, replace_table
 from tests.helpers import frame, rows_of
 
 SCHEMA = "key int, value string"
 
 
+def test_a_table_is_replaced_only_by_a_write_that_finishes(spark, tmp_path):
+    folder = str(tmp_path)
+    with pytest.raises(FileNotFoundError):
+        read_table(spark, folder, "table")
+    replace_table(spark.range(2), folder, "table")
+    with pytest.raises(Exception, match="stopped"):
+        replace_table(spark.range(1).selectExpr("CAST(raise_error('stopped') AS int) AS id"), folder, "table")
+    assert read_table(spark, folder, "table").count() == 2
+    replace_table(spark.range(3), folder, "table")
+    assert read_table(spark, folder, "table").count() == 3
+
+
 def test_an_unfinished_batch_is_invisible_and_a_finished_one_is_final(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), SCHEMA)
-    frame(spark, [(1, "cut short")], SCHEMA).write.parquet(str(tmp_path / "batch=0"))
+    frame(spark, [(1, "cut short")], SCHEMA).write.parquet(str(tmp_path / "batch=0" / "version=1"))
     assert rows_of(table.read()) == []
     table.append(frame(spark, [(1, "whole")], SCHEMA), 0)
     table.append(frame(spark, [(1, "replayed")], SCHEMA), 0)
@@ -45,7 +57,9 @@ def test_only_changed_rows_are_published(spark, tmp_path):
 
 def test_the_schema_check_names_every_problem(spark, tmp_path):
     desk = Desk(spark, tmp_path, ticket_state=frame(spark, [], "state_code string"))
-    with pytest.raises(SchemaError, match="object_id .* missing; .*state_code should be int but is string; slas cannot"):
+    with pytest.raises(
+        SchemaError, match="object_id .* missing; .*state_code should be int but is string; slas cannot"
+    ):
         desk.check("ticket_state", "slas")
 
 

@@ -30,9 +30,8 @@ LIVE_TABLES = {
 
 def deliver(table, rows):
     """Land the rows, and run a new query until it has caught up."""
-    inbox = f"{table.folder}/inbox"
-    rows.write.mode("append").parquet(inbox)
-    table.start(table.spark.readStream.schema(rows.schema).parquet(inbox), availableNow=True).awaitTermination()
+    rows.write.mode("append").parquet(f"{table.folder}/inbox/later")
+    table.start(table.inbox_stream(), availableNow=True).awaitTermination()
 
 
 def deliver_entries(table, *entries):
@@ -44,7 +43,7 @@ def test_shuffled_and_repeated_deliveries_with_a_failure_midway(spark, awkward_d
     desk = Desk(spark, awkward_desk)
     healthy, failing = (LIVE_TABLES[name](desk, str(tmp_path)) for _ in range(2))
     failing.apply = stop
-    rows = desk["extract_pages" if isinstance(healthy, TicketActivities | CurrentTickets) else "ticket_journal"]
+    rows = desk[healthy.source_table]
     lot = F.pmod(F.xxhash64(*rows.columns), 20)
 
     deliver(healthy, rows.where(lot < 12))
@@ -55,6 +54,13 @@ def test_shuffled_and_repeated_deliveries_with_a_failure_midway(spark, awkward_d
     assert all(spark.conf.get(key, None) is None for key in STREAM_DEFAULTS)
 
 
+def test_a_stream_goes_on_from_its_backfill(spark, make_desk, tmp_path):
+    old, new = entry("t", "09:00", FORWARDED_TO_ROLE), entry("t", "10:00", FORWARDED_TO_ROLE)
+    events = RoleEvents(Desk(spark, make_desk(ticket_journal=[old])), str(tmp_path)).replay().replay()
+    deliver_entries(events, old, new)
+    assert rows_of(events.read()) == [("t", at("09:00"), None), ("t", at("10:00"), None)]
+
+
 def test_an_alert_is_raised_by_the_passing_of_time_and_withdrawn_by_a_late_entry(spark, make_desk, tmp_path):
     idle = IdleTickets(Desk(spark, make_desk()), str(tmp_path))
     deliver_entries(idle, entry("quiet", "2024-01-01", EDITED), entry("busy", "2024-01-08", EDITED))
@@ -69,8 +75,12 @@ def test_a_late_interaction_joins_two_sessions(spark, make_desk, tmp_path):
     sessions = AgentSessions(Desk(spark, make_desk(tickets=[ticket("a"), ticket("b")])), str(tmp_path))
     deliver_entries(sessions, *(entry("a", time, EDITED, by="ann") for time in ("09:00", "10:00", "15:00")))
     deliver_entries(sessions, entry("b", "09:30", EDITED, by="ann"))
-    assert rows_of(sessions.read()) == [("ann", at("09:00"), at("10:00"), 3, 2), ("ann", at("15:00"), at("15:00"), 1, 1)]
-    assert rows_of(sessions.sessions.changes(1), "session_start", "deleted") == [(at("09:00"), False), (at("10:00"), True)]
+    assert rows_of(sessions.read()) == [
+        ("ann", at("09:00"), at("10:00"), 3, 2), ("ann", at("15:00"), at("15:00"), 1, 1)
+    ]
+    assert rows_of(sessions.sessions.changes(1), "session_start", "deleted") == [
+        (at("09:00"), False), (at("10:00"), True)
+    ]
 
 
 def test_inflow_counts_a_repeated_entry_once_and_sets_late_ones_aside(spark, make_desk, tmp_path):
