@@ -11,7 +11,7 @@ from deskmetrics.codes import ACCEPTED, CLOSED, EDITED, MAIL_SENT, MERGES, PAUSE
 from deskmetrics.operators.joins import broadcast_if_small
 from deskmetrics.periods import DEFAULT_AS_OF
 from deskmetrics.plans.history.entries import action_in
-from deskmetrics.plans.history.interactions import INTERACTION, manual_entries, typed_objects
+from deskmetrics.plans.history.interactions import agent_entries
 from deskmetrics.session import checkpoint
 from deskmetrics.sources.desk import Desk, Source
 
@@ -33,13 +33,10 @@ def agent_work_profiles(
     ``distance`` is how far an agent's shares lie from the mean of their cluster. Activity counts are
     only comparable within a cluster: someone who mostly mails has more entries per ticket.
     """
-    desk = Desk.open(spark, source)
-    entries = manual_entries(desk["ticket_journal"], as_of).select("entry_id", "action_code", *INTERACTION).distinct()
     shares = ((F.count_if(action_in(*codes)) / F.count("*")).alias(kind) for kind, codes in KINDS_OF_WORK.items())
     profiles = checkpoint(
-        desk.by_ticket(entries, "created_at")
-        .join(typed_objects(desk))
-        .rows.groupBy(F.col("creator_id").alias("user_id"))
+        agent_entries(Desk.open(spark, source), as_of)
+        .groupBy(F.col("creator_id").alias("user_id"))
         .agg(F.count("*").alias("entries"), *shares)
         .where(F.col("entries") >= min_entries)
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskmetrics.operators.ordered import Following, Latest, OrderedGroups, ordered_groups
-from deskmetrics.operators.skew import HotGroups
+from deskmetrics.operators.skew import HotGroups, find_hot_groups
 
 
 def asof_join(
@@ -17,17 +17,21 @@ def asof_join(
     forward: bool = False,
     hot: HotGroups | None = None,
 ) -> OrderedGroups:
-    """Add to each left row the nearest right rows with the same ``keys``, as structs that are null if absent.
+    """Add to each distinct left row the nearest right rows with the same ``keys``, as structs or nulls.
 
     ``match`` is the latest at or before its ``time`` or, with ``forward``, the earliest at or after it.
-    ``opposite`` is the nearest strictly on the other side. ``right`` has at most one row per key and time.
+    ``opposite`` is the nearest strictly on the other side. Right rows of one instant are ordered by their
+    other columns.
     """
-    candidate = F.struct(*(name for name in right.columns if name not in keys))
+    candidate = F.struct(time, *(name for name in right.columns if name not in (*keys, time)))
     probes = left.withColumn("_side", F.lit(0))
     candidates = right.select(*keys, time, F.lit(1 if forward else -1).alias("_side"), candidate.alias("_candidate"))
+    order = [time, "_side", "_candidate", *(name for name in left.columns if name not in (*keys, time))]
+    both = probes.unionByName(candidates, allowMissingColumns=True)
     earlier, later = Latest("_candidate"), Following("_candidate")
     return (
-        ordered_groups(probes.unionByName(candidates, allowMissingColumns=True), keys, [time, "_side"], hot)
+        ordered_groups(both, keys, order, find_hot_groups(both, keys, [time]) if hot is None else hot)
+        .distinct()
         .scan(match=later if forward else earlier, opposite=earlier if forward else later)
         .where(F.col("_side") == 0)
     )

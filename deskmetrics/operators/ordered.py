@@ -13,10 +13,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from deskmetrics.functions.columns import ColumnOrName, column
+from deskmetrics.functions.columns import ColumnOrName, column, differs, once
 from deskmetrics.operators.skew import HotGroups, find_hot_groups
 
 _SLICE = "_slice"
+_IS_HOT = "_is_hot"
 
 
 class Step:
@@ -110,7 +111,7 @@ class OrderedGroups:
     @property
     def rows(self) -> DataFrame:
         """The rows as an ordinary DataFrame."""
-        return self.sliced.drop(_SLICE)
+        return self.sliced.drop(_SLICE, _IS_HOT)
 
     def where(self, condition: Column | str) -> OrderedGroups:
         """Keep the rows that meet a condition."""
@@ -125,28 +126,46 @@ class OrderedGroups:
             per_group = per_group.withColumn(_SLICE, F.explode(self.hot.slices_of(self.keys)))
         return replace(self, sliced=self.sliced.join(per_group, self._partition, how))
 
+    def distinct(self) -> OrderedGroups:
+        """Keep one of the rows that are equal in key and order.
+
+        Copies lie next to each other in the sort that joins and scans need anyway, so this costs no shuffle
+        of its own. Only copies so numerous that they would overload a task are first merged on the map side.
+        """
+        groups = replace(self, sliced=self.sliced.distinct()) if self.hot.has_large_ties else self
+        place = F.struct(*self.order)
+        marked = groups._shuffled().withColumn("_is_first", differs(place, F.lag(place).over(self._in_slice)))
+        return replace(self, sliced=marked.where("_is_first").drop("_is_first"))
+
     def scan(self, **steps: Step) -> OrderedGroups:
         """Add one column per step, each computed over the whole group."""
-        in_slice = Window.partitionBy(*self._partition).orderBy(*self.order)
-        scanned = self.sliced.withColumns({name: step.within(in_slice) for name, step in steps.items()})
+        rows = self._shuffled()
+        scanned = rows.withColumns({name: step.within(self._in_slice) for name, step in steps.items()})
         if self.hot:
-            scanned = (
-                scanned.join(self._carried(steps), self._partition, "left")
-                .withColumns({name: step.combine(F.col(name), F.col("_carried")[name]) for name, step in steps.items()})
-                .drop("_carried")
-            )
-        return replace(self, sliced=scanned)
+            combined = {name: step.combine(F.col(name), F.col("_carried")[name]) for name, step in steps.items()}
+            scanned = scanned.join(self._carried(rows, steps), self._partition, "left").withColumns(combined)
+        return replace(self, sliced=scanned.drop("_carried"))
+
+    def _shuffled(self) -> DataFrame:
+        """The rows, partitioned by slice. Hot rows are flagged after the shuffle, so that summaries reuse it."""
+        if not self.hot or _IS_HOT in self.sliced.columns:
+            return self.sliced
+        return self.sliced.repartition(*self._partition).withColumn(_IS_HOT, once(F.col(_SLICE) > 0))
+
+    @property
+    def _in_slice(self) -> WindowSpec:
+        return Window.partitionBy(*self._partition, *([_IS_HOT] if self.hot else [])).orderBy(*self.order)
 
     @property
     def _partition(self) -> list[str]:
         return [*self.keys, _SLICE] if self.hot else [*self.keys]
 
-    def _carried(self, steps: dict[str, Step]) -> DataFrame:
+    def _carried(self, rows: DataFrame, steps: dict[str, Step]) -> DataFrame:
         order = F.struct(*self.order)
         slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
         carried = F.struct(*(step.carry(F.col(name), slices).alias(name) for name, step in steps.items()))
         return (
-            self.sliced.where(F.col(_SLICE) > 0)
+            rows.where(_IS_HOT)
             .groupBy(*self._partition)
             .agg(*(step.summarize(order).alias(name) for name, step in steps.items()))
             .select(*self._partition, carried.alias("_carried"))
@@ -158,12 +177,14 @@ def ordered_groups(
 ) -> OrderedGroups:
     """Prepare ``rows`` for scans and joins by ``keys``.
 
-    Key and order columns must not be null, and for scans ``order`` must leave no ties in a group.
+    Rows with a null key belong to no group and are left out. For scans, ``order`` should leave no ties.
     ``hot`` may come from a cheaper table with the same keys and leading order columns; without it,
     ``rows`` itself is examined.
     """
     if hot is None:
         hot = find_hot_groups(rows, keys, order)
+    for key in keys:
+        rows = rows.where(F.isnotnull(key))
     if hot:
         rows = hot.with_slice(rows, keys, order, _SLICE)
     return OrderedGroups(rows, tuple(keys), tuple(order), hot)

@@ -1,6 +1,6 @@
 """Finding the groups that are too large for one task, and the points at which to cut them."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -26,13 +26,15 @@ _EXACT_TIMES = {
 class HotGroups:
     """The oversized groups of a table, by the hash of their key, and the cut points that slice them.
 
-    This only decides how work is spread. Any set of groups and cuts leads to the same results.
+    ``has_large_ties`` warns that more than a slice of rows share one point, which no cut can part. All this
+    only decides how work is spread: any groups and cuts lead to the same results.
     """
 
     key_hashes: tuple[int, ...] = ()
     cuts: Column | None = None
     cut_count: int = 0
     cut_width: int = 0
+    has_large_ties: bool = False
 
     def __bool__(self) -> bool:
         return bool(self.key_hashes)
@@ -82,6 +84,7 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     sample = (
         rows.select(*keys, *order)
         .sample(fraction, seed=0)
+        .dropna()
         .select(_key_hash(keys), point.alias("point"), F.to_json(point, _EXACT_TIMES))
     )
     groups = defaultdict(list)
@@ -93,7 +96,8 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
         return HotGroups()
     cuts = [text for _, text in sorted(point for points in hot.values() for point in points)[per_slice::per_slice]]
     literal = F.from_json(F.lit(f"[{','.join(cuts)}]"), f"array<{sample.schema['point'].dataType.simpleString()}>")
-    return HotGroups(tuple(hot), literal, len(cuts), len(order))
+    largest_tie = max(count for points in hot.values() for count in Counter(points).values())
+    return HotGroups(tuple(hot), literal, len(cuts), len(order), largest_tie > per_slice)
 
 
 def _key_hash(keys: Sequence[str]) -> Column:

@@ -44,13 +44,8 @@ def interactions_with_role(desk: Desk, as_of: datetime) -> DataFrame:
 
     A ticket whose journal names no role at all counts as held by its current role since its creation.
     """
-    assigned = (
-        role_assignments(desk["ticket_journal"])
-        .where(F.isnotnull("role_id"))
-        .groupBy("object_id", F.col("valid_from").alias("created_at"))
-        .agg(F.max("role_id").alias("role_id"))
-    )
-    interactions = manual_entries(desk["ticket_journal"], as_of).select(*INTERACTION).distinct()
+    assigned = role_assignments(desk["ticket_journal"]).dropna().withColumnRenamed("valid_from", "created_at")
+    interactions = manual_entries(desk["ticket_journal"], as_of).select(*INTERACTION)
     tickets = desk["tickets"].where(is_typed()).withColumnRenamed("created_at", "opened_at")
     matched = asof_join(interactions, assigned, ["object_id"], "created_at", hot=desk.busy_tickets).join(tickets).rows
     fallback = F.when(F.isnull("opposite") & (F.col("created_at") >= F.col("opened_at")), F.col("recipient_role_id"))

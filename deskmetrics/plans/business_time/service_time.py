@@ -54,14 +54,10 @@ def turnaround_net_of_pauses(spark: SparkSession, source: Source, as_of: datetim
     """
     desk = Desk.open(spark, source)
     tickets, schedules = _recent_closed(desk, as_of), schedules_by_level(desk)
-    instants = (
-        desk["ticket_journal"]
-        .groupBy("object_id", F.col("created_at").alias("at"))
-        .agg(F.bool_or(action_in(*PAUSES)).alias("pausing"), F.bool_or(~action_in(*PAUSES)).alias("resuming"))
-    )
+    entries = desk["ticket_journal"].withColumns({"at": F.col("created_at"), "pausing": action_in(*PAUSES)})
     pauses = (
-        desk.by_ticket(instants, "at")
-        .scan(resumed_at=Following(F.when(F.col("resuming"), F.col("at"))))
+        desk.by_ticket(entries, "at", "pausing")
+        .scan(resumed_at=Following(F.when(~F.col("pausing"), F.col("at"))))
         .where("pausing")
         .join(tickets)
         .rows.groupBy("object_id", *LEVEL_KEYS, F.least("resumed_at", "closed_at").alias("ended_at"))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from deskmetrics.functions.times import whole_seconds
 from deskmetrics.operators.ordered import Previous, ordered_groups
 from deskmetrics.operators.ranking import exact_percentiles
-from deskmetrics.operators.skew import find_hot_groups
 from deskmetrics.periods import DEFAULT_AS_OF
 from deskmetrics.plans.tickets import recent_typed_tickets
 from deskmetrics.session import checkpoint
@@ -23,6 +22,7 @@ def process_variants(spark: SparkSession, source: Source, as_of: datetime = DEFA
     first_occurrences = F.sort_array(F.collect_list(F.struct("first", "action_code")))
     journeys = (
         _entries(desk)
+        .distinct()
         .groupBy("object_id", "action_code")
         .agg(F.min(F.struct(*_ENTRY_ORDER)).alias("first"), F.count("*").alias("entries"))
         .groupBy("object_id")
@@ -42,24 +42,29 @@ def process_variants(spark: SparkSession, source: Source, as_of: datetime = DEFA
 
 def action_transitions(spark: SparkSession, source: Source) -> DataFrame:
     """Which journal action directly follows which, on how many tickets, and the total and median wait."""
-    desk = Desk.open(spark, source)
     pair = ["from_action", "to_action"]
-    hot = find_hot_groups(desk["ticket_journal"], ["object_id"], _ENTRY_ORDER)
-    transitions = (
-        ordered_groups(_entries(desk), ["object_id"], _ENTRY_ORDER, hot)
+    counts = checkpoint(
+        ordered_groups(_entries(Desk.open(spark, source)), ["object_id"], _ENTRY_ORDER)
+        .distinct()
         .scan(from_action=Previous("action_code"), previous_at=Previous("created_at"))
         .rows.dropna(subset="from_action")
         .withColumns({"to_action": F.col("action_code"), "wait": whole_seconds("previous_at", "created_at")})
+        .groupingSets([[*pair, "object_id"], [*pair, "wait"]], *pair, "object_id", "wait")
+        .count()
     )
-    totals = transitions.groupBy(*pair).agg(
-        F.count("*").alias("transitions"),
-        F.count_distinct("object_id").alias("tickets"),
-        F.sum("wait").alias("total_wait_seconds"),
+    tickets = counts.dropna(subset="object_id").groupBy(*pair).agg(F.count("*").alias("tickets"))
+    waits = exact_percentiles(
+        counts.dropna(subset="wait").drop("object_id"),
+        pair,
+        value="wait",
+        count="count",
+        percents={"median_wait_seconds": 50},
+        bin_width=86_400,
+        aggregates=[F.expr("sum(count) AS transitions"), F.expr("sum(count * wait) AS total_wait_seconds")],
     )
-    waits = transitions.groupBy(*pair, "wait").count()
-    medians = exact_percentiles(waits, pair, "wait", "count", {"median_wait_seconds": 50}, bin_width=86_400)
-    return totals.join(medians, pair)
+    summary = waits.join(tickets, pair)
+    return summary.select(*pair, "transitions", "tickets", "total_wait_seconds", "median_wait_seconds")
 
 
 def _entries(desk: Desk) -> DataFrame:
-    return desk["ticket_journal"].select("object_id", *_ENTRY_ORDER, "action_code").distinct()
+    return desk["ticket_journal"].select("object_id", *_ENTRY_ORDER, "action_code")

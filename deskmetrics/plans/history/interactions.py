@@ -27,8 +27,13 @@ def typed_objects(desk: Desk) -> DataFrame:
 
 def interactions_on(desk: Desk, tickets: DataFrame, as_of: datetime) -> OrderedGroups:
     """The distinct interactions on ``tickets``, in order within each ticket and with the ticket's columns."""
-    interactions = manual_entries(desk["ticket_journal"], as_of).select(*INTERACTION).distinct()
-    return desk.by_ticket(interactions, "created_at", "creator_id").join(tickets)
+    return desk.by_ticket(manual_entries(desk["ticket_journal"], as_of), "created_at", "creator_id").join(tickets)
+
+
+def agent_entries(desk: Desk, as_of: datetime) -> DataFrame:
+    """The distinct entries behind the interactions on typed tickets, with ``entry_id`` and ``action_code``."""
+    entries = manual_entries(desk["ticket_journal"], as_of)
+    return desk.by_ticket(entries, "created_at", "entry_id", "creator_id", "action_code").join(typed_objects(desk)).rows
 
 
 def agent_interactions(spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -36,10 +41,5 @@ def agent_interactions(spark: SparkSession, source: Source, as_of: datetime = DE
 
     This is the unit in which all activity reports count, so that a double submit is not double work.
     """
-    desk = Desk.open(spark, source)
-    interactions = (
-        manual_entries(desk["ticket_journal"], as_of)
-        .groupBy(*INTERACTION)
-        .agg(F.count_distinct("entry_id").alias("entries"))
-    )
-    return desk.by_ticket(interactions, "created_at").join(typed_objects(desk)).rows
+    entries = agent_entries(Desk.open(spark, source), as_of)
+    return entries.groupBy(*INTERACTION).agg(F.count("*").alias("entries"))

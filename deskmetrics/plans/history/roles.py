@@ -87,7 +87,7 @@ def role_stays(desk: Desk, tickets: DataFrame) -> DataFrame:
 
 def stay_sequences(desk: Desk, tickets: DataFrame) -> OrderedGroups:
     """The assignments that change a ticket's role, in order, each with its number and its neighbours."""
-    events = role_assignments(desk["ticket_journal"]).where(F.isnotnull("role_id")).distinct()
+    events = role_assignments(desk["ticket_journal"]).where(F.isnotnull("role_id"))
     return (
         desk.by_ticket(events, "valid_from", "role_id")
         .join(tickets)

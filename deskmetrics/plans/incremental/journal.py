@@ -129,10 +129,11 @@ class DailyAgentCounts:
         counts_now = flag(F.col("created_at") >= F.col("since"))
         counted_before = flag(F.col("created_at") >= F.col("previously_since"))
 
-        delivered = manual_entries(delivery, self.as_of).select(*INTERACTION).distinct()
+        delivered = manual_entries(delivery, self.as_of).select(*INTERACTION)
         busy = find_hot_groups(delivery, ["object_id"], ["created_at"])
         self._interactions.append(
-            ordered_groups(delivered, ["object_id"], ["created_at"], busy)
+            ordered_groups(delivered, ["object_id"], ["created_at", "creator_id"], busy)
+            .distinct()
             .join(touched)
             .rows.where(F.isnull("since") | (counts_now == 1))
             .join(earlier, list(INTERACTION), "left_anti")

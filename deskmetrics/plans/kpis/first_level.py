@@ -107,17 +107,17 @@ def ticket_role_stats(spark: SparkSession, source: Source, ignore_null_defaults:
 def ranked_relevant_roles(spark: SparkSession, source: Source, ignore_null_defaults: bool = False) -> DataFrame:
     """Each ticket's relevant role assignments, numbered from 1 by time and then by role."""
     desk = Desk.open(spark, source)
-    events = relevant_assignments(desk, desk["ticket_journal"], ignore_null_defaults).distinct()
-    ranked = desk.by_ticket(events, "valid_from", "role_id").scan(assignment_rank=Position()).rows
+    events = relevant_assignments(desk, desk["ticket_journal"], ignore_null_defaults)
+    ranked = desk.by_ticket(events, "valid_from", "role_id", "is_fls").scan(assignment_rank=Position()).rows
     return ranked.select("object_id", F.col("assignment_rank").cast("int"), "valid_from", "role_id", "is_fls")
 
 
 def time_to_escalation(spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """For each escalated ticket: when it first left first level, from and to which role, and if it came back."""
     desk = Desk.open(spark, source)
-    events = relevant_assignments(desk, desk["ticket_journal"]).distinct()
+    events = relevant_assignments(desk, desk["ticket_journal"])
     tickets = flagged_tickets(desk, as_of).select("object_id", "ticket_id")
-    steps = desk.by_ticket(events, "valid_from", "role_id").scan(from_role_id=Previous("role_id")).rows
+    steps = desk.by_ticket(events, "valid_from", "role_id", "is_fls").scan(from_role_id=Previous("role_id")).rows
 
     step, in_first_level = F.struct("valid_from", "role_id", "from_role_id"), F.col("is_fls") == 1
     milestones = steps.groupBy("object_id").agg(

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmetrics.functions.times import minutes_as_hours, month_of
@@ -21,7 +21,9 @@ from deskmetrics.sources.desk import Desk, Source
 def source_integrity_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Count repeats, broken links and contradictions in the source tables, one row per check."""
     desk = Desk.open(spark, source)
-    return _journal_checks(desk).unionByName(_ticket_checks(desk))
+    counts = (_journal_checks(desk), _ticket_checks(desk))
+    of_entries, of_tickets = (row.unpivot([], row.columns, "check_name", "violations") for row in counts)
+    return of_entries.unionByName(of_tickets)
 
 
 def kpi_coverage(spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -93,18 +95,13 @@ def turnaround_method_gap(spark: SparkSession, source: Source, as_of: datetime =
 
 
 def _journal_checks(desk: Desk) -> DataFrame:
-    instants = (
-        desk["ticket_journal"]
-        .groupBy("object_id", "created_at")
-        .agg(F.count("*").alias("rows"), F.count_distinct("entry_id").alias("entries"))
-    )
+    journal = desk["ticket_journal"]
     tickets = desk["tickets"].select("object_id", F.col("created_at").alias("opened_at"))
-    entries = F.col("entries")
-    return _violations(
-        desk.by_ticket(instants, "created_at").join(tickets, "left").rows,
-        repeated_journal_rows=F.col("rows") - entries,
-        entries_without_ticket=F.when(F.isnull("opened_at"), entries),
-        entries_before_ticket=F.when(F.col("created_at") < F.col("opened_at"), entries),
+    entries = desk.by_ticket(journal, "created_at", "entry_id").join(tickets, "left").rows
+    return entries.agg(
+        (F.lit(journal.count()) - F.count("*")).alias("repeated_journal_rows"),
+        F.count_if(F.isnull("opened_at")).alias("entries_without_ticket"),
+        F.count_if(F.col("created_at") < F.col("opened_at")).alias("entries_before_ticket"),
     )
 
 
@@ -113,24 +110,21 @@ def _ticket_checks(desk: Desk) -> DataFrame:
     roles = desk["support_roles"].select(F.col("role_id").alias("recipient_role_id"), F.lit(True).alias("has_role"))
     slas = desk["slas"].select("sla_id", F.lit(True).alias("has_sla"))
     levels = desk["sla_levels"].join(desk["slas"], "object_id").groupBy(*LEVEL_KEYS).agg(F.count("*").alias("levels"))
-    return _violations(
+    checks = {
+        "without_journal": F.isnull("has_journal"),
+        "without_state": F.isnull("is_closed"),
+        "closed_before_created": F.col("closed_at") < F.col("created_at"),
+        "state_disagrees": (F.col("is_closed") == 1) != F.isnotnull("closed_at"),
+        "unknown_role": F.isnotnull("recipient_role_id") & F.isnull("has_role"),
+        "unknown_sla": F.isnotnull("sla_id") & F.isnull("has_sla"),
+        "several_levels": F.col("levels") > 1,
+    }
+    return (
         desk["tickets"]
-        .join(roles, "recipient_role_id", "left")
-        .join(slas, "sla_id", "left")
+        .join(broadcast_if_small(roles), "recipient_role_id", "left")
+        .join(broadcast_if_small(slas), "sla_id", "left")
         .join(broadcast_if_small(levels), LEVEL_KEYS, "left")
         .join(journals, "object_id", "left")
-        .join(closed_flags(desk), "object_id", "left"),
-        without_journal=F.isnull("has_journal"),
-        without_state=F.isnull("is_closed"),
-        closed_before_created=F.col("closed_at") < F.col("created_at"),
-        state_disagrees=(F.col("is_closed") == 1) != F.isnotnull("closed_at"),
-        unknown_role=F.isnotnull("recipient_role_id") & F.isnull("has_role"),
-        unknown_sla=F.isnotnull("sla_id") & F.isnull("has_sla"),
-        several_levels=F.col("levels") > 1,
+        .join(closed_flags(desk), "object_id", "left")
+        .agg(*(F.count_if(violated).alias(name) for name, violated in checks.items()))
     )
-
-
-def _violations(rows: DataFrame, **checks: Column) -> DataFrame:
-    """Sum each check, a condition or a number per row, in one pass."""
-    totals = rows.agg(*(F.zeroifnull(F.sum(check.cast("bigint"))).alias(name) for name, check in checks.items()))
-    return totals.unpivot([], list(checks), "check_name", "violations")

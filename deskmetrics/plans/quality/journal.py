@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from deskmetrics.codes import ROLE_FRAGMENT, USER_FRAGMENT
 from deskmetrics.functions.columns import once
 from deskmetrics.functions.payloads import fragment_guid, fragment_texts
+from deskmetrics.operators.joins import broadcast_if_small
 from deskmetrics.plans.history.entries import action_in, fragment_number
 from deskmetrics.session import output_folder
 from deskmetrics.sources.desk import Desk, Source
@@ -36,7 +37,7 @@ def payload_quarantine(spark: SparkSession, source: Source, output: str | None =
         .select("*", F.inline(F.array(*needs)))
         .dropna(subset="number")
         .withColumn("guid", fragment_guid("fragments", F.col("number")))
-        .join(desk["support_roles"], F.col("guid") == F.col("role_id"), "left")
+        .join(broadcast_if_small(desk["support_roles"]), F.col("guid") == F.col("role_id"), "left")
         .select("entry_id", "needed", "object_id", "action_code", reason.alias("reason"), "payload")
         .dropna(subset="reason")
         .distinct()

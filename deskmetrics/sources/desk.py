@@ -76,8 +76,9 @@ class Desk:
         return find_hot_groups(self["ticket_journal"], ["object_id"], ["created_at"])
 
     def by_ticket(self, rows: DataFrame, time: str, *ties: str) -> OrderedGroups:
-        """Rows that stem from the journal, grouped by ticket and ordered by ``time``, then ``ties``."""
-        return ordered_groups(rows, ["object_id"], [time, *ties], self.busy_tickets)
+        """The distinct values of ``time`` and ``ties`` in rows from the journal, in that order within each ticket."""
+        order = [time, *ties]
+        return ordered_groups(rows.select("object_id", *order), ["object_id"], order, self.busy_tickets).distinct()
 
     def _path(self, name: str) -> str:
         if self._folder is None:

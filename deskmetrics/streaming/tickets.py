@@ -78,13 +78,8 @@ class ForwardAcceptance(LiveTable):
         nearby = ordered_groups(log, ["object_id"], ["created_at"], busy).join(broadcast_if_small(spans, size)).rows
         nearby = nearby.where(at.between(F.col("since") - within, F.col("until") + within))
 
-        affected = nearby.where(action_in(*FORWARDS) & (at <= F.col("until")))
-        forwards = affected.select("entry_id", "object_id", at).distinct()
-        acceptances = (
-            nearby.where(action_in(ACCEPTED))
-            .groupBy("object_id", at)
-            .agg(F.min_by("creator_id", "entry_id").alias("creator_id"))
-        )
+        forwards = nearby.where(action_in(*FORWARDS) & (at <= F.col("until"))).select("entry_id", "object_id", at)
+        acceptances = nearby.where(action_in(ACCEPTED)).select("object_id", at, "entry_id", "creator_id")
         acceptance = F.when(F.col("match.created_at") <= at + within, F.col("match"))
         matched = asof_join(forwards, acceptances, ["object_id"], "created_at", forward=True, hot=busy).rows
         outcome = {"forwarded_at": at, "accepted_at": acceptance["created_at"], "accepted_by": acceptance["creator_id"]}

@@ -30,6 +30,16 @@ def test_a_hot_group_is_cut_evenly_even_if_all_its_rows_share_one_instant(spark,
     assert max(size for _, _, size in sizes) < 90_000 / 16
 
 
+def test_copies_are_merged_before_the_shuffle_only_if_there_are_very_many(spark, as_if_huge):
+    rows = spark.range(9_000).selectExpr("IF(id % 3 = 0, -1, id) AS key", "id DIV 6 AS time")
+    few_copies, many_copies = (
+        ordered_groups(table, ["key"], ["time"]).distinct().rows for table in (rows, rows.withColumn("time", rows.key))
+    )
+    assert (few_copies.count(), many_copies.count()) == (7_500, 6_001)
+    assert "HashAggregate" not in plan_of(few_copies)
+    assert "HashAggregate" in plan_of(many_copies)
+
+
 def test_small_groups_are_left_alone(spark):
     assert not find_hot_groups(spark.range(40_000).withColumn("key", F.lit(1)), ["key"], ["id"])
     assert not find_hot_groups(spark.range(400_000).withColumn("key", F.col("id") % 1_000), ["key"], ["id"])
@@ -67,7 +77,7 @@ def test_asof_join_equals_searching_all_pairs(spark, as_if_huge, forward):
         return (min if forward else max)(times, default=None)
 
     joined = asof_join(*sides, ["key"], "time", forward).rows
-    assert rows_of(joined, "key", "time", "match.time") == [(*row, nearest(*row)) for row in sorted(left)]
+    assert rows_of(joined, "key", "time", "match.time") == [(*row, nearest(*row)) for row in sorted(set(left))]
 
 
 def test_a_table_is_broadcast_only_within_the_limit(spark):
