@@ -70,9 +70,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     MapReduce and Beyond" (2014), which halve long chains instead of walking them. Before each pair of
     steps, every task contracts the edges that it holds, which saves most of the iterations.
     """
-    links = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
+    links = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
     while True:
-        links = checkpoint(_contract(links))
+        links = _contract(links.distinct())
         if _is_star_forest(links):
             roots = links.select("dst", "dst").distinct()
             return links.union(roots).toDF("node", "component")
@@ -85,7 +85,11 @@ def _both_ways(edges: DataFrame, *kept: str) -> DataFrame:
 
 
 def _contract(links: DataFrame) -> DataFrame:
-    """Replace each batch of edges by links from its nodes to the least node that they reach within it."""
+    """Replace each batch of edges by links from its nodes to the least node that they reach within it.
+
+    The outcome depends on how rows fall into batches. It is therefore checkpointed before any shuffle,
+    which after a lost executor could otherwise mix parts of two attempts and break a link.
+    """
 
     def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -99,7 +103,7 @@ def _contract(links: DataFrame) -> DataFrame:
             linked = least != np.arange(len(nodes))
             yield pd.DataFrame({"src": nodes[linked], "dst": nodes[least[linked]]})
 
-    return links.mapInPandas(contract, links.schema).distinct()
+    return checkpoint(links.mapInPandas(contract, links.schema))
 
 
 def _is_star_forest(links: DataFrame) -> bool:

@@ -22,23 +22,27 @@ def overlapping_members(memberships: DataFrame, at_least: int, tile_size: int =
     memberships = checkpoint(memberships.select("member", "group"))
     sizes = memberships.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > 1)
     sized = checkpoint(ordered_groups(memberships, ["group"], ["member"]).join(sizes).rows)
-    set_aside = checkpoint(top_per_group(sized, ["member"], [F.desc("size"), "group"], at_least - 1))
+    set_aside = checkpoint(top_per_group(sized, ["member"], [F.desc("size"), F.desc("group")], at_least - 1))
+    in_order = F.sort_array(F.collect_list(F.struct("size", "group")))
     members = (
         memberships.groupBy("member")
         .agg(F.count("*").alias("groups"))
-        .join(set_aside.groupBy("member").agg(F.collect_list("group").alias("set_aside")), "member", "left")
+        .join(set_aside.groupBy("member").agg(in_order.alias("set_aside")), "member", "left")
     )
 
     candidates = _meetings(sized.join(set_aside, ["member", "group"], "left_anti"), tile_size)
     for side in "ab":
         candidates = candidates.join(members.toDF(*(f"{name}_{side}" for name in members.columns)), f"member_{side}")
-    checked = candidates.withColumn("group", F.explode_outer(F.array_union("set_aside_a", "set_aside_b")))
-    for side in "ab":
-        present = sized.select(F.col("member").alias(f"member_{side}"), "group", F.lit(True).alias(f"has_{side}"))
-        checked = checked.join(present, [f"member_{side}", "group"], "left")
+
+    # All that remains to be counted are the groups set aside by the member whose prefix ends first.
+    a_ends_first = F.col("set_aside_a") < F.col("set_aside_b")
+    remaining = F.when(a_ends_first, F.col("set_aside_a.group")).otherwise(F.col("set_aside_b.group"))
+    other_member = F.when(a_ends_first, F.col("member_b")).otherwise(F.col("member_a"))
     return (
-        checked.groupBy("member_a", "member_b", "groups_a", "groups_b")
-        .agg((F.max("meetings") + F.count_if(F.col("has_a") & F.col("has_b"))).alias("shared"))
+        candidates.select("*", other_member.alias("member"), F.explode_outer(remaining).alias("group"))
+        .join(sized, ["member", "group"], "left")
+        .groupBy("member_a", "member_b", "groups_a", "groups_b")
+        .agg((F.max("meetings") + F.count("size")).alias("shared"))
         .where(F.col("shared") >= at_least)
     )
 
