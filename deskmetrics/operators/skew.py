@@ -62,15 +62,17 @@ class HotGroups:
 def find_hot_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_weight: int = 1) -> HotGroups:
     """Look for groups that hold more than a quarter of a shuffle partition's fair share of ``rows``.
 
-    Groups below ``spark.deskmetrics.minSliceRows`` are never worth cutting; ``row_weight`` says how many
-    ordinary rows one of these rows counts as. Sizes and cut points are estimated from about
-    ``SAMPLES_PER_SLICE * MAX_SLICES`` rows at most, however large the table. ``rows`` is read twice, so
-    it should be a stored table or a checkpoint.
+    Groups below ``spark.deskmetrics.minSliceRows`` are not worth cutting; ``row_weight`` says how many
+    ordinary rows one of these rows counts as. Without ``keys`` the table is one group, which is always cut.
+
+    Sizes and cut points are estimated from about ``SAMPLES_PER_SLICE * MAX_SLICES`` rows at most, however
+    large the table. ``rows`` is read twice, so it should be a stored table or a checkpoint.
     """
     settings = rows.sparkSession.conf
     total = rows.count()
+    slice_rows = int(settings.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS))) if keys else 1
     slices = min(
-        total * row_weight // int(settings.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS))),
+        total * row_weight // slice_rows,
         SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")),
         MAX_SLICES,
         total // 2,

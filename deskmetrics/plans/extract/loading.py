@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from deskmetrics.operators.ordered import ordered_groups
 from deskmetrics.plans.extract.paging import PAGE, Extract, OnError
 from deskmetrics.plans.extract.records import ELEMENT, page_elements, snapshot_rows
-from deskmetrics.session import checkpoint, output_folder
+from deskmetrics.session import output_folder
 from deskmetrics.sources.desk import Desk, Source
-from deskmetrics.sources.page_files import read_page_files, write_page_files
+from deskmetrics.sources.page_files import write_page_files
 from deskmetrics.sources.stored import replace_table
 
 logger = logging.getLogger(__name__)
@@ -51,23 +51,17 @@ def load_extract(
     extract = land_extract(Desk.open(spark, source), folder, on_error)
     replace_table(extract.metrics(), folder, "load_metrics")
 
-    elements = checkpoint(page_elements(extract.kept_pages()).select(*ELEMENT, "record"))
+    elements = page_elements(extract.kept_pages())
     run_fields = replace_table(first_occurrences(elements), folder, "extract_fields")
     in_order = run_fields.groupBy("field").agg(F.min(F.struct("run_id", "first")).alias("first")).orderBy("first")
-    columns = _column_names(row["field"] for row in in_order.limit(max_columns).collect())
+    columns = _column_names(row["field"] for row in in_order.take(max_columns))
 
-    fields = F.lit(list(columns)).cast("array<string>")
     wide = elements.select(
         *ELEMENT,
         *(F.col("record")[field].alias(name, metadata={"field": field}) for field, name in columns.items()),
         F.map_filter("record", lambda field, _: ~field.isin(*columns)).alias("other_fields"),
     )
-    stored = replace_table(wide, folder, "extract")
-
-    places = run_fields.select("run_id", "field", F.nullifzero(F.array_position(fields, F.col("field"))).alias("place"))
-    own_column = F.elt(F.col("place").cast("int"), *map(F.col, columns.values()), F.lit(None))
-    cells = ordered_groups(stored, ["run_id"], ["page_no", "position"]).join(places).rows
-    return cells.select(*ELEMENT, "field", F.coalesce(own_column, F.col("other_fields")[F.col("field")]).alias("value"))
+    return _cells(replace_table(wide, folder, "extract"), run_fields, columns)
 
 
 def land_extract(desk: Desk, folder: str, on_error: OnError = "stop") -> Extract:
@@ -76,7 +70,7 @@ def land_extract(desk: Desk, folder: str, on_error: OnError = "stop") -> Extract
     Every fault goes to the table ``<folder>/page_errors``, and the first thousand to the Python log too.
     """
     write_page_files(desk["extract_pages"].dropDuplicates(PAGE), f"{folder}/pages")
-    extract = Extract(desk["extract_runs"], read_page_files(desk.spark, f"{folder}/pages"), on_error)
+    extract = Extract.from_files(desk["extract_runs"], f"{folder}/pages", on_error)
     faults = replace_table(extract.faults(), folder, "page_errors").orderBy(*PAGE).take(MAX_LOG_LINES + 1)
     for fault in faults[:MAX_LOG_LINES]:
         logger.warning(fault["message"])
@@ -101,6 +95,15 @@ def first_occurrences(elements: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def _cells(wide: DataFrame, run_fields: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """One row per element of the wide table and field of its run."""
+    place = F.array_position(F.lit(list(columns)).cast("array<string>"), F.col("field"))
+    places = run_fields.select("run_id", "field", F.nullifzero(place).cast("int").alias("place"))
+    cells = ordered_groups(wide, ["run_id"], ["page_no", "position"]).join(places).rows
+    own_column = F.elt("place", *columns.values(), F.lit(None))
+    return cells.select(*ELEMENT, "field", F.coalesce(own_column, F.col("other_fields")[F.col("field")]).alias("value"))
+
+
 def _column_names(fields: Iterable[str]) -> dict[str, str]:
     """A plain column name per field. Spark ignores the case of names, so ``Id`` and ``ID`` need distinct ones."""
     taken = {*ELEMENT, "other_fields", "field", "place"}

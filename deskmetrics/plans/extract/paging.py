@@ -17,6 +17,7 @@ from deskmetrics.operators.ordered import RunningSum, ordered_groups
 from deskmetrics.operators.skew import find_hot_groups
 from deskmetrics.session import checkpoint
 from deskmetrics.sources.desk import Desk, Source
+from deskmetrics.sources.page_files import read_page_files
 
 OnError = Literal["stop", "skip", "fail"]
 
@@ -34,15 +35,19 @@ class Extract:
     """Some runs and their landed pages.
 
     ``on_error`` says what a failed or missing page does to its run: ``"stop"`` ends the run there,
-    ``"skip"`` goes on to the next empty page, and ``"fail"`` raises :class:`PageError`.
+    ``"skip"`` goes on to the next empty page, and ``"fail"`` raises :class:`PageError`. Pages that are
+    known to be ``unique`` are spared the shuffle that removes their copies.
     """
 
-    def __init__(self, runs: DataFrame, pages: DataFrame, on_error: OnError = "stop", first_page: int = 0):
+    def __init__(
+        self, runs: DataFrame, pages: DataFrame, on_error: OnError = "stop", first_page: int = 0, unique: bool = False
+    ):
         if on_error not in ("stop", "skip", "fail"):
             raise ValueError(f"on_error must be 'stop', 'skip' or 'fail', not {on_error!r}")
         self.runs = runs
         self.on_error = on_error
         self.first_page = first_page
+        self.unique = unique
         self._few_runs = runs.count() <= broadcast_limit(runs.sparkSession)
         self.pages = pages.where(F.col("page_no") >= first_page)
         if self._few_runs:
@@ -54,6 +59,13 @@ class Extract:
         desk = Desk.open(spark, source)
         return cls(desk["extract_runs"], desk["extract_pages"], on_error)
 
+    @classmethod
+    def from_files(cls, runs: DataFrame, folder: str, on_error: OnError = "stop") -> Self:
+        """The given runs and the page files below ``folder``. Small files are read many to a task."""
+        spark = runs.sparkSession
+        tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+        return cls(runs, read_page_files(spark, folder).coalesce(tasks), on_error, unique=True)
+
     @cached_property
     def manifest(self) -> DataFrame:
         """One row per page that has landed or should have: its number of ``elements`` and its ``error``."""
@@ -81,8 +93,8 @@ class Extract:
         """Each kept page once, with its ``body`` and the columns of its run."""
         if self.on_error == "fail" and (fault := self.faults().orderBy(*PAGE).first()):
             raise PageError(fault["message"])
-        pages = self.mark_kept(self.pages.select(*PAGE, "body").dropDuplicates(PAGE))
-        return pages.where("is_kept").drop("is_kept")
+        pages = self.pages.select(*PAGE, "body")
+        return self.mark_kept(pages if self.unique else pages.dropDuplicates(PAGE)).where("is_kept").drop("is_kept")
 
     def mark_kept(self, pages: DataFrame) -> DataFrame:
         """Add to the pages of known runs the columns of their run, and ``is_kept``: whether paging passes them."""

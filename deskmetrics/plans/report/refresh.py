@@ -71,5 +71,5 @@ def report_refresh(
         )
 
     with ThreadPoolExecutor(len(REPORTS)) as pool:
-        entries = list(pool.map(inheritable_thread_target(spark)(publish), REPORTS))
-    return replace_table(reduce(DataFrame.unionByName, entries), folder, "manifest")
+        entries = [pool.submit(inheritable_thread_target(spark)(publish), name) for name in REPORTS]
+    return replace_table(reduce(DataFrame.unionByName, (entry.result() for entry in entries)), folder, "manifest")

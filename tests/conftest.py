@@ -4,10 +4,8 @@ from pathlib import Path
 import pytest
 
 from deskmetrics import build_session
-from deskmetrics.operators.joins import BROADCAST_ROWS_SETTING
-from deskmetrics.operators.skew import SLICE_ROWS_SETTING
 from tests.awkward_desk import awkward_tables
-from tests.helpers import settings, write_desk
+from tests.helpers import AS_IF_HUGE, settings, write_desk
 
 
 @pytest.fixture(scope="session")
@@ -18,7 +16,7 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -44,8 +42,6 @@ def make_desk(spark, tmp_path_factory):
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Take the paths meant for very large data: slice even small hot groups, and broadcast nothing."""
-    with settings(
-        spark, {SLICE_ROWS_SETTING: 2, BROADCAST_ROWS_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
-    ):
+    """Take the paths meant for very large data."""
+    with settings(spark, AS_IF_HUGE):
         yield

@@ -16,8 +16,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from deskmetrics.definitions import sql_definition
+from deskmetrics.operators.joins import BROADCAST_ROWS_SETTING
+from deskmetrics.operators.skew import SLICE_ROWS_SETTING
 from deskmetrics.sources.desk import SCHEMAS
 
+# Settings that slice even small hot groups and broadcast nothing.
+AS_IF_HUGE = {SLICE_ROWS_SETTING: 2, BROADCAST_ROWS_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 _entry_ids = count(1)
 
 

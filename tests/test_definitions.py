@@ -1,22 +1,41 @@
 """Every job with an exact result returns what its SQL definition states."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from deskmetrics.definitions import sql_names
 from deskmetrics.jobs import all_jobs
-from tests.helpers import assert_same_rows, by_definition
+from tests.helpers import AS_IF_HUGE, assert_same_rows, by_definition, settings
 
 DEFINED = sorted(set(all_jobs()) & set(sql_names()))
 
+# The awkward desk is run on the paths meant for very large data.
+SETTINGS_BY_DESK = {"sample_desk": {}, "awkward_desk": AS_IF_HUGE}
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_job_matches_its_definition_on_the_sample_desk(spark, sample_desk, name):
-    assert_same_rows(all_jobs()[name](spark, sample_desk), by_definition(name, sample_desk))
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, started a few at a time, since one job on so few rows leaves most cores idle."""
+
+    def compare(name, folder, session_settings):
+        session = spark.newSession()
+        with settings(session, session_settings):
+            assert_same_rows(all_jobs()[name](session, folder), by_definition(name, folder))
+
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (name, desk): pool.submit(compare, name, request.getfixturevalue(desk), SETTINGS_BY_DESK[desk])
+        for name, desk in ((case["name"], case["desk"]) for case in selected)
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_job_matches_its_definition_on_awkward_rows_with_hot_groups_sliced(spark, awkward_desk, as_if_huge, name):
-    assert_same_rows(all_jobs()[name](spark, awkward_desk), by_definition(name, awkward_desk))
+@pytest.mark.parametrize("desk", SETTINGS_BY_DESK)
+def test_job_matches_its_definition(comparisons, name, desk):
+    comparisons[name, desk].result()
 
 
 def test_only_estimates_and_models_lack_a_definition():
