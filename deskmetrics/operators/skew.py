@@ -1,11 +1,14 @@
 """Finding the groups that are too large for one task, and the points at which to cut them."""
 
-from collections import Counter, defaultdict
-from collections.abc import Sequence
-from dataclasses import dataclass
+import json
+from collections import Counter
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from deskmetrics.functions.columns import once
 
@@ -24,39 +27,44 @@ _EXACT_TIMES = {
 
 @dataclass(frozen=True)
 class HotGroups:
-    """The oversized groups of a table, by the hash of their key, and the cut points that slice them.
+    """The oversized groups of a table, and the points at which each is cut into slices of about equal size.
 
-    ``has_large_ties`` warns that more than a slice of rows share one point, which no cut can part. All this
-    only decides how work is spread: any groups and cuts lead to the same results.
+    ``cuts`` is a sorted array of points, each a key's hash followed by ``cut_width`` order columns.
+    ``slice_ranges`` gives the first and last slice for each hash. ``has_large_ties`` warns that more than
+    a slice of rows share one point, which no cut can part. All this only decides how work is spread: any
+    groups and cuts lead to the same results.
     """
 
-    key_hashes: tuple[int, ...] = ()
+    slice_ranges: Mapping[int, tuple[int, int]] = field(default_factory=dict)
     cuts: Column | None = None
     cut_count: int = 0
     cut_width: int = 0
     has_large_ties: bool = False
 
     def __bool__(self) -> bool:
-        return bool(self.key_hashes)
+        return bool(self.slice_ranges)
 
     def with_slice(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
         """Add the column ``name``: 0 in an ordinary group; in a hot one, 1 plus the cuts at or before the row.
 
         The cuts are found by a binary search, one projection per step, which keeps it in generated code.
         """
-        point, number = _point(order[: self.cut_width]), F.col(name)
-        rows = rows.withColumn(name, self._is_hot(keys).cast("int"))
+        point, number = _point(keys, order[: self.cut_width]), F.col(name)
+        rows = rows.withColumn("_point", once(F.when(self._is_hot(keys), point)))
+        rows = rows.withColumn(name, F.isnotnull("_point").cast("int"))
         for bit in reversed(range(self.cut_count.bit_length())):
-            passed = (number > 0) & (F.try_element_at(self.cuts, number + (2**bit - 1)) <= point)
-            rows = rows.withColumn(name, F.when(passed, number + 2**bit).otherwise(number))
-        return rows.withColumn(name, once(number))
+            passed = F.col("_point") >= F.try_element_at(self.cuts, number + (2**bit - 1))
+            rows = rows.withColumn(name, F.when((number > 0) & passed, number + 2**bit).otherwise(number))
+        return rows.withColumn(name, once(number)).drop("_point")
 
     def slices_of(self, keys: Sequence[str]) -> Column:
         """All slice numbers that the rows of a group can have."""
-        return F.when(self._is_hot(keys), F.sequence(F.lit(1), F.lit(self.cut_count + 1))).otherwise(F.lit([0]))
+        ranges = F.from_json(F.lit(json.dumps(self.slice_ranges)), "map<string, array<int>>")
+        own = ranges[_key_hash(keys).cast("string")]
+        return F.when(self._is_hot(keys), F.sequence(own[0], own[1])).otherwise(F.lit([0]))
 
     def _is_hot(self, keys: Sequence[str]) -> Column:
-        return _key_hash(keys).isin(*self.key_hashes)
+        return _key_hash(keys).isin(*self.slice_ranges)
 
 
 def find_hot_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], row_weight: int = 1) -> HotGroups:
@@ -82,29 +90,25 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
 
     fraction = min(1.0, SAMPLES_PER_SLICE * slices / total)
     per_slice = int(total * fraction / slices)
-    point = _point(order)
-    sample = (
-        rows.select(*keys, *order)
-        .sample(fraction, seed=0)
-        .dropna()
-        .select(_key_hash(keys), point.alias("point"), F.to_json(point, _EXACT_TIMES))
-    )
-    groups = defaultdict(list)
-    for key_hash, values, text in sample.collect():
-        groups[key_hash].append((values, text))
+    point = _point(keys, order)
+    sample = rows.select(*keys, *order).sample(fraction, seed=0).dropna().select(point, F.to_json(point, _EXACT_TIMES))
 
-    hot = {key_hash: points for key_hash, points in groups.items() if len(points) > per_slice}
-    if not hot:
-        return HotGroups()
-    cuts = [text for _, text in sorted(point for points in hot.values() for point in points)[per_slice::per_slice]]
-    literal = F.from_json(F.lit(f"[{','.join(cuts)}]"), f"array<{sample.schema['point'].dataType.simpleString()}>")
-    largest_tie = max(count for points in hot.values() for count in Counter(points).values())
-    return HotGroups(tuple(hot), literal, len(cuts), len(order), largest_tie > per_slice)
+    cuts, slice_ranges, has_large_ties = [], {}, False
+    for key_hash, group in groupby(sorted(sample.collect()), key=lambda row: row[0][0]):
+        points = [as_json for _, as_json in group]
+        if own_cuts := points[per_slice::per_slice]:
+            slice_ranges[key_hash] = (len(cuts) + 1, len(cuts) + len(own_cuts) + 1)
+            cuts += own_cuts
+            has_large_ties |= max(Counter(points).values()) > per_slice
+    literal = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(sample.schema[0].dataType))
+    return HotGroups(slice_ranges, literal, len(cuts), len(order), has_large_ties)
 
 
 def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *keys)
 
 
-def _point(order: Sequence[str]) -> Column:
-    return F.struct(*(F.col(name).alias(f"column_{place}") for place, name in enumerate(order)))
+def _point(keys: Sequence[str], order: Sequence[str]) -> Column:
+    """Fields are named by place, so that cuts found on one table fit another with other column names."""
+    parts = [_key_hash(keys), *map(F.col, order)]
+    return F.struct(*(part.alias(f"part_{place}") for place, part in enumerate(parts)))

@@ -5,7 +5,6 @@ when it has finished; readers take the newest marked version. So a write that is
 and the version before it stays readable throughout. A location has one writer at a time.
 """
 
-import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -55,8 +54,7 @@ def _number(folder: str) -> int:
 
 
 def _matching(spark: SparkSession, parent: str, pattern: str) -> list[str]:
-    literal_parent = re.sub(r"[][{}*?\\]", r"\\\g<0>", parent)
-    file_system, path = _locate(spark, f"{literal_parent}/{pattern}")
+    file_system, path = _locate(spark, f"{parent}/{pattern}")
     return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 

@@ -34,6 +34,11 @@ def awkward_desk(spark, tmp_path_factory) -> str:
     return write_desk(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=7))
 
 
+@pytest.fixture(scope="session")
+def empty_desk(spark, tmp_path_factory) -> str:
+    return write_desk(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def make_desk(spark, tmp_path_factory):
     """Write the given rows as a desk whose other tables are empty, and return its folder."""

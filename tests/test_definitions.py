@@ -11,7 +11,7 @@ from tests.helpers import AS_IF_HUGE, assert_same_rows, by_definition, settings
 DEFINED = sorted(set(all_jobs()) & set(sql_names()))
 
 # The awkward desk is run on the paths meant for very large data.
-SETTINGS_BY_DESK = {"sample_desk": {}, "awkward_desk": AS_IF_HUGE}
+SETTINGS_BY_DESK = {"sample_desk": {}, "awkward_desk": AS_IF_HUGE, "empty_desk": {}}
 
 
 @pytest.fixture(scope="module")

@@ -30,6 +30,16 @@ def test_a_hot_group_is_cut_evenly_even_if_all_its_rows_share_one_instant(spark,
     assert max(size for _, _, size in sizes) < 90_000 / 16
 
 
+def test_many_hot_groups_are_each_cut_by_their_own_size_and_span(spark, as_if_huge):
+    rows = spark.range(80_000).selectExpr("id DIV 10000 AS key", "id")
+    hot = find_hot_groups(rows, ["key"], ["id"])
+    used = rows_of(hot.with_slice(rows, ["key"], ["id"], "slice").groupBy("key", "slice").count())
+    offered = rows_of(spark.range(8).toDF("key").select("key", F.explode(hot.slices_of(["key"]))))
+    assert [(key, number) for key, number, _ in used] == offered
+    assert len(offered) <= 32 + 8
+    assert max(size for _, _, size in used) < 80_000 / 16
+
+
 def test_copies_are_merged_before_the_shuffle_only_if_there_are_very_many(spark, as_if_huge):
     rows = spark.range(9_000).selectExpr("IF(id % 3 = 0, -1, id) AS key", "id DIV 6 AS time")
     few_copies, many_copies = (
