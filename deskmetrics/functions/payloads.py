@@ -18,10 +18,12 @@ _GUID = rf"\A{_SPACE}*+(\p{{XDigit}}{{8}}(?:-\p{{XDigit}}{{4}}){{3}}-\p{{XDigit}
 
 
 def _parent(name: str, child: str) -> str:
+    """A pattern for an element with at most one simple attribute and any number of ``child``."""
     return rf'<{name}(?:>| (?:kind|version)="[\w.]*+">)(?:{child}|{_SPACE}++)*+</{name}>'
 
 
 def _setting(name: str, value: str) -> str:
+    """A pattern for one part of the XML declaration."""
     return rf"""(?:{_SPACE}+{name}{_SPACE}*={_SPACE}*(?:"(?:{value})"|'(?:{value})'))"""
 
 
@@ -36,9 +38,12 @@ _NOTE = r"<Value>(?:[?-\uD7FF -%'-;=\t\r\n]+|[\uE000-\uFFFD\x{10000}-\x{10FFFF}]
 _IDS = _parent(_LIST, rf"<{_FRAGMENT}>[\w \t\r\n-]*</{_FRAGMENT}>")
 _USUAL_LAYOUT = rf"\A(?:{_DECLARATION})?+{_SPACE}*+{_parent(_ROOT, _parent(_BLOCK, f'{_IDS}|{_NOTE}'))}\z"
 
+# What may only stand at the very start of a document, and so cannot go inside the envelope.
 _PROLOG = rf"(?s)\A\uFEFF?(?:{_DECLARATION})?(?:{_SPACE}*<!DOCTYPE{_SPACE}[^\[>]++(?:\[.*?\]{_SPACE}*)?>)?"
 _NAMES = "|".join(_PATH)
 _WRONG_CASE_TAG = rf"(</?)(?!(?:{_NAMES})[\s/>])(?=(?i:{_NAMES}|xs_any|_VALUE)[\s/>])"
+
+# Spark puts elements of other names into xs_any, and text between elements into _VALUE.
 _ENVELOPE = "payload-envelope"
 _ENVELOPE_SCHEMA = f"""
     {_ROOT} array<struct<{_BLOCK}: array<struct<{_LIST}: array<struct<{_FRAGMENT}: array<string>>>>>>>,

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +37,7 @@ def expected_totals(
     system = np.eye(len(known))
     system[index.get_indexer(steps["state"]), index.get_indexer(steps["next_state"])] -= steps["probability"].to_numpy()
     known[list(rewards)] = np.linalg.solve(system, known[list(rewards)].to_numpy()).clip(min=0)
-    return states.sparkSession.createDataFrame(known, states.schema)
+    return states.sparkSession.createDataFrame(pa.Table.from_pandas(known), states.schema)
 
 
 def _iterate(states: DataFrame, transitions: DataFrame, rewards: Sequence[str], tolerance: float) -> DataFrame:

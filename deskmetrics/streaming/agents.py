@@ -13,7 +13,7 @@ from deskmetrics.plans.history.interactions import manual_entries, typed_objects
 from deskmetrics.session import checkpoint
 from deskmetrics.sources.desk import Desk, Source
 from deskmetrics.sources.stored import BatchTable, KeyedTable
-from deskmetrics.streaming.live import LiveTable
+from deskmetrics.streaming.live import LiveTable, first_seen
 
 
 class AgentActivity(LiveTable):
@@ -38,11 +38,12 @@ class AgentActivity(LiveTable):
         facts = manual_entries(stream, self.as_of).select(
             F.to_date("created_at"), "creator_id", "object_id", F.explode(F.array("created_at", F.lit(None)))
         )
-        return facts.toDF(*self.log.columns).dropDuplicates()
+        return first_seen(facts.toDF(*self.log.columns))
 
     def apply(self, rows, batch):
         keys = self.days.keys
-        on_typed_tickets = ordered_groups(rows, ["object_id"], keys).join(typed_objects(self.desk)).rows
+        timed = rows.withColumn("time", F.coalesce("at", F.col("date").cast("timestamp_ntz")))
+        on_typed_tickets = ordered_groups(timed, ["object_id"], ["time"]).join(typed_objects(self.desk)).rows
         added = on_typed_tickets.groupBy(*keys).agg(
             F.count("at").alias("interactions"),
             F.count_if(F.isnull("at")).alias("tickets"),
@@ -94,7 +95,7 @@ class AgentSessions(LiveTable):
 
     def transform(self, stream):
         entries = manual_entries(stream, self.as_of).select("creator_id", "created_at", "object_id")
-        return entries.toDF(*self.log.columns).dropDuplicates()
+        return first_seen(entries.toDF(*self.log.columns))
 
     def apply(self, rows, batch):
         self._visits.append(

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from deskmetrics.session import output_folder
@@ -32,11 +33,13 @@ class LiveTable(ABC):
     then :meth:`apply` folds that batch of the log into the result as an ordinary batch job, with adaptive
     execution and the handling of hot groups at its disposal. Both are keyed by the batch number, so a
     batch that is replayed after a failure changes nothing.
+
+    A subclass gives the ``name`` of its folder and its ``log_schema``. It follows the journal unless it
+    names another ``source_table``, with the column that holds the time of ``arrival``.
     """
 
     name: str
     log_schema: str
-    output_mode = "append"
     source_table = "ticket_journal"
     arrival = "exported_at"
     unused_columns: tuple[str, ...] = ()
@@ -82,7 +85,7 @@ class LiveTable(ABC):
         return self
 
     def _start(self, query: DataFrame, trigger: dict) -> StreamingQuery:
-        writer = query.writeStream.outputMode(self.output_mode).foreachBatch(self._process).trigger(**trigger)
+        writer = query.writeStream.outputMode("update").foreachBatch(self._process).trigger(**trigger)
         with _stream_defaults(self.spark):
             return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
@@ -95,6 +98,17 @@ class LiveTable(ABC):
         self.apply(self.log.read(batch, batch).drop("batch"), batch)
 
 
+def first_seen(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the micro-batch that first brings it.
+
+    A stream's ``dropDuplicates`` sends all copies of a row to one task, whereas an aggregation merges them
+    before the shuffle. A row that a batch updates is new if it has been seen at only one batch time.
+    """
+    sightings = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*stream.columns)
+    is_new = F.min("_batch_time") == F.max("_batch_time")
+    return sightings.agg(is_new.alias("_is_new")).where("_is_new").drop("_is_new")
+
+
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings when it starts, so the defaults are needed only for that moment."""

@@ -14,14 +14,14 @@ from deskmetrics.streaming.live import LiveTable
 
 
 class LivePages(LiveTable):
-    """A live table fed by pages, each taken once however often it lands. The state is one key per page."""
+    """A live table fed by landed pages."""
 
     source_table = "extract_pages"
     arrival = "landed_at"
     log_schema = "run_id bigint, page_no int, body string"
 
     def transform(self, stream):
-        return stream.dropDuplicates(PAGE)
+        return stream
 
     def with_runs(self, pages: DataFrame) -> DataFrame:
         """The pages of known runs, with the columns of their run."""
@@ -30,7 +30,7 @@ class LivePages(LiveTable):
 
 
 class TicketActivities(LivePages):
-    """The typed ticket snapshot, appended to page by page. Pages that cannot be read go to ``errors``."""
+    """The typed ticket snapshot, to which each page is appended once. Unreadable pages go to ``errors``."""
 
     name = "ticket_activities"
 
@@ -41,10 +41,12 @@ class TicketActivities(LivePages):
         self.errors = BatchTable(self.spark, f"{self.folder}/errors", error_schema)
 
     def apply(self, rows, batch):
-        pages = self.with_runs(rows)
-        failed = pages.where(element_count("body").isNull()).withColumn("error", page_fault("body"))
+        def not_loaded_yet(pages: DataFrame) -> DataFrame:
+            return self.with_runs(pages.dropDuplicates(PAGE).join(self.log.read(last=batch - 1), PAGE, "left_anti"))
+
+        failed = not_loaded_yet(rows.where(element_count("body").isNull())).withColumn("error", page_fault("body"))
         self.errors.append(failed.select("*", error_message()), batch)
-        self.snapshot.append(snapshot_rows(pages), batch)
+        self.snapshot.append(snapshot_rows(not_loaded_yet(rows)), batch)
 
     def read(self):
         return self.snapshot.read().drop("other_fields", "batch")
@@ -64,7 +66,7 @@ class CurrentTickets(LivePages):
 
     def apply(self, rows, batch):
         columns = ["closed_date", "state_value", "recipient_role_value", "recipient_value"]
-        arrived = latest_per_key(identified_rows(self.with_runs(rows), columns), ["id"], RECENCY)
+        arrived = latest_per_key(identified_rows(self.with_runs(rows.dropDuplicates(PAGE)), columns), ["id"], RECENCY)
         stored_recency = F.struct(*(f"stored.{name}" for name in RECENCY))
         self.tickets.upsert(self.tickets.with_stored(arrived, batch).where(F.struct(*RECENCY) > stored_recency), batch)
 

@@ -11,7 +11,7 @@ from deskmetrics.plans.history.entries import action_in, with_role_and_user
 from deskmetrics.plans.history.roles import role_assignments
 from deskmetrics.sources.desk import SCHEMAS, Desk, Source
 from deskmetrics.sources.stored import BatchTable, KeyedTable
-from deskmetrics.streaming.live import LiveTable
+from deskmetrics.streaming.live import LiveTable, first_seen
 
 
 class RoleEvents(LiveTable):
@@ -21,7 +21,7 @@ class RoleEvents(LiveTable):
     log_schema = "object_id string, valid_from timestamp_ntz, role_id string"
 
     def transform(self, stream):
-        return role_assignments(stream).dropDuplicates()
+        return first_seen(role_assignments(stream))
 
     def read(self):
         return self.log.read().drop("batch")
@@ -48,11 +48,10 @@ class RoleInflow(LiveTable):
     def transform(self, stream):
         is_late = F.col("exported_at") - F.col("created_at") > F.expr("INTERVAL 24 HOURS")
         entries = stream.where(is_late | action_in(*ROLE_ACTIONS))
-        return (
+        return first_seen(
             with_role_and_user(entries.withColumn("late_entry", F.when(is_late, F.struct(*self.late_entries.columns))))
             .select("entry_id", with_utc_zone("exported_at").alias("arrived_at"), *self.log.columns)
             .withWatermark("arrived_at", self.export_disorder)
-            .dropDuplicates(["entry_id", "arrived_at"])
         )
 
     def apply(self, rows, batch):

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from deskmetrics.codes import ACCEPTED, CLOSED, FORWARDS
 from deskmetrics.functions.times import instant, period_number
 from deskmetrics.operators.asof import asof_join
-from deskmetrics.operators.joins import broadcast_if_small
 from deskmetrics.operators.ordered import ordered_groups
 from deskmetrics.operators.ranking import latest_per_key
 from deskmetrics.operators.skew import find_hot_groups
@@ -29,7 +28,6 @@ class TicketFlags(LiveTable):
 
     name = "ticket_flags"
     log_schema = f"object_id string, first_role {FIRST_ROLE_TYPE}, has_non_fls_history int, has_sole_participant int"
-    output_mode = "update"
 
     def __init__(self, desk: Desk, output: str | None = None, as_of: datetime = DEFAULT_AS_OF):
         super().__init__(desk, output)
@@ -71,11 +69,12 @@ class ForwardAcceptance(LiveTable):
 
     def apply(self, rows, batch):
         at, within = F.col("created_at"), F.lit(self.within)
-        size, first_day = rows.agg(F.count("*"), F.to_date(F.min(at) - within)).first()
+        (first_day,) = rows.agg(F.to_date(F.min(at) - within)).first()
         log = self.log.read(last=batch).where(F.col("date") >= first_day)
         busy = find_hot_groups(log, ["object_id"], ["created_at"])
         spans = rows.groupBy("object_id").agg(F.min(at).alias("since"), F.max(at).alias("until"))
-        nearby = ordered_groups(log, ["object_id"], ["created_at"], busy).join(broadcast_if_small(spans, size)).rows
+        entries = ordered_groups(log.drop("batch"), ["object_id"], ["created_at", "entry_id"], busy).distinct()
+        nearby = entries.join(spans).rows
         nearby = nearby.where(at.between(F.col("since") - within, F.col("until") + within))
 
         forwards = nearby.where(action_in(*FORWARDS) & (at <= F.col("until"))).select("entry_id", "object_id", at)
@@ -101,7 +100,6 @@ class IdleTickets(LiveTable):
     name = "idle_tickets"
     unused_columns = ("payload",)
     log_schema = "object_id string, period bigint, first_at timestamp_ntz, idle_since timestamp_ntz, is_closed boolean"
-    output_mode = "update"
 
     def __init__(
         self,
