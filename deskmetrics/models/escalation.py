@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from deskmetrics.models.features import category_terms, split_by_creation, train_on_terms
 from deskmetrics.periods import DEFAULT_AS_OF
-from deskmetrics.plans.kpis.first_level import first_level_tickets
+from deskmetrics.plans.kpis.first_level import first_level_tickets, relevant_assignments
 from deskmetrics.plans.tickets import ticket_type
 from deskmetrics.session import checkpoint
 from deskmetrics.sources.desk import Desk, Source
@@ -33,8 +33,9 @@ def escalation_risk_model(
     known when a ticket reaches first level. Tickets with equal features and outcome enter as one weighted
     row, so the iterations do not grow with the number of tickets.
     """
+    desk = Desk.open(spark, source)
     examples = (
-        first_level_tickets(Desk.open(spark, source), as_of)
+        first_level_tickets(desk, relevant_assignments(desk, desk["ticket_journal"]), as_of)
         .where((F.col("is_created_for_fls") == 1) & (F.col("is_closed") == 1))
         .withColumn("ticket_type", ticket_type())
         .select("ticket_id", "created_at", "is_escalated", category_terms(*FEATURES))

@@ -36,15 +36,16 @@ def active_agents(spark: SparkSession, source: Source, as_of: datetime = DEFAULT
 
 def active_agents_full_history(spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Interactions per day, user and the role that held the ticket at that moment."""
-    return _count_daily(interactions_with_role(Desk.open(spark, source), as_of))
+    desk = Desk.open(spark, source)
+    return _count_daily(interactions_with_role(desk, role_assignments(desk["ticket_journal"]), as_of))
 
 
-def interactions_with_role(desk: Desk, as_of: datetime) -> DataFrame:
+def interactions_with_role(desk: Desk, assignments: DataFrame, as_of: datetime) -> DataFrame:
     """Each interaction with the ``role_id`` then in force; those without one are left out.
 
     A ticket whose journal names no role at all counts as held by its current role since its creation.
     """
-    assigned = role_assignments(desk["ticket_journal"]).dropna().withColumnRenamed("valid_from", "created_at")
+    assigned = assignments.dropna().withColumnRenamed("valid_from", "created_at")
     interactions = manual_entries(desk["ticket_journal"], as_of).select(*INTERACTION)
     tickets = desk["tickets"].where(is_typed()).withColumnRenamed("created_at", "opened_at")
     matched = asof_join(interactions, assigned, ["object_id"], "created_at", hot=desk.busy_tickets).join(tickets).rows
@@ -96,9 +97,10 @@ def top_agents_per_role(
     spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF, places: int = 3
 ) -> DataFrame:
     """The busiest agents of each role and month, with their share of all the role's interactions."""
+    desk = Desk.open(spark, source)
     group = ["month", "role_id"]
     monthly = (
-        interactions_with_role(Desk.open(spark, source), as_of)
+        interactions_with_role(desk, role_assignments(desk["ticket_journal"]), as_of)
         .groupBy(month_of("created_at").alias("month"), "role_id", F.col("creator_id").alias("user_id"))
         .agg(F.count("*").alias("interactions"))
     )

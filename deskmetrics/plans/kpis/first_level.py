@@ -73,10 +73,9 @@ def first_level_flags() -> dict[str, Column]:
     return dict(zip(FIRST_LEVEL_FLAGS, (started, started * (1 - left) * F.col("is_closed"), started * left)))
 
 
-def first_level_tickets(desk: Desk, as_of: datetime, ignore_null_defaults: bool = False) -> DataFrame:
-    """The rows of :func:`first_level_resolution`, with all ticket columns and the role summary."""
-    assignments = relevant_assignments(desk, desk["ticket_journal"], ignore_null_defaults)
-    summaries = assignments.groupBy("object_id").agg(*role_summary())
+def first_level_tickets(desk: Desk, relevant: DataFrame, as_of: datetime) -> DataFrame:
+    """From ``relevant`` assignments, the flagged tickets with all their columns and their role summary."""
+    summaries = relevant.groupBy("object_id").agg(*role_summary())
     return flagged_tickets(desk, as_of).join(summaries, "object_id").withColumns(first_level_flags())
 
 
@@ -89,8 +88,9 @@ def first_level_resolution(
     resolved there if it is closed and never had another kind of role, and escalated if it ever had one.
     Tickets without a relevant role are left out.
     """
-    tickets = first_level_tickets(Desk.open(spark, source), as_of, ignore_null_defaults)
-    return tickets.select("ticket_id", "is_closed", *FIRST_LEVEL_FLAGS)
+    desk = Desk.open(spark, source)
+    relevant = relevant_assignments(desk, desk["ticket_journal"], ignore_null_defaults)
+    return first_level_tickets(desk, relevant, as_of).select("ticket_id", "is_closed", *FIRST_LEVEL_FLAGS)
 
 
 def ticket_role_stats(spark: SparkSession, source: Source, ignore_null_defaults: bool = False) -> DataFrame:

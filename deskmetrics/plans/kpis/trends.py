@@ -10,8 +10,10 @@ from deskmetrics.functions.times import month_of
 from deskmetrics.periods import DEFAULT_AS_OF, LOOK_BACK_MONTHS
 from deskmetrics.plans.agents.activity import interactions_with_role
 from deskmetrics.plans.history.entries import action_in, with_role_and_user
+from deskmetrics.plans.history.roles import role_assignments
 from deskmetrics.plans.kpis.first_level import first_level_flags, first_level_tickets, mark_first_level, role_summary
 from deskmetrics.plans.tickets import closed_flags, is_typed
+from deskmetrics.session import checkpoint
 from deskmetrics.sources.desk import Desk, Source
 
 
@@ -22,8 +24,9 @@ def first_level_scorecard(spark: SparkSession, source: Source, as_of: datetime =
     among all teams and the number of agents who worked for it.
     """
     desk = Desk.open(spark, source)
+    assignments = checkpoint(role_assignments(desk["ticket_journal"]))
     results = (
-        first_level_tickets(desk, as_of)
+        first_level_tickets(desk, mark_first_level(assignments, desk).dropna(), as_of)
         .where(F.col("is_created_for_fls") == 1)
         .groupBy(F.col("first_role.role_id").alias("role_id"), month_of("created_at").alias("month"))
         .agg(
@@ -34,7 +37,7 @@ def first_level_scorecard(spark: SparkSession, source: Source, as_of: datetime =
         )
     )
     staffing = (
-        interactions_with_role(desk, as_of)
+        interactions_with_role(desk, assignments, as_of)
         .groupBy("role_id", month_of("created_at").alias("month"))
         .agg(F.count_distinct("creator_id").alias("agents"))
     )
