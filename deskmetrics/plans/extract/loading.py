@@ -31,7 +31,8 @@ def ticket_activities(
     """
     folder = output_folder(spark, output)
     extract = land_extract(Desk.open(spark, source), folder, on_error)
-    return replace_table(snapshot_rows(extract.kept_pages()), folder, "ticket_activities").drop("other_fields")
+    rows = _in_few_files(snapshot_rows(extract.kept_pages()))
+    return replace_table(rows, folder, "ticket_activities").drop("other_fields")
 
 
 def load_extract(
@@ -61,7 +62,7 @@ def load_extract(
         *(F.col("record")[field].alias(name, metadata={"field": field}) for field, name in columns.items()),
         F.map_filter("record", lambda field, _: ~field.isin(*columns)).alias("other_fields"),
     )
-    return _cells(replace_table(wide, folder, "extract"), run_fields, columns)
+    return _cells(replace_table(_in_few_files(wide), folder, "extract"), run_fields, columns)
 
 
 def land_extract(desk: Desk, folder: str, on_error: OnError = "stop") -> Extract:
@@ -95,6 +96,11 @@ def first_occurrences(elements: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def _in_few_files(rows: DataFrame) -> DataFrame:
+    """Without this, a table would be written in about as many small files as its pages were read from."""
+    return rows.hint("rebalance", *PAGE)
+
+
 def _cells(wide: DataFrame, run_fields: DataFrame, columns: dict[str, str]) -> DataFrame:
     """One row per element of the wide table and field of its run."""
     place = F.array_position(F.lit(list(columns)).cast("array<string>"), F.col("field"))

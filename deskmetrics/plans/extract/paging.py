@@ -61,10 +61,8 @@ class Extract:
 
     @classmethod
     def from_files(cls, runs: DataFrame, folder: str, on_error: OnError = "stop") -> Self:
-        """The given runs and the page files below ``folder``. Small files are read many to a task."""
-        spark = runs.sparkSession
-        tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-        return cls(runs, read_page_files(spark, folder).coalesce(tasks), on_error, unique=True)
+        """The given runs and the page files below ``folder``, where each page has one file."""
+        return cls(runs, read_page_files(runs.sparkSession, folder), on_error, unique=True)
 
     @cached_property
     def manifest(self) -> DataFrame:
