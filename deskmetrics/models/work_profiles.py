@@ -24,6 +24,9 @@ KINDS_OF_WORK = {
     "tidying": (*MERGES, *TYPE_CHANGES),
 }
 
+# K-means can settle in a poor local optimum, so the best of several starts is kept.
+STARTS = 3
+
 
 def agent_work_profiles(
     spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF, clusters: int = 4, min_entries: int = 20
@@ -39,13 +42,14 @@ def agent_work_profiles(
         .groupBy(F.col("creator_id").alias("user_id"))
         .agg(F.count("*").alias("entries"), *shares)
         .where(F.col("entries") >= min_entries)
+        .orderBy("user_id")
     )
     if profiles.isEmpty():
         return profiles.select("user_id", "entries", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
 
     points = profiles.withColumn("features", array_to_vector(F.array(*KINDS_OF_WORK)))
-    model = KMeans(k=clusters, predictionCol="cluster", maxIter=100, seed=1).fit(points)
-    clustered = model.transform(points)
+    models = (KMeans(k=clusters, predictionCol="cluster", maxIter=100, seed=seed).fit(points) for seed in range(STARTS))
+    clustered = min(models, key=lambda model: model.summary.trainingCost).transform(points)
     means = clustered.groupBy("cluster").agg(*(F.avg(kind).alias(f"mean_{kind}") for kind in KINDS_OF_WORK))
     distance = F.sqrt(sum((F.col(kind) - F.col(f"mean_{kind}")) ** 2 for kind in KINDS_OF_WORK))
     compared = clustered.join(broadcast_if_small(means, clusters), "cluster")

@@ -38,6 +38,11 @@ def test_job_matches_its_definition(comparisons, name, desk):
     comparisons[name, desk].result()
 
 
+@pytest.mark.parametrize("name", sorted(set(all_jobs()) - set(DEFINED)))
+def test_a_job_without_a_definition_returns_nothing_for_an_empty_desk(spark, empty_desk, name):
+    assert all_jobs()[name](spark, empty_desk).collect() == []
+
+
 def test_only_estimates_and_models_lack_a_definition():
     assert set(all_jobs()) - set(DEFINED) == {
         "agent_work_profiles",

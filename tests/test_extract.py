@@ -4,10 +4,11 @@ import json
 
 import pytest
 
+from deskmetrics import Desk
 from deskmetrics.plans.extract.checks import validate_records
 from deskmetrics.plans.extract.export import export_ticket_pages
 from deskmetrics.plans.extract.loading import load_extract, ticket_activities
-from deskmetrics.plans.extract.paging import PageError
+from deskmetrics.plans.extract.paging import Extract, PageError
 from deskmetrics.sources.desk import SCHEMAS
 from deskmetrics.sources.page_files import read_page_files, write_page_files
 from deskmetrics.sources.stored import read_table
@@ -38,6 +39,13 @@ def test_a_failed_page_can_be_skipped_or_fail_the_load(spark, desk):
         ticket_activities(spark, desk, on_error="fail")
 
 
+def test_paging_can_start_at_page_one(spark, make_desk):
+    desk = Desk(spark, make_desk(extract_runs=[run(1)], extract_pages=pages(1, None, [{}, {}], [])[1:]))
+    extract = Extract(desk["extract_runs"], desk["extract_pages"], first_page=1)
+    assert rows_of(extract.kept_pages(), "page_no") == [(1,)]
+    assert rows_of(extract.metrics(), "pages_fetched", "rows_fetched", "stop_reason") == [(1, 2, "empty")]
+
+
 def test_the_wide_table_has_a_column_per_field_or_overflows_into_a_map(spark, desk, tmp_path):
     cells = rows_of(load_extract(spark, desk, str(tmp_path)))
     wide = spark.read.parquet(str(tmp_path / "extract"))

@@ -6,14 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from deskmetrics import Desk
-from deskmetrics.codes import FORWARDED_TO_ROLE
+from deskmetrics.codes import EDITED, FORWARDED_TO_ROLE
 from deskmetrics.models.escalation import escalation_risk_model
 from deskmetrics.models.forecast import ticket_volume_forecast
 from deskmetrics.models.routing import routing_model
 from deskmetrics.models.turnaround import turnaround_model
 from deskmetrics.models.work_profiles import KINDS_OF_WORK, agent_work_profiles
 from deskmetrics.sources.desk import SCHEMAS
-from tests.helpers import at, by_definition, entry, frame, guid, rows_of
+from tests.helpers import at, by_definition, entry, frame, guid, rows_of, ticket
 
 HELD_OUT = "created_at >= '2024-01-01'"
 
@@ -99,6 +99,11 @@ def test_work_profiles_form_tight_clusters_around_their_means(spark, sample_desk
     assert (result["distance"] ** 2).sum() < 0.5 * ((shares - shares.mean()) ** 2).to_numpy().sum()
 
 
+def test_a_lone_agent_is_a_cluster_of_their_own(spark, make_desk):
+    desk = make_desk(tickets=[ticket("t")], ticket_journal=[entry("t", "09:00", EDITED, by="ann") for _ in range(20)])
+    assert rows_of(agent_work_profiles(spark, desk)) == [("ann", 20, 0, 0.0)]
+
+
 @pytest.mark.parametrize("train_before", ["2000-01-01", "2021-10-01 01:30", "2024-01-01"])
 def test_scores_stay_in_range_with_no_few_or_awkward_training_tickets(spark, awkward_desk, train_before):
     risks = escalation_risk_model(spark, awkward_desk, train_before=at(train_before)).toPandas()["risk"]
