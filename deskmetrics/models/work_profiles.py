@@ -44,7 +44,7 @@ def agent_work_profiles(
         .where(F.col("entries") >= min_entries)
         .orderBy("user_id")
     )
-    if profiles.isEmpty():
+    if len(profiles.select(*KINDS_OF_WORK).distinct().take(2)) < 2:
         return profiles.select("user_id", "entries", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
 
     points = profiles.withColumn("features", array_to_vector(F.array(*KINDS_OF_WORK)))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from deskmetrics import Desk
-from deskmetrics.codes import EDITED, FORWARDED_TO_ROLE
+from deskmetrics.codes import CLOSED, EDITED, FORWARDED_TO_ROLE
 from deskmetrics.models.escalation import escalation_risk_model
 from deskmetrics.models.forecast import ticket_volume_forecast
 from deskmetrics.models.routing import routing_model
@@ -99,9 +99,12 @@ def test_work_profiles_form_tight_clusters_around_their_means(spark, sample_desk
     assert (result["distance"] ** 2).sum() < 0.5 * ((shares - shares.mean()) ** 2).to_numpy().sum()
 
 
-def test_a_lone_agent_is_a_cluster_of_their_own(spark, make_desk):
-    desk = make_desk(tickets=[ticket("t")], ticket_journal=[entry("t", "09:00", EDITED, by="ann") for _ in range(20)])
-    assert rows_of(agent_work_profiles(spark, desk)) == [("ann", 20, 0, 0.0)]
+@pytest.mark.parametrize("actions", [[EDITED], [EDITED, EDITED], [EDITED, CLOSED, CLOSED]])
+def test_fewer_distinct_profiles_than_clusters_each_get_their_own(spark, make_desk, actions):
+    journal = [entry("t", "09:00", action, by=str(agent)) for agent, action in enumerate(actions) for _ in range(20)]
+    result = agent_work_profiles(spark, make_desk(tickets=[ticket("t")], ticket_journal=journal)).toPandas()
+    assert result["cluster"].nunique() == len(set(actions))
+    assert list(result["distance"]) == [0.0] * len(actions)
 
 
 @pytest.mark.parametrize("train_before", ["2000-01-01", "2021-10-01 01:30", "2024-01-01"])
