@@ -44,11 +44,14 @@ def agent_work_profiles(
         .where(F.col("entries") >= min_entries)
         .orderBy("user_id")
     )
-    if len(profiles.select(*KINDS_OF_WORK).distinct().take(2)) < 2:
+    # Spark's k-means fails if it finds fewer distinct starting points than clusters.
+    clusters = profiles.select(*KINDS_OF_WORK).distinct().limit(clusters).count()
+    if clusters < 2:
         return profiles.select("user_id", "entries", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))
 
     points = profiles.withColumn("features", array_to_vector(F.array(*KINDS_OF_WORK)))
-    models = (KMeans(k=clusters, predictionCol="cluster", maxIter=100, seed=seed).fit(points) for seed in range(STARTS))
+    learner = KMeans(k=clusters, initSteps=clusters, maxIter=100, predictionCol="cluster")
+    models = (learner.setSeed(seed).fit(points) for seed in range(STARTS))
     clustered = min(models, key=lambda model: model.summary.trainingCost).transform(points)
     means = clustered.groupBy("cluster").agg(*(F.avg(kind).alias(f"mean_{kind}") for kind in KINDS_OF_WORK))
     distance = F.sqrt(sum((F.col(kind) - F.col(f"mean_{kind}")) ** 2 for kind in KINDS_OF_WORK))
