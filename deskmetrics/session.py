@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from deskmetrics.sources.folders import make_temporary_folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Results do not depend on these settings; they only make the jobs faster or tidier.
@@ -51,6 +53,11 @@ def output_folder(spark: SparkSession, output: str | None = None) -> str:
     return f"{shared_folder(spark).rstrip('/')}/deskmetrics-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder inside the shared one, which is removed when the application ends."""
+    return make_temporary_folder(spark, shared_folder(spark))
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

@@ -5,6 +5,7 @@ when it has finished; readers take the newest marked version. So a write that is
 and the version before it stays readable throughout. A location has one writer at a time.
 """
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -44,6 +45,15 @@ def make_folder(spark: SparkSession, folder: str) -> str:
     return file_system.makeQualified(path).toUri().toASCIIString()
 
 
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a folder with a name of its own inside ``parent``, to be removed when the application ends."""
+    folder = f"{parent.rstrip('/')}/scratch-{uuid.uuid4().hex}"
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
+
+
 def _finished(spark: SparkSession, parent: str, pattern: str) -> list[str]:
     markers = _matching(spark, parent, f"{pattern}/{_FINISHED}")
     return sorted((marker.rpartition("/")[0] for marker in markers), key=_number)
