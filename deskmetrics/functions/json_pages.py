@@ -1,6 +1,7 @@
 """Strict reading of a page body, which should be one JSON array of records."""
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +10,15 @@ from deskmetrics.functions.columns import ColumnOrName, column, let
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
+# Text that no page can contain, for the envelope's names and for marking numbers.
+_MARK = uuid.uuid4().hex
+
+# Spark reads numbers with a fraction or exponent as doubles, which changes their digits, and drops the sign of -0.
+_VALUE_END = r"(?=\s*+[,\]}])"
+_MAY_HOLD_FRACTION = rf"[:,\[]\s*+(?:-0|-?\d++[.eE][\d+eE-]*+){_VALUE_END}"
+_HARMLESS = r'''(?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|(?:-?[1-9]\d*+|0)(?![.eE]))*+'''
+_NEXT_FRACTION = rf"\G({_HARMLESS})(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?){_VALUE_END}"
+
 
 def element_count(body: ColumnOrName) -> Column:
     """The length of the page's array; null unless the body is a well-formed JSON array."""
@@ -29,24 +39,35 @@ def page_records(body: ColumnOrName, fields: Sequence[str] | None = None) -> Col
     """The page's elements as records; an element that is no object is null.
 
     A record is a struct of the given ``fields`` or, without any, a map of all its fields in the order
-    sent. A string value is decoded, and any other value becomes compact JSON text. A page of nothing but
-    objects is parsed in one go, and only the others element by element.
+    sent. A string value is decoded, and any other value becomes compact JSON text with its numbers as sent.
+    A page of nothing but objects is parsed in one go, and only the others element by element. The result is
+    null unless the body is a well-formed JSON array.
     """
-    body = column(body)
     record = f"struct<{', '.join(f'`{field}`: string' for field in fields)}>" if fields else "map<string, string>"
-    strings_may_deceive = body.contains('"{') | body.contains(r'"\u007')
-    texts = F.when(strings_may_deceive, element_texts(body)).otherwise(_array_of(body, "string"))
-    one_by_one = F.transform(texts, lambda text: F.when(text.startswith("{"), F.from_json(text, record)))
-    return F.coalesce(_array_of(body, record), one_by_one)
+
+    def parse(body: Column) -> Column:
+        strings_may_deceive = body.contains('"{') | body.contains(r'"\u007')
+        texts = F.when(strings_may_deceive, _element_texts(body)).otherwise(_array_of(body, "string"))
+        one_by_one = F.transform(texts, lambda text: F.when(text.startswith("{"), F.from_json(text, record)))
+        return F.coalesce(_array_of(body, record), one_by_one)
+
+    def restore(parsed: Column) -> Column:
+        if fields:
+            return F.from_json(F.regexp_replace(F.to_json(parsed), rf'(?:\\")?<{_MARK}|{_MARK}>(?:\\")?', ""), record)
+        return F.transform_values(parsed, lambda _, value: _unmarked(value))
+
+    return _with_numbers_as_sent(column(body), parse, restore)
 
 
 def element_texts(body: ColumnOrName) -> Column:
-    """The page's elements as compact JSON text.
+    """The page's elements as compact JSON text, with their numbers as sent."""
+    return _with_numbers_as_sent(column(body), _element_texts, _unmarked)
+
 
-    Spark hands over strings without their quotes, so the string ``"{}"`` would pass for an object. A
+def _element_texts(body: Column) -> Column:
+    """Spark hands over strings without their quotes, so the string ``"{}"`` would pass for an object. A
     second reading with a space after every quote tells them apart: there, only strings start with one.
     """
-    body = column(body)
 
     def as_json(text: Column, spaced: Column) -> Column:
         in_array = F.to_json(F.array(text))
@@ -57,21 +78,37 @@ def element_texts(body: ColumnOrName) -> Column:
     return F.zip_with(_array_of(body, "string"), _array_of(spaced_body, "string"), as_json)
 
 
+def _with_numbers_as_sent(body: Column, parse: Callable[[Column], Column], restore: Callable[[Column], Column]) -> Column:
+    """``parse`` the body with its fractions turned into marked strings, and ``restore`` each element if it had any."""
+
+    def parse_marked(marked: Column) -> Column:
+        unchanged = F.octet_length(marked) == F.octet_length(body)
+        return let(parse(marked), lambda elements: F.when(unchanged, elements).otherwise(F.transform(elements, restore)))
+
+    as_strings = F.regexp_replace(body, _NEXT_FRACTION, rf'$1"<{_MARK}$2\{_MARK}>"')
+    return let(F.when(body.rlike(_MAY_HOLD_FRACTION), as_strings).otherwise(body), parse_marked)
+
+
+def _unmarked(text: Column) -> Column:
+    return F.regexp_replace(text, f'"?<{_MARK}|{_MARK}>"?', "")
+
+
 def _array_of(body: Column, element_type: str) -> Column:
     return _whole_value(body, f"array<{element_type}>")[0]
 
 
 def _whole_value(body: Column, value_type: str) -> Column:
-    """An array holding the body's value, or null unless the whole body is exactly one such JSON value.
+    """An array that starts with the body's value, or null unless the whole body is exactly one such JSON value.
 
-    Spark ignores whatever follows the first value, so the body is parsed inside an envelope whose end
-    must be reached.
+    Spark ignores whatever follows the first value, so the body is parsed inside an envelope, which must
+    then hold nothing but that value and its own last member.
     """
-    text = F.concat(F.lit('{"values":['), body, F.lit('],"end_of_envelope":true}'))
-    envelope = F.from_json(text, f"values array<{value_type}>, end_of_envelope boolean, corrupt string", _STRICT)
+    text = F.concat(F.lit(f'{{"in_{_MARK}":{{"value":'), body, F.lit(f',"{_MARK}":null}}}}'))
+    envelope = F.from_json(text, f"in_{_MARK} map<string, {value_type}>, corrupt string", _STRICT)
 
     def unwrap(parsed: Column) -> Column:
-        is_whole = parsed["end_of_envelope"] & parsed["corrupt"].isNull() & (F.array_size(parsed["values"]) == 1)
-        return F.when(is_whole, parsed["values"])
+        members = parsed[f"in_{_MARK}"]
+        is_whole = parsed["corrupt"].isNull() & (F.map_keys(members) == F.lit(["value", _MARK]))
+        return F.when(is_whole, F.map_values(members))
 
     return let(envelope, unwrap)

@@ -1,9 +1,12 @@
 """Reading ids out of the XML payload of a journal entry.
 
 A *fragment* is an element at ``/parameters/JournalEntryParameterBase/FragmentIds/fragmentId``.
-Fragments are numbered from 1 in document order, across all blocks.
+Fragments are numbered from 1 in document order, across all blocks. A payload may declare entities that stand
+for plain text; one that uses an external, nested or very long entity counts as ill-formed.
 """
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,13 +41,23 @@ _NOTE = r"<Value>(?:[?-\uD7FF -%'-;=\t\r\n]+|[\uE000-\uFFFD\x{10000}-\x{10FFFF}]
 _IDS = _parent(_LIST, rf"<{_FRAGMENT}>[\w \t\r\n-]*</{_FRAGMENT}>")
 _USUAL_LAYOUT = rf"\A(?:{_DECLARATION})?+{_SPACE}*+{_parent(_ROOT, _parent(_BLOCK, f'{_IDS}|{_NOTE}'))}\z"
 
-# What may only stand at the very start of a document, and so cannot go inside the envelope.
-_PROLOG = rf"(?s)\A\uFEFF?(?:{_DECLARATION})?(?:{_SPACE}*<!DOCTYPE{_SPACE}[^\[>]++(?:\[.*?\]{_SPACE}*)?>)?"
+# The pieces of a document. Around the root there may only be white space, comments and processing instructions.
+_QUOTED = r"""(?:"[^"]*+"|'[^']*+')"""
+_ASIDE = r"<!--.*?-->|<\?.*?\?>"
+_AROUND_ROOT = rf"(?:{_SPACE}++|{_ASIDE})*+"
+_TAG = rf"""<(?![!?])(?:[^"'>]++|{_QUOTED})*+>"""
+_DOCTYPE = rf"""<!DOCTYPE{_SPACE}(?:[^"'\[>]++|{_QUOTED})++(?:\[(?:{_ASIDE}|{_QUOTED}|[^\]])*+\]{_SPACE}*+)?>"""
+_PROLOG = rf"(?s)\A\uFEFF?(?:{_DECLARATION})?+({_AROUND_ROOT})({_DOCTYPE})?+"
+_OUTLINE = rf"{_PROLOG}{_AROUND_ROOT}{_TAG}(?:(?:[^<]++|{_ASIDE}|<!\[CDATA\[.*?\]\]>)*+{_TAG})*+{_AROUND_ROOT}\z"
+
+# Only short plain-text entities are expanded. Any other could blow a small payload up without limit.
+_ENTITY = rf"""<!ENTITY{_SPACE}++([\w.:-]++){_SPACE}++(["'])([^"'<&%]{{0,256}})\2{_SPACE}*+>"""
+
 _NAMES = "|".join(_PATH)
 _WRONG_CASE_TAG = rf"(</?)(?!(?:{_NAMES})[\s/>])(?=(?i:{_NAMES}|xs_any|_VALUE)[\s/>])"
 
-# Spark puts elements of other names into xs_any, and text between elements into _VALUE.
-_ENVELOPE = "payload-envelope"
+# No payload can know the envelope's name. Spark puts elements of other names into xs_any, and loose text into _VALUE.
+_ENVELOPE = f"envelope-{uuid.uuid4().hex}"
 _ENVELOPE_SCHEMA = f"""
     {_ROOT} array<struct<{_BLOCK}: array<struct<{_LIST}: array<struct<{_FRAGMENT}: array<string>>>>>>>,
     xs_any array<string>,
@@ -78,10 +91,16 @@ def _parse_fragments(payload: Column) -> Column:
     envelope that must hold one element and no text. It also ignores the case of names, so elements that
     differ from the wanted ones only in case are renamed first.
     """
-    content = F.regexp_replace(F.regexp_replace(payload, _PROLOG, ""), _WRONG_CASE_TAG, "$1other-")
+
+    def expand(text: Column, entity: Column) -> Column:
+        return F.replace(text, F.regexp_replace(entity, _ENTITY, "&$1;"), F.regexp_extract(entity, _ENTITY, 3))
+
+    entities = F.regexp_extract_all(F.regexp_extract(payload, _PROLOG, 2), F.lit(_ENTITY), 0)
+    expanded = F.aggregate(entities, F.regexp_replace(payload, _PROLOG, "$1"), expand)
+    content = F.regexp_replace(expanded, _WRONG_CASE_TAG, "$1other-")
     wrapped = F.concat(F.lit(f"<{_ENVELOPE}>"), content, F.lit(f"</{_ENVELOPE}>"))
     envelope = F.from_xml(wrapped, _ENVELOPE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
-    return let(envelope, _fragments_in_envelope)
+    return F.when(payload.rlike(_OUTLINE), let(envelope, _fragments_in_envelope))
 
 
 def _fragments_in_envelope(envelope: Column) -> Column:

@@ -42,9 +42,23 @@ def test_only_one_whole_json_array_is_a_good_page(spark):
         **dict.fromkeys([" [ ] \n", "[1, null]"]),
         **dict.fromkeys([None, "", " \n"], "no_body"),
         **dict.fromkeys(["[1", "[1] x", "[1]]", "[1][2]", "[1],[2]", "[1,]", "['a']", "[NaN]", '["\t"]'], "bad_json"),
+        **dict.fromkeys(['[{"Id":"a"}]],"x":[1', '[1],"x":[1]', '[1],"value":[1]', "[1]}}", '[1]},"x":{"y":1'], "bad_json"),
+        **dict.fromkeys(["[01.5]", "[1.]", "[{1.5: 2.5}]"], "bad_json"),
         **dict.fromkeys(["null", "5", '"[]"', '""', "{}", '{"a": []}'], "not_array"),
     }
     assert evaluate(spark, lambda body: F.when(element_count(body).isNull(), page_fault(body)), cases) == cases
+    assert evaluate(spark, lambda body: F.when(page_records(body).isNull(), page_fault(body)), cases) == cases
+
+
+def test_numbers_keep_their_digits_also_when_nested(spark):
+    numbers = ["12345678901234567.89", "1e400", "12345678.5", "1.10", "-0", "-0.0E+0", "123456789012345678901234567890"]
+    nested = f'{{"n":[{",".join(numbers)}],"s":"\\":1.50,"}}'
+    fields = dict(zip("abcdefgh", [*numbers, nested]))
+    record = "{" + ",".join(f'"{name}":{text}' for name, text in fields.items()) + "}"
+    body = f"[{record}, 2.50 ]"
+    assert evaluate(spark, page_records, [body])[body] == [list(fields.items()), None]
+    assert evaluate(spark, lambda body: page_records(body, list(fields)), [body])[body] == [fields, None]
+    assert evaluate(spark, element_texts, [body])[body] == [record, "2.50"]
 
 
 def test_a_string_that_looks_like_an_object_is_no_record(spark):

@@ -55,6 +55,11 @@ def test_unusual_and_broken_payloads(spark):
         payload(ONE) * 2: None,
         payload(ONE) + "text": None,
         f' <?xml version="1.0"?>{payload(ONE)}': None,
+        f"<!-- <!DOCTYPE x> --><?note?>\n<!DOCTYPE parameters [<!-- ]> -->]>{payload(ONE)}<?end?>": [ONE],
+        f"<!DOCTYPE parameters [<!ENTITY e ']>'><!ENTITY id '{ONE}'>]>{payload('&id;')}": [ONE],
+        f"<!DOCTYPE parameters [<!ENTITY id SYSTEM 'file:///id'>]>{payload('&id;')}": None,
+        **{payload(ONE) + after: None for after in ("<![CDATA[ ]]>", "&#32;", "</payload-envelope>junk")},
+        **{before + payload(ONE): None for before in ("<![CDATA[ ]]>", "&#32;")},
         "plain text": None,
         "": None,
         None: None,
