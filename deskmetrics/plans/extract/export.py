@@ -48,7 +48,8 @@ def export_ticket_pages(
         write_page_files(pages.withColumn("run_id", F.lit(run_id).cast("bigint")), folder)
 
     columns = ("id", *_EXPORTED_TIMES)
-    records = page_elements(read_page_files(spark, folder), [COLUMN_FIELDS[name] for name in columns])
+    files = read_page_files(spark.range(run_id, run_id + 1, numPartitions=1).toDF("run_id"), folder)
+    records = page_elements(files, [COLUMN_FIELDS[name] for name in columns])
     return records.select("page_no", "position", "record.*").toDF("page_no", "position", *columns)
 
 

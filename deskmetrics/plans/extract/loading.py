@@ -1,38 +1,55 @@
-"""Loading landed page files into tables."""
+"""Loading page files into tables.
+
+Every loader takes the same options. ``page_folder`` holds pages that have landed already; without it, the desk's
+``extract_pages`` are first landed in a new version of ``<output>/pages``. ``data_query_id`` picks one saved query,
+``first_page`` is the number at which paging starts, and ``on_error`` is as for :class:`Extract`. The table
+``<output>/page_errors`` is the load's log, with one line for every page that failed or is missing.
+"""
 
 import logging
 import re
 from collections.abc import Iterable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskmetrics.functions.times import instant, with_utc_zone
 from deskmetrics.operators.ordered import ordered_groups
-from deskmetrics.plans.extract.paging import PAGE, Extract, OnError
-from deskmetrics.plans.extract.records import ELEMENT, page_elements, snapshot_rows
+from deskmetrics.operators.ranking import latest_per_key
+from deskmetrics.plans.extract.paging import Extract, FileExtract, OnError
+from deskmetrics.plans.extract.records import COLUMN_FIELDS, ELEMENT, page_elements, snapshot_rows, typed_column
+from deskmetrics.plans.extract.snapshots import RECENCY
 from deskmetrics.session import output_folder
 from deskmetrics.sources.desk import Desk, Source
+from deskmetrics.sources.folders import new_version
 from deskmetrics.sources.page_files import write_page_files
 from deskmetrics.sources.stored import replace_table
 
 logger = logging.getLogger(__name__)
 
-MAX_LOG_LINES = 1_000
-MAX_COLUMNS = 1_000
-
 
 def ticket_activities(
-    spark: SparkSession, source: Source, output: str | None = None, on_error: OnError = "stop"
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    on_error: OnError = "stop",
+    page_folder: str | None = None,
+    data_query_id: str | None = None,
+    range_start: datetime | None = None,
+    range_end: datetime | None = None,
+    first_page: int = 0,
 ) -> DataFrame:
-    """Land the extract's pages as files and load them into the typed snapshot ``<output>/ticket_activities``.
+    """Load the extract's page files into the typed snapshot ``<output>/ticket_activities``.
 
     The snapshot has one row per record of an open or recently changed ticket, stamped with the time of
-    its run. The stored table also keeps any fields beyond the typed ones.
+    its run. The stored table also keeps any fields beyond the typed ones. ``range_start`` and ``range_end``
+    pick the runs whose windows lie within them.
     """
-    folder = output_folder(spark, output)
-    extract = land_extract(Desk.open(spark, source), folder, on_error)
-    rows = _in_few_files(snapshot_rows(extract.kept_pages()))
-    return replace_table(rows, folder, "ticket_activities").drop("other_fields")
+    desk, folder = Desk.open(spark, source), output_folder(spark, output)
+    runs = _chosen_runs(desk, data_query_id, range_start, range_end)
+    extract = open_pages(desk, folder, runs, page_folder, on_error, first_page)
+    return replace_table(snapshot_rows(extract.kept_pages()), folder, "ticket_activities").drop("other_fields")
 
 
 def load_extract(
@@ -40,43 +57,77 @@ def load_extract(
     source: Source,
     output: str | None = None,
     on_error: OnError = "stop",
-    max_columns: int = MAX_COLUMNS,
+    page_folder: str | None = None,
+    data_query_id: str | None = None,
+    range_start: datetime | None = None,
+    range_end: datetime | None = None,
+    first_page: int = 0,
 ) -> DataFrame:
-    """Land any paged extract as files, load it into a wide table, and return that table cell by cell.
+    """Load any paged extract from its files into a wide table, and return that table cell by cell.
 
     ``<output>/extract`` has one row per array element and one text column per field found in the data.
     ``<output>/extract_fields`` lists the fields of each run and ``<output>/load_metrics`` what it fetched.
-    Should there be more than ``max_columns`` fields, the rest are kept in the map ``other_fields``.
+    ``range_start`` and ``range_end`` pick the runs whose windows lie within them.
     """
-    folder = output_folder(spark, output)
-    extract = land_extract(Desk.open(spark, source), folder, on_error)
+    desk, folder = Desk.open(spark, source), output_folder(spark, output)
+    runs = _chosen_runs(desk, data_query_id, range_start, range_end)
+    extract = open_pages(desk, folder, runs, page_folder, on_error, first_page)
     replace_table(extract.metrics(), folder, "load_metrics")
 
     elements = page_elements(extract.kept_pages())
     run_fields = replace_table(first_occurrences(elements), folder, "extract_fields")
     in_order = run_fields.groupBy("field").agg(F.min(F.struct("run_id", "first")).alias("first")).orderBy("first")
-    columns = _column_names(row["field"] for row in in_order.take(max_columns))
+    columns = _column_names(row["field"] for row in in_order.select("field").collect())
 
-    wide = elements.select(
-        *ELEMENT,
-        *(F.col("record")[field].alias(name, metadata={"field": field}) for field, name in columns.items()),
-        F.map_filter("record", lambda field, _: ~field.isin(*columns)).alias("other_fields"),
-    )
-    return _cells(replace_table(_in_few_files(wide), folder, "extract"), run_fields, columns)
+    cells = (F.col("record")[field].alias(name, metadata={"field": field}) for field, name in columns.items())
+    return _cells(replace_table(elements.select(*ELEMENT, *cells), folder, "extract"), run_fields, columns)
 
 
-def land_extract(desk: Desk, folder: str, on_error: OnError = "stop") -> Extract:
-    """Write the desk's pages to ``<folder>/pages`` and open those files as an extract, logging its faults.
+def load_query_window(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    on_error: OnError = "stop",
+    page_folder: str | None = None,
+    data_query_id: str | None = None,
+    start: datetime = datetime(2024, 6, 15),
+    end: datetime = datetime(2024, 9, 15),
+    first_page: int = 0,
+) -> DataFrame:
+    """Answer saved queries for any window ``[start, end)`` from the pages of all their runs, without a new fetch.
 
-    Every fault goes to the table ``<folder>/page_errors``, and the first thousand to the Python log too.
+    A ticket's most recent record is in the answer if it is open or was last changed in the window; an older one
+    never stands in. ``<output>/query_window`` has all typed fields, and the main ones are returned.
     """
-    write_page_files(desk["extract_pages"].dropDuplicates(PAGE), f"{folder}/pages")
-    extract = Extract.from_files(desk["extract_runs"], f"{folder}/pages", on_error)
-    faults = replace_table(extract.faults(), folder, "page_errors").orderBy(*PAGE).take(MAX_LOG_LINES + 1)
-    for fault in faults[:MAX_LOG_LINES]:
-        logger.warning(fault["message"])
-    if len(faults) > MAX_LOG_LINES:
-        logger.warning("Further pages were not loaded; all are listed in %s/page_errors", folder)
+    desk, folder = Desk.open(spark, source), output_folder(spark, output)
+    extract = open_pages(desk, folder, _chosen_runs(desk, data_query_id), page_folder, on_error, first_page)
+    refreshed = with_utc_zone("refreshed_at").alias("refresh_timestamp_utc")
+    records = page_elements(extract.kept_pages()).select(
+        "data_query_id", *ELEMENT, *map(typed_column, COLUMN_FIELDS), refreshed
+    )
+    latest = latest_per_key(records.dropna(subset="id").withColumn("id", F.lower("id")), ["data_query_id", "id"], RECENCY)
+    changed, since, until = F.col("last_change_date"), with_utc_zone(instant(start)), with_utc_zone(instant(end))
+    answer = latest.where(F.isnull("closed_date") | ((changed >= since) & (changed < until)))
+    shown = ("ticket_number", "created_date", "last_change_date", "closed_date", "state_value", "refresh_timestamp_utc")
+    return replace_table(answer, folder, "query_window").select("data_query_id", "id", "run_id", *shown)
+
+
+def open_pages(
+    desk: Desk,
+    folder: str,
+    runs: DataFrame | None = None,
+    page_folder: str | None = None,
+    on_error: OnError = "stop",
+    first_page: int = 0,
+) -> Extract:
+    """The page files of ``runs``, or of all runs, as an extract whose faults are logged in ``<folder>/page_errors``."""
+    if page_folder is None:
+        pages = desk["extract_pages"]
+        with new_version(desk.spark, f"{folder}/pages") as page_folder:
+            write_page_files(pages if runs is None else Extract(runs, pages, first_page=first_page).pages, page_folder)
+    extract = FileExtract(desk["extract_runs"] if runs is None else runs, page_folder, on_error, first_page)
+    if faults := replace_table(extract.faults(), folder, "page_errors").count():
+        logger.warning("Pages not loaded: %d. Each is listed in %s/page_errors", faults, folder)
     return extract
 
 
@@ -96,23 +147,30 @@ def first_occurrences(elements: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def _in_few_files(rows: DataFrame) -> DataFrame:
-    """Without this, a table would be written in about as many small files as its pages were read from."""
-    return rows.hint("rebalance", *PAGE)
+def _chosen_runs(
+    desk: Desk, data_query_id: str | None, start: datetime | None = None, end: datetime | None = None
+) -> DataFrame | None:
+    """The runs that the options pick, or nothing if they pick all."""
+    if not (data_query_id or start or end):
+        return None
+    runs = desk["extract_runs"]
+    runs = runs.where(F.col("data_query_id") == data_query_id.lower()) if data_query_id else runs
+    runs = runs.where(F.col("range_start") >= instant(start)) if start else runs
+    return runs.where(F.col("range_end") <= instant(end)) if end else runs
 
 
 def _cells(wide: DataFrame, run_fields: DataFrame, columns: dict[str, str]) -> DataFrame:
     """One row per element of the wide table and field of its run."""
     place = F.array_position(F.lit(list(columns)).cast("array<string>"), F.col("field"))
-    places = run_fields.select("run_id", "field", F.nullifzero(place).cast("int").alias("place"))
-    cells = ordered_groups(wide, ["run_id"], ["page_no", "position"]).join(places).rows
-    own_column = F.elt("place", *columns.values(), F.lit(None))
-    return cells.select(*ELEMENT, "field", F.coalesce(own_column, F.col("other_fields")[F.col("field")]).alias("value"))
+    places = run_fields.select("run_id", "field", place.cast("int").alias("place"))
+    rows = wide.select(*ELEMENT, F.array(*columns.values()).cast("array<string>").alias("values"))
+    cells = ordered_groups(rows, ["run_id"], ["page_no", "position"]).join(places).rows
+    return cells.select(*ELEMENT, "field", F.element_at("values", F.col("place")).alias("value"))
 
 
 def _column_names(fields: Iterable[str]) -> dict[str, str]:
     """A plain column name per field. Spark ignores the case of names, so ``Id`` and ``ID`` need distinct ones."""
-    taken = {*ELEMENT, "other_fields", "field", "place"}
+    taken = {*ELEMENT, "version"}
     names = {}
     for field in fields:
         name = re.sub(r"[^A-Za-z0-9]", "_", field).strip("_") or "unnamed"

@@ -5,13 +5,13 @@ that one are the run's *kept* pages.
 """
 
 from functools import cached_property
-from typing import Literal, Self
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmetrics.functions.columns import differs, once
-from deskmetrics.functions.json_pages import element_count, page_fault
+from deskmetrics.functions.json_pages import element_count, page_fault, page_records
 from deskmetrics.operators.joins import broadcast_limit
 from deskmetrics.operators.ordered import RunningSum, ordered_groups
 from deskmetrics.operators.skew import find_hot_groups
@@ -35,43 +35,34 @@ class Extract:
     """Some runs and their landed pages.
 
     ``on_error`` says what a failed or missing page does to its run: ``"stop"`` ends the run there,
-    ``"skip"`` goes on to the next empty page, and ``"fail"`` raises :class:`PageError`. Pages that are
-    known to be ``unique`` are spared the shuffle that removes their copies.
+    ``"skip"`` goes on to the next empty page, and ``"fail"`` raises :class:`PageError`.
     """
 
-    def __init__(
-        self, runs: DataFrame, pages: DataFrame, on_error: OnError = "stop", first_page: int = 0, unique: bool = False
-    ):
+    def __init__(self, runs: DataFrame, pages: DataFrame, on_error: OnError = "stop", first_page: int = 0):
         if on_error not in ("stop", "skip", "fail"):
             raise ValueError(f"on_error must be 'stop', 'skip' or 'fail', not {on_error!r}")
         self.runs = runs
         self.on_error = on_error
         self.first_page = first_page
-        self.unique = unique
-        self._few_runs = runs.count() <= broadcast_limit(runs.sparkSession)
-        self.pages = pages.where(F.col("page_no") >= first_page)
+        count, first_run, last_run = runs.agg(F.count("*"), F.min("run_id"), F.max("run_id")).first()
+        self._few_runs = count <= broadcast_limit(runs.sparkSession)
+        self.pages = pages.where(F.col("run_id").between(first_run, last_run) & (F.col("page_no") >= first_page))
         if self._few_runs:
             self.pages = self.pages.join(F.broadcast(runs.select("run_id")), "run_id", "left_semi")
 
-    @classmethod
-    def open(cls, spark: SparkSession, source: Source, on_error: OnError = "stop") -> Self:
+    @staticmethod
+    def open(spark: SparkSession, source: Source, on_error: OnError = "stop") -> "Extract":
         """All runs and pages of a desk."""
         desk = Desk.open(spark, source)
-        return cls(desk["extract_runs"], desk["extract_pages"], on_error)
-
-    @classmethod
-    def from_files(cls, runs: DataFrame, folder: str, on_error: OnError = "stop") -> Self:
-        """The given runs and the page files below ``folder``, where each page has one file."""
-        return cls(runs, read_page_files(runs.sparkSession, folder), on_error, unique=True)
+        return Extract(desk["extract_runs"], desk["extract_pages"], on_error)
 
     @cached_property
     def manifest(self) -> DataFrame:
-        """One row per page that has landed or should have: its number of ``elements`` and its ``error``."""
-        error = F.when(F.isnull("elements"), page_fault("body"))
+        """One row per page that has landed or should have: its ``elements``, ``error`` and number of ``copies``."""
         own_and_next = F.sequence("page_no", F.col("page_no") + F.when(F.col("elements") > 0, 1).otherwise(0))
         landed = (
-            self.pages.withColumn("elements", once(element_count("body")))
-            .withColumn("content", F.struct("elements", error.alias("error")))
+            self._examined()
+            .withColumn("content", F.struct("elements", "error"))
             .select("run_id", "content", F.posexplode(own_and_next).alias("ahead", "page_no"))
             .select(*PAGE, F.when(F.col("ahead") == 0, F.col("content")).alias("content"))
         )
@@ -79,20 +70,23 @@ class Extract:
         return checkpoint(
             landed.unionByName(first_pages, allowMissingColumns=True)
             .groupBy(*PAGE)
-            .agg(F.max("content").alias("content"))
+            .agg(F.max("content").alias("content"), F.count("content").alias("copies"))
             .select(
                 *PAGE,
                 F.coalesce("content.elements", F.lit(0)).alias("elements"),
                 F.when(F.isnull("content"), "missing").otherwise(F.col("content.error")).alias("error"),
+                "copies",
             )
         )
 
-    def kept_pages(self) -> DataFrame:
-        """Each kept page once, with its ``body`` and the columns of its run."""
+    def kept_pages(self, with_copies: bool = False) -> DataFrame:
+        """Each kept page once, with its content and the columns of its run.
+
+        A caller that reduces the records by key anyway can take the pages ``with_copies``, which costs less.
+        """
         if self.on_error == "fail" and (fault := self.faults().orderBy(*PAGE).first()):
             raise PageError(fault["message"])
-        pages = self.pages.select(*PAGE, "body")
-        return self.mark_kept(pages if self.unique else pages.dropDuplicates(PAGE)).where("is_kept").drop("is_kept")
+        return self.mark_kept(self._contents(with_copies)).where("is_kept").drop("is_kept")
 
     def mark_kept(self, pages: DataFrame) -> DataFrame:
         """Add to the pages of known runs the columns of their run, and ``is_kept``: whether paging passes them."""
@@ -132,6 +126,22 @@ class Extract:
         long_runs = find_hot_groups(self.pages, ["run_id"], ["page_no"], PAGE_WEIGHT)
         return ordered_groups(rows, ["run_id"], ["page_no"], long_runs).join(per_run).rows
 
+    def _examined(self) -> DataFrame:
+        """The pages with their number of ``elements``, or else their ``error``."""
+        counted = self.pages.withColumn("elements", once(element_count("body")))
+        return counted.withColumn("error", F.when(F.isnull("elements"), page_fault("body")))
+
+    def _contents(self, with_copies: bool) -> DataFrame:
+        """Only the bodies of repeated pages are shuffled, unless there are too many of those to broadcast their keys."""
+        pages = self.pages.select(*PAGE, "body")
+        repeated = self.manifest.where(F.col("copies") > 1).select(*PAGE)
+        if with_copies or (count := repeated.count()) == 0:
+            return pages
+        if count > broadcast_limit(pages.sparkSession):
+            return pages.dropDuplicates(PAGE)
+        single, copies = (pages.join(F.broadcast(repeated), PAGE, how) for how in ("left_anti", "left_semi"))
+        return single.union(copies.dropDuplicates(PAGE))
+
     def _with_rows_after(self) -> DataFrame:
         """The manifest of the known runs, with the number of elements on each page's later pages."""
         return (
@@ -142,6 +152,26 @@ class Extract:
         )
 
 
+class FileExtract(Extract):
+    """Some runs and their page files in ``folder``, each of which is read and parsed a single time.
+
+    Its kept pages carry their parsed ``records`` in place of a ``body``.
+    """
+
+    def __init__(self, runs: DataFrame, folder: str, on_error: OnError = "stop", first_page: int = 0):
+        parsed = read_page_files(runs, folder).withColumn("records", once(page_records("body")))
+        error = F.when(F.isnull("records"), page_fault("body")).alias("error")
+        pages = checkpoint(parsed.select(*PAGE, "records", error).where(F.col("page_no") >= first_page))
+        super().__init__(runs, pages, on_error, first_page)
+        self.pages = pages
+
+    def _examined(self) -> DataFrame:
+        return self.pages.withColumn("elements", F.array_size("records"))
+
+    def _contents(self, with_copies: bool) -> DataFrame:
+        return self.pages.drop("error")
+
+
 def error_message() -> Column:
     """A line for the log, from a page's ``error``."""
     return F.format_string("Page %d of run %d was not loaded: %s", "page_no", "run_id", "error").alias("message")

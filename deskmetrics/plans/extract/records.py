@@ -64,9 +64,11 @@ SNAPSHOT_SCHEMA = ", ".join(
 def page_elements(pages: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
     """One row per array element in place of each ``body``: its ``position`` and its ``record``.
 
-    The record is a map, or a struct if only some ``fields`` are wanted, which is much cheaper.
+    The record is a map, or a struct if only some ``fields`` are wanted, which is much cheaper. Pages that come
+    with their ``records`` are not parsed again.
     """
-    return pages.select("*", F.posexplode(page_records("body", fields)).alias("position", "record")).drop("body")
+    records = "records" if "records" in pages.columns else page_records("body", fields)
+    return pages.select("*", F.posexplode(records).alias("position", "record")).drop("body", "records")
 
 
 def typed_column(name: str) -> Column:

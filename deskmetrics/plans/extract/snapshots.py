@@ -28,7 +28,8 @@ def identified_rows(pages: DataFrame, columns: Sequence[str] = (), keep: Sequenc
 
 def current_tickets(desk: Desk, *columns: str) -> DataFrame:
     """The rows of :func:`latest_ticket_snapshot`, converting only the typed ``columns`` that are needed."""
-    return latest_per_key(identified_rows(Extract.open(desk.spark, desk).kept_pages(), columns), ["id"], RECENCY)
+    pages = Extract.open(desk.spark, desk).kept_pages(with_copies=True)
+    return latest_per_key(identified_rows(pages, columns), ["id"], RECENCY)
 
 
 def latest_ticket_snapshot(spark: SparkSession, source: Source) -> DataFrame:
@@ -55,7 +56,7 @@ def refresh_changes(spark: SparkSession, source: Source) -> DataFrame:
         .when(differs(F.max(F.when(is_new, changed_at)), F.max(F.when(~is_new, changed_at))), "changed")
     )
     return (
-        identified_rows(Extract(compared, desk["extract_pages"]).kept_pages(), keep=["before", "after"])
+        identified_rows(Extract(compared, desk["extract_pages"]).kept_pages(with_copies=True), keep=["before", "after"])
         .select("id", changed_at, comparisons)
         .dropna(subset=["run_id", "previous_run_id"])
         .groupBy("run_id", "id", "previous_run_id")

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from itertools import count, filterfalse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ TRACKED = ("state_value", "recipient_role_value", "recipient_value")
 
 
 class WindowedSnapshot:
-    """The typed ticket snapshot, stored with one folder per window and holding each window's latest run.
+    """The typed ticket snapshot, stored with one folder per date range and holding each window's latest run.
 
     A refresh writes new folders for the windows fetched again, and then points the table ``windows`` at
     them in one step. Readers never see half a refresh, and a run without rows clears its window.
@@ -34,14 +35,14 @@ class WindowedSnapshot:
     def __init__(self, spark: SparkSession, folder: str):
         location = f"{folder}/windowed_snapshot"
         window = "data_query_id string, range_start timestamp_ntz, range_end timestamp_ntz"
-        by_window = ["range_start", "range_end", "data_query_id"]
-        self._rows = BatchTable(spark, f"{location}/rows", f"{SNAPSHOT_SCHEMA}, {window}", by_window)
+        by_range = ["range_start", "range_end"]
+        self._rows = BatchTable(spark, f"{location}/rows", f"{SNAPSHOT_SCHEMA}, {window}", by_range, ["data_query_id"])
         schema = f"{window}, refreshed_at timestamp_ntz, run_id bigint, loaded_in int"
         self.windows = KeyedTable(spark, f"{location}/windows", schema, WINDOW)
 
     def refresh(self, runs: DataFrame, pages: DataFrame) -> None:
         """Replace the windows of which ``runs`` has a newer fetch. No file of another window is touched."""
-        batch = max(self._rows.batches(), default=0) + 1
+        batch = next(filterfalse(self._rows.has, count((self.windows.last_batch() or 0) + 1)))
         is_newer = F.struct(*RUN_ORDER) > F.struct(*(f"stored.{name}" for name in RUN_ORDER))
         compared = self.windows.with_stored(latest_per_key(runs, WINDOW, RUN_ORDER), batch)
         newer = checkpoint(compared.where(is_newer).drop("stored"))
@@ -53,7 +54,7 @@ class WindowedSnapshot:
         """The current rows of all windows."""
         current = checkpoint(self.windows.read().select(*WINDOW, F.col("loaded_in").alias("batch")))
         windows_per_batch = dict(current.groupBy("batch").count().collect())
-        rows = self._rows.read_where(lambda batch: batch in windows_per_batch)
+        rows = self._rows.read(windows_per_batch)
         current = broadcast_if_small(current, sum(windows_per_batch.values()))
         return rows.join(current, current.columns, "left_semi").drop("batch")
 
@@ -71,7 +72,7 @@ class TicketHistory:
 
         What was observed before a ticket's current version began is ignored, so merging twice is harmless.
         """
-        rows = identified_rows(Extract(runs, pages).kept_pages(), TRACKED)
+        rows = identified_rows(Extract(runs, pages).kept_pages(with_copies=True), TRACKED)
         observed = checkpoint(
             latest_per_key(rows, ["id", "refresh_timestamp_utc"], RECENCY)
             .withColumns({name: F.lower(name) for name in ("recipient_role_value", "recipient_value")})

@@ -10,7 +10,6 @@ from deskmetrics.codes import ROLE_ACTIONS
 from deskmetrics.functions.columns import differs, flag
 from deskmetrics.functions.times import month_of
 from deskmetrics.operators.ordered import ordered_groups
-from deskmetrics.operators.skew import find_hot_groups
 from deskmetrics.periods import DEFAULT_AS_OF, months_before
 from deskmetrics.plans.agents.activity import current_roles
 from deskmetrics.plans.history.entries import action_in, with_role_and_user
@@ -23,7 +22,7 @@ from deskmetrics.plans.kpis.first_level import (
     role_summary,
 )
 from deskmetrics.plans.tickets import flagged_tickets
-from deskmetrics.session import output_folder
+from deskmetrics.session import checkpoint, output_folder
 from deskmetrics.sources.deliveries import split_at
 from deskmetrics.sources.desk import SCHEMAS, Desk, Source
 from deskmetrics.sources.stored import BatchTable, KeyedTable
@@ -42,7 +41,7 @@ class DecodedJournal:
 
     def apply(self, delivery: DataFrame, number: int) -> None:
         """Add the entries not stored yet. Copies share their month, so only the delivery's months are searched."""
-        if number in self.table.batches():
+        if self.table.has(number):
             return
         delivery = delivery.withColumn("month", month_of("created_at"))
         entries = with_role_and_user(delivery).select(*self.table.columns).distinct()
@@ -69,7 +68,7 @@ class FirstLevelFlags:
 
     def apply(self, delivery: DataFrame, number: int) -> None:
         """Upsert the tickets that the delivery touches. Earlier deliveries are not read again."""
-        if number in self.table.batches():
+        if self.table.has(number):
             return
         summaries = relevant_assignments(self.desk, delivery).groupBy("object_id").agg(*role_summary())
         tickets = flagged_tickets(self.desk, self.as_of).select("object_id", "ticket_id", "is_closed")
@@ -94,7 +93,7 @@ class DailyAgentCounts:
 
     Beside the counts, it stores when each ticket was last assigned, and the interactions that count or
     are waiting for their ticket's first assignment. That time only ever moves forward, so an interaction
-    that it has already passed need not be kept.
+    that it has already passed is deleted. A delivery reads only the stored interactions of its own tickets.
     """
 
     KEYS = ("date", "user_id", "role_id")
@@ -114,38 +113,35 @@ class DailyAgentCounts:
             "object_id string, role_id string, since timestamp_ntz, previously_since timestamp_ntz",
             ["object_id"],
         )
-        self._interactions = BatchTable(
+        self._interactions = KeyedTable(
             desk.spark,
             f"{folder}/interactions",
-            "object_id string, created_at timestamp_ntz, creator_id string, role_id string, counted_on_arrival int",
+            "object_id string, created_at timestamp_ntz, creator_id string, role_id string, change int",
+            INTERACTION,
         )
 
     def apply(self, delivery: DataFrame, number: int) -> None:
         """Count the delivery's new interactions, and retract those that its role assignments make void."""
-        if number in self.counts.batches():
+        if self.counts.has(number):
             return
         touched = self._advance_assignments(delivery, number)
-        earlier = self._interactions.read(last=number - 1)
         counts_now = flag(F.col("created_at") >= F.col("since"))
         counted_before = flag(F.col("created_at") >= F.col("previously_since"))
+        columns = (*INTERACTION, "role_id", "since")
 
         delivered = manual_entries(delivery, self.as_of).select(*INTERACTION)
-        busy = find_hot_groups(delivery, ["object_id"], ["created_at"])
-        self._interactions.append(
-            ordered_groups(delivered, ["object_id"], ["created_at", "creator_id"], busy)
-            .distinct()
-            .join(touched)
-            .rows.where(F.isnull("since") | (counts_now == 1))
-            .join(earlier, list(INTERACTION), "left_anti")
-            .withColumn("counted_on_arrival", counts_now),
-            number,
-        )
+        arrived = ordered_groups(delivered, ["object_id"], ["created_at", "creator_id"]).distinct().join(touched).rows
+        compared = self._interactions.with_stored(arrived.where(F.isnull("since") | (counts_now == 1)), number)
+        added = compared.where(F.isnull("stored")).select(*columns, counts_now.alias("change"))
 
         reassigned = touched.where(differs("since", "previously_since")).drop("role_id")
-        revised = ordered_groups(earlier, ["object_id"], ["created_at"]).join(reassigned).rows
+        earlier = checkpoint(self._interactions.read(number - 1, among=reassigned.select("object_id")))
+        revised = ordered_groups(earlier, ["object_id"], ["created_at", "creator_id"]).join(reassigned).rows
+        changes = added.union(revised.select(*columns, counts_now - counted_before))
+        self._interactions.upsert(changes, number, deleted=F.col("created_at") < F.col("since"))
+
         key = (F.to_date("created_at").alias("date"), F.col("creator_id").alias("user_id"), "role_id")
-        added = self._interactions.read(number, number).select(*key, F.col("counted_on_arrival").alias("change"))
-        self._add_to_counts(added.union(revised.select(*key, counts_now - counted_before)), number)
+        self._add_to_counts(self._interactions.changes(number).select(*key, "change"), number)
 
     def changes(self, number: int) -> DataFrame:
         """The rows that a delivery inserted, updated or deleted, with their counts before and after."""
@@ -195,7 +191,7 @@ def journal_ingest(
     deliveries = split_at(Desk.open(spark, source)["ticket_journal"], "exported_at", cutoffs, overlap)
     for number, delivery in enumerate(deliveries, start=1):
         inbox.append(delivery, number)
-        journal.apply(inbox.read(number, number), number)
+        journal.apply(inbox.read([number]), number)
     return journal.read()
 
 

@@ -14,55 +14,72 @@ from deskmetrics.functions.times import instant
 from deskmetrics.periods import DEFAULT_AS_OF
 from deskmetrics.plans.agents.activity import active_agents
 from deskmetrics.plans.business_time.turnaround import ticket_turnaround
-from deskmetrics.plans.extract.paging import Extract
+from deskmetrics.plans.extract.loading import open_pages
 from deskmetrics.plans.extract.records import snapshot_rows
 from deskmetrics.plans.history.roles import participating_roles
 from deskmetrics.plans.kpis.first_level import first_level_resolution
 from deskmetrics.plans.kpis.single_contact import single_contact_resolution
 from deskmetrics.session import output_folder
-from deskmetrics.sources.desk import Desk, Source
+from deskmetrics.sources.desk import SCHEMAS, Desk, Source
 from deskmetrics.sources.folders import current_version
 from deskmetrics.sources.stored import read_table, replace_table
 
 
 class Report(NamedTuple):
-    """How a report table is computed, and the SQL aggregate by which readers can check that they have all of it."""
+    """How a report table is computed, the SQL aggregate by which readers can check that they have all of it, and
+    which of the run's options it takes.
+    """
 
-    compute: Callable[[SparkSession, Desk, datetime], DataFrame]
+    compute: Callable[..., DataFrame]
     control_total: str
+    options: tuple[str, ...] = ("as_of",)
 
 
-def _ticket_snapshot(spark: SparkSession, desk: Desk, _as_of: datetime) -> DataFrame:
-    return snapshot_rows(Extract.open(spark, desk).kept_pages())
+def _ticket_snapshot(_spark: SparkSession, desk: Desk, folder: str) -> DataFrame:
+    return snapshot_rows(open_pages(desk, folder).kept_pages())
 
 
 REPORTS = {
     "participating_roles": Report(participating_roles, "count(role_id)"),
     "active_agents": Report(active_agents, "sum(journal_interactions)"),
-    "first_level_resolution": Report(first_level_resolution, "sum(is_escalated)"),
+    "first_level_resolution": Report(first_level_resolution, "sum(is_escalated)", ("as_of", "ignore_null_defaults")),
     "single_contact_resolution": Report(single_contact_resolution, "sum(is_single_contact_resolution)"),
-    "ticket_turnaround": Report(ticket_turnaround, "sum(net_turnaround_days)"),
-    "ticket_activities": Report(_ticket_snapshot, "count_if(closed_date IS NULL)"),
+    "ticket_turnaround": Report(ticket_turnaround, "sum(net_turnaround_days)", ("as_of", "midnight_is_end_of_day")),
+    "ticket_activities": Report(_ticket_snapshot, "count_if(closed_date IS NULL)", ("folder",)),
 }
 
 
 def report_refresh(
-    spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF, output: str | None = None, edition: int = 1
+    spark: SparkSession,
+    source: Source,
+    as_of: datetime = DEFAULT_AS_OF,
+    output: str | None = None,
+    edition: int = 1,
+    ignore_null_defaults: bool = False,
+    midnight_is_end_of_day: bool = False,
 ) -> DataFrame:
     """Publish the six report tables for ``as_of`` below ``output``, and return their manifest.
 
     Nothing is written unless all inputs have their declared columns and types. Each table replaces its
-    earlier version and is tagged with this ``as_of`` and ``edition``, so a stopped run resumes with the
+    earlier version and is tagged with this run's options, so a stopped run resumes with the
     tables that are missing. Raise ``edition`` to publish the same date again from newer data.
+    The extract is loaded as by ``ticket_activities``, with its faults logged in ``<output>/page_errors``.
     """
     desk = Desk.open(spark, source)
-    desk.check()
+    desk.check(*(name for name in SCHEMAS if name != "holidays"))
     folder = output_folder(spark, output)
-    tag = f"{as_of:%Y%m%dT%H%M%S%f}_{edition}"
+    tag = f"{as_of:%Y%m%dT%H%M%S%f}_{edition}_{ignore_null_defaults:d}{midnight_is_end_of_day:d}"
+    options = {
+        "as_of": as_of,
+        "folder": folder,
+        "ignore_null_defaults": ignore_null_defaults,
+        "midnight_is_end_of_day": midnight_is_end_of_day,
+    }
 
     def publish(name: str) -> DataFrame:
         if current_version(spark, f"{folder}/{name}", tag) is None:
-            replace_table(REPORTS[name].compute(spark, desk, as_of), folder, name, tag=tag)
+            rows = REPORTS[name].compute(spark, desk, **{option: options[option] for option in REPORTS[name].options})
+            replace_table(rows, folder, name, tag=tag)
         return read_table(spark, folder, name).agg(
             F.lit(name).alias("dataset"),
             F.count("*").alias("row_count"),

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Collection
 from functools import cached_property
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deskmetrics.operators.ordered import OrderedGroups, ordered_groups
@@ -33,8 +35,12 @@ SCHEMAS = {
         run_id bigint, data_query_id string, range_start timestamp_ntz, range_end timestamp_ntz,
         refreshed_at timestamp_ntz""",
     "extract_pages": "run_id bigint, page_no int, landed_at timestamp_ntz, body string",
+    "holidays": "profile_id string, date date",
 }
 
+# The text columns that hold something other than a GUID.
+_FREE_TEXT = ("payload", "body", "zone_id", "iana_id")
+
 
 class SchemaError(ValueError):
     """A source table is missing, or lacks a declared column or type."""
@@ -44,7 +50,7 @@ class Desk:
     """The tables of one service desk, by name: ``desk["tickets"]``.
 
     Each table is read from ``<folder>/<name>.parquet`` unless a DataFrame is passed under its name,
-    which is how tables from a catalog or a database come in.
+    which is how tables from a catalog or a database come in. Their GUIDs may be in either case.
     """
 
     def __init__(self, spark: SparkSession, folder: str | os.PathLike | None = None, **tables: DataFrame):
@@ -61,12 +67,12 @@ class Desk:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in self._given:
-            return self._given[name]
+            return with_lower_guids(self._given[name], name)
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
 
-    def check(self, *names: str) -> None:
-        """Raise :class:`SchemaError` unless the tables, as stored, have every declared column and type."""
-        problems = [problem for name in names or SCHEMAS for problem in self._problems(name)]
+    def check(self, *names: str, optional: Collection[str] = ()) -> None:
+        """Raise :class:`SchemaError` unless the tables, as stored, have all but the ``optional`` columns, with their types."""
+        problems = [problem for name in names for problem in self._problems(name, optional)]
         if problems:
             raise SchemaError("; ".join(problems))
 
@@ -76,16 +82,21 @@ class Desk:
         return find_hot_groups(self["ticket_journal"], ["object_id"], ["created_at"])
 
     def by_ticket(self, rows: DataFrame, time: str, *ties: str) -> OrderedGroups:
-        """The distinct values of ``time`` and ``ties`` in rows from the journal, in that order within each ticket."""
+        """The distinct values of ``time`` and ``ties`` in rows from the journal, in that order within each ticket.
+
+        Busy tickets are cut by time, which needs no parsed column. If too many entries share an instant for that,
+        the rows themselves are examined and cut on the whole order.
+        """
         order = [time, *ties]
-        return ordered_groups(rows.select("object_id", *order), ["object_id"], order, self.busy_tickets).distinct()
+        hot = None if self.busy_tickets.has_large_ties else self.busy_tickets
+        return ordered_groups(rows.select("object_id", *order), ["object_id"], order, hot).distinct()
 
     def _path(self, name: str) -> str:
         if self._folder is None:
             raise SchemaError(f"{name} was not given, and there is no folder to read it from")
         return f"{os.fspath(self._folder).rstrip('/')}/{name}.parquet"
 
-    def _problems(self, name: str) -> list[str]:
+    def _problems(self, name: str, optional: Collection[str]) -> list[str]:
         try:
             stored = self._given[name] if name in self._given else self.spark.read.parquet(self._path(name))
         except AnalysisException as error:
@@ -95,8 +106,15 @@ class Desk:
         return [
             f"{name}.{field} should be {kind} but is {found.get(field, 'missing')}"
             for field, kind in declared.items()
-            if found.get(field) != kind
+            if found.get(field) != kind and field not in optional
         ]
 
 
+def with_lower_guids(rows: DataFrame, name: str) -> DataFrame:
+    """The rows of the desk's table ``name`` with their GUIDs in lower case, in which the jobs compare them."""
+    declared = StructType.fromDDL(SCHEMAS[name]).names
+    guids = [column for column, kind in rows.dtypes if kind == "string" and column in declared and column not in _FREE_TEXT]
+    return rows.withColumns({column: F.lower(column) for column in guids})
+
+
 Source = str | os.PathLike | Desk

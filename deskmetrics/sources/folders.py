@@ -1,10 +1,11 @@
-"""Write-once version folders, on whichever file system Spark is configured to reach.
+"""Write-once folders and records, on whichever file system Spark is configured to reach.
 
-Nothing is ever overwritten or deleted. Each write goes to a new ``<location>/version=<n>`` and is marked
+Stored data is never overwritten or deleted. Each write goes to a new ``<location>/version=<n>`` and is marked
 when it has finished; readers take the newest marked version. So a write that is cut short is invisible,
-and the version before it stays readable throughout. A location has one writer at a time.
+and the version before it stays readable until then. A location has one writer at a time.
 """
 
+import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -16,13 +17,19 @@ _FINISHED = "_FINISHED"
 
 @contextmanager
 def new_version(spark: SparkSession, location: str, tag: str | None = None) -> Iterator[str]:
-    """Yield an unused folder, which becomes the current version of ``location`` if the block succeeds."""
-    numbers = map(_number, _matching(spark, location, "version=*"))
-    folder = f"{location}/version={max(numbers, default=0) + 1}"
+    """Yield an unused folder, which becomes the only version of ``location`` if the block succeeds.
+
+    Earlier versions are kept as ``_superseded-<n>``, a name that Parquet readers skip, so that a plain read of
+    ``location`` finds one copy.
+    """
+    earlier = _matching(spark, location, "version=*")
+    folder = f"{location}/version={max(map(_number, earlier), default=0) + 1}"
     yield folder
     for marker in [f"_TAG_{tag}", _FINISHED] if tag else [_FINISHED]:
         file_system, path = _locate(spark, f"{folder}/{marker}")
         file_system.create(path, False).close()
+    for version in earlier:
+        _rename(spark, version, f"{location}/_superseded-{_number(version)}")
 
 
 def current_version(spark: SparkSession, location: str, tag: str | None = None) -> str | None:
@@ -38,10 +45,59 @@ def current_batches(spark: SparkSession, location: str) -> dict[int, str]:
     return {_number(folder.rpartition("/")[0]): folder for folder in _finished(spark, location, "batch=*/version=*")}
 
 
+class Records:
+    """Small JSON records in the files ``<location>/1``, ``2`` and so on.
+
+    As the numbers have no gaps, the newest is found by probing onwards from the last one seen, without a listing.
+    """
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._spark = spark
+        self._location = location
+        self._seen = 0
+
+    def newest_first(self) -> Iterator[dict]:
+        for number in range(self._count(), 0, -1):
+            file_system, path = _locate(self._spark, f"{self._location}/{number}")
+            stream = file_system.open(path)
+            try:
+                record = json.loads(stream.readAllBytes())
+            finally:
+                stream.close()
+            yield record
+
+    def append(self, record: dict) -> None:
+        """A record gets its number only when it is complete."""
+        unfinished = f"{self._location}/unfinished-{uuid.uuid4().hex}"
+        file_system, path = _locate(self._spark, unfinished)
+        stream = file_system.create(path, False)
+        try:
+            stream.write(json.dumps(record).encode())
+        finally:
+            stream.close()
+        _rename(self._spark, unfinished, f"{self._location}/{self._count() + 1}")
+
+    def _count(self) -> int:
+        count, step = self._seen, 1
+        while step:
+            file_system, path = _locate(self._spark, f"{self._location}/{count + step}")
+            count, step = (count + step, step * 2) if file_system.exists(path) else (count, step // 2)
+        self._seen = count
+        return count
+
+
 def make_folder(spark: SparkSession, folder: str) -> str:
     """Create ``folder`` unless it exists, and return its full URI."""
     file_system, path = _locate(spark, folder)
     file_system.mkdirs(path)
+    return folder_uri(spark, folder)
+
+
+def folder_uri(spark: SparkSession, folder: str) -> str:
+    """The full URI of a folder, which must exist."""
+    file_system, path = _locate(spark, folder)
+    if not file_system.exists(path):
+        raise FileNotFoundError(folder)
     return file_system.makeQualified(path).toUri().toASCIIString()
 
 
@@ -54,6 +110,12 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     return folder
 
 
+def _rename(spark: SparkSession, old: str, new: str) -> None:
+    file_system, path = _locate(spark, old)
+    if not file_system.rename(path, _locate(spark, new)[1]):
+        raise OSError(f"{old} could not be renamed to {new}")
+
+
 def _finished(spark: SparkSession, parent: str, pattern: str) -> list[str]:
     markers = _matching(spark, parent, f"{pattern}/{_FINISHED}")
     return sorted((marker.rpartition("/")[0] for marker in markers), key=_number)

@@ -1,38 +1,43 @@
-"""Extract pages as files: one JSON file per page, named by its run and page number."""
+"""Extract pages as files: ``<folder>/run-<run_id>/run-<run_id>-page-<page_no>.json``.
+
+Spark's writers cannot name their files, and its readers keep a list of all files on one machine. Pages are therefore
+written, listed and read by the executors, through Arrow's file systems (a shared mount, HDFS, S3 or GCS).
+"""
 
 import re
 import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskmetrics.sources.folders import make_folder
+from deskmetrics.sources.folders import folder_uri, make_folder
 
+_RUN_FOLDER = "run-%d"
 _FILE_NAME = "run-%d-page-%d.json"
-_FILE_PATTERN = r"/run-(-?\d+)-page-(-?\d+)\.json$"
+_FILE_PATTERN = r"/run-(0|-?[1-9]\d*)-page-(0|-?[1-9]\d*)\.json$"
 _FILE_SCHEMA = "path string, modificationTime timestamp_ltz, length bigint, content binary"
 _READ_OPTIONS = {"pathGlobFilter": "run-*-page-*.json", "recursiveFileLookup": "true"}
+_BATCH_BYTES = 1 << 20
 
 
-def write_page_files(pages: DataFrame, folder: str, shards: int = 16) -> None:
-    """Write each row's ``body`` to ``<folder>/<shard>/run-<run_id>-page-<page_no>.json``, from the executors.
+def write_page_files(pages: DataFrame, folder: str) -> None:
+    """Write each row's ``body`` to its file below ``folder``.
 
-    Spark's own writers cannot name their files, so this uses Arrow's file systems (a shared mount, HDFS,
-    S3 or GCS). A file gets its name only when complete, and a page that has landed before is left as it
-    is, so a task that is lost or run twice does no harm. ``shards`` subfolders keep any one listing short.
+    A file gets its name only when complete, and a page that has landed before is left as it is, so neither a
+    repeated row nor a task that is lost or run twice does any harm.
     """
-    root = re.sub(r"^s3[an]:", "s3:", make_folder(pages.sparkSession, folder))
+    root = _arrow_uri(make_folder(pages.sparkSession, folder))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = FileSystem.from_uri(root)
         for batch in batches:
-            for shard in batch["shard"].unique().to_pylist():
-                file_system.create_dir(f"{base}/{shard}")
-            for shard, name, content in zip(batch["shard"].to_pylist(), batch["name"].to_pylist(), batch["content"]):
-                path, unfinished = f"{base}/{shard}/{name}", f"{base}/{shard}/.{uuid.uuid4().hex}"
+            for run in batch["run"].unique().to_pylist():
+                file_system.create_dir(f"{base}/{run}")
+            for run, name, content in zip(batch["run"].to_pylist(), batch["name"].to_pylist(), batch["content"]):
+                path, unfinished = f"{base}/{run}/{name}", f"{base}/{run}/.{uuid.uuid4().hex}"
                 if not file_system.get_file_info(path).is_file:
                     with file_system.open_output_stream(unfinished) as file:
                         file.write(content.as_buffer())
@@ -40,24 +45,55 @@ def write_page_files(pages: DataFrame, folder: str, shards: int = 16) -> None:
             yield batch.select(["name"])
 
     files = pages.select(
-        F.pmod(F.hash("run_id", "page_no"), shards).alias("shard"),
+        F.format_string(_RUN_FOLDER, "run_id").alias("run"),
         F.format_string(_FILE_NAME, "run_id", "page_no").alias("name"),
-        # Spark skips files of no bytes, and the line end keeps a page without a body from being one.
+        # Spark's streams skip files of no bytes, and the line end keeps a page without a body from being one.
         F.concat_ws("", "body", F.lit("\n")).alias("content"),
     )
     files.mapInArrow(write, "name string").write.format("noop").mode("append").save()
 
 
-def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``run_id``, ``page_no`` and ``body`` of every page file at any depth below ``folder``."""
-    return _as_pages(spark.read.load(folder, "binaryFile", _FILE_SCHEMA, **_READ_OPTIONS))
+def read_page_files(runs: DataFrame, folder: str) -> DataFrame:
+    """``run_id``, ``page_no`` and ``body`` of the page files of the given ``runs``. No other run's folder is opened.
+
+    The paths are dealt out anew after the listing, so a very long run is read by many tasks.
+    """
+    spark = runs.sparkSession
+    root = _arrow_uri(folder_uri(spark, folder))
+
+    def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, base = FileSystem.from_uri(root)
+        for run in (run for batch in batches for run in batch["run"].to_pylist()):
+            files = file_system.get_file_info(FileSelector(f"{base}/{run}", allow_not_found=True))
+            if paths := [file.path for file in files if file.is_file and file.base_name.startswith(f"{run}-")]:
+                yield pa.record_batch({"path": paths})
+
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, _ = FileSystem.from_uri(root)
+        files, size = [], 0
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            with file_system.open_input_file(path) as file:
+                files.append({"path": path, "content": file.read()})
+            if (size := size + len(files[-1]["content"])) >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(files)
+                files, size = [], 0
+        if files:
+            yield pa.RecordBatch.from_pylist(files)
+
+    paths = runs.select(F.format_string(_RUN_FOLDER, "run_id").alias("run")).mapInArrow(list_files, "path string")
+    dealt = paths.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "path")
+    return _as_pages(dealt.mapInArrow(read_files, "path string, content binary"))
 
 
 def stream_page_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Like :func:`read_page_files`, as a stream of the files as they land."""
+    """The page files of all runs, at any depth below ``folder``, as a stream of the files as they land."""
     return _as_pages(spark.readStream.load(folder, "binaryFile", _FILE_SCHEMA, **_READ_OPTIONS))
 
 
+def _arrow_uri(uri: str) -> str:
+    return re.sub(r"^s3[an]:", "s3:", uri)
+
+
 def _as_pages(files: DataFrame) -> DataFrame:
     return files.where(F.col("path").rlike(_FILE_PATTERN)).select(
         F.regexp_extract("path", _FILE_PATTERN, 1).try_cast("bigint").alias("run_id"),

@@ -4,24 +4,29 @@ Every write is a version folder of its own (see ``folders``). A batch that was c
 invisible and simply written again, and one that is replayed is skipped.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType, TimestampNTZType
 
 from deskmetrics.functions.columns import differs
 from deskmetrics.operators.joins import broadcast_if_small
 from deskmetrics.operators.ranking import latest_per_key
 from deskmetrics.session import checkpoint
-from deskmetrics.sources.folders import current_batches, current_version, new_version
+from deskmetrics.sources.folders import Records, current_batches, current_version, new_version
+
+# A keyed table keeps the number of buckets with which it was begun.
+BUCKETS_SETTING = "spark.deskmetrics.keyBuckets"
+DEFAULT_BUCKETS = 16
 
 
 def replace_table(
     rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = (), tag: str | None = None
 ) -> DataFrame:
     """Make ``rows`` the current version of the table ``<folder>/<name>``, and read them back."""
-    version = _write_version(rows, f"{folder}/{name}", partition_by, tag)
+    version = _write_version(rows, f"{folder}/{name}", partition_by, tag=tag)
     return rows.sparkSession.read.schema(rows.schema).parquet(version).select(*rows.columns)
 
 
@@ -34,65 +39,97 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 class BatchTable:
-    """An append-only table: ``<location>/batch=<n>/``, optionally partitioned further inside each batch."""
-
-    def __init__(self, spark: SparkSession, location: str, schema: str, partition_by: Sequence[str] = ()):
+    """An append-only table: ``<location>/batch=<n>/``, optionally partitioned and sorted inside each batch."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: str,
+        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+    ):
         self.spark = spark
         self.location = location
         self.schema = schema
         self.columns = StructType.fromDDL(schema).names
         self.partition_by = list(partition_by)
+        self.sort_by = list(sort_by)
+
+    def has(self, batch: int) -> bool:
+        """Whether a batch is finished."""
+        return self._folder(batch) is not None
 
     def batches(self) -> list[int]:
-        """The finished batches, in order."""
+        """The finished batches, in order. This lists the whole table."""
         return sorted(current_batches(self.spark, self.location))
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Store ``rows`` as the given batch, unless that batch is finished already."""
-        location = f"{self.location}/batch={batch}"
-        if current_version(self.spark, location) is None:
-            _write_version(rows.select(*self.columns), location, self.partition_by)
-
-    def read(self, first: int | None = None, last: int | None = None) -> DataFrame:
-        """The rows of the finished batches from ``first`` through ``last``, each with its ``batch``."""
-        return self.read_where(lambda batch: (first is None or batch >= first) and (last is None or batch <= last))
-
-    def read_where(self, wanted: Callable[[int], bool]) -> DataFrame:
-        """The rows of the finished batches whose number is ``wanted``. The others are not even listed."""
-        folders = [folder for batch, folder in current_batches(self.spark, self.location).items() if wanted(batch)]
+        if not self.has(batch):
+            _write_version(rows.select(*self.columns), f"{self.location}/batch={batch}", self.partition_by, self.sort_by)
+
+    def read(self, batches: Iterable[int] | None = None) -> DataFrame:
+        """The rows of the finished batches, each with its ``batch``. If ``batches`` are given, no other is listed."""
+        if batches is None:
+            folders = list(current_batches(self.spark, self.location).values())
+        else:
+            folders = list(filter(None, map(self._folder, batches)))
         reader = self.spark.read.schema(f"{self.schema}, batch int")
         rows = reader.option("basePath", self.location).parquet(*folders) if folders else reader.parquet().limit(0)
         return rows.drop("version")
 
+    def _folder(self, batch: int) -> str | None:
+        return current_version(self.spark, f"{self.location}/batch={batch}")
+
 
 class KeyedTable:
-    """A table with one current row per key, which batches insert, replace or delete.
+    """A table with one current row per key, which batches insert, replace or delete at a cost that follows the batch.
 
-    A batch writes only the rows it changes, and readers take each key's newest row. Every
-    ``compact_every`` batches the current rows are also stored whole, and readers start from there.
+    A batch writes only the rows it changes, and readers take each key's newest row. Rows are partitioned by the
+    first key, by its month if it is a date or time and by a hash bucket otherwise, and sorted within their files.
+    So a lookup reads only the partitions and key range that it touches. Every ``compact_every`` batches are merged
+    into one, as are that many merged ones in turn, and a record per batch names the few that readers need.
     """
 
-    def __init__(self, spark: SparkSession, location: str, schema: str, keys: Sequence[str], compact_every: int = 16):
+    def __init__(self, spark: SparkSession, location: str, schema: str, keys: Sequence[str], compact_every: int = 8):
+        fields = StructType.fromDDL(schema)
         self.keys = list(keys)
+        self.columns = fields.names
         self.compact_every = compact_every
-        self._changes = BatchTable(spark, f"{location}/changes", f"{schema}, deleted boolean")
-        self._snapshots = BatchTable(spark, f"{location}/snapshots", schema)
-        self.columns = self._snapshots.columns
-
-    def batches(self) -> list[int]:
-        """The batches applied so far, in order."""
-        return self._changes.batches()
+        self._changes, self._merged = (
+            BatchTable(spark, f"{location}/{name}", f"{schema}, deleted boolean, part int", ["part"], keys)
+            for name in ("changes", "merged")
+        )
+        self._commits = Records(spark, f"{location}/commits")
+        self._by_month = isinstance(fields[keys[0]].dataType, DateType | TimestampNTZType)
+        self._first_buckets = int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+
+    def last_batch(self, last: int | None = None) -> int | None:
+        """The newest batch that has been applied, or the newest up to ``last``."""
+        return self._commit(last)["batch"]
+
+    def has(self, batch: int) -> bool:
+        """Whether a batch has been applied."""
+        return self.last_batch(batch) == batch
 
     def upsert(self, rows: DataFrame, batch: int, deleted: Column | None = None) -> None:
         """Apply a batch with one row per key. Rows for which ``deleted`` holds remove their key."""
-        applied = self.batches()
-        if batch in applied:
-            return
-        if applied and batch < applied[-1]:
-            raise ValueError(f"Batch {batch} comes after batch {applied[-1]}; batch numbers must rise.")
-        self._changes.append(rows.withColumn("deleted", F.lit(False) if deleted is None else deleted), batch)
-        if (len(applied) + 1) % self.compact_every == 0:
-            self._snapshots.append(self.read(), batch)
+        commit = self._commit()
+        if commit["batch"] is not None and batch <= commit["batch"]:
+            if self.has(batch):
+                return
+            raise ValueError(f"Batch {batch} comes after batch {commit['batch']}; batch numbers must rise.")
+        is_deleted = F.lit(False) if deleted is None else deleted.eqNullSafe(True)
+        self._changes.append(rows.withColumns({"deleted": is_deleted, "part": self._part(commit)}), batch)
+
+        tiers = [*commit["tiers"], []]
+        full = next(place for place, tier in enumerate(tiers) if len(tier) + 1 < self.compact_every)
+        if full:
+            merged = self._newest([[*tiers[0], batch], *tiers[1:full]])
+            self._merged.append(merged if any(tiers[full:]) else merged.where(~F.col("deleted")), batch)
+        tiers = [[]] * full + [[*tiers[full], batch], *tiers[full + 1 : -1]]
+        self._commits.append(commit | {"batch": batch, "tiers": tiers})
 
     def upsert_changed(self, rows: DataFrame, batch: int) -> None:
         """Like :meth:`upsert`, leaving out the rows that are stored with the same values already."""
@@ -100,39 +137,58 @@ class KeyedTable:
         self.upsert(compared.where(differs(F.struct(*self.columns), "stored")), batch)
 
     def with_stored(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Add to one row per key the struct ``stored``: that key's row before ``batch``, or null.
-
-        The keys of a small batch are broadcast, so the table is only scanned for them and never shuffled.
-        """
-        keys = None
-        if self.batches():
+        """Add to one row per key the struct ``stored``: that key's row before ``batch``, or null."""
+        if self.last_batch(batch - 1) is not None:
             rows = checkpoint(rows)
-            keys = broadcast_if_small(rows.select(*self.keys), rows.count())
-        stored = self.read(batch - 1, keys).select(*self.keys, F.struct(*self.columns).alias("stored"))
-        return rows.join(stored, self.keys, "left")
+        stored = self.read(batch - 1, among=rows.select(*self.keys))
+        return rows.join(stored.select(*self.keys, F.struct(*self.columns).alias("stored")), self.keys, "left")
 
     def read(self, last: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or those after batch ``last``.
 
-        ``among`` holds values of some key columns, and limits the work to the rows that have them.
+        ``among`` holds values of the first key and possibly others, and limits the work to the rows that have
+        them. It is read twice, so it should be cheap to compute.
         """
-        snapshots = [batch for batch in self._snapshots.batches() if last is None or batch <= last]
-        versions = self._changes.read(snapshots[-1] + 1 if snapshots else None, last)
-        if snapshots:
-            snapshot = self._snapshots.read(snapshots[-1], snapshots[-1])
-            versions = versions.unionByName(snapshot.withColumn("deleted", F.lit(False)))
-        if among is not None:
-            versions = versions.join(among, among.columns, "left_semi")
-        return latest_per_key(versions, self.keys, ["batch"]).where(~F.col("deleted")).select(*self.columns)
+        commit = self._commit(last)
+
+        def wanted(versions: DataFrame) -> DataFrame:
+            if among is None or commit["batch"] is None:
+                return versions
+            first = self.keys[0]
+            ends = (end(first).cast("string") for end in (F.min, F.max))
+            size, parts, *bounds = among.agg(F.count("*"), F.collect_set(self._part(commit)), *ends).first()
+            in_range = F.col(first).between(*(F.lit(bound).cast(among.schema[first].dataType) for bound in bounds))
+            nearby = versions.where(F.col("part").isin(parts) & in_range)
+            return nearby.join(broadcast_if_small(among, size), among.columns, "left_semi")
+
+        return self._newest(commit["tiers"], wanted).where(~F.col("deleted")).select(*self.columns)
 
     def changes(self, batch: int) -> DataFrame:
         """The rows that one batch wrote, each with a ``deleted`` flag."""
-        return self._changes.read(batch, batch).drop("batch")
+        return self._changes.read([batch]).select(*self.columns, "deleted")
+
+    def _commit(self, last: int | None = None) -> dict:
+        """The state after a batch. Its ``tiers`` hold the batches not yet merged, those merged once, and so on."""
+        commits = (commit for commit in self._commits.newest_first() if last is None or commit["batch"] <= last)
+        return next(commits, {"batch": None, "tiers": [[]], "buckets": self._first_buckets})
+
+    def _part(self, commit: dict) -> Column:
+        first = self.keys[0]
+        return F.year(first) * 100 + F.month(first) if self._by_month else F.pmod(F.hash(first), commit["buckets"])
+
+    def _newest(self, tiers: list[list[int]], wanted: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        versions = self._changes.read(tiers[0])
+        if any(tiers[1:]):
+            versions = versions.unionByName(self._merged.read(chain(*tiers[1:])))
+        return latest_per_key(wanted(versions), self.keys, ["batch"])
 
 
-def _write_version(rows: DataFrame, location: str, partition_by: Sequence[str], tag: str | None = None) -> str:
+def _write_version(
+    rows: DataFrame, location: str, partition_by: Sequence[str], sort_by: Sequence[str] = (), tag: str | None = None
+) -> str:
     """Rebalancing gives each partition few files, and splits a very large partition over many tasks."""
-    balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
+    if partition_by:
+        rows = rows.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *sort_by)
     with new_version(rows.sparkSession, location, tag) as version:
-        balanced.write.partitionBy(*partition_by).parquet(version)
+        rows.write.partitionBy(*partition_by).parquet(version)
     return version

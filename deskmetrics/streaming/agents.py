@@ -12,7 +12,7 @@ from deskmetrics.periods import DEFAULT_AS_OF
 from deskmetrics.plans.history.interactions import manual_entries, typed_objects
 from deskmetrics.session import checkpoint
 from deskmetrics.sources.desk import Desk, Source
-from deskmetrics.sources.stored import BatchTable, KeyedTable
+from deskmetrics.sources.stored import KeyedTable
 from deskmetrics.streaming.live import LiveTable, first_seen
 
 
@@ -89,29 +89,31 @@ class AgentSessions(LiveTable):
         schema = """user_id string, session_start timestamp_ntz, session_end timestamp_ntz,
             interactions bigint, tickets bigint"""
         self.sessions = KeyedTable(self.spark, f"{self.folder}/sessions", schema, ["user_id", "session_start"])
-        schema = """user_id string, cell bigint, object_id string, first_at timestamp_ntz, last_at timestamp_ntz,
-            interactions bigint"""
-        self._visits = BatchTable(self.spark, f"{self.folder}/visits", schema)
+        schema = """date date, user_id string, cell bigint, object_id string, first_at timestamp_ntz,
+            last_at timestamp_ntz, interactions bigint"""
+        keys = ["date", "user_id", "object_id", "first_at"]
+        self._visits = KeyedTable(self.spark, f"{self.folder}/visits", schema, keys)
 
     def transform(self, stream):
         entries = manual_entries(stream, self.as_of).select("creator_id", "created_at", "object_id")
         return first_seen(entries.toDF(*self.log.columns))
 
     def apply(self, rows, batch):
-        self._visits.append(
+        self._visits.upsert(
             ordered_groups(rows, ["object_id"], ["at"])
             .join(typed_objects(self.desk))
             .rows.groupBy("user_id", "object_id", period_number("at", self.gap).alias("cell"))
-            .agg(F.min("at").alias("first_at"), F.max("at").alias("last_at"), F.count("*").alias("interactions")),
+            .agg(F.min("at").alias("first_at"), F.max("at").alias("last_at"), F.count("*").alias("interactions"))
+            .withColumn("date", F.to_date("first_at")),
             batch,
         )
-        arrived = self._visits.read(batch, batch)
+        arrived = self._visits.changes(batch)
         stored = self.sessions.read(batch - 1, among=arrived.select("user_id").distinct())
         spans = checkpoint(self._spans_to_rebuild(arrived, stored))
-        agents, first_cell = spans.agg(F.count("*"), period_number(F.min("since"), self.gap)).first()
-        spans = broadcast_if_small(spans, agents)
+        days = spans.select(F.explode(F.sequence(F.to_date("since"), F.to_date("until"))).alias("date"), "user_id")
+        spans = broadcast_if_small(spans, spans.count())
 
-        rebuilt = self._sessions_within(spans, self._visits.read(last=batch).where(F.col("cell") >= first_cell))
+        rebuilt = self._sessions_within(spans, checkpoint(self._visits.read(batch, among=days)))
         replaced = stored.join(spans, "user_id").where(F.col("session_start").between(F.col("since"), F.col("until")))
         outcome = rebuilt.join(replaced.select(*self.sessions.keys), self.sessions.keys, "full")
         self.sessions.upsert(outcome, batch, deleted=F.isnull("session_end"))

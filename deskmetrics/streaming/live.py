@@ -90,12 +90,12 @@ class LiveTable(ABC):
             return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def _process(self, rows: DataFrame, batch: int) -> None:
-        if batch in self.log.batches():
+        if self.log.has(batch):
             # Spark commits a batch's state only if its rows are consumed.
             rows.write.format("noop").mode("append").save()
         else:
             self.log.append(rows, batch)
-        self.apply(self.log.read(batch, batch).drop("batch"), batch)
+        self.apply(self.log.read([batch]).drop("batch"), batch)
 
 
 def first_seen(stream: DataFrame) -> DataFrame:

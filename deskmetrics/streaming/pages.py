@@ -39,10 +39,13 @@ class TicketActivities(LivePages):
         self.snapshot = BatchTable(self.spark, f"{self.folder}/snapshot", SNAPSHOT_SCHEMA)
         error_schema = f"{self.log_schema}, error string, message string"
         self.errors = BatchTable(self.spark, f"{self.folder}/errors", error_schema)
+        self._loaded = KeyedTable(self.spark, f"{self.folder}/loaded_pages", "run_id bigint, page_no int", PAGE)
 
     def apply(self, rows, batch):
+        self._loaded.upsert_changed(rows.select(*PAGE).distinct(), batch)
+
         def not_loaded_yet(pages: DataFrame) -> DataFrame:
-            return self.with_runs(pages.dropDuplicates(PAGE).join(self.log.read(last=batch - 1), PAGE, "left_anti"))
+            return self.with_runs(pages.dropDuplicates(PAGE).join(self._loaded.changes(batch), PAGE, "left_semi"))
 
         failed = not_loaded_yet(rows.where(element_count("body").isNull())).withColumn("error", page_fault("body"))
         self.errors.append(failed.select("*", error_message()), batch)
@@ -66,7 +69,7 @@ class CurrentTickets(LivePages):
 
     def apply(self, rows, batch):
         columns = ["closed_date", "state_value", "recipient_role_value", "recipient_value"]
-        arrived = latest_per_key(identified_rows(self.with_runs(rows.dropDuplicates(PAGE)), columns), ["id"], RECENCY)
+        arrived = latest_per_key(identified_rows(self.with_runs(rows), columns), ["id"], RECENCY)
         stored_recency = F.struct(*(f"stored.{name}" for name in RECENCY))
         self.tickets.upsert(self.tickets.with_stored(arrived, batch).where(F.struct(*RECENCY) > stored_recency), batch)
 

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from deskmetrics.codes import CLOSED, ROLE_ACTIONS
 from deskmetrics.functions.columns import differs
-from deskmetrics.functions.times import with_utc_zone
 from deskmetrics.operators.ranking import top_per_group
 from deskmetrics.plans.history.entries import action_in, with_role_and_user
 from deskmetrics.plans.history.roles import role_assignments
@@ -31,30 +30,31 @@ class RoleInflow(LiveTable):
     """Assignments per role in one-hour windows that slide by half an hour.
 
     An entry exported more than a day after it happened is late, and goes to ``late_entries`` instead.
-    The journal must arrive in order of export, give or take ``export_disorder``; in return, entry ids are
-    remembered only that long.
+    There is no watermark, so entries may be delivered in any order. Copies share their time of export, which is
+    how a batch finds the few stored entry ids that it has to be compared with.
     """
 
     name = "role_inflow"
-    log_schema = f"created_at timestamp_ntz, role_id string, late_entry struct<{SCHEMAS['ticket_journal']}>"
+    log_schema = f"""exported_at timestamp_ntz, entry_id bigint, created_at timestamp_ntz, role_id string,
+        late_entry struct<{SCHEMAS['ticket_journal']}>"""
 
-    def __init__(self, desk: Desk, output: str | None = None, export_disorder: str = "7 days"):
+    def __init__(self, desk: Desk, output: str | None = None):
         super().__init__(desk, output)
-        self.export_disorder = export_disorder
         self.late_entries = BatchTable(self.spark, f"{self.folder}/late_entries", SCHEMAS["ticket_journal"])
         schema = "window_start timestamp_ntz, role_id string, assignments bigint"
         self.windows = KeyedTable(self.spark, f"{self.folder}/windows", schema, ["window_start", "role_id"])
+        schema = "exported_at timestamp_ntz, entry_id bigint"
+        self._seen = KeyedTable(self.spark, f"{self.folder}/seen_entries", schema, ["exported_at", "entry_id"])
 
     def transform(self, stream):
         is_late = F.col("exported_at") - F.col("created_at") > F.expr("INTERVAL 24 HOURS")
         entries = stream.where(is_late | action_in(*ROLE_ACTIONS))
-        return first_seen(
-            with_role_and_user(entries.withColumn("late_entry", F.when(is_late, F.struct(*self.late_entries.columns))))
-            .select("entry_id", with_utc_zone("exported_at").alias("arrived_at"), *self.log.columns)
-            .withWatermark("arrived_at", self.export_disorder)
-        )
+        return with_role_and_user(entries.withColumn("late_entry", F.when(is_late, F.struct(*self.late_entries.columns))))
 
     def apply(self, rows, batch):
+        keys = self._seen.keys
+        self._seen.upsert_changed(rows.select(*keys).distinct(), batch)
+        rows = rows.distinct().join(self._seen.changes(batch), keys, "left_semi")
         self.late_entries.append(rows.dropna(subset="late_entry").select("late_entry.*"), batch)
         added = (
             rows.where(F.isnull("late_entry") & F.isnotnull("role_id"))

@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from deskmetrics.codes import ACCEPTED, CLOSED, FORWARDS
 from deskmetrics.functions.times import instant, period_number
 from deskmetrics.operators.asof import asof_join
-from deskmetrics.operators.ordered import ordered_groups
 from deskmetrics.operators.ranking import latest_per_key
 from deskmetrics.operators.skew import find_hot_groups
 from deskmetrics.periods import DEFAULT_AS_OF
 from deskmetrics.plans.history.entries import action_in
 from deskmetrics.plans.kpis.facts import KPI_FLAGS, flag_tickets, journal_summaries
 from deskmetrics.plans.kpis.first_level import FIRST_ROLE_TYPE
+from deskmetrics.session import checkpoint
 from deskmetrics.sources.desk import Desk, Source
-from deskmetrics.sources.stored import KeyedTable
+from deskmetrics.sources.stored import BatchTable, KeyedTable
 from deskmetrics.streaming.live import LiveTable
 
 
@@ -49,7 +49,7 @@ class ForwardAcceptance(LiveTable):
     """Each forward with the first acceptance that follows it ``within`` some hours, if any has so far.
 
     A stream-stream join would need a watermark, and would pair every forward of a busy ticket with all
-    its acceptances. Instead, a batch runs an as-of join over the stretch of each ticket that it can affect.
+    its acceptances. Instead, a batch runs an as-of join over the days of each ticket that it can affect.
     """
 
     name = "forward_acceptance"
@@ -62,22 +62,26 @@ class ForwardAcceptance(LiveTable):
         self.within = within
         schema = """entry_id bigint, object_id string, forwarded_at timestamp_ntz,
             accepted_at timestamp_ntz, accepted_by string"""
-        self.forwards = KeyedTable(self.spark, f"{self.folder}/forwards", schema, ["entry_id"])
+        self.forwards = KeyedTable(self.spark, f"{self.folder}/forwards", schema, ["forwarded_at", "entry_id"])
+        keys = ["date", "object_id", "entry_id"]
+        self._entries = KeyedTable(self.spark, f"{self.folder}/entries", self.log_schema, keys)
 
     def transform(self, stream):
         return stream.where(action_in(ACCEPTED, *FORWARDS)).withColumn("date", F.to_date("created_at"))
 
     def apply(self, rows, batch):
         at, within = F.col("created_at"), F.lit(self.within)
-        (first_day,) = rows.agg(F.to_date(F.min(at) - within)).first()
-        log = self.log.read(last=batch).where(F.col("date") >= first_day)
-        busy = find_hot_groups(log, ["object_id"], ["created_at"])
-        spans = rows.groupBy("object_id").agg(F.min(at).alias("since"), F.max(at).alias("until"))
-        entries = ordered_groups(log.drop("batch"), ["object_id"], ["created_at", "entry_id"], busy).distinct()
-        nearby = entries.join(spans).rows
-        nearby = nearby.where(at.between(F.col("since") - within, F.col("until") + within))
-
-        forwards = nearby.where(action_in(*FORWARDS) & (at <= F.col("until"))).select("entry_id", "object_id", at)
+
+        def days_until(last: Column) -> DataFrame:
+            return rows.select(F.explode(F.sequence(F.to_date(at - within), last)).alias("date"), "object_id").distinct()
+
+        self._entries.upsert(rows.distinct(), batch)
+        in_reach = days_until(F.date_add("date", self.within.days + 1))
+        nearby = checkpoint(self._entries.read(batch, among=in_reach))
+        busy = find_hot_groups(nearby, ["object_id"], ["created_at"])
+
+        affected = nearby.where(action_in(*FORWARDS)).join(days_until(F.col("date")), ["date", "object_id"], "left_semi")
+        forwards = affected.select("entry_id", "object_id", at)
         acceptances = nearby.where(action_in(ACCEPTED)).select("object_id", at, "entry_id", "creator_id")
         acceptance = F.when(F.col("match.created_at") <= at + within, F.col("match"))
         matched = asof_join(forwards, acceptances, ["object_id"], "created_at", forward=True, hot=busy).rows
@@ -94,7 +98,8 @@ class IdleTickets(LiveTable):
     Time is cut into periods of that length. No silence inside a period is long enough, so the state is
     only each ticket's first and last entry per period, and a silence is the gap after a period's last
     entry. It is raised once the next entry or the stream's clock, the latest time seen, is far enough
-    away, and withdrawn if a late entry fills it. ``until`` stops the clock.
+    away, and withdrawn if a late entry fills it. ``until`` stops the clock. Pending alerts are kept by the day on
+    which they fall due, so a batch looks only at its own tickets and at those of the days that the clock passes.
     """
 
     name = "idle_tickets"
@@ -113,6 +118,9 @@ class IdleTickets(LiveTable):
         self.patience = patience
         schema = f"{self.log_schema}, resumed_at timestamp_ntz, raised boolean"
         self.silences = KeyedTable(self.spark, f"{self.folder}/silences", schema, ["object_id", "period"])
+        schema = "due_day date, object_id string"
+        self._pending = KeyedTable(self.spark, f"{self.folder}/pending", schema, ["due_day", "object_id"])
+        self._clock = BatchTable(self.spark, f"{self.folder}/clock", "latest timestamp_ntz")
 
     def transform(self, stream):
         at = F.col("created_at")
@@ -123,25 +131,33 @@ class IdleTickets(LiveTable):
         )
 
     def apply(self, rows, batch):
-        log = self.log.read(last=batch)
-        is_new = F.col("batch") == batch
-        latest = log.agg(F.max(F.when(~is_new, F.col("idle_since"))), F.max("idle_since")).first()
-        clock_before, clock = (min(time or datetime.min, self.until or datetime.max) for time in latest)
-
-        newly_overdue = self._is_idle_at(instant(clock)) & ~self._is_idle_at(instant(clock_before))
-        tickets = log.where(is_new | newly_overdue).select("object_id").distinct()
+        latest = self._clock.read([batch - 1]).select("latest").union(rows.select("idle_since"))
+        self._clock.append(latest.agg(F.max("latest").alias("latest")), batch)
+        clock = self._time_after(batch) or datetime.min
+        days = F.sequence(F.lit((self._time_after(batch - 1) or clock).date()), F.lit(clock.date()))
+        due = self._pending.read(batch - 1, among=self.spark.range(1).select(F.explode(days).alias("due_day")))
+
+        tickets = checkpoint(rows.select("object_id").union(due.select("object_id")).distinct())
+        stored = self.silences.read(batch - 1, among=tickets).select(*rows.columns)
+        periods = rows.withColumn("is_new", F.lit(True)).union(stored.withColumn("is_new", F.lit(False)))
         self.silences.upsert_changed(
-            latest_per_key(log.join(tickets, "object_id"), self.silences.keys, ["batch"])
+            latest_per_key(periods, self.silences.keys, ["is_new"])
             .withColumn("resumed_at", F.lead("first_at").over(Window.partitionBy("object_id").orderBy("period")))
             .withColumn("raised", self._is_idle_at(F.coalesce("resumed_at", instant(clock)))),
             batch,
         )
+        waiting = self.silences.changes(batch).where("resumed_at IS NULL AND NOT raised AND NOT is_closed")
+        self._pending.upsert(waiting.withColumn("due_day", F.to_date(F.col("idle_since") + F.lit(self.patience))), batch)
 
     def read(self):
         """The raised alerts, and the pending ones that fall due by ``until``."""
         due = F.isnull("resumed_at") & self._is_idle_at(instant(self.until or datetime.min))
         return self.silences.read().where(F.col("raised") | due).select("object_id", "idle_since", "resumed_at")
 
+    def _time_after(self, batch: int) -> datetime | None:
+        clock = self._clock.read([batch]).dropna().first()
+        return clock and min(clock["latest"], self.until or datetime.max)
+
     def _is_idle_at(self, time: Column) -> Column:
         return ~F.col("is_closed") & (F.col("idle_since") + F.lit(self.patience) < time)
 

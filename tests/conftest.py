@@ -26,9 +26,16 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_desk() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def larger_desk(sample_desk) -> str:
+    return str(Path(sample_desk).with_name("sf0.1"))
+
+
 @pytest.fixture(scope="session")
 def awkward_desk(spark, tmp_path_factory) -> str:
     return write_desk(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=7))

@@ -1,6 +1,7 @@
 """Builders for small desks, and ways to compare results."""
 
 import json
+from collections.abc import Iterable
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from io import StringIO
@@ -109,12 +110,16 @@ def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
     def in_order(table: pa.Table) -> pd.DataFrame:
         zoned = pa.timestamp("us", "UTC")
         table = table.cast(pa.schema((f.name, zoned if getattr(f.type, "tz", None) else f.type) for f in table.schema))
-        exact = [(field.name, "ascending") for field in table.schema if not pa.types.is_floating(field.type)]
+        plain = (field for field in table.schema if not pa.types.is_nested(field.type))
+        exact = [(field.name, "ascending") for field in plain if not pa.types.is_floating(field.type)]
         return table.sort_by(exact).to_pandas(types_mapper=pd.ArrowDtype)
 
     actual, wanted = in_order(result.toArrow()), in_order(expected)
     assert list(actual.columns) == list(wanted.columns)
     for name, values in actual.items():
+        if pa.types.is_nested(values.dtype.pyarrow_dtype):
+            assert values.tolist() == wanted[name].tolist()
+            continue
         tolerance = {"rtol": 1e-9, "atol": 1e-12} if values.dtype.kind == "f" else {"check_exact": True}
         pd.testing.assert_series_equal(values, wanted[name], **tolerance)
 
@@ -124,6 +129,12 @@ def files_in(folder: Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}
 
 
+def spoil(files: Iterable[Path]) -> None:
+    """Make a test's own files unreadable, to show that a job does not open them."""
+    for path in files:
+        path.write_bytes(b"spoilt for the test")
+
+
 def plan_of(result: DataFrame) -> str:
     with redirect_stdout(StringIO()) as text:
         result.explain("formatted")

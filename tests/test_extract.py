@@ -7,12 +7,12 @@ import pytest
 from deskmetrics import Desk
 from deskmetrics.plans.extract.checks import validate_records
 from deskmetrics.plans.extract.export import export_ticket_pages
-from deskmetrics.plans.extract.loading import load_extract, ticket_activities
+from deskmetrics.plans.extract.loading import load_extract, load_query_window, ticket_activities
 from deskmetrics.plans.extract.paging import Extract, PageError
 from deskmetrics.sources.desk import SCHEMAS
 from deskmetrics.sources.page_files import read_page_files, write_page_files
 from deskmetrics.sources.stored import read_table
-from tests.helpers import frame, pages, rows_of, run, ticket
+from tests.helpers import at, frame, pages, rows_of, run, ticket
 
 
 @pytest.fixture
@@ -27,7 +27,8 @@ def stored(spark, table, *columns):
 
 def test_a_failed_page_ends_its_run_and_is_logged(spark, desk, tmp_path, caplog):
     assert rows_of(ticket_activities(spark, desk, str(tmp_path)), "id") == [("a",), ("b",), ("c",)]
-    assert "Page 2 of run 1 was not loaded: bad_json" in caplog.messages
+    assert f"Pages not loaded: 1. Each is listed in {tmp_path}/page_errors" in caplog.messages
+    assert stored(spark, tmp_path / "page_errors", "message") == [("Page 2 of run 1 was not loaded: bad_json",)]
     assert stored(spark, tmp_path / "page_errors", "page_no", "error", "rows_after") == [(2, "bad_json", 1)]
     assert stored(spark, tmp_path / "ticket_activities", "id", "other_fields")[0] == ("a", {"Extra": "[1]"})
     assert sorted(path.name for path in tmp_path.rglob("*.json")) == [f"run-1-page-{n}.json" for n in range(5)]
@@ -46,7 +47,7 @@ def test_paging_can_start_at_page_one(spark, make_desk):
     assert rows_of(extract.metrics(), "pages_fetched", "rows_fetched", "stop_reason") == [(1, 2, "empty")]
 
 
-def test_the_wide_table_has_a_column_per_field_or_overflows_into_a_map(spark, desk, tmp_path):
+def test_the_wide_table_has_a_column_per_field(spark, desk, tmp_path):
     cells = rows_of(load_extract(spark, desk, str(tmp_path)))
     wide = spark.read.parquet(str(tmp_path / "extract"))
     assert [field.metadata["field"] for field in wide.schema if field.metadata] == ["Id", "Extra", "ID"]
@@ -55,7 +56,44 @@ def test_the_wide_table_has_a_column_per_field_or_overflows_into_a_map(spark, de
         spark, tmp_path / "load_metrics", "pages_fetched", "rows_fetched", "stop_reason"
     ) == [(2, 3, "failed")]
     assert len(cells) == 9
-    assert rows_of(load_extract(spark, desk, max_columns=1)) == cells
+
+
+def test_every_one_of_many_fields_gets_a_column_and_every_one_of_many_faults_a_line(spark, make_desk, tmp_path):
+    record = {f"field{number}": str(number) for number in range(1_005)}
+    desk = make_desk(extract_runs=[run(1)], extract_pages=pages(1, [record], *["<html/>"] * 1_100))
+    assert dict(rows_of(load_extract(spark, desk, str(tmp_path)), "field", "value")) == record
+    assert read_table(spark, str(tmp_path), "extract").columns[3:] == list(record)
+    assert stored(spark, tmp_path / "page_errors", "page_no", "message") == [
+        (page, f"Page {page} of run 1 was not loaded: bad_json") for page in range(1, 1_101)
+    ]
+
+
+def test_a_repaired_page_is_loaded_on_the_next_run(spark, make_desk, tmp_path):
+    for body, ids in (('[{"Id', []), ([{"Id": "a"}], [("a",)])):
+        desk = make_desk(extract_runs=[run(1)], extract_pages=pages(1, body))
+        assert rows_of(ticket_activities(spark, desk, str(tmp_path)), "id") == ids
+
+
+def test_one_saved_query_and_window_can_be_loaded(spark, make_desk, tmp_path):
+    runs = [run(1, query="a"), run(2, query="b"), run(3, query="a", start="2023-12-31")]
+    desk = make_desk(extract_runs=runs, extract_pages=[page for n in (1, 2, 3) for page in pages(n, [{}])])
+    loaded = ticket_activities(spark, desk, str(tmp_path), data_query_id="A", range_start=at("2024-01-01"))
+    assert rows_of(loaded, "run_id") == [(1,)]
+    assert [path.name for path in tmp_path.rglob("*.json")] == ["run-1-page-0.json"]
+
+
+def test_any_window_is_answered_from_landed_pages_by_each_ticket_s_newest_record(spark, make_desk, tmp_path):
+    def closed(name, changed):
+        return {"Id": name, "LastChangeDate": f"{changed}T00:00:00Z", "ClosedDate": "2024-01-01T00:00:00Z"}
+
+    first = [closed("AT START", "2024-06-15"), closed("moved on", "2024-07-01"), {"Id": "open"}, {}]
+    landed = pages(1, None, first, [closed("MOVED ON", "2024-09-15")], "cut off")[1:] + pages(2, None, [{"Id": "other"}])
+    write_page_files(frame(spark, landed, SCHEMAS["extract_pages"]), str(tmp_path / "in"))
+    desk = make_desk(extract_runs=[run(1), run(2, query="other")])
+    options = {"page_folder": str(tmp_path / "in"), "data_query_id": "q", "first_page": 1}
+    assert rows_of(load_query_window(spark, desk, str(tmp_path), **options), "id") == [("at start",), ("open",)]
+    (tmp_path / "in" / "run-1" / "run-1-page-3.json").write_text('[{"Id": "repaired"}]')
+    assert load_query_window(spark, desk, str(tmp_path), **options).count() == 3
 
 
 def test_rejected_elements_are_kept_as_json(spark, make_desk, tmp_path):
@@ -72,7 +110,7 @@ def test_rejected_elements_are_kept_as_json(spark, make_desk, tmp_path):
 def test_page_files_read_back_as_written_in_a_folder_with_an_unusual_name(spark, tmp_path):
     folder = str(tmp_path / "landed pages 100% é")
     write_page_files(frame(spark, pages(2**40, '["é 🙂"]\r\n', None), SCHEMAS["extract_pages"]), folder)
-    assert rows_of(read_page_files(spark, folder)) == [(2**40, 0, '["é 🙂"]\r\n\n'), (2**40, 1, "\n")]
+    assert rows_of(read_page_files(frame(spark, [(2**40,), (7,)], "run_id bigint"), folder)) == [(2**40, 0, '["é 🙂"]\r\n\n'), (2**40, 1, "\n")]
 
 
 def test_exported_pages_are_filled_in_order_and_end_with_an_empty_one(spark, make_desk, tmp_path, as_if_huge):

@@ -56,7 +56,9 @@ def test_a_refresh_replaces_or_clears_only_the_windows_fetched_again(spark, tmp_
     snapshot.refresh(*second_load)
     refreshed_files = files_in(tmp_path)
     assert rows_of(snapshot.read(), "data_query_id", "id") == [("kept", "from run 1"), ("replaced", "from run 4")]
-    assert not [path for path, _ in refreshed_files.items() ^ first_files.items() if "=kept" in str(path)]
+    assert first_files.items() <= refreshed_files.items()
+    written = spark.read.parquet(*(str(path) for path in refreshed_files.keys() - first_files if "rows" in path.parts))
+    assert set(rows_of(written, "data_query_id")) == {("replaced",)}
 
     snapshot.refresh(*first_load)
     snapshot.refresh(*second_load)
@@ -137,11 +139,12 @@ def test_a_stopped_report_resumes_without_redoing_finished_tables(spark, awkward
         patch.setitem(REPORTS, "active_agents", REPORTS["active_agents"]._replace(compute=stop))
         report_refresh(spark, awkward_desk, output=str(tmp_path))
     finished = files_in(tmp_path)
-    assert {path.parents[1].name for path in finished} == set(REPORTS) - {"active_agents"}
+    assert {path.parents[1].name for path in finished} == {*REPORTS, "page_errors"} - {"active_agents"}
 
     manifest = report_refresh(spark, awkward_desk, output=str(tmp_path))
     assert_same_rows(manifest, by_definition("report_refresh", awkward_desk))
     assert finished.items() <= files_in(tmp_path).items()
+    assert_same_rows(read_table(spark, str(tmp_path), "page_errors"), by_definition("page_errors", awkward_desk))
 
     report_refresh(spark, awkward_desk, output=str(tmp_path), edition=2)
     current = [path for name in REPORTS for path in read_table(spark, str(tmp_path), name).inputFiles()]

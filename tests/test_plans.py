@@ -4,9 +4,11 @@ import re
 
 import pytest
 
+from deskmetrics import Desk
 from deskmetrics.plans.agents.activity import active_agents
 from deskmetrics.plans.business_time.service_time import service_turnaround
 from deskmetrics.plans.business_time.turnaround import ticket_turnaround
+from deskmetrics.plans.extract.paging import Extract
 from deskmetrics.plans.extract.snapshots import latest_ticket_snapshot
 from deskmetrics.plans.history.roles import participating_roles, role_intervals
 from deskmetrics.plans.kpis.facts import kpi_cube
@@ -50,3 +52,14 @@ def test_service_turnaround_needs_no_shuffle(spark, sample_desk):
 @pytest.mark.parametrize("job", [ticket_review_sample, latest_ticket_snapshot])
 def test_top_rows_per_group_are_cut_before_the_shuffle(spark, sample_desk, job):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(job(spark, sample_desk)))
+
+
+def test_the_latest_snapshot_shuffles_no_page_bodies(spark, sample_desk):
+    exchanges = re.findall(r"\) Exchange\nInput .*", plan_of(latest_ticket_snapshot(spark, sample_desk)))
+    assert exchanges and not any("body" in exchange for exchange in exchanges)
+
+
+def test_the_runs_of_a_load_are_pushed_into_the_scan_of_the_pages(spark, sample_desk):
+    desk = Desk(spark, sample_desk)
+    plan = plan_of(Extract(desk["extract_runs"].limit(3), desk["extract_pages"]).kept_pages())
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(run_id.*LessThanOrEqual\(run_id", plan)

@@ -2,13 +2,14 @@
 
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from deskmetrics.session import CHECKPOINT_SETTING, output_folder, shared_folder
 from deskmetrics.sources.desk import Desk, SchemaError
-from deskmetrics.sources.stored import BatchTable, KeyedTable, read_table, replace_table
-from tests.helpers import frame, rows_of
+from deskmetrics.sources.stored import BUCKETS_SETTING, BatchTable, KeyedTable, read_table, replace_table
+from tests.helpers import files_in, frame, rows_of, settings, spoil, stop
 
 SCHEMA = "key int, value string"
 
@@ -22,7 +23,7 @@ def test_a_table_is_replaced_only_by_a_write_that_finishes(spark, tmp_path):
         replace_table(spark.range(1).selectExpr("CAST(raise_error('stopped') AS int) AS id"), folder, "table")
     assert read_table(spark, folder, "table").count() == 2
     replace_table(spark.range(3), folder, "table")
-    assert read_table(spark, folder, "table").count() == 3
+    assert read_table(spark, folder, "table").count() == spark.read.parquet(f"{folder}/table").count() == 3
 
 
 def test_an_unfinished_batch_is_invisible_and_a_finished_one_is_final(spark, tmp_path):
@@ -46,6 +47,29 @@ def test_a_keyed_table_equals_a_dict_after_every_batch_across_compactions(spark,
     assert not [path for path in table.read().inputFiles() if "batch=0" in path]
 
 
+def test_a_lookup_opens_only_the_partition_of_its_key_even_after_the_setting_has_changed(spark, tmp_path):
+    KeyedTable(spark, str(tmp_path), SCHEMA, ["key"]).upsert(frame(spark, [(n, "old") for n in range(200)], SCHEMA), 0)
+    others = [path for path in files_in(tmp_path) if 7 not in pq.read_table(path)["key"].to_pylist()]
+    spoil(others)
+    with settings(spark, {BUCKETS_SETTING: 5}):
+        compared = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"]).with_stored(frame(spark, [(7, "new")], SCHEMA), 1)
+    assert len(others) == 15 and rows_of(compared, "stored.value") == [("old",)]
+
+
+def test_batches_never_list_the_whole_table_and_few_of_them_stay_live(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("deskmetrics.sources.stored.current_batches", stop)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_every=3)
+    for number in range(13):
+        table.upsert(frame(spark, [(1, str(number))], SCHEMA), 2 * number)
+    assert rows_of(table.read()) == [(1, "12")] and len(table.read().inputFiles()) == 3
+    assert table.has(4) and not table.has(5)
+
+
+def test_guids_of_given_tables_may_be_in_either_case(spark):
+    journal = frame(spark, [(1, "AB", "<Keep/>")], "entry_id bigint, object_id string, payload string")
+    assert rows_of(Desk(spark, ticket_journal=journal)["ticket_journal"]) == [(1, "ab", "<Keep/>")]
+
+
 def test_only_changed_rows_are_published(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.upsert_changed(frame(spark, [(1, None), (2, "b")], SCHEMA), 1)

@@ -5,7 +5,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from deskmetrics import Desk
-from deskmetrics.codes import EDITED, FORWARDED_TO_ROLE
+from deskmetrics.codes import ACCEPTED, EDITED, FORWARDED_TO_ROLE
 from deskmetrics.sources.desk import SCHEMAS
 from deskmetrics.sources.page_files import stream_page_files, write_page_files
 from deskmetrics.streaming.agents import AgentActivity, AgentSessions
@@ -13,10 +13,26 @@ from deskmetrics.streaming.live import STREAM_DEFAULTS
 from deskmetrics.streaming.pages import CurrentTickets, TicketActivities
 from deskmetrics.streaming.roles import CurrentRoles, RoleEvents, RoleInflow
 from deskmetrics.streaming.tickets import ForwardAcceptance, IdleTickets, TicketFlags
-from tests.helpers import assert_same_rows, at, by_definition, entry, frame, guid, pages, rows_of, run, stop, ticket
+from tests.helpers import (
+    assert_same_rows,
+    at,
+    by_definition,
+    entry,
+    files_in,
+    frame,
+    guid,
+    pages,
+    rows_of,
+    run,
+    settings,
+    spoil,
+    stop,
+    ticket,
+)
 
 LIVE_TABLES = {
     "stream_role_events": RoleEvents,
+    "stream_role_inflow": RoleInflow,
     "stream_current_role": CurrentRoles,
     "stream_agent_activity": AgentActivity,
     "stream_agent_sessions": AgentSessions,
@@ -94,6 +110,28 @@ def test_inflow_counts_a_repeated_entry_once_and_sets_late_ones_aside(spark, mak
     assert [row.asDict() for row in inflow.late_entries.read().drop("batch").collect()] == [late]
 
 
+def test_inflow_counts_a_punctual_entry_that_is_delivered_three_weeks_out_of_order(spark, make_desk, tmp_path):
+    inflow = RoleInflow(Desk(spark, make_desk()), str(tmp_path))
+    first, second, third = (entry("a", f"2024-01-{day}", FORWARDED_TO_ROLE, guid(1)) for day in ("01", "22", "23"))
+    for delivered in ([second], [third], [first], [first]):
+        deliver_entries(inflow, *delivered)
+    assert rows_of(inflow.read(), "assignments") == [(1,)] * 6
+
+
+@pytest.mark.parametrize("live_table", [RoleInflow, AgentActivity, AgentSessions, ForwardAcceptance, IdleTickets])
+def test_a_batch_opens_no_file_of_other_tickets_and_months(spark, make_desk, tmp_path, monkeypatch, live_table):
+    def entries(name, time):
+        return entry(name, time, FORWARDED_TO_ROLE, guid(1)), entry(name, time, ACCEPTED, by=name)
+
+    monkeypatch.setattr("deskmetrics.sources.stored.current_batches", stop)
+    table = live_table(Desk(spark, make_desk(tickets=[ticket("a"), ticket("b")])), str(tmp_path))
+    deliver_entries(table, *entries("a", "2024-03-28"))
+    spoil(path for path in files_in(tmp_path) if "clock" not in path.parts)
+    deliver_entries(table, *entries("b", "2024-01-10"))
+    with settings(spark, {"spark.sql.files.ignoreCorruptFiles": True}):
+        assert not table.read().isEmpty()
+
+
 def test_page_files_are_loaded_as_they_land(spark, make_desk, tmp_path):
     table, folder = TicketActivities(Desk(spark, make_desk(extract_runs=[run(1)])), str(tmp_path)), str(tmp_path / "in")
     # The cut-off first page is made up for the test.
