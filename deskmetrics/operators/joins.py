@@ -1,8 +1,12 @@
 """Broadcasting behind a check of size."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskmetrics.operators.ordered import ordered_groups
+
 BROADCAST_ROWS_SETTING = "spark.deskmetrics.maxBroadcastRows"
 DEFAULT_BROADCAST_ROWS = 200_000
 
@@ -24,3 +28,12 @@ def broadcast_if_small(table: DataFrame, max_rows: int | None = None) -> DataFra
         return F.broadcast(table) if max_rows <= limit else table
     head = table.limit(limit + 1).toArrow()
     return F.broadcast(table.sparkSession.createDataFrame(head, table.schema)) if head.num_rows <= limit else table
+
+
+def join_spread(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], order: Sequence[str], table_rows: int
+) -> DataFrame:
+    """Join a counted ``table`` to stored ``rows``: by broadcast if it is small, else with hot keys cut along ``order``."""
+    if table_rows <= broadcast_limit(rows.sparkSession):
+        return rows.join(F.broadcast(table), list(keys))
+    return ordered_groups(rows, keys, order).join(table).rows

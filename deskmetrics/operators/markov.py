@@ -2,52 +2,42 @@
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskmetrics.operators.ordered import ordered_groups
+from deskmetrics.operators.joins import join_spread
 from deskmetrics.session import checkpoint
 
-MAX_DIRECT_STATES = 1_000
+# A chain that has not ended after 2^40 steps is taken never to end.
+_DOUBLINGS = 40
 
 
 def expected_totals(
-    states: DataFrame,
-    transitions: DataFrame,
-    rewards: Sequence[str],
-    max_direct_states: int = MAX_DIRECT_STATES,
-    tolerance: float = 1e-12,
+    states: DataFrame, transitions: DataFrame, rewards: Sequence[str], tolerance: float = 1e-12
 ) -> DataFrame:
     """Per ``state``, the total of each reward that is expected from there until the chain ends.
 
     ``states`` has a ``state`` column and the ``rewards``, non-negative doubles earned on each visit.
-    ``transitions`` has ``state``, ``next_state`` and ``probability``; the chain must be able to end from
-    every state. A chain of up to ``max_direct_states`` is solved as one small linear system, a larger
-    one by iterating joins until no total changes by more than ``tolerance`` of itself.
+    ``transitions`` has ``state``, ``next_state`` and ``probability``.
+
+    One table says what is earned in the next n steps and where they lead. Joining it with itself doubles n,
+    until the chance of still being under way is below ``tolerance``. If that never happens, because the chain
+    cannot end from some state, :class:`ArithmeticError` is raised.
     """
-    states = states.select("state", *rewards)
-    known = states.limit(max_direct_states + 1).toArrow().to_pandas()
-    if len(known) > max_direct_states:
-        return _iterate(checkpoint(states), checkpoint(transitions), rewards, tolerance)
-
-    steps = transitions.toArrow().to_pandas()
-    index = known.set_index("state").index
-    system = np.eye(len(known))
-    system[index.get_indexer(steps["state"]), index.get_indexer(steps["next_state"])] -= steps["probability"].to_numpy()
-    known[list(rewards)] = np.linalg.solve(system, known[list(rewards)].to_numpy()).clip(min=0)
-    return states.sparkSession.createDataFrame(pa.Table.from_pandas(known), states.schema)
-
-
-def _iterate(states: DataFrame, transitions: DataFrame, rewards: Sequence[str], tolerance: float) -> DataFrame:
-    incoming = ordered_groups(transitions, ["next_state"], ["state"])
-    totals = states
-    while True:
-        ahead = incoming.join(totals.withColumnRenamed("state", "next_state")).rows
-        weighted = ahead.select("state", *((F.col(name) * F.col("probability")).alias(name) for name in rewards))
-        earlier = totals.select("state", F.struct(*rewards).alias("earlier"))
-        totals = checkpoint(states.union(weighted).groupBy("state").agg(*(F.sum(name).alias(name) for name in rewards)))
-        moving = F.array(*(F.col(name) * (1 - tolerance) > F.col("earlier")[name] for name in rewards))
-        if totals.join(earlier, "state").where(F.array_contains(moving, True)).isEmpty():
-            return totals
+    earned = states.unpivot("state", list(rewards), "reward", "amount")
+    moves = transitions.select("state", "next_state", F.col("probability").alias("amount"))
+    ahead = earned.unionByName(moves, allowMissingColumns=True)
+    is_move = F.isnull("reward")
+    for _ in range(_DOUBLINGS):
+        ahead = checkpoint(ahead)
+        size, under_way = ahead.agg(F.count("*"), F.sum(F.when(is_move, F.col("amount")))).first()
+        if (under_way or 0) <= tolerance:
+            totals = (F.sum(F.when(F.col("reward") == name, F.col("amount"))).alias(name) for name in rewards)
+            return ahead.groupBy("state").agg(*totals)
+        first_half = ahead.where(is_move).select("state", "next_state", "amount").toDF("start", "state", "chance")
+        second_half = join_spread(first_half, ahead, ["state"], ["start"], size).select(
+            F.col("start").alias("state"), "next_state", "reward", (F.col("chance") * F.col("amount")).alias("amount")
+        )
+        both = ahead.where(~is_move).unionByName(second_half)
+        ahead = both.groupBy("state", "next_state", "reward").agg(F.sum("amount").alias("amount"))
+    raise ArithmeticError("The expected totals do not converge: the chain cannot end from every state.")

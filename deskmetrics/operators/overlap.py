@@ -1,61 +1,99 @@
-"""An exact overlap join: the pairs of members that have several groups in common."""
+"""An exact overlap join: the pairs of members that have several groups in common.
+
+Listing all pairs in every group would be quadratic in the largest. So groups are treated by size (after Deng, Tao
+and Li, "Overlap Set Similarity Joins with Theoretical Guarantees", 2018). Small groups pair up their members.
+*Crowds* do not: two members who meet in crowds alone must share two of them, and are joined on such signatures.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskmetrics.operators.ordered import ordered_groups
+from deskmetrics.operators.joins import join_spread
 from deskmetrics.operators.ranking import top_per_group
 from deskmetrics.session import checkpoint
 
+# A member of more crowds than this would have too many signatures, and is paired within its crowds instead.
+_SIGNED_CROWDS = 64
+_PAIR = ["member_a", "member_b"]
 
-def overlapping_members(memberships: DataFrame, at_least: int, tile_size: int = 1_000) -> DataFrame:
-    """From distinct (``member``, ``group``) rows, the pairs of members that share ``at_least`` groups.
 
-    Returns ``member_a`` < ``member_b``, ``shared``, and their numbers of groups ``groups_a`` and ``groups_b``.
+def overlapping_members(
+    memberships: DataFrame, at_least: int, crowd_size: int = 32, tile_size: int = 1_000
+) -> DataFrame:
+    """From distinct (``member``, ``group``) rows, the pairs of members that share ``at_least`` groups.
 
-    Listing all pairs in every group would be quadratic in the largest. Prefix filtering (Chaudhuri et
-    al., "A Primitive Operator for Similarity Joins in Data Cleaning", 2006) avoids that: each member sets
-    aside its ``at_least - 1`` most crowded groups, and a qualifying pair must still meet in a group that
-    neither has set aside. Only such pairs become candidates, and the groups set aside are then looked up
-    for them. So a crowded group pairs up only those members who are in enough groups more crowded still.
+    Returns ``member_a`` < ``member_b``, their numbers of groups ``groups_a`` and ``groups_b``, and ``shared``.
+    ``crowd_size``, from which a group is a crowd, and ``tile_size`` change only the cost.
     """
-    memberships = checkpoint(memberships.select("member", "group"))
-    sizes = memberships.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    sized = checkpoint(ordered_groups(memberships, ["group"], ["member"]).join(sizes).rows)
-    set_aside = checkpoint(top_per_group(sized, ["member"], [F.desc("size"), F.desc("group")], at_least - 1))
-    in_order = F.sort_array(F.collect_list(F.struct("size", "group")))
-    members = (
-        memberships.groupBy("member")
-        .agg(F.count("*").alias("groups"))
-        .join(set_aside.groupBy("member").agg(in_order.alias("set_aside")), "member", "left")
-    )
+    sized = checkpoint(_with_sizes(memberships.select("member", "group")))
+    n_rows, is_crowd = sized.count(), F.col("size") >= crowd_size
+    members = checkpoint(sized.groupBy("member").agg(F.count("*").alias("groups"), F.count_if(is_crowd).alias("crowds")))
+    small, crowds = sized.where(~is_crowd), sized.where(is_crowd)
 
-    candidates = _meetings(sized.join(set_aside, ["member", "group"], "left_anti"), tile_size)
-    for side in "ab":
-        candidates = candidates.join(members.toDF(*(f"{name}_{side}" for name in members.columns)), f"member_{side}")
+    met = _pairs(small, small, tile_size).withColumn("met", F.lit(1))
+    suspected = crowd_candidates(crowds, at_least, tile_size).withColumn("met", F.lit(0))
+    candidates = met.union(suspected).groupBy(*_PAIR).agg(F.sum("met").alias("met"))
+    for side, other in ("ab", "ba"):
+        described = members.toDF(*(f"{name}_{side}" for name in members.columns))
+        candidates = join_spread(checkpoint(candidates), described, [f"member_{side}"], [f"member_{other}"], n_rows)
 
-    # All that remains to be counted are the groups set aside by the member whose prefix ends first.
-    a_ends_first = F.col("set_aside_a") < F.col("set_aside_b")
-    remaining = F.when(a_ends_first, F.col("set_aside_a.group")).otherwise(F.col("set_aside_b.group"))
-    other_member = F.when(a_ends_first, F.col("member_b")).otherwise(F.col("member_a"))
+    # The crowds of the member who has fewer are looked up for the other.
+    roles = F.when(F.col("crowds_a") <= F.col("crowds_b"), F.array(*_PAIR)).otherwise(F.array(*_PAIR[::-1]))
+    possible = candidates.where(F.col("met") + F.least("crowds_a", "crowds_b") >= at_least)
+    possible = checkpoint(possible.withColumns({"member": roles[0], "partner": roles[1]}))
+    probes = checkpoint(join_spread(possible, crowds.drop("size"), ["member"], ["partner"], n_rows))
+    partners = crowds.select(F.col("member").alias("partner"), "group")
+    hits = join_spread(probes, partners, ["partner", "group"], ["member"], n_rows).withColumn("met", F.lit(1))
     return (
-        candidates.select("*", other_member.alias("member"), F.explode_outer(remaining).alias("group"))
-        .join(sized, ["member", "group"], "left")
-        .groupBy("member_a", "member_b", "groups_a", "groups_b")
-        .agg((F.max("meetings") + F.count("size")).alias("shared"))
+        possible.unionByName(hits.drop("group"))
+        .groupBy(*_PAIR, "groups_a", "groups_b")
+        .agg(F.sum("met").alias("shared"))
         .where(F.col("shared") >= at_least)
     )
 
 
-def _meetings(prefixes: DataFrame, tile_size: int) -> DataFrame:
-    """Count the groups in which two prefixes meet. A large group is split into tiles that join independently."""
-    stripes = F.ceil(F.col("size") / tile_size)
-    own, every = F.pmod(F.xxhash64("member"), stripes), F.explode(F.sequence(F.lit(0), stripes - 1))
-    left = prefixes.select("group", F.col("member").alias("member_a"), own.alias("tile_a"), every.alias("tile_b"))
-    right = prefixes.select("group", F.col("member").alias("member_b"), every.alias("tile_a"), own.alias("tile_b"))
+def crowd_candidates(crowds: DataFrame, at_least: int, tile_size: int = 1_000) -> DataFrame:
+    """From ``member``, ``group`` and ``size``: pairs that include all those with ``at_least`` crowds in common.
+
+    The first crowds that such a pair shares, by size, are followed by enough others to make up the number, so
+    each member can leave its largest ones out.
+    """
+    width = min(at_least, 2)
+    counts = crowds.groupBy("member").agg(F.count("*").alias("crowds")).where(F.col("crowds") >= at_least)
+    crowds = checkpoint(join_spread(crowds, counts, ["member"], ["group"], crowds.count()))
+    is_signed = F.col("crowds") <= _SIGNED_CROWDS
+
+    in_order = F.sort_array(F.collect_list(F.struct("size", "group")))["group"]
+    signatures = (
+        crowds.where(is_signed)
+        .groupBy("member")
+        .agg(F.slice(in_order, 1, F.count("*") - at_least + width).alias("prefix"))
+        .select("*", F.explode("prefix").alias("first"))
+        .select("*", F.explode("prefix").alias("second"))
+        .where(F.col("first") < F.col("second") if width == 2 else F.col("first") == F.col("second"))
+        .select("member", F.xxhash64("first", "second").alias("group"))
+    )
+    signed = _with_sizes(signatures)
+
+    largest = top_per_group(crowds, ["member"], [F.desc("size"), F.desc("group")], at_least - 1)
+    prefixes = crowds.join(largest, ["member", "group"], "left_anti")
     return (
-        left.join(right, ["group", "tile_a", "tile_b"])
-        .where(F.col("member_a") < F.col("member_b"))
-        .groupBy("member_a", "member_b")
-        .agg(F.count("*").alias("meetings"))
+        _pairs(signed, signed, tile_size)
+        .union(_pairs(prefixes.where(~is_signed), prefixes, tile_size))
+        .union(_pairs(prefixes.where(is_signed), prefixes.where(~is_signed), tile_size))
     )
+
+
+def _with_sizes(memberships: DataFrame) -> DataFrame:
+    memberships = checkpoint(memberships)
+    sizes = memberships.groupBy("group").agg(F.count("*").alias("size"))
+    return join_spread(memberships, sizes, ["group"], ["member"], memberships.count())
+
+
+def _pairs(lower: DataFrame, higher: DataFrame, tile_size: int) -> DataFrame:
+    """One row per group and pair of its members. A large group is split into tiles that join independently."""
+    stripes = F.ceil(F.col("size") / tile_size)
+    own, every = F.pmod(F.xxhash64("member"), stripes), F.explode(F.sequence(F.lit(0), stripes - 1))
+    left = lower.select("group", F.col("member").alias("member_a"), own.alias("tile_a"), every.alias("tile_b"))
+    right = higher.select("group", F.col("member").alias("member_b"), every.alias("tile_a"), own.alias("tile_b"))
+    return left.join(right, ["group", "tile_a", "tile_b"]).where(F.col("member_a") < F.col("member_b")).select(*_PAIR)

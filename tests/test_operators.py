@@ -15,9 +15,10 @@ from deskmetrics.operators.graphs import connected_components, page_rank
 from deskmetrics.operators.joins import BROADCAST_ROWS_SETTING, broadcast_if_small
 from deskmetrics.operators.markov import expected_totals
 from deskmetrics.operators.ordered import Following, Latest, Position, Previous, RunningSum, ordered_groups
-from deskmetrics.operators.overlap import overlapping_members
+from deskmetrics.operators.overlap import crowd_candidates, overlapping_members
 from deskmetrics.operators.ranking import exact_percentiles
 from deskmetrics.operators.skew import find_hot_groups
+from deskmetrics.sources.desk import Desk
 from tests.helpers import frame, plan_of, rows_of, settings
 
 
@@ -152,7 +153,7 @@ def test_overlap_join_equals_comparing_all_members(spark, at_least):
         spark, [(member, group) for member in groups for group in groups[member]], "member int, group int"
     )
     pairs = [(a, b, len(groups[a]), len(groups[b]), len(groups[a] & groups[b])) for a, b in combinations(range(40), 2)]
-    assert rows_of(overlapping_members(memberships, at_least, tile_size=4)) == [
+    assert rows_of(overlapping_members(memberships, at_least, crowd_size=10, tile_size=4)) == [
         row for row in pairs if row[-1] >= at_least
     ]
 
@@ -162,9 +163,44 @@ def test_overlap_join_does_not_list_the_billions_of_pairs_in_two_giant_groups(sp
     assert overlapping_members(memberships, 3).count() == 50_000
 
 
-@pytest.mark.parametrize("max_direct_states", [10, 1])
-def test_expected_totals_of_a_chain_with_a_loop(spark, max_direct_states):
+def test_overlap_join_is_exact_for_members_of_very_many_crowds(spark, as_if_huge):
+    groups = {0: range(100), 1: range(97, 200), 2: [0, 1, 2], -1: [5, 6, 98, 99], 3: [7, 150, 151], 4: range(0, 200, 2)}
+    rows = [(member, group) for member in groups for group in groups[member]]
+    shared = [(a, b, len(set(groups[a]) & set(groups[b]))) for a, b in combinations(sorted(groups), 2)]
+    found = overlapping_members(frame(spark, rows, "member int, group int"), 3, crowd_size=2)
+    assert rows_of(found, "member_a", "member_b", "shared") == [row for row in shared if row[-1] >= 3]
+
+
+def test_a_crowd_whose_members_all_have_two_larger_ones_is_not_paired_up(spark):
+    crowds = spark.range(2_000).selectExpr(
+        "id AS member", "stack(3, -1L, 2000, id % 45, 3000, 100 + id DIV 45, 3000) AS (group, size)"
+    )
+    assert crowd_candidates(crowds, 3).count() < 1_999_000 / 40
+
+
+def test_a_burst_at_one_instant_of_one_ticket_is_spread_over_slices(spark):
+    journal = spark.range(300_000).selectExpr("id AS entry_id", "'t' AS object_id", "TIMESTAMP_NTZ '2024-01-08' AS created_at")
+    sliced = Desk(spark, ticket_journal=journal).by_ticket(journal, "created_at", "entry_id").sliced
+    sizes = [size for _, size in sliced.groupBy("_slice").count().collect()]
+    assert sum(sizes) == 300_000 and max(sizes) < 100_000
+
+
+def chain(spark, steps):
     states = frame(spark, [("a", 1.0), ("b", 2.0), ("c", 0.0)], "state string, hours double")
-    steps = frame(spark, [("a", "b", 0.1), ("b", "a", 0.01)], "state string, next_state string, probability double")
-    totals = expected_totals(states, steps, ["hours"], max_direct_states)
+    return expected_totals(states, frame(spark, steps, "state string, next_state string, probability double"), ["hours"])
+
+
+def test_expected_totals_of_a_chain_with_a_loop(spark, as_if_huge):
+    totals = chain(spark, [("a", "b", 0.1), ("b", "a", 0.01)])
     assert dict(rows_of(totals)) == pytest.approx({"a": 1.2 / 0.999, "b": 2.01 / 0.999, "c": 0.0}, rel=1e-10)
+
+
+def test_a_chain_of_many_states_needs_no_other_solver(spark):
+    states = spark.range(3_000).selectExpr("id AS state", "1D AS steps")
+    moves = spark.range(1, 3_000).selectExpr("id AS state", "id - 1 AS next_state", "1D AS probability")
+    assert rows_of(expected_totals(states, moves, ["steps"])) == [(state, state + 1) for state in range(3_000)]
+
+
+def test_a_chain_that_cannot_end_is_refused(spark):
+    with pytest.raises(ArithmeticError):
+        chain(spark, [("a", "b", 1.0), ("b", "a", 1.0)])
