@@ -35,7 +35,9 @@ def train_on_terms(learner: Estimator, examples: DataFrame, output: str | None,
     without the training summary that would otherwise travel to every scoring task.
     """
     spark = examples.sparkSession
-    model = Pipeline(stages=[CountVectorizer(inputCol="terms", outputCol="features"), learner]).fit(examples)
+    n_terms = examples.select(F.explode("terms")).distinct().count()
+    encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=max(n_terms, 1))
+    model = Pipeline(stages=[encoder, learner]).fit(examples)
     with new_version(spark, f"{output_folder(spark, output)}/{name}") as version:
         model.save(version)
     return PipelineModel.load(version)

@@ -67,19 +67,19 @@ def test_routing_beats_the_commonest_roles_and_ignores_held_out_roles(spark, sam
     assert set(suggested[columns].itertuples(index=False)) <= set(rows_of(blind, *columns))
 
 
-def test_the_forecast_beats_the_yearly_mean_and_ignores_the_days_it_predicts(spark, sample_desk):
-    tickets = pd.read_parquet(f"{sample_desk}/tickets.parquet").fillna({"priority": 0})
+def test_the_forecast_beats_the_yearly_mean_and_ignores_the_days_it_predicts(spark, larger_desk):
+    tickets = pd.read_parquet(f"{larger_desk}/tickets.parquet").fillna({"priority": 0})
     means = tickets.query("'2023-09-05' <= created_at < '2024-09-03'").groupby("priority").size() / 364
-    forecast = ticket_volume_forecast(spark, sample_desk)
+    forecast = ticket_volume_forecast(spark, larger_desk)
     days = forecast.fillna(0).toPandas()
     assert len(days) == 28 * tickets["priority"].nunique()
     assert days["actual"].sum() == len(tickets.query("'2024-09-03' <= created_at < '2024-10-01'"))
-    assert (days["actual"] - days["forecast"]).abs().sum() < 0.9 * (
+    assert (days["actual"] - days["forecast"]).abs().sum() < 0.8 * (
         days["actual"] - days["priority"].map(means)
     ).abs().sum()
 
     blind = ticket_volume_forecast(
-        spark, with_changed_tickets(spark, sample_desk, "created_at >= '2024-09-03'", "priority", 9)
+        spark, with_changed_tickets(spark, larger_desk, "created_at >= '2024-09-03'", "priority", 9)
     )
     assert rows_of(blind.drop("actual")) == rows_of(forecast.drop("actual"))
 
