@@ -43,6 +43,21 @@ def service_minutes(schedule: str, start: str, end: str) -> Column:
     )
 
 
+def service_minutes_on(day: Column, schedule: str, start: str, end: str) -> Column:
+    """Those of the :func:`service_minutes` from ``start`` to ``end`` that lie on one local date."""
+
+    def in_week_of_day(wall: str) -> Column:
+        return (F.col(wall)["week"] - week_number(day)) * MINUTES_PER_WEEK + F.col(wall)["minute"]
+
+    midnight = F.weekday(day) * MINUTES_PER_DAY
+    first, last = F.greatest(midnight, in_week_of_day(start)), F.least(midnight + MINUTES_PER_DAY, in_week_of_day(end))
+    return F.aggregate(
+        F.col(schedule)["spans"],
+        F.lit(0).cast("bigint"),
+        lambda total, span: total + F.greatest(_clamp(last, span) - _clamp(first, span), F.lit(0)),
+    )
+
+
 def time_after_service(schedule: str, start: str, minutes: ColumnOrName) -> Column:
     """The earliest local time by which a positive number of covered minutes has passed since ``start``.
 

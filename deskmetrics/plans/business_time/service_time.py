@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from deskmetrics.codes import PAUSES
 from deskmetrics.functions.columns import ColumnOrName, all_once, once
-from deskmetrics.functions.schedules import in_service, service_minutes, time_after_service, wall_minute
+from deskmetrics.functions.schedules import in_service, service_minutes, service_minutes_on, time_after_service, wall_minute
 from deskmetrics.functions.times import instant, month_of, to_local, whole_seconds
+from deskmetrics.operators.joins import broadcast_if_small
 from deskmetrics.operators.ordered import Following
 from deskmetrics.periods import DEFAULT_AS_OF, look_back_start
 from deskmetrics.plans.business_time.profiles import LEVEL_KEYS, schedules_by_level
@@ -46,6 +47,34 @@ def service_turnaround(spark: SparkSession, source: Source, as_of: datetime = DE
     return timed.select("ticket_id", "profile_id", "service_minutes")
 
 
+def holiday_turnaround(spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Service turnaround less the service minutes on the public holidays of the ticket's time profile.
+
+    A holiday is one local day from midnight to midnight, so a night shift loses only its part on that day.
+    """
+    desk = Desk.open(spark, source)
+    calendars = broadcast_if_small(desk["holidays"].groupBy("profile_id").agg(F.collect_set("date").alias("holidays")))
+    scheduled = _recent_closed(desk, as_of).join(schedules_by_level(desk), LEVEL_KEYS)
+    days = (F.to_date(to_local(time, "zone")).alias(f"{time}_day") for time in ("created_at", "closed_at"))
+    spanned = F.filter("holidays", lambda day: day.between(F.col("created_at_day"), F.col("closed_at_day")))
+    per_holiday = F.transform(spanned, lambda day: service_minutes_on(day, "schedule", "first_minute", "end_minute"))
+    minutes = F.aggregate("lost", F.lit(0).cast("bigint"), lambda total, lost: total + lost)
+    return (
+        with_service_minutes(scheduled, "created_at", "closed_at")
+        .select("*", all_once(*days))
+        .join(calendars, "profile_id", "left")
+        .withColumn("lost", F.coalesce(F.array_remove(per_holiday, 0), F.array()))
+        .select(
+            "ticket_id",
+            "profile_id",
+            "service_minutes",
+            F.size("lost").cast("bigint").alias("holiday_days"),
+            minutes.alias("holiday_minutes"),
+            (F.col("service_minutes") - minutes).alias("net_minutes"),
+        )
+    )
+
+
 def turnaround_net_of_pauses(spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Service turnaround less the service minutes during which the ticket was paused.
 

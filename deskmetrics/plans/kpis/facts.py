@@ -38,10 +38,10 @@ _RATES = {
 }
 
 
-def journal_summaries(desk: Desk, journal: DataFrame, *more: Column) -> DataFrame:
+def journal_summaries(desk: Desk, journal: DataFrame, *more: Column, ignore_null_defaults: bool = False) -> DataFrame:
     """One row per ticket with all that the KPI flags need from ``journal``, and any ``more`` aggregates."""
     entries = with_role_and_user(journal.where(action_in(*ROLE_ACTIONS, *PARTICIPANT_ACTIONS, *CHANNELS)))
-    by_ticket = mark_first_level(entries, desk).groupBy("object_id")
+    by_ticket = mark_first_level(entries, desk, ignore_null_defaults).groupBy("object_id")
     return by_ticket.agg(*role_summary("created_at"), sole_participant(), *more)
 
 
@@ -61,28 +61,34 @@ def rates_by(flags: DataFrame, *dimensions: Column | str) -> DataFrame:
     return flags.groupBy(*dimensions).agg(*_counts()).select("*", *_rates())
 
 
-def kpi_rates(spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def kpi_rates(
+    spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF, ignore_null_defaults: bool = False
+) -> DataFrame:
     """First-level resolution, escalation and single-contact rates per month of ticket creation.
 
     Resolution is a share of the closed tickets that started in first level, escalation of all that
     started there, and single contact of the closed tickets with a participant.
     """
     desk = Desk.open(spark, source)
-    flags = flag_tickets(desk, journal_summaries(desk, desk["ticket_journal"]), as_of)
+    summaries = journal_summaries(desk, desk["ticket_journal"], ignore_null_defaults=ignore_null_defaults)
+    flags = flag_tickets(desk, summaries, as_of)
     return rates_by(flags, month_of("created_at").alias("month"))
 
 
-def ticket_facts(desk: Desk, as_of: datetime) -> DataFrame:
+def ticket_facts(
+    desk: Desk, as_of: datetime, ignore_null_defaults: bool = False, midnight_is_end_of_day: bool = False
+) -> DataFrame:
     """The rows of :func:`ticket_kpi_fact`, without storing them."""
     creation = F.min(F.when(action_in(*CHANNELS), F.struct("created_at", "entry_id", "action_code")))
     channels = F.create_map(*(F.lit(part) for channel in CHANNELS.items() for part in channel))
     channel = F.try_element_at(channels, creation["action_code"]).alias("channel")
     is_flagged = is_typed() & F.isnotnull("is_closed")
     tickets = desk["tickets"].where(in_look_back(as_of))
+    summaries = journal_summaries(desk, desk["ticket_journal"], channel, ignore_null_defaults=ignore_null_defaults)
     return (
         tickets.join(closed_flags(desk), "object_id", "left")
-        .join(journal_summaries(desk, desk["ticket_journal"], channel), "object_id", "left")
-        .join(with_turnaround(desk, as_of, keep=["object_id"]), "object_id", "left")
+        .join(summaries, "object_id", "left")
+        .join(with_turnaround(desk, as_of, ["object_id"], midnight_is_end_of_day), "object_id", "left")
         .select(
             "ticket_id",
             month_of("created_at").alias("month"),
@@ -100,25 +106,36 @@ def ticket_facts(desk: Desk, as_of: datetime) -> DataFrame:
 
 
 def ticket_kpi_fact(
-    spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF, output: str | None = None
+    spark: SparkSession,
+    source: Source,
+    as_of: datetime = DEFAULT_AS_OF,
+    output: str | None = None,
+    ignore_null_defaults: bool = False,
+    midnight_is_end_of_day: bool = False,
 ) -> DataFrame:
     """Publish one wide row per recent ticket, with its KPIs and the attributes that reports slice them by.
 
     The table ``<output>/ticket_kpi_fact`` is stored by month and replaces the earlier one. A KPI is null
     for the tickets that it leaves out.
     """
-    facts = ticket_facts(Desk.open(spark, source), as_of)
+    facts = ticket_facts(Desk.open(spark, source), as_of, ignore_null_defaults, midnight_is_end_of_day)
     return replace_table(facts, output_folder(spark, output), "ticket_kpi_fact", ["month"])
 
 
-def kpi_cube(spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def kpi_cube(
+    spark: SparkSession,
+    source: Source,
+    as_of: datetime = DEFAULT_AS_OF,
+    ignore_null_defaults: bool = False,
+    midnight_is_end_of_day: bool = False,
+) -> DataFrame:
     """The KPIs for every combination of month, ticket type, channel and priority, with all subtotals.
 
     ``rolled_up`` has one bit per dimension that is summed over, month being the highest. Tickets are
     first reduced to the finest cells, so that only those are repeated for the 16 groupings.
     """
     cells = (
-        ticket_facts(Desk.open(spark, source), as_of)
+        ticket_facts(Desk.open(spark, source), as_of, ignore_null_defaults, midnight_is_end_of_day)
         .groupBy(*CUBE_DIMENSIONS)
         .agg(
             F.count("*").alias("tickets"),

@@ -13,7 +13,13 @@ ROLES = [guid(number, 0x3) for number in range(7)]
 USERS = [guid(number, 0x4) for number in range(9)]
 SLAS = [guid(number, 0x5) for number in range(4)]
 PROFILES = [guid(number, 0x6) for number in range(8)]
-ZONES = ["UTC", "Europe/Berlin", "America/New_York", "Asia/Kathmandu", "Australia/Sydney"]
+ZONES = {
+    "UTC": "UTC",
+    "W. Europe Standard Time": "Europe/Berlin",
+    "Eastern Standard Time": "America/New_York",
+    "Nepal Standard Time": "Asia/Kathmandu",
+    "Australia/Sydney": "Australia/Sydney",
+}
 ACTIONS = [1, 19, 18, 2, 3, 3, 3, 30, 74, 4, 7, 7, 7, 8, 8, 11, 84, 9, 33, 66, 82, 83, 99]
 
 # The edges of the look-back, of deliveries and of months, and the nights on which clocks change.
@@ -52,9 +58,14 @@ def awkward_tables(seed: int) -> dict[str, list]:
         **_service_levels(random),
         "extract_runs": runs[:-1],
         "extract_pages": [page for row in runs for page in _pages(random, row, tickets)],
+        "holidays": [(PROFILES[1], None), *(_holiday(random) for _ in range(150))],
     }
 
 
+def _holiday(random: Random) -> tuple:
+    return random.choice(PROFILES), _later(random, random.choice(ANCHORS)).date()
+
+
 def _later(random: Random, time: datetime) -> datetime:
     return time + random.choice(STEPS) + random.choice(STEPS) + random.choice(NUDGES)
 
@@ -129,7 +140,7 @@ def _service_levels(random: Random) -> dict[str, list]:
         "slas": [(sla, f"object of {sla}") for sla in SLAS[:-1]],
         "sla_levels": levels + levels[:2],
         "time_profiles": [(profile, f"object of {profile}", number % 6) for number, profile in enumerate(PROFILES)],
-        "time_zones": [(number, f"Zone {number}", zone) for number, zone in enumerate(ZONES)],
+        "time_zones": [(number, *names) for number, names in enumerate(ZONES.items())],
         "shifts": shifts + shifts[:3],
     }
 
