@@ -46,19 +46,20 @@ class TokenLedger:
         Null and empty texts count as documents with no tokens, and long ones are counted whole. A null source or
         language is a group of its own. Other columns are ignored, and an empty batch leaves the totals as they are.
         """
-        self._catch_up()
         committed = self._changes.batches()
+        if committed:
+            self._complete(committed[-1])
         if batch in committed:
             return
         if committed and batch < committed[-1]:
             raise ValueError(f"Batch {batch} comes after batch {committed[-1]}; batch numbers must rise.")
         self._changes.append(self._differences(upserts, deletes), batch)
-        self._catch_up()
+        self._complete(batch)
 
     def totals(self, batch: int | None = None) -> DataFrame:
-        """``n_documents``, ``n_tokens`` and ``n_bytes`` per ``source``, ``lang`` and ``tokenizer``, now or after ``batch``."""
+        """Per ``source``, ``lang`` and ``tokenizer``: documents, tokens and bytes, now or after ``batch``."""
         done = [number for number in self._totals.batches() if batch is None or number <= batch]
-        return self._totals.read(max(done, default=None), batch).drop("batch")
+        return self._totals.read(done[-1:]).drop("batch")
 
     def _differences(self, upserts: DataFrame | None, deletes: DataFrame | None) -> DataFrame:
         """The ``old`` and ``new`` entry of every document and tokenizer for which the batch changes something."""
@@ -88,12 +89,11 @@ class TokenLedger:
             "doc_id", "tokenizer", F.struct("n_tokens", "size", "source", "lang").cast(_ENTRY).alias("entry")
         )
 
-    def _catch_up(self) -> None:
-        """Carry the newest stored changes over to the documents and the totals, unless that is done."""
-        batch = max(self._changes.batches(), default=None)
-        if batch is None or batch in self._totals.batches():
+    def _complete(self, batch: int) -> None:
+        """Carry a batch's stored changes over to the documents and the totals, unless that is done."""
+        if self._totals.has(batch):
             return
-        changes = self._changes.read(batch, batch)
+        changes = self._changes.read([batch])
         named = changes.where(F.col("doc_id").isNotNull()).withColumnRenamed("new", "entry")
         self._counts.upsert(named, batch, deleted=F.col("entry").isNull())
         deltas = changes.select("tokenizer", F.inline(F.array_compact(F.array(_signed("old", -1), _signed("new", 1)))))
