@@ -2,7 +2,7 @@
 Learning-based Exact Set Similarity Search", 2021).
 
 1. Documents with the same set of shingles are collapsed, and similar sets are put into groups of bounded size.
-2. Similar sets share one of their rarest tokens, so those columns of the matrix show which groups can meet at all.
+2. Similar sets share many of their rarest tokens, so those columns of the matrix bound which groups can meet.
 3. These groups are stored with their token unions. A set's overlap with a union bounds its overlap with every
    member, and a group is opened only for the sets whose bound reaches the threshold.
 4. Tasks report one row per linked set, never the pairs, and connected components join them up.
@@ -55,8 +55,7 @@ def drop_near_duplicates(
     key, place = unused_name(docs, "doc"), unused_name(docs, "place")
     classes = _classes(docs, shingle_words, threshold, group_size)
     keepers = classes.where(F.col("doc") == F.col("keeper")).select(F.col("doc").alias(key)).hint("shuffle_hash")
-    others = [docs[name] for name in docs.columns if name != "text"]
-    in_order = Window.partitionBy(key).orderBy(F.to_json(F.struct(*others)))
+    in_order = Window.partitionBy(key).orderBy(F.to_json(F.struct("*").dropFields("text")))
     once = docs.withColumn(key, identity()).withColumn(place, F.row_number().over(in_order)).where(F.col(place) == 1)
     return once.join(keepers, key, "left_semi").drop(key, place)
 
@@ -98,22 +97,28 @@ def _first(doc: str) -> Column:
 def _profiles(texts: DataFrame, width: int, threshold: Fraction, levels: Broadcast) -> DataFrame:
     """Per row: a 128-bit name of its ``set``, its ``size``, its ``prefix`` of rarest tokens and its ``family``.
 
-    Two sets that reach the threshold have a token in both prefixes. The family is the first token of the set's
-    median frequency level. Near copies agree on it despite their edits, which are rare, and unrelated documents
-    differ despite the stock phrases they share, which are few.
+    A prefix is ``needed`` tokens longer than the most that a similar set can lack. The prefixes of two similar sets
+    therefore share at least the smaller of their two ``needed``.
+
+    The family is the first token of the set's median frequency level. Near copies agree on it despite their
+    edits, which are rare, and unrelated documents differ despite the stock phrases they share, which are few.
     """
 
     def profile(batch: pa.RecordBatch) -> dict:
         sets = token_sets(batch["text"], width, levels.value)
+        lacking = [int(len(tokens) * (1 - threshold)) for tokens in sets]
+        prefixes = [tokens[: most * 3 // 2 + 1] for tokens, most in zip(sets, lacking)]
         return {
             "doc": batch["doc"],
             "set": [xxhash.xxh3_128_hexdigest(tokens.tobytes()) for tokens in sets],
             "size": list(map(len, sets)),
-            "prefix": [tokens[: int(len(tokens) * (1 - threshold)) + 1] for tokens in sets],
+            "prefix": prefixes,
+            "needed": [len(prefix) - most for prefix, most in zip(prefixes, lacking)],
             "family": [_family(tokens) if len(tokens) else None for tokens in sets],
         }
 
-    return map_batches(texts, profile, f"doc {DOC_TYPE}, set string, size bigint, prefix array<bigint>, family bigint")
+    schema = f"doc {DOC_TYPE}, set string, size bigint, prefix array<bigint>, needed int, family bigint"
+    return map_batches(texts, profile, schema)
 
 
 def _family(tokens: np.ndarray) -> int:
@@ -139,22 +144,25 @@ def _in_groups(profiles: DataFrame, group_size: int) -> DataFrame:
 
 
 def _meeting_groups(members: DataFrame, threshold: Fraction, group_size: int) -> DataFrame:
-    """The pairs of groups, ``one`` and ``other``, that share a rare token and hold sets of compatible sizes.
+    """The pairs of groups, ``one`` and ``other``, that share enough rare tokens and hold sets of compatible sizes.
 
-    A group of several sets also meets itself. The groups of a frequent token are dealt into tiles, each pair of
-    which is a join key of its own.
+    ``one`` is the group with fewer sets, and a group of several sets also meets itself. The groups of a frequent
+    token are dealt into tiles, each pair of which is a join key of its own.
     """
     groups = members.groupBy("group").agg(
+        F.count("*").alias("n_sets"),
+        F.min("needed").alias("needed"),
         F.min("size").alias("least"),
         F.max("size").alias("most"),
         F.array_distinct(F.flatten(F.collect_list("prefix"))).alias("tokens"),
     )
     n_tiles = F.ceil(F.pow(2, level_of("token")) / (group_size * _TILE_GROUPS))
-    tiles = (F.pmod("group", n_tiles), F.col("partner"))
+    own, partner = F.pmod("group", n_tiles), F.col("partner")
+    key = F.xxhash64("token", F.least(own, partner), F.greatest(own, partner))
     columns = (
         groups.withColumn("token", F.explode("tokens"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
-        .select(F.xxhash64("token", F.least(*tiles), F.greatest(*tiles)).alias("key"), "group", "least", "most")
+        .select(key.alias("key"), (own - partner).alias("side"), "group", "n_sets", "needed", "least", "most")
     )
 
     def large_enough(small: str, large: str) -> Column:
@@ -163,8 +171,13 @@ def _meeting_groups(members: DataFrame, threshold: Fraction, group_size: int) ->
     meeting = (
         columns.alias("one")
         .join(columns.alias("other"), "key")
-        .where((F.col("one.group") < F.col("other.group")) & large_enough("one", "other") & large_enough("other", "one"))
-        .select(F.col("one.group").alias("one"), F.col("other.group").alias("other"))
+        .where(F.col("one.side") == -F.col("other.side"))
+        .where(F.struct("one.n_sets", "one.group") < F.struct("other.n_sets", "other.group"))
+        .where(large_enough("one", "other") & large_enough("other", "one"))
+        .groupBy(F.col("one.group").alias("one"), F.col("other.group").alias("other"))
+        .agg((F.count("*") >= F.min(F.least("one.needed", "other.needed"))).alias("qualifies"))
+        .where("qualifies")
+        .drop("qualifies")
     )
     crowded = members.groupBy("group").count().where(F.col("count") > 1).select("group", "group")
     return meeting.union(crowded).distinct()

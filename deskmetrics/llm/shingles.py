@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskmetrics.llm.batches import as_lists, lists_of, offsets_of, ranges, run_starts, slices
+from deskmetrics.llm.frames import materialize
 from deskmetrics.llm.words import KarpRabin, spaced_words
 
 LEVEL_SHIFT = 57
@@ -48,7 +49,7 @@ def frequency_levels(texts: DataFrame, width: int) -> np.ndarray:
             yield pa.record_batch({"slice": list(sums), "counts": list(sums.values())})
 
     partial = texts.select("text").mapInArrow(count, "slice bigint, counts array<int>")
-    merged = partial.repartition("slice").mapInArrow(merge, "slice bigint, counts array<bigint>").toArrow()
+    merged = materialize(partial.repartition("slice").mapInArrow(merge, "slice bigint, counts array<bigint>")).toArrow()
     counters = np.resize(merged.sort_by("slice")["counts"].combine_chunks().flatten().to_numpy(), _COUNTERS)
     low, middle = np.quantile(counters, [0.25, 0.5])
     excess = counters - middle
