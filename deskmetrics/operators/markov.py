@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskmetrics.operators.joins import join_spread
-from deskmetrics.session import checkpoint
+from deskmetrics.session import materialize
 
 # A chain that has not ended after 2^40 steps is taken never to end.
 _DOUBLINGS = 40
@@ -29,7 +29,7 @@ def expected_totals(
     ahead = earned.unionByName(moves, allowMissingColumns=True)
     is_move = F.isnull("reward")
     for _ in range(_DOUBLINGS):
-        ahead = checkpoint(ahead)
+        ahead = materialize(ahead)
         size, under_way = ahead.agg(F.count("*"), F.sum(F.when(is_move, F.col("amount")))).first()
         if (under_way or 0) <= tolerance:
             totals = (F.sum(F.when(F.col("reward") == name, F.col("amount"))).alias(name) for name in rewards)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from deskmetrics.sources.folders import make_temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Results do not depend on these settings; they only make the jobs faster or tidier.
 RECOMMENDED_SETTINGS = {
@@ -62,3 +63,21 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, as a Parquet table in the shared folder that lasts until the application ends.
+
+    Unlike a checkpoint, it can be read column by column, and has a true size in place of an estimate that a loop
+    of self-joins would square again and again. The shuffle files that led to it are released at once, so a job
+    needs disk for its largest step and not for all steps together.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark)
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        rows.write.parquet(f"{folder}/rows")
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
