@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskmetrics.llm.batches import as_lists, lists_of, map_batches
-from deskmetrics.llm.frames import DOC_TYPE, annotate, lookup, materialize, texts_of, unused_name
+from deskmetrics.llm.frames import DOC_TYPE, annotate, lookup, texts_of, unused_name
 from deskmetrics.llm.tiling import greedy_tiles
 from deskmetrics.llm.words import plain_words, running_hashes
+from deskmetrics.session import materialize
 
 # The bitmap is broadcast and has at most 2^27 bits (16 MB). A crowded one only lets more seeds on to the join.
 _MAX_BITMAP_POWER = 27

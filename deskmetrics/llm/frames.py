@@ -6,12 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmetrics.operators.joins import broadcast_limit
-from deskmetrics.session import scratch_folder
 
 DOC_TYPE = "struct<id: bigint, text_hash: bigint>"
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def identity() -> Column:
     """What tells documents apart: a struct of ``DOC_TYPE``, which joins and sorts even if the id is null."""
@@ -35,23 +32,6 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, as a Parquet table in the shared folder that lasts until the application ends.
-
-    Unlike a checkpoint, it can be read column by column and has a known size. The shuffle files that led to
-    it are released at once, so a job needs disk for its largest step and not for all steps together.
-    """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark)
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        rows.write.parquet(f"{folder}/rows")
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
-    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
-
-
 def salt(spark: SparkSession, *spread_by: Column | str) -> Column:
     """A repeatable number that can spread the rows of one key over all shuffle partitions."""
     return F.pmod(F.xxhash64(*spread_by), F.lit(int(spark.conf.get("spark.sql.shuffle.partitions")))).cast("int")

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskmetrics.llm.batches import map_batches, struct_function
-from deskmetrics.llm.frames import lookup, materialize, text_or_empty, unused_name
+from deskmetrics.llm.frames import lookup, text_or_empty, unused_name
 from deskmetrics.llm.html_blocks import Page
+from deskmetrics.session import materialize
 
 # Where no article is marked, a block with at least this share of its text in links is a menu.
 _MENU_LINK_SHARE = 0.75

@@ -18,10 +18,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskmetrics.llm.batches import map_batches
-from deskmetrics.llm.frames import DOC_TYPE, annotate, identity, lookup, materialize, texts_of, unused_name
+from deskmetrics.llm.frames import DOC_TYPE, annotate, identity, lookup, texts_of, unused_name
 from deskmetrics.llm.shingles import LEVEL_SHIFT, frequency_levels, level_of, token_sets
 from deskmetrics.llm.token_groups import GROUP_TYPE, Group, links_between, links_within, pack_group
 from deskmetrics.operators.graphs import connected_components
+from deskmetrics.session import materialize
 
 # Beyond its first member, a group holds at most this many tokens.
 _GROUP_TOKENS = 1 << 18

@@ -5,7 +5,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskmetrics.llm.frames import annotate, materialize, salt, text_or_empty, texts_of, unused_name
+from deskmetrics.llm.frames import annotate, salt, text_or_empty, texts_of, unused_name
+from deskmetrics.session import materialize
 
 
 def drop_repeated_lines(docs: DataFrame, min_documents: int = 3, min_chars: int = 20) -> DataFrame:

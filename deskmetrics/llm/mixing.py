@@ -12,7 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskmetrics.llm.frames import identity, lookup, materialize, text_or_empty, unused_name
+from deskmetrics.llm.frames import identity, lookup, text_or_empty, unused_name
+from deskmetrics.session import materialize
 
 Weights = DataFrame | Sequence[float]
 

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskmetrics.llm.batches import map_batches, offsets_of, ranges, run_starts, struct_function
-from deskmetrics.llm.frames import DOC_TYPE, annotate, materialize, salt, text_or_empty, texts_of, unused_name
+from deskmetrics.llm.frames import DOC_TYPE, annotate, salt, text_or_empty, texts_of, unused_name
 from deskmetrics.llm.words import KarpRabin, mix, running_hashes, spaced_words
+from deskmetrics.session import materialize
 
 _SPANS = "array<struct<start: int, end: int>>"
 _RESULTS = {

@@ -10,8 +10,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskmetrics.llm.frames import materialize, text_or_empty
+from deskmetrics.llm.frames import text_or_empty
 from deskmetrics.llm.tokenizer import Tokenizer
+from deskmetrics.session import materialize
 from deskmetrics.sources.stored import BatchTable, KeyedTable
 
 _GROUPS = ["source", "lang", "tokenizer"]

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskmetrics.llm.batches import as_lists, slices, struct_function
-from deskmetrics.llm.frames import materialize, text_or_empty, unused_name
+from deskmetrics.llm.frames import text_or_empty, unused_name
 from deskmetrics.llm.noisy_or import NoisyOrModel, Sentences, fit_noisy_or
+from deskmetrics.session import materialize
 
 DEFAULT_THRESHOLD = 0.7
 
