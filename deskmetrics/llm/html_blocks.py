@@ -25,7 +25,14 @@ _BLOCKS = frozenset(
     tfoot th thead tr ul""".split()
 )
 # The open elements that a start tag ends without saying so.
-_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}}
+_ENDS = {
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"tr", "td", "th"},
+}
 # Words in a class, id or role that mark an element as not being part of the article.
 _FURNITURE_NAMES = frozenset(
     """ad ads adsbygoogle advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments

@@ -19,6 +19,7 @@ from deskmetrics.session import materialize
 
 # Where no article is marked, a block with at least this share of its text in links is a menu.
 _MENU_LINK_SHARE = 0.75
+_HOST = r"^\s*(?:[a-z][\w+.-]*:)?//(?:[^/?#]*@)?(?:www\.)?([^/?#:]*)"
 
 
 def extract_main_text(
@@ -63,7 +64,7 @@ def extract_main_text(
 
 def _host() -> Column:
     """The url's host in lower case, without user, port and a leading ``www.``; empty if there is none."""
-    return F.regexp_extract(F.lower(text_or_empty("url")), r"^\s*(?:[a-z][\w+.-]*:)?//(?:[^/?#]*@)?(?:www\.)?([^/?#:]*)", 1)
+    return F.regexp_extract(F.lower(text_or_empty("url")), _HOST, 1)
 
 
 def _subtree_usage(pages: DataFrame, min_pages: int) -> DataFrame:
@@ -77,7 +78,8 @@ def _subtree_usage(pages: DataFrame, min_pages: int) -> DataFrame:
         contents = [xxhash.xxh3_64_intdigest(repr(subtrees).encode()) >> 1 for subtrees in hashes]
         return {"host": batch["host"], "content": contents, "subtrees": hashes}
 
-    outlines = map_batches(pages.where(F.col("host") != ""), outline, "host string, content bigint, subtrees array<bigint>")
+    schema = "host string, content bigint, subtrees array<bigint>"
+    outlines = map_batches(pages.where(F.col("host") != ""), outline, schema)
     distinct = materialize(outlines.where(F.size("subtrees") > 0).dropDuplicates(["host", "content"]))
     hosts = distinct.groupBy("host").agg(F.count("*").alias("host_pages"))
     usage = (
@@ -90,8 +92,7 @@ def _subtree_usage(pages: DataFrame, min_pages: int) -> DataFrame:
 
 
 def _main_texts(batch: pa.RecordBatch) -> dict:
-    templates = (template or {} for template in batch["template"].to_pylist())
-    return {"text": [_main_text(Page(html), **template) for html, template in zip(batch["text"].to_pylist(), templates)]}
+    return {"text": [_main_text(Page(row["text"]), **(row["template"] or {})) for row in batch.to_pylist()]}
 
 
 def _main_text(page: Page, anywhere: Collection[int] = (), in_articles: Collection[int] = ()) -> str:

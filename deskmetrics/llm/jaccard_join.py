@@ -62,7 +62,7 @@ def drop_near_duplicates(
 
 
 def _classes(docs: DataFrame, width: int, similarity: float, group_size: int) -> DataFrame:
-    """Per distinct ``doc``: the ``size`` of its set, its ``n_links``, and its component's first document as ``keeper``."""
+    """Per ``doc``: its set's ``size``, its ``n_links``, and the ``keeper``, its component's first document."""
     if width < 1 or group_size < 1 or not 0 < similarity <= 1:
         raise ValueError("shingle_words and group_size must be positive, and threshold above 0 and at most 1.")
     threshold, texts = Fraction(similarity).limit_denominator(1_000_000), texts_of(docs)
@@ -132,7 +132,8 @@ def _in_groups(profiles: DataFrame, group_size: int) -> DataFrame:
     A family is first split by how frequent its token is, so that no window sees more than a few groups of it.
     """
     filled = profiles.where(F.col("size") > 0)
-    copies = filled.select("set", "doc").distinct().groupBy("set").agg(_first("doc").alias("doc"), F.count("*").alias("copies"))
+    holders = filled.select("set", "doc").distinct()
+    copies = holders.groupBy("set").agg(_first("doc").alias("doc"), F.count("*").alias("copies"))
     sets = filled.drop("doc").dropDuplicates(["set"]).join(copies, "set")
     parts = F.ceil(F.pow(2, level_of("family")) / group_size)
     so_far = Window.partitionBy("family", "part").orderBy("size", "set").rowsBetween(Window.unboundedPreceding, 0)

@@ -36,7 +36,11 @@ def _positions_to_drop(docs: DataFrame, min_documents: int, min_chars: int) -> D
     lines = materialize(_line_hashes(docs, min_chars)).withColumn("salt", salt(docs.sparkSession, "doc"))
     shared = (
         lines.groupBy("high", "low")
-        .agg(F.count_distinct("doc").alias("holders"), F.max("doc").alias("keeper"), F.collect_set("salt").alias("salts"))
+        .agg(
+            F.count_distinct("doc").alias("holders"),
+            F.max("doc").alias("keeper"),
+            F.collect_set("salt").alias("salts"),
+        )
         .where(F.col("holders") >= min_documents)
         .select("high", "low", "keeper", F.explode("salts").alias("salt"))
     )

@@ -146,8 +146,8 @@ def _matches(in_order: DataFrame, min_words: int) -> DataFrame:
         starts = (2 * slots + 1) * min_words - open_offsets
         hashes = contexts.of(starts, starts + min_words).view(np.int64)
 
-        found = [_runs_in_rows(later), _runs_in_rows(repeated & ~later & ~partial), (open_rows, open_offsets, open_offsets)]
-        rows, nearest, farthest = map(np.concatenate, zip(*found))
+        settled = _runs_in_rows(later), _runs_in_rows(repeated & ~later & ~partial)
+        rows, nearest, farthest = map(np.concatenate, zip(*settled, (open_rows, open_offsets, open_offsets)))
         return {
             "doc": block["doc"].take(rows),
             "first": position[rows] - farthest,

@@ -60,7 +60,7 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: its component and number of links, where a link is a Jaccard similarity of 0.9 on 3-word shingles."""
+    """Per document: its component and number of links, at a Jaccard similarity of 0.9 on 3-word shingles."""
     linked = link_similar(corpus_table(spark, folder), shingle_words=3, threshold=0.9)
     return linked.select("doc_id", "n_shingles", "component_id", "n_links")
 

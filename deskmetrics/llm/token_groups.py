@@ -8,7 +8,9 @@ import pyarrow as pa
 
 from deskmetrics.llm.batches import lists_of
 
-GROUP_TYPE = "struct<sets: array<string>, copies: array<bigint>, sizes: array<int>, union: array<bigint>, cells: array<int>>"
+GROUP_TYPE = (
+    "struct<sets: array<string>, copies: array<bigint>, sizes: array<int>, union: array<bigint>, cells: array<int>>"
+)
 
 _MATRIX_COLUMNS = 4_096
 
@@ -89,4 +91,5 @@ def _summary(sets: list[str], copies: np.ndarray, left: np.ndarray, right: np.nd
         np.minimum.at(roots, left, least)
         np.minimum.at(roots, right, least)
         roots = roots[order[roots]]
-    return [{"set": sets[n], "root": sets[order[roots[n]]], "n_links": int(n_links[n])} for n in np.flatnonzero(n_links)]
+    linked = np.flatnonzero(n_links)
+    return [{"set": sets[n], "root": sets[order[roots[n]]], "n_links": int(n_links[n])} for n in linked]

@@ -15,6 +15,7 @@ from deskmetrics.llm.tokenizer import Tokenizer
 from deskmetrics.session import materialize
 from deskmetrics.sources.stored import BatchTable, KeyedTable
 
+_KEYS = ["doc_id", "tokenizer"]
 _GROUPS = ["source", "lang", "tokenizer"]
 _ENTRY = "struct<n_tokens: bigint, n_bytes: bigint, source: string, lang: string>"
 _TOTALS = "source string, lang string, tokenizer string, n_documents bigint, n_tokens bigint, n_bytes bigint"
@@ -33,7 +34,7 @@ class TokenLedger:
             raise ValueError("A ledger needs at least one tokenizer.")
         keys = "doc_id bigint, tokenizer string"
         self._changes = BatchTable(spark, f"{folder}/token_changes", f"{keys}, old {_ENTRY}, new {_ENTRY}")
-        self._counts = KeyedTable(spark, f"{folder}/document_tokens", f"{keys}, entry {_ENTRY}", ["doc_id", "tokenizer"])
+        self._counts = KeyedTable(spark, f"{folder}/document_tokens", f"{keys}, entry {_ENTRY}", _KEYS)
         self._totals = BatchTable(spark, f"{folder}/token_totals", _TOTALS)
 
     def commit(self, batch: int, upserts: DataFrame | None = None, deletes: DataFrame | None = None) -> None:
@@ -68,9 +69,10 @@ class TokenLedger:
         counted = nothing if upserts is None else materialize(self._count(upserts))
         deleted = (nothing if deletes is None else deletes).select(F.col("doc_id").cast("long")).dropna().distinct()
         named, nameless = counted.where(F.col("doc_id").isNotNull()), counted.where(F.col("doc_id").isNull())
-        new = named.groupBy("doc_id", "tokenizer").agg(F.max("entry").alias("new")).join(deleted, "doc_id", "left_anti")
-        old = self._counts.read(among=named.select("doc_id").union(deleted).distinct()).withColumnRenamed("entry", "old")
-        changed = old.join(new, ["doc_id", "tokenizer"], "full").where(~F.col("old").eqNullSafe(F.col("new")))
+        new = named.groupBy(*_KEYS).agg(F.max("entry").alias("new")).join(deleted, "doc_id", "left_anti")
+        touched = named.select("doc_id").union(deleted).distinct()
+        old = self._counts.read(among=touched).withColumnRenamed("entry", "old")
+        changed = old.join(new, _KEYS, "full").where(~F.col("old").eqNullSafe(F.col("new")))
         return changed.unionByName(nameless.withColumnRenamed("entry", "new"), allowMissingColumns=True)
 
     def _count(self, docs: DataFrame) -> DataFrame:
@@ -84,7 +86,8 @@ class TokenLedger:
                 yield pa.array(counts, pa.list_(pa.int64()))
 
         described = [F.col("doc_id").cast("long"), F.col("source").cast("string"), F.col("lang").cast("string")]
-        counted = docs.select(*described, F.octet_length(text_or_empty()).alias("size"), count(text_or_empty()).alias("counts"))
+        text = text_or_empty()
+        counted = docs.select(*described, F.octet_length(text).alias("size"), count(text).alias("counts"))
         by_version = F.map_from_arrays(F.lit(list(self._tokenizers)), "counts")
         return counted.select("*", F.explode(by_version).alias("tokenizer", "n_tokens")).select(
             "doc_id", "tokenizer", F.struct("n_tokens", "size", "source", "lang").cast(_ENTRY).alias("entry")

@@ -50,9 +50,8 @@ def top_inner_products(
     element_types = (table.schema["embedding"].dataType.elementType for table in (queries, vectors))
     kind = "bigint" if all(isinstance(element, IntegralType) for element in element_types) else "double"
     queries, vectors = materialize(_usable(queries, kind).distinct()), materialize(_usable(vectors, kind))
-    (n_queries, query_width), (n_vectors, vector_width) = (
-        table.agg(F.count("*"), F.greatest(F.max(F.size("embedding")), F.lit(1))).first() for table in (queries, vectors)
-    )
+    shape = F.count("*"), F.greatest(F.max(F.size("embedding")), F.lit(1))
+    (n_queries, query_width), (n_vectors, vector_width) = queries.agg(*shape).first(), vectors.agg(*shape).first()
     basis, n_head = _singular_basis(vectors, max(query_width, vector_width), head_energy)
     n_query_blocks, n_vector_blocks = n_queries // query_block + 1, n_vectors // vector_block + 1
 
@@ -60,7 +59,8 @@ def top_inner_products(
         return _BlockSearch(asked, offered, basis, n_head).best(k, skip_own_id)
 
     asked = queries.withColumns({"row": _own_block(n_query_blocks), "column": _all_blocks(n_vector_blocks)})
-    offered = _at_most(k, vectors).withColumns({"row": _all_blocks(n_query_blocks), "column": _own_block(n_vector_blocks)})
+    offered = _at_most(k, vectors).withColumn("column", _own_block(n_vector_blocks))
+    offered = offered.withColumn("row", _all_blocks(n_query_blocks))
     found = (
         asked.groupBy("row", "column")
         .cogroup(offered.groupBy("row", "column"))

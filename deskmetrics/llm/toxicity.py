@@ -14,6 +14,8 @@ from deskmetrics.session import materialize
 
 DEFAULT_THRESHOLD = 0.7
 
+_RESULTS = {"score": "double", "offending": "array<struct<start: int, end: int, score: double>>"}
+
 
 def train_toxicity_model(
     docs: DataFrame,
@@ -31,7 +33,7 @@ def train_toxicity_model(
     Null ids and labels and null or empty texts are left out. Copies of a text count once, as toxic if any label
     says so. Without examples of both classes, the model scores everything 0.
     """
-    known = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").cast("boolean").alias("toxic"))
+    known = labels.dropna(subset="toxic").groupBy("doc_id").agg(F.max("toxic").cast("boolean").alias("toxic"))
     chosen = known.join(docs.select("doc_id").distinct(), "doc_id").orderBy(F.xxhash64("doc_id")).limit(max_examples)
     examples = materialize(
         docs.select("doc_id", text_or_empty().alias("text"))
@@ -71,7 +73,7 @@ def score_toxicity(
             "offending": as_lists(offending, np.searchsorted(sentences.owners[found], np.arange(len(batch) + 1))),
         }
 
-    scorer = struct_function(score, {"score": "double", "offending": "array<struct<start: int, end: int, score: double>>"})
+    scorer = struct_function(score, _RESULTS)
     name = unused_name(docs, "scored")
     scored = F.col(name)
     results = {

@@ -1,5 +1,3 @@
-from pathlib import Path
-
 import pytest
 
 
@@ -9,5 +7,5 @@ def sample_corpus(sample_desk) -> str:
 
 
 @pytest.fixture(scope="session")
-def larger_corpus(sample_desk) -> str:
-    return str(Path(sample_desk).with_name("sf0.1"))
+def larger_corpus(larger_desk) -> str:
+    return larger_desk

@@ -58,7 +58,7 @@ def test_an_unnamed_template_goes_only_on_the_host_where_it_recurs(spark, reques
 
 def test_within_articles_only_what_nearly_every_page_has_is_template(spark):
     quotes = ["<p>A quote</p>"] * 7 + [""] * 3
-    rows = [("http://a.test", f"Hi {n}<article><p>{n}</p>{quote}<p>Like us</article>") for n, quote in enumerate(quotes)]
+    rows = [("http://a.test", f"Hi {n}<article><p>{n}</p>{quote}<p>Like us") for n, quote in enumerate(quotes)]
     assert texts(spark, rows) == [f"{n}\nA quote" if quote else str(n) for n, quote in enumerate(quotes)]
 
 

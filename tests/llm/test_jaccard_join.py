@@ -16,7 +16,7 @@ RESULT = ("doc_id", "n_shingles", "component_id", "n_links")
 
 def by_brute_force(texts, width, threshold):
     sets = [{tuple(words[n : n + width]) for n in range(max(len(words) - width + 1, bool(words)))} for words in texts]
-    links = [[n for n, other in enumerate(sets) if own and len(own & other) >= threshold * len(own | other)] for own in sets]
+    links = [[n for n, b in enumerate(sets) if a and len(a & b) >= threshold * len(a | b)] for a in sets]
     components = list(range(len(sets)))
     while components != (joined := [min(components[n] for n in [own, *found]) for own, found in enumerate(links)]):
         components = joined

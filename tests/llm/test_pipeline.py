@@ -26,7 +26,7 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
 
     results = [spark.read.parquet(str(tmp_path / "out" / name)) for name, _ in STAGES]
     for result, kept in zip(results, [copies + leaked, leaked, []]):
-        assert [doc_id for doc_id, in rows_of(result, "doc_id")] == [None, *sorted(row[0] for row in clean + kept), 133, 134]
+        assert rows_of(result, "doc_id") == [(None,), *sorted(row[:1] for row in clean + kept), (133,), (134,)]
     assert all(result.columns == final.columns[:-2] for result in results[:-1])
     assert rows_of(results[3].groupBy("source").count()) == [(None, 3), ("a", 71), ("b", 29)]
     assert rows_of(final.drop("slot", "shard")) == rows_of(results[3])

@@ -33,7 +33,8 @@ def test_search_in_blocks_equals_brute_force(spark, name):
     found = top_inner_products(table.where("vec_id % 20 = 0"), table, 7, True, query_block=16, vector_block=250)
     expected = []
     for query in range(0, len(matrix), 20):
-        best = sorted((-score, other) for other, score in enumerate((matrix @ matrix[query]).tolist()) if other != query)
+        scores = (matrix @ matrix[query]).tolist()
+        best = sorted((-score, other) for other, score in enumerate(scores) if other != query)
         expected += [(query, rank, other, -score) for rank, (score, other) in enumerate(best[:7], 1)]
     assert rows_of(found) == expected
 
