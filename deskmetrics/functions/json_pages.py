@@ -11,7 +11,7 @@ from deskmetrics.functions.columns import ColumnOrName, column, let
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
 # Text that no page can contain, for the envelope's names and for marking numbers.
-_MARK = uuid.uuid4().hex
+_MARK = f"mark{uuid.uuid4().hex}"
 
 # Spark reads numbers with a fraction or exponent as doubles, which changes their digits, and drops the sign of -0.
 _VALUE_END = r"(?=\s*+[,\]}])"
@@ -78,14 +78,16 @@ def _element_texts(body: Column) -> Column:
     return F.zip_with(_array_of(body, "string"), _array_of(spaced_body, "string"), as_json)
 
 
-def _with_numbers_as_sent(body: Column, parse: Callable[[Column], Column], restore: Callable[[Column], Column]) -> Column:
+def _with_numbers_as_sent(
+    body: Column, parse: Callable[[Column], Column], restore: Callable[[Column], Column]
+) -> Column:
     """``parse`` the body with its fractions turned into marked strings, and ``restore`` each element if it had any."""
 
     def parse_marked(marked: Column) -> Column:
         unchanged = F.octet_length(marked) == F.octet_length(body)
-        return let(parse(marked), lambda elements: F.when(unchanged, elements).otherwise(F.transform(elements, restore)))
+        return let(parse(marked), lambda parsed: F.when(unchanged, parsed).otherwise(F.transform(parsed, restore)))
 
-    as_strings = F.regexp_replace(body, _NEXT_FRACTION, rf'$1"<{_MARK}$2\{_MARK}>"')
+    as_strings = F.regexp_replace(body, _NEXT_FRACTION, f'$1"<{_MARK}$2{_MARK}>"')
     return let(F.when(body.rlike(_MAY_HOLD_FRACTION), as_strings).otherwise(body), parse_marked)
 
 

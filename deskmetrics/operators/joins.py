@@ -33,7 +33,7 @@ def broadcast_if_small(table: DataFrame, max_rows: int | None = None) -> DataFra
 def join_spread(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], order: Sequence[str], table_rows: int
 ) -> DataFrame:
-    """Join a counted ``table`` to stored ``rows``: by broadcast if it is small, else with hot keys cut along ``order``."""
+    """Join a counted ``table`` to stored ``rows``: by broadcast if small, else with hot keys cut along ``order``."""
     if table_rows <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(table), list(keys))
     return ordered_groups(rows, keys, order).join(table).rows

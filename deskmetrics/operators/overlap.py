@@ -27,7 +27,8 @@ def overlapping_members(
     """
     sized = checkpoint(_with_sizes(memberships.select("member", "group")))
     n_rows, is_crowd = sized.count(), F.col("size") >= crowd_size
-    members = checkpoint(sized.groupBy("member").agg(F.count("*").alias("groups"), F.count_if(is_crowd).alias("crowds")))
+    counts = F.count("*").alias("groups"), F.count_if(is_crowd).alias("crowds")
+    members = checkpoint(sized.groupBy("member").agg(*counts))
     small, crowds = sized.where(~is_crowd), sized.where(is_crowd)
 
     met = _pairs(small, small, tile_size).withColumn("met", F.lit(1))

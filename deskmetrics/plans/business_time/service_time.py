@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from deskmetrics.codes import PAUSES
 from deskmetrics.functions.columns import ColumnOrName, all_once, once
-from deskmetrics.functions.schedules import in_service, service_minutes, service_minutes_on, time_after_service, wall_minute
+from deskmetrics.functions.schedules import (
+    in_service,
+    service_minutes,
+    service_minutes_on,
+    time_after_service,
+    wall_minute,
+)
 from deskmetrics.functions.times import instant, month_of, to_local, whole_seconds
 from deskmetrics.operators.joins import broadcast_if_small
 from deskmetrics.operators.ordered import Following

@@ -105,7 +105,8 @@ def load_query_window(
     records = page_elements(extract.kept_pages()).select(
         "data_query_id", *ELEMENT, *map(typed_column, COLUMN_FIELDS), refreshed
     )
-    latest = latest_per_key(records.dropna(subset="id").withColumn("id", F.lower("id")), ["data_query_id", "id"], RECENCY)
+    identified = records.dropna(subset="id").withColumn("id", F.lower("id"))
+    latest = latest_per_key(identified, ["data_query_id", "id"], RECENCY)
     changed, since, until = F.col("last_change_date"), with_utc_zone(instant(start)), with_utc_zone(instant(end))
     answer = latest.where(F.isnull("closed_date") | ((changed >= since) & (changed < until)))
     shown = ("ticket_number", "created_date", "last_change_date", "closed_date", "state_value", "refresh_timestamp_utc")

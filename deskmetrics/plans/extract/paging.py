@@ -132,7 +132,7 @@ class Extract:
         return counted.withColumn("error", F.when(F.isnull("elements"), page_fault("body")))
 
     def _contents(self, with_copies: bool) -> DataFrame:
-        """Only the bodies of repeated pages are shuffled, unless there are too many of those to broadcast their keys."""
+        """Only the bodies of repeated pages are shuffled, unless their keys are too many to broadcast."""
         pages = self.pages.select(*PAGE, "body")
         repeated = self.manifest.where(F.col("copies") > 1).select(*PAGE)
         if with_copies or (count := repeated.count()) == 0:

@@ -29,7 +29,8 @@ def extract_refetch_plan(spark: SparkSession, source: Source, as_of: datetime =
     gaps = _gaps(runs, as_of).withColumn("month", _months("gap_start", "gap_end"))
 
     # A run meets a gap in one month only, the first that they share, so no join key holds all runs of a query.
-    attempts = runs.where("covers = 0 AND range_start < range_end").withColumn("month", _months("range_start", "range_end"))
+    attempts = runs.where("covers = 0 AND range_start < range_end")
+    attempts = attempts.withColumn("month", _months("range_start", "range_end"))
     shared_from = F.greatest("gap_start", "range_start")
     meets = (shared_from < F.least("gap_end", "range_end")) & (month_of(shared_from) == F.col("month"))
     attempt = F.when(meets & F.isnotnull("run_id"), F.struct("refreshed_at", "run_id"))
@@ -46,9 +47,9 @@ def _gaps(runs: DataFrame, as_of: datetime) -> DataFrame:
         "data_query_id", "stack(2, range_start, 1, range_end, -1) AS (gap_start, change)"
     )
     origins = runs.groupBy("data_query_id").agg(F.min("range_start"), F.lit(0))
-    changes = checkpoint(edges.union(origins).groupBy("data_query_id", "gap_start").agg(F.sum("change").alias("change")))
+    changes = edges.union(origins).groupBy("data_query_id", "gap_start").agg(F.sum("change").alias("change"))
     return (
-        ordered_groups(changes, ["data_query_id"], ["gap_start"])
+        ordered_groups(checkpoint(changes), ["data_query_id"], ["gap_start"])
         .scan(covering=RunningSum("change"), next_change=Following("gap_start"))
         .rows.withColumn("gap_end", F.least("next_change", instant(as_of)))
         .where("covering = 0 AND gap_start < gap_end")

@@ -2,7 +2,8 @@
 WITH mentions AS (
     SELECT lower(id) AS id, refresh_timestamp_utc AS seen,
         unnest(['sla', 'category', 'role', 'role', 'user', 'user', 'user']) AS dimension,
-        unnest([sla, category, recipient_role, ud_solution_time_escalated_in_role, creator, initiator, recipient]) AS shown,
+        unnest([sla, category, recipient_role, ud_solution_time_escalated_in_role,
+                creator, initiator, recipient]) AS shown,
         unnest([sla_value, category_value, recipient_role_value, ud_solution_time_escalated_in_role_value,
                 creator_value, initiator_value, recipient_value]) AS twin
     FROM ticket_activities

@@ -7,4 +7,5 @@ FROM (
     ORDER BY last_change_date DESC NULLS LAST, refresh_timestamp_utc DESC, run_id DESC, page_no DESC, position DESC
 )
 WHERE closed_date IS NULL
-    OR last_change_date >= TIMESTAMPTZ '2024-06-15 00:00:00+00' AND last_change_date < TIMESTAMPTZ '2024-09-15 00:00:00+00'
+    OR last_change_date >= TIMESTAMPTZ '2024-06-15 00:00:00+00'
+    AND last_change_date < TIMESTAMPTZ '2024-09-15 00:00:00+00'

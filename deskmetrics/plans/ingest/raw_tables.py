@@ -49,7 +49,9 @@ def imported_desk(spark: SparkSession, folder: str) -> Desk:
 
 def iana_zone(name: str) -> Column:
     """A Windows zone's default IANA zone, from the Unicode CLDR data that Spark ships; an IANA name itself; or null."""
-    by_windows_name = F.reflect(F.lit("com.ibm.icu.util.TimeZone"), F.lit("getIDForWindowsID"), F.concat_ws("", name), F.lit("001"))
+    by_windows_name = F.reflect(
+        F.lit("com.ibm.icu.util.TimeZone"), F.lit("getIDForWindowsID"), F.concat_ws("", name), F.lit("001")
+    )
     iana_names = F.split(F.btrim(F.reflect(F.lit("java.time.ZoneId"), F.lit("getAvailableZoneIds")), F.lit("[]")), ", ")
     return F.try_element_at(F.array_intersect(F.array(by_windows_name, name), iana_names), F.lit(1))
 
@@ -58,12 +60,13 @@ def _resolved_tickets(desk: Desk) -> DataFrame:
     journal, roles = desk["ticket_journal"], desk["support_roles"]
     entries = journal.groupBy("object_id").agg(F.count_distinct("entry_id").alias("entries"))
     assigned = role_assignments(journal).select("object_id", "role_id").distinct().join(roles, "role_id", "left_semi")
+    role_types = roles.select(F.col("role_id").alias("recipient_role_id"), "support_role_type")
     return (
         desk["tickets"]
         .join(desk["ticket_state"].select("object_id", "state_code"), "object_id", "left")
         .join(entries, "object_id", "left")
         .join(assigned.groupBy("object_id").agg(F.count("*").alias("known_roles")), "object_id", "left")
-        .join(roles.select(F.col("role_id").alias("recipient_role_id"), "support_role_type"), "recipient_role_id", "left")
+        .join(role_types, "recipient_role_id", "left")
         .join(schedules_by_level(desk), LEVEL_KEYS, "left")
         .select(
             "ticket_id",

@@ -2,8 +2,9 @@
 -- uses: participating_roles, extract_dimensions
 WITH timelines AS (
     SELECT object_id, list(coalesce(name, role_id) ORDER BY since, role_id) AS roles
-    FROM (SELECT object_id, role_id, min(valid_from) AS since FROM participating_roles WHERE role_id NOTNULL GROUP BY ALL)
+    FROM (SELECT object_id, role_id, min(valid_from) AS since FROM participating_roles GROUP BY ALL)
     LEFT JOIN extract_dimensions ON dimension = 'role' AND member_id = role_id
+    WHERE role_id IS NOT NULL
     GROUP BY ALL
 )
 SELECT id, ticket_number, initiator_company, category, is_fls_resolution, is_escalated, is_single_contact_resolution,

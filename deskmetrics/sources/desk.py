@@ -39,7 +39,7 @@ SCHEMAS = {
 }
 
 # The text columns that hold something other than a GUID.
-_FREE_TEXT = ("payload", "body", "zone_id", "iana_id")
+_FREE_TEXT = {"payload", "body", "zone_id", "iana_id"}
 
 
 class SchemaError(ValueError):
@@ -71,7 +71,7 @@ class Desk:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
 
     def check(self, *names: str, optional: Collection[str] = ()) -> None:
-        """Raise :class:`SchemaError` unless the tables, as stored, have all but the ``optional`` columns, with their types."""
+        """Raise :class:`SchemaError` unless the tables have all declared columns and types but the ``optional``."""
         problems = [problem for name in names for problem in self._problems(name, optional)]
         if problems:
             raise SchemaError("; ".join(problems))
@@ -112,8 +112,8 @@ class Desk:
 
 def with_lower_guids(rows: DataFrame, name: str) -> DataFrame:
     """The rows of the desk's table ``name`` with their GUIDs in lower case, in which the jobs compare them."""
-    declared = StructType.fromDDL(SCHEMAS[name]).names
-    guids = [column for column, kind in rows.dtypes if kind == "string" and column in declared and column not in _FREE_TEXT]
+    declared = set(StructType.fromDDL(SCHEMAS[name]).names) - _FREE_TEXT
+    guids = [column for column, kind in rows.dtypes if kind == "string" and column in declared]
     return rows.withColumns({column: F.lower(column) for column in guids})
 
 

@@ -4,7 +4,7 @@ Every write is a version folder of its own (see ``folders``). A batch that was c
 invisible and simply written again, and one that is replayed is skipped.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -67,7 +67,8 @@ class BatchTable:
     def append(self, rows: DataFrame, batch: int) -> None:
         """Store ``rows`` as the given batch, unless that batch is finished already."""
         if not self.has(batch):
-            _write_version(rows.select(*self.columns), f"{self.location}/batch={batch}", self.partition_by, self.sort_by)
+            location = f"{self.location}/batch={batch}"
+            _write_version(rows.select(*self.columns), location, self.partition_by, self.sort_by)
 
     def read(self, batches: Iterable[int] | None = None) -> DataFrame:
         """The rows of the finished batches, each with its ``batch``. If ``batches`` are given, no other is listed."""
@@ -126,7 +127,7 @@ class KeyedTable:
         tiers = [*commit["tiers"], []]
         full = next(place for place, tier in enumerate(tiers) if len(tier) + 1 < self.compact_every)
         if full:
-            merged = self._newest([[*tiers[0], batch], *tiers[1:full]])
+            merged = latest_per_key(self._versions([[*tiers[0], batch], *tiers[1:full]]), self.keys, ["batch"])
             self._merged.append(merged if any(tiers[full:]) else merged.where(~F.col("deleted")), batch)
         tiers = [[]] * full + [[*tiers[full], batch], *tiers[full + 1 : -1]]
         self._commits.append(commit | {"batch": batch, "tiers": tiers})
@@ -150,18 +151,10 @@ class KeyedTable:
         them. It is read twice, so it should be cheap to compute.
         """
         commit = self._commit(last)
-
-        def wanted(versions: DataFrame) -> DataFrame:
-            if among is None or commit["batch"] is None:
-                return versions
-            first = self.keys[0]
-            ends = (end(first).cast("string") for end in (F.min, F.max))
-            size, parts, *bounds = among.agg(F.count("*"), F.collect_set(self._part(commit)), *ends).first()
-            in_range = F.col(first).between(*(F.lit(bound).cast(among.schema[first].dataType) for bound in bounds))
-            nearby = versions.where(F.col("part").isin(parts) & in_range)
-            return nearby.join(broadcast_if_small(among, size), among.columns, "left_semi")
-
-        return self._newest(commit["tiers"], wanted).where(~F.col("deleted")).select(*self.columns)
+        versions = self._versions(commit["tiers"])
+        if among is not None and commit["batch"] is not None:
+            versions = self._among(versions, among, self._part(commit))
+        return latest_per_key(versions, self.keys, ["batch"]).where(~F.col("deleted")).select(*self.columns)
 
     def changes(self, batch: int) -> DataFrame:
         """The rows that one batch wrote, each with a ``deleted`` flag."""
@@ -176,11 +169,18 @@ class KeyedTable:
         first = self.keys[0]
         return F.year(first) * 100 + F.month(first) if self._by_month else F.pmod(F.hash(first), commit["buckets"])
 
-    def _newest(self, tiers: list[list[int]], wanted: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        versions = self._changes.read(tiers[0])
-        if any(tiers[1:]):
-            versions = versions.unionByName(self._merged.read(chain(*tiers[1:])))
-        return latest_per_key(wanted(versions), self.keys, ["batch"])
+    def _versions(self, tiers: list[list[int]]) -> DataFrame:
+        unmerged = self._changes.read(tiers[0])
+        return unmerged.unionByName(self._merged.read(chain(*tiers[1:]))) if any(tiers[1:]) else unmerged
+
+    def _among(self, versions: DataFrame, keys: DataFrame, part: Column) -> DataFrame:
+        """The partitions and range of ``keys`` reach the scan as plain filters."""
+        first = self.keys[0]
+        ends = (end(first).cast("string") for end in (F.min, F.max))
+        size, parts, *bounds = keys.agg(F.count("*"), F.collect_set(part), *ends).first()
+        in_range = F.col(first).between(*(F.lit(bound).cast(keys.schema[first].dataType) for bound in bounds))
+        nearby = versions.where(F.col("part").isin(parts) & in_range)
+        return nearby.join(broadcast_if_small(keys, size), keys.columns, "left_semi")
 
 
 def _write_version(

@@ -49,7 +49,8 @@ class RoleInflow(LiveTable):
     def transform(self, stream):
         is_late = F.col("exported_at") - F.col("created_at") > F.expr("INTERVAL 24 HOURS")
         entries = stream.where(is_late | action_in(*ROLE_ACTIONS))
-        return with_role_and_user(entries.withColumn("late_entry", F.when(is_late, F.struct(*self.late_entries.columns))))
+        late_entry = F.when(is_late, F.struct(*self.late_entries.columns))
+        return with_role_and_user(entries.withColumn("late_entry", late_entry))
 
     def apply(self, rows, batch):
         keys = self._seen.keys

@@ -73,15 +73,16 @@ class ForwardAcceptance(LiveTable):
         at, within = F.col("created_at"), F.lit(self.within)
 
         def days_until(last: Column) -> DataFrame:
-            return rows.select(F.explode(F.sequence(F.to_date(at - within), last)).alias("date"), "object_id").distinct()
+            days = F.sequence(F.to_date(at - within), last)
+            return rows.select(F.explode(days).alias("date"), "object_id").distinct()
 
         self._entries.upsert(rows.distinct(), batch)
         in_reach = days_until(F.date_add("date", self.within.days + 1))
         nearby = checkpoint(self._entries.read(batch, among=in_reach))
         busy = find_hot_groups(nearby, ["object_id"], ["created_at"])
 
-        affected = nearby.where(action_in(*FORWARDS)).join(days_until(F.col("date")), ["date", "object_id"], "left_semi")
-        forwards = affected.select("entry_id", "object_id", at)
+        affected = nearby.join(days_until(F.col("date")), ["date", "object_id"], "left_semi")
+        forwards = affected.where(action_in(*FORWARDS)).select("entry_id", "object_id", at)
         acceptances = nearby.where(action_in(ACCEPTED)).select("object_id", at, "entry_id", "creator_id")
         acceptance = F.when(F.col("match.created_at") <= at + within, F.col("match"))
         matched = asof_join(forwards, acceptances, ["object_id"], "created_at", forward=True, hot=busy).rows
@@ -147,7 +148,8 @@ class IdleTickets(LiveTable):
             batch,
         )
         waiting = self.silences.changes(batch).where("resumed_at IS NULL AND NOT raised AND NOT is_closed")
-        self._pending.upsert(waiting.withColumn("due_day", F.to_date(F.col("idle_since") + F.lit(self.patience))), batch)
+        due_day = F.to_date(F.col("idle_since") + F.lit(self.patience))
+        self._pending.upsert(waiting.withColumn("due_day", due_day), batch)
 
     def read(self):
         """The raised alerts, and the pending ones that fall due by ``until``."""

@@ -87,7 +87,8 @@ def test_any_window_is_answered_from_landed_pages_by_each_ticket_s_newest_record
         return {"Id": name, "LastChangeDate": f"{changed}T00:00:00Z", "ClosedDate": "2024-01-01T00:00:00Z"}
 
     first = [closed("AT START", "2024-06-15"), closed("moved on", "2024-07-01"), {"Id": "open"}, {}]
-    landed = pages(1, None, first, [closed("MOVED ON", "2024-09-15")], "cut off")[1:] + pages(2, None, [{"Id": "other"}])
+    landed = pages(1, None, first, [closed("MOVED ON", "2024-09-15")], "cut off")[1:]
+    landed += pages(2, None, [{"Id": "other"}])
     write_page_files(frame(spark, landed, SCHEMAS["extract_pages"]), str(tmp_path / "in"))
     desk = make_desk(extract_runs=[run(1), run(2, query="other")])
     options = {"page_folder": str(tmp_path / "in"), "data_query_id": "q", "first_page": 1}
@@ -110,7 +111,8 @@ def test_rejected_elements_are_kept_as_json(spark, make_desk, tmp_path):
 def test_page_files_read_back_as_written_in_a_folder_with_an_unusual_name(spark, tmp_path):
     folder = str(tmp_path / "landed pages 100% é")
     write_page_files(frame(spark, pages(2**40, '["é 🙂"]\r\n', None), SCHEMAS["extract_pages"]), folder)
-    assert rows_of(read_page_files(frame(spark, [(2**40,), (7,)], "run_id bigint"), folder)) == [(2**40, 0, '["é 🙂"]\r\n\n'), (2**40, 1, "\n")]
+    runs = frame(spark, [(2**40,), (7,)], "run_id bigint")
+    assert rows_of(read_page_files(runs, folder)) == [(2**40, 0, '["é 🙂"]\r\n\n'), (2**40, 1, "\n")]
 
 
 def test_exported_pages_are_filled_in_order_and_end_with_an_empty_one(spark, make_desk, tmp_path, as_if_huge):

@@ -42,8 +42,8 @@ def test_only_one_whole_json_array_is_a_good_page(spark):
         **dict.fromkeys([" [ ] \n", "[1, null]"]),
         **dict.fromkeys([None, "", " \n"], "no_body"),
         **dict.fromkeys(["[1", "[1] x", "[1]]", "[1][2]", "[1],[2]", "[1,]", "['a']", "[NaN]", '["\t"]'], "bad_json"),
-        **dict.fromkeys(['[{"Id":"a"}]],"x":[1', '[1],"x":[1]', '[1],"value":[1]', "[1]}}", '[1]},"x":{"y":1'], "bad_json"),
-        **dict.fromkeys(["[01.5]", "[1.]", "[{1.5: 2.5}]"], "bad_json"),
+        **dict.fromkeys(['[{"Id":"a"}]],"x":[1', '[1],"x":[1]', '[1],"value":[1]'], "bad_json"),
+        **dict.fromkeys(["[1]}}", '[1]},"x":{"y":1', "[01.5]", "[1.]", "[{1.5: 2.5}]"], "bad_json"),
         **dict.fromkeys(["null", "5", '"[]"', '""', "{}", '{"a": []}'], "not_array"),
     }
     assert evaluate(spark, lambda body: F.when(element_count(body).isNull(), page_fault(body)), cases) == cases

@@ -179,7 +179,9 @@ def test_a_crowd_whose_members_all_have_two_larger_ones_is_not_paired_up(spark):
 
 
 def test_a_burst_at_one_instant_of_one_ticket_is_spread_over_slices(spark):
-    journal = spark.range(300_000).selectExpr("id AS entry_id", "'t' AS object_id", "TIMESTAMP_NTZ '2024-01-08' AS created_at")
+    journal = spark.range(300_000).selectExpr(
+        "id AS entry_id", "'t' AS object_id", "TIMESTAMP_NTZ '2024-01-08' AS created_at"
+    )
     sliced = Desk(spark, ticket_journal=journal).by_ticket(journal, "created_at", "entry_id").sliced
     sizes = [size for _, size in sliced.groupBy("_slice").count().collect()]
     assert sum(sizes) == 300_000 and max(sizes) < 100_000
@@ -187,7 +189,8 @@ def test_a_burst_at_one_instant_of_one_ticket_is_spread_over_slices(spark):
 
 def chain(spark, steps):
     states = frame(spark, [("a", 1.0), ("b", 2.0), ("c", 0.0)], "state string, hours double")
-    return expected_totals(states, frame(spark, steps, "state string, next_state string, probability double"), ["hours"])
+    transitions = frame(spark, steps, "state string, next_state string, probability double")
+    return expected_totals(states, transitions, ["hours"])
 
 
 def test_expected_totals_of_a_chain_with_a_loop(spark, as_if_huge):

@@ -236,4 +236,5 @@ def test_the_options_for_the_two_quirks_reach_the_reports(spark, make_desk):
     assert [rows_of(total, "escalation_rate", "mean_hours") for total in totals] == [[(0.0, 0.0)], [(0.4, 48.5)]]
     assert rows_of(jobs["kpi_rates"](spark, desk, ignore_null_defaults=True), "escalated")[-1] == (2,)
     assert rows_of(jobs["ticket_kpi_fact"](spark, desk, **both), "is_escalated", "net_turnaround_hours")[-1] == (1, 32)
-    assert ("first_level_resolution", 2) in rows_of(jobs["report_refresh"](spark, desk, **both), "dataset", "control_total")
+    manifest = jobs["report_refresh"](spark, desk, **both)
+    assert ("first_level_resolution", 2) in rows_of(manifest, "dataset", "control_total")
