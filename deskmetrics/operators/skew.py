@@ -104,6 +104,11 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     return HotGroups(slice_ranges, literal, len(cuts), len(order), has_large_ties)
 
 
+def one_partition_per_core(rows: DataFrame) -> DataFrame:
+    """For sketches that meet in one task: each core merges its share first, so more data brings no more of them."""
+    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *keys)
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from deskmetrics.functions.columns import all_once
 from deskmetrics.functions.times import minute_of_day, minutes_as_hours, month_of, to_local, week_number, whole_seconds
 from deskmetrics.operators.ranking import exact_percentiles
+from deskmetrics.operators.skew import one_partition_per_core
 from deskmetrics.periods import CALENDAR_END, CALENDAR_START, DEFAULT_AS_OF
 from deskmetrics.plans.business_time.profiles import LEVEL_KEYS, working_hours_by_level
 from deskmetrics.plans.tickets import in_look_back
@@ -125,7 +126,8 @@ def approx_turnaround_quantiles(
     tickets = with_turnaround(Desk.open(spark, source), as_of, ["ticket_id", "created_at"])
     quantiles = F.percentile_approx("net_turnaround_hours", [percent / 100 for percent in percents], accuracy=5_000)
     return (
-        tickets.withColumn("month", month_of("created_at"))
+        one_partition_per_core(tickets)
+        .withColumn("month", month_of("created_at"))
         .rollup("month")
         .agg(F.count("*").alias("tickets"), F.lit(list(percents)).alias("percent"), quantiles.alias("hours"))
         .select("month", "tickets", F.inline(F.arrays_zip("percent", "hours")))

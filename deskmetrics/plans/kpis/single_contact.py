@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmetrics.codes import CLOSED, PARTICIPANT_ACTIONS
+from deskmetrics.operators.joins import broadcast_if_small
+from deskmetrics.operators.ordered import ordered_groups
 from deskmetrics.periods import DEFAULT_AS_OF
 from deskmetrics.plans.history.entries import action_in, with_role_and_user
 from deskmetrics.plans.history.interactions import interactions_on
 from deskmetrics.plans.tickets import closed_flags, flagged_tickets, recent_typed_tickets
+from deskmetrics.session import checkpoint
 from deskmetrics.sources.desk import Desk, Source
 
 
@@ -33,7 +36,7 @@ def single_contact_resolution(spark: SparkSession, source: Source, as_of: dateti
     forwarded to them. Tickets without a known participant are left out.
     """
     desk = Desk.open(spark, source)
-    tickets = flagged_tickets(desk, as_of).join(_participation(desk), "object_id")
+    tickets = flagged_tickets(desk, as_of).join(_participation(desk["ticket_journal"]), "object_id")
     return tickets.select("ticket_id", "is_closed", single_contact_flag())
 
 
@@ -43,7 +46,7 @@ def reopened_tickets(spark: SparkSession, source: Source, as_of: datetime = DEFA
     The single-contact flag is shown alongside, because that KPI does not notice a reopening.
     """
     desk = Desk.open(spark, source)
-    reopened = (
+    reopened = checkpoint(
         desk["ticket_journal"]
         .where(action_in(CLOSED))
         .select("object_id", "created_at")
@@ -57,15 +60,17 @@ def reopened_tickets(spark: SparkSession, source: Source, as_of: datetime = DEFA
         .where(F.col("closings") > 1)
         .join(recent_typed_tickets(desk, as_of).select("object_id", "ticket_id"), "object_id")
     )
+    few = broadcast_if_small(reopened, reopened.count())
+    journals = ordered_groups(desk["ticket_journal"], ["object_id"], ["created_at"], desk.busy_tickets).join(few).rows
     rework = (
-        interactions_on(desk, reopened, as_of)
+        interactions_on(desk, few, as_of)
         .rows.where(F.col("created_at") > F.col("first_closed_at"))
         .groupBy("object_id")
         .agg(F.count("*").alias("interactions_after"))
     )
     return (
         reopened.join(rework, "object_id", "left")
-        .join(_participation(desk), "object_id", "left")
+        .join(_participation(journals), "object_id", "left")
         .join(closed_flags(desk), "object_id", "left")
         .fillna({"interactions_after": 0})
         .select(
@@ -74,6 +79,6 @@ def reopened_tickets(spark: SparkSession, source: Source, as_of: datetime = DEFA
     )
 
 
-def _participation(desk: Desk) -> DataFrame:
-    entries = with_role_and_user(desk["ticket_journal"].where(action_in(*PARTICIPANT_ACTIONS)))
+def _participation(journal: DataFrame) -> DataFrame:
+    entries = with_role_and_user(journal.where(action_in(*PARTICIPANT_ACTIONS)))
     return entries.groupBy("object_id").agg(sole_participant()).dropna()

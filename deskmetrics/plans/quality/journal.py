@@ -7,6 +7,7 @@ from deskmetrics.codes import ROLE_FRAGMENT, USER_FRAGMENT
 from deskmetrics.functions.columns import once
 from deskmetrics.functions.payloads import fragment_guid, fragment_texts
 from deskmetrics.operators.joins import broadcast_if_small
+from deskmetrics.operators.skew import one_partition_per_core
 from deskmetrics.plans.history.entries import action_in, fragment_number
 from deskmetrics.session import output_folder
 from deskmetrics.sources.desk import Desk, Source
@@ -76,7 +77,7 @@ def journal_heavy_hitters(spark: SparkSession, source: Source, min_share: float
     """
     journal = Desk.open(spark, source)["ticket_journal"]
     kinds = {"ticket": "object_id", "user": "creator_id"}
-    summary = journal.freqItems(list(kinds.values()), support=min_share / 2)
+    summary = one_partition_per_core(journal).freqItems(list(kinds.values()), support=min_share / 2)
     suspects = summary.toDF(*kinds).unpivot([], list(kinds), "kind", "ids").select("kind", F.explode("ids").alias("id"))
     return (
         journal.select(*kinds.values())
