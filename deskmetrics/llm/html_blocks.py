@@ -39,6 +39,8 @@ _FURNITURE_NAMES = frozenset(
     complementary consent contentinfo cookie cookies dialog footer masthead menu menubar modal nav navbar navigation
     newsletter notice pagination popup promo related replies share sidebar social sponsor sponsored subscribe""".split()
 )
+# Classes that describe a layout or a topic, such as has-sidebar or tag-social, and say nothing about their element.
+_DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:\w+-)?(?:has|with|without|no|tag|category)[-_]\S*")
 
 
 class Block(NamedTuple):
@@ -103,23 +105,36 @@ class Page:
             return
         parent, names = self._stack[-1], _names(attributes)
         is_main = tag in ("article", "main") or "role=main" in names
-        element = _Element(tag, parent.path, len(self.blocks), parent.furniture, parent.in_article or is_main)
-        element.in_link = parent.in_link or tag == "a"
+        element = _Element(
+            tag,
+            parent.path,
+            start=len(self.blocks),
+            furniture=self._is_furniture(tag, names),
+            in_article=parent.in_article or is_main,
+            in_link=parent.in_link or tag == "a",
+        )
         if tag in _BLOCKS:
             element.path = xxhash.xxh3_64_intdigest(tag.encode(), parent.path)
         else:
             element.children = parent.children
-        if tag in _FURNITURE_TAGS and not (tag == "header" and parent.in_article):
-            element.furniture = True
-        elif tag not in ("html", "body", "main") and ("hidden" in names or names & _FURNITURE_NAMES):
-            element.furniture = True
         self._stack.append(element)
         self._open[tag] = self._open.get(tag, 0) + 1
 
+    def _is_furniture(self, tag: str, names: set[str]) -> bool:
+        """Furniture passes down to all it holds, except to the main content of a page that is wrapped in it."""
+        parent = self._stack[-1]
+        if tag in ("html", "body", "main") or "role=main" in names:
+            return False
+        if "hidden" in names or names & _FURNITURE_NAMES:
+            return True
+        if tag in _FURNITURE_TAGS and not (tag == "header" and parent.in_article):
+            return True
+        return parent.furniture and not (tag == "article" and self._open.get("form") and not self.blocks)
+
     def _end(self, tag: str) -> None:
         if tag in _BLOCKS:
             self._end_block()
-        if self._open.get(tag) and (tag in _BLOCKS or self._stack[-1].tag not in _BLOCKS):
+        if self._open.get(tag) and (tag in _BLOCKS or tag in _FURNITURE_TAGS or self._stack[-1].tag not in _BLOCKS):
             while self._pop() != tag:
                 pass
 
@@ -155,7 +170,7 @@ def _names(attributes: str) -> set[str]:
     for name, quoted in _ATTRIBUTE.findall(attributes.lower()):
         value = quoted.strip("\"'")
         if name in ("class", "id", "role"):
-            names |= set(re.findall("[a-z]+", value)) - {"hidden"} | {f"{name}={value}"}
+            names |= set(re.findall("[a-z]+", _DESCRIPTIVE_CLASS.sub("", value))) - {"hidden"} | {f"{name}={value}"}
         elif name == "hidden" or name == "style" and "display:none" in value.replace(" ", ""):
             names.add("hidden")
     return names

@@ -27,10 +27,12 @@ def texts(spark, rows):
         ('<title>t</title><script>"</p>"</script><style>p{}</style><!-- <p>x --><p title="a>b">y', ["y"]),
         ("<nav><p>x</nav><div class='top Cookie-note'><div>x</div>x</div><p hidden>x<p class=read>y", ["y"]),
         ("<header>x</header><article><header>y</header><form>x</form><svg/>z</article>", ["y", "z"]),
+        ("<div class=page-with-sidebar><article class='post tag-ads'>y</article><button><p>x</button>z", ["y", "z"]),
+        ("<form>x<article>y</article><div id=comments><article>x</article></div></form><nav><main>z", ["y", "z"]),
         ("</div></b>a<div><i>b</div>c<a href='", ["a", "b", "c"]),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000 + "<!--" * 20_000, ["deep"]),
     ],
-    ids=["blocks", "references", "invisible", "furniture", "headers", "broken", "deep"],
+    ids=["blocks", "references", "invisible", "furniture", "headers", "topics", "wrapped", "broken", "deep"],
 )
 def test_blocks(html, blocks):
     assert [block.text for block in Page(html).blocks] == blocks
