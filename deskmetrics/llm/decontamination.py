@@ -70,7 +70,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float, min_match
     if min_match < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_match must be positive, and min_coverage above 0 and at most 1.")
     items = materialize(_items(benchmark, min_match))
-    n_words = items.agg(F.sum(F.size("item_words"))).first()[0] or 0
+    n_words = items.agg(F.sum(F.size("item_words") + 1)).first()[0] or 0
     excerpts = materialize(_excerpts(docs, _seed_bitmap(items, n_words), min_match).dropDuplicates(["doc"]))
 
     seeds = excerpts.select("doc", F.explode(F.array_distinct("seeds")).alias("seed"))
