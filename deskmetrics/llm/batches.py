@@ -1,7 +1,7 @@
 """Running NumPy code over the Arrow batches of a DataFrame, a bounded amount of text at a time."""
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,14 +13,22 @@ from pyspark.sql.types import StructType
 
 SLICE_BYTES = 1 << 20
 
+# Columns by name, or a list of rows.
+Result = dict | list[dict]
 
-def map_batches(rows: DataFrame, function: Callable[[pa.RecordBatch], dict | list[dict]], schema: str) -> DataFrame:
-    """Apply ``function`` to slices of ``rows``. It returns columns by name, or a list of rows."""
+
+def map_batches(rows: DataFrame, function: Callable[[pa.RecordBatch], Result], schema: str) -> DataFrame:
+    """Apply ``function`` to slices of ``rows``."""
+    return flat_map_batches(rows, lambda batch: [function(batch)], schema)
+
+
+def flat_map_batches(rows: DataFrame, function: Callable[[pa.RecordBatch], Iterable[Result]], schema: str) -> DataFrame:
+    """Like :func:`map_batches`, for a function that hands over a large result in several pieces."""
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for result in map(function, slices(batches)):
+        for result in chain.from_iterable(map(function, slices(batches))):
             build = pa.RecordBatch.from_pydict if isinstance(result, dict) else pa.RecordBatch.from_pylist
             yield build(result, arrow_schema)
 

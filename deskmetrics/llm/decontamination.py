@@ -31,6 +31,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float = 0.5,
 
     Documents and items that are null, empty or shorter than ``min_match`` words match nothing; long ones are read
     whole. Repeated rows count once, null ids are reported as null, and an empty table gives an empty result.
+    Other columns are ignored.
     """
     leaks = _leaks(docs, benchmark, min_coverage, min_match)
     return leaks.select(F.col("doc.id").alias("doc_id"), "item_id", "coverage", "tiles")
@@ -40,6 +41,7 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame, min_coverage: float = 0.5,
     """Every row of ``docs`` with ``contaminated`` and ``n_items``, the number that :func:`find_leaks` finds in it.
 
     ``item_id`` and ``coverage`` are those of the best covered item, the smallest among ties; without one, null and 0.
+    Other columns pass through, except those named like a result.
     """
     worst = F.min(F.struct(-F.col("coverage"), "item_id"))["item_id"]
     found = (

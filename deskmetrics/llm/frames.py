@@ -16,7 +16,8 @@ def identity() -> Column:
 
 
 def text_or_empty(column: str = "text") -> Column:
-    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+    """The text with null as empty, and with bytes that are no UTF-8 as replacement characters."""
+    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
 def texts_of(docs: DataFrame) -> DataFrame:

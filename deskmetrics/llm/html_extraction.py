@@ -38,7 +38,7 @@ def extract_main_text(
 
     Null, empty and text-free pages give an empty text; broken and long ones are read to their end. A page whose
     url is null or has no host has no template. Repeated rows and copies of a page count once, and all come back.
-    An empty table gives an empty result.
+    An empty table gives an empty result. Other columns pass through, except those named like a result.
     """
     host, template, result = (unused_name(pages, name) for name in ("host", "template", "result"))
     hosted = pages.withColumn(host, _host())

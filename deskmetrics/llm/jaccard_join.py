@@ -12,6 +12,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
@@ -24,8 +25,8 @@ from deskmetrics.llm.token_groups import GROUP_TYPE, Group, links_between, links
 from deskmetrics.operators.graphs import connected_components
 from deskmetrics.session import materialize
 
-# Beyond its first member, a group holds at most this many tokens.
-_GROUP_TOKENS = 1 << 18
+# Beyond its first member, a group holds at most this many bytes of text.
+_GROUP_BYTES = 1 << 21
 # About how many groups of one frequent token are paired in one task.
 _TILE_GROUPS = 64
 
@@ -41,6 +42,7 @@ def link_similar(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
 
     A text that is null or has no words has an empty set and no links; long ones are read whole. Repeated rows are
     one document. A null id is a component's id only if it has no other. An empty table gives an empty result.
+    Other columns pass through, except those named like a result.
     """
 
     def columns(found: Column) -> dict[str, Column]:
@@ -113,12 +115,13 @@ def _profiles(texts: DataFrame, width: int, threshold: Fraction, levels: Broadca
             "doc": batch["doc"],
             "set": [xxhash.xxh3_128_hexdigest(tokens.tobytes()) for tokens in sets],
             "size": list(map(len, sets)),
+            "n_bytes": pc.binary_length(batch["text"]),
             "prefix": prefixes,
             "needed": [len(prefix) - most for prefix, most in zip(prefixes, lacking)],
             "family": [_family(tokens) if len(tokens) else None for tokens in sets],
         }
 
-    schema = f"doc {DOC_TYPE}, set string, size bigint, prefix array<bigint>, needed int, family bigint"
+    schema = f"doc {DOC_TYPE}, set string, size bigint, n_bytes int, prefix array<bigint>, needed int, family bigint"
     return map_batches(texts, profile, schema)
 
 
@@ -132,15 +135,15 @@ def _in_groups(profiles: DataFrame, group_size: int) -> DataFrame:
     A family is first split by how frequent its token is, so that no window sees more than a few groups of it.
     """
     filled = profiles.where(F.col("size") > 0)
-    holders = filled.select("set", "doc").distinct()
-    copies = holders.groupBy("set").agg(_first("doc").alias("doc"), F.count("*").alias("copies"))
-    sets = filled.drop("doc").dropDuplicates(["set"]).join(copies, "set")
+    holders = filled.select("set", "doc", "n_bytes").distinct().groupBy("set")
+    copies = holders.agg(_first("doc").alias("doc"), F.count("*").alias("copies"), F.max("n_bytes").alias("n_bytes"))
+    sets = filled.drop("doc", "n_bytes").dropDuplicates(["set"]).join(copies, "set")
     parts = F.ceil(F.pow(2, level_of("family")) / group_size)
     so_far = Window.partitionBy("family", "part").orderBy("size", "set").rowsBetween(Window.unboundedPreceding, 0)
-    load = F.sum(F.greatest("size", F.lit(-(-_GROUP_TOKENS // group_size)))).over(so_far)
+    load = F.sum(F.greatest("n_bytes", F.lit(-(-_GROUP_BYTES // group_size)))).over(so_far)
     return (
         sets.withColumn("part", F.pmod(F.xxhash64("set"), parts))
-        .withColumn("group", F.xxhash64("family", "part", F.ceil(load / _GROUP_TOKENS)))
+        .withColumn("group", F.xxhash64("family", "part", F.ceil(load / _GROUP_BYTES)))
         .drop("family", "part")
     )
 

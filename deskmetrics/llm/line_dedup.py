@@ -18,6 +18,7 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 3, min_chars: int
 
     A null or empty text is one empty line and comes back empty. Texts of any length are read whole. Repeated
     rows count as one document and all come back. An empty table gives an empty result.
+    Other columns pass through, except those named like a result.
     """
     dropped, lines = unused_name(docs, "dropped"), unused_name(docs, "lines")
     positions = _positions_to_drop(docs, min_documents, min_chars)

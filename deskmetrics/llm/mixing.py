@@ -43,7 +43,7 @@ def plan_mix(docs: DataFrame, weights: Weights, **options) -> DataFrame:
 
     A source's taken words miss its target by at most half of one document. Null is a source like any other. Null
     and empty texts have size 0 and no copies; long ones are counted whole. Repeated rows each add their size and
-    share one decision, as if they were one document. An empty table gives an empty result.
+    share one decision, as if they were one document. An empty table gives an empty result. Other columns are ignored.
     """
     return _plan(docs, weights, **options).select(
         F.col("doc.id").alias("doc_id"),

@@ -9,6 +9,7 @@ Suffixes are bucketed by their first words and sorted. Comparing neighbours show
 and extending those matches to the left shows which windows are equal. Words are compared by 32-bit codes.
 """
 
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskmetrics.llm.batches import map_batches, offsets_of, ranges, run_starts, struct_function
+from deskmetrics.llm.batches import flat_map_batches, map_batches, offsets_of, ranges, run_starts, struct_function
 from deskmetrics.llm.frames import DOC_TYPE, annotate, salt, text_or_empty, texts_of, unused_name
 from deskmetrics.llm.words import KarpRabin, mix, running_hashes, spaced_words
 from deskmetrics.session import materialize
@@ -30,6 +31,7 @@ _RESULTS = {
     "removed_spans": _SPANS,
 }
 _CODE_BYTES = 4
+_SUFFIXES_AT_ONCE = 16_384
 
 
 def drop_repeated_passages(
@@ -45,7 +47,7 @@ def drop_repeated_passages(
     ``anchor_words`` and ``part_size``, above which a bucket of suffixes is spread over tasks, change only the cost.
 
     Null and empty texts come back empty, and long ones are read whole. Repeated rows are one document and all
-    come back alike. An empty table gives an empty result.
+    come back alike. An empty table gives an empty result. Other columns pass through, except those named like a result.
     """
     if not 0 < anchor_words <= min_words:
         raise ValueError("anchor_words must lie between 1 and min_words.")
@@ -106,20 +108,22 @@ def _shared_anchors(anchors: DataFrame, part_size: int) -> DataFrame:
 def _suffixes(anchored: DataFrame, min_words: int) -> DataFrame:
     """One row per anchor, with the codes of as many words to its ``left`` and ``right`` as its windows reach."""
 
-    def extract(batch: pa.RecordBatch) -> dict:
+    def extract(batch: pa.RecordBatch) -> Iterator[dict]:
         words = spaced_words(batch["text"])
         codes = np.maximum(words.hashes.astype(np.uint32), 1)
-        rows, anchors = batch["anchors"].value_parent_indices().to_numpy(), batch["anchors"].flatten()
-        place = words.offsets[rows] + anchors.field("position").to_numpy()
-        nearest, farthest = (anchors.field(name).to_numpy() for name in ("nearest", "farthest"))
-        return {
-            "doc": batch["doc"].take(rows),
-            "left": _packed(codes[ranges(place - farthest, farthest)], farthest),
-            "right": _packed(codes[ranges(place, min_words - nearest)], min_words - nearest),
-        } | {name: anchors.field(name) for name in ("bucket", "bucket_size", "part", "position")}
+        all_rows, all_anchors = batch["anchors"].value_parent_indices().to_numpy(), batch["anchors"].flatten()
+        for start in range(0, len(all_rows), _SUFFIXES_AT_ONCE):
+            rows, anchors = all_rows[start:][:_SUFFIXES_AT_ONCE], all_anchors[start:][:_SUFFIXES_AT_ONCE]
+            place = words.offsets[rows] + anchors.field("position").to_numpy()
+            nearest, farthest = (anchors.field(name).to_numpy() for name in ("nearest", "farthest"))
+            yield {
+                "doc": batch["doc"].take(rows),
+                "left": _packed(codes[ranges(place - farthest, farthest)], farthest),
+                "right": _packed(codes[ranges(place, min_words - nearest)], min_words - nearest),
+            } | {name: anchors.field(name) for name in ("bucket", "bucket_size", "part", "position")}
 
     schema = f"doc {DOC_TYPE}, bucket bigint, bucket_size bigint, part int, position int, left binary, right binary"
-    return map_batches(anchored, extract, schema)
+    return flat_map_batches(anchored, extract, schema)
 
 
 def _matches(in_order: DataFrame, min_words: int) -> DataFrame:

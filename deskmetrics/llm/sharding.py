@@ -26,7 +26,7 @@ def assign_shards(
     keep it when the shards change, so that rows stay where they are.
 
     Every row is placed, whatever its text. Rows with equal keys, null keys included, share a shard. An empty
-    table gives an empty result.
+    table gives an empty result. Other columns pass through, except those named like a result.
     """
     table = lookup_table(rows.sparkSession, shards, slots)
     slotted = rows.withColumn("slot", F.pmod(F.xxhash64(*keys), F.lit(slots)).cast("int")).drop("shard")

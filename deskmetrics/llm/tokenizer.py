@@ -9,8 +9,9 @@ from pathlib import Path
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 
-# How byte-level BPE vocabularies in the .tiktoken format split a text before merging.
-_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level BPE vocabularies in the .tiktoken format split a text before merging. Long runs of white space
+# are taken in steps of 256, which matches the same and keeps them from overflowing the matcher's stack.
+_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?:\s{256})*\s+(?!\S)|\s+"""
 
 
 @dataclass(frozen=True)

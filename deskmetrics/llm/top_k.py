@@ -43,7 +43,7 @@ def top_inner_products(
     A row takes no part if its id or vector is null, a component is null or not finite, or its squared length does
     not fit the score's type. Short and empty vectors are padded with zeros. Every row of ``vectors`` is a
     candidate, so a repeated one may be found repeatedly; repeated queries count once, and different ones with one
-    id share one ranking. An empty table gives an empty result.
+    id share one ranking. An empty table gives an empty result, and other columns are ignored.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")

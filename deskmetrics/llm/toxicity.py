@@ -58,7 +58,7 @@ def score_toxicity(
     ``end`` in code points and its ``score``. Nothing is shuffled.
 
     Null, empty and wordless texts score 0, and long ones are scored in every sentence. Equal texts score alike. An
-    empty table gives an empty result.
+    empty table gives an empty result. Other columns pass through, except those named like a result.
     """
 
     def score(batch: pa.RecordBatch) -> dict:

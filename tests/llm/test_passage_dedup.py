@@ -68,5 +68,10 @@ def test_odd_rows_and_clashing_columns(spark):
     assert_clashing_columns_kept(result)
 
 
+def test_one_word_over_and_over_and_bytes_that_are_no_text(spark):
+    docs = spark.sql("SELECT 1 AS doc_id, concat(string(X'FF'), repeat(' a', 50000)) AS text")
+    assert rows_of(drop_repeated_passages(docs), "text", "n_removed_words") == [("\ufffd a ", 49_999)]
+
+
 def test_an_empty_table(spark):
     assert drop_repeated_passages(documents(spark, [])).collect() == []

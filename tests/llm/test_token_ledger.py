@@ -27,11 +27,15 @@ def counts(ledger, batch=None):
 
 
 def test_the_two_formats_of_one_vocabulary_agree_and_read_special_tokens_as_text():
-    text = f"It's <|endoftext|>\n\n  {prose(1, 200)} 🙂 "
+    text = f"It's <|endoftext|>\n\n  {prose(1, 200)} 🙂 " + "x".join("\n" * size for size in range(254, 260))
     ids = Tokenizer.load().encoder()(text)
     assert ids == load("byte_bpe_50k.json").encoder()(text) and 50256 not in ids
 
 
+def test_millions_of_spaces_are_counted():
+    assert len(Tokenizer.load().encoder()(" " * 2_000_000 + "x")) == 2_000_000
+
+
 def test_totals_equal_a_recount_after_every_batch(spark, tmp_path):
     tokenizers, draw, corpus = [Tokenizer.load(), load("piece_bpe_32k.model")], random.Random(1), {}
     encoders = {tokenizer.version: tokenizer.encoder() for tokenizer in tokenizers}
