@@ -1,8 +1,9 @@
 """From raw documents to a sharded training mix: ``run(spark, folder)``.
 
 The folder holds ``documents``, ``labels`` and ``benchmark`` as Parquet. Each stage takes all that the one before it
-kept, and all but the last return the columns of the documents. The operators' docstrings say what happens to null,
-empty and repeated rows.
+kept, and all but the last return the columns of the documents. In every stage, texts of any length are read
+whole, a null id, language or source is a value like any other, extra columns pass through, and an empty table stays
+empty. Repeated rows share their fate, except that the near-duplicate stage keeps only one of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group linked by 5-word shingles at 0.8, and one of each repeated row."""
+    """Keep the smallest id of each group linked by 5-word shingles at 0.8. Rows without words are in no group."""
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
@@ -37,7 +38,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add every row's ``slot`` and ``shard``. The copies of a document share them."""
+    """Add every row's ``slot`` and ``shard``, in place of any columns so named. The copies of a document share them."""
     return assign_shards(docs, SHARDS)
 
 
