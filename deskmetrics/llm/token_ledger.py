@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskmetrics.functions.columns import differs
 from deskmetrics.llm.frames import text_or_empty
 from deskmetrics.llm.tokenizer import Tokenizer
 from deskmetrics.session import materialize
@@ -22,19 +23,18 @@ _TOTALS = "source string, lang string, tokenizer string, n_documents bigint, n_t
 
 
 class TokenLedger:
-    """Three tables below ``folder``: each batch's changes, each document's counts, and the totals after each batch.
+    """Two tables below ``folder``: each document's ``new`` counts with the ``old`` ones they replaced, and the totals.
 
-    A batch is committed once its changes are stored; the other two tables follow from those. So a repeated batch
-    does nothing, and one that was cut short is either done again or completed. A ledger has one writer at a time.
+    A batch is committed, in one step, with its documents; its totals follow from those and the totals before. So a
+    repeated batch does nothing, and one that was cut short counts wholly or not at all. There is one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, folder: str, tokenizers: Sequence[Tokenizer]):
         self._tokenizers = {tokenizer.version: tokenizer for tokenizer in tokenizers}
         if not self._tokenizers:
             raise ValueError("A ledger needs at least one tokenizer.")
-        keys = "doc_id bigint, tokenizer string"
-        self._changes = BatchTable(spark, f"{folder}/token_changes", f"{keys}, old {_ENTRY}, new {_ENTRY}")
-        self._counts = KeyedTable(spark, f"{folder}/document_tokens", f"{keys}, entry {_ENTRY}", _KEYS)
+        schema = f"doc_id bigint, tokenizer string, old {_ENTRY}, new {_ENTRY}"
+        self._counts = KeyedTable(spark, f"{folder}/document_tokens", schema, _KEYS)
         self._totals = BatchTable(spark, f"{folder}/token_totals", _TOTALS)
 
     def commit(self, batch: int, upserts: DataFrame | None = None, deletes: DataFrame | None = None) -> None:
@@ -48,32 +48,36 @@ class TokenLedger:
         Null and empty texts count as documents with no tokens, and long ones are counted whole. A null source or
         language is a group of its own. Other columns are ignored, and an empty batch leaves the totals as they are.
         """
-        committed = self._changes.batches()
-        if committed:
-            self._complete(committed[-1])
-        if batch in committed:
-            return
-        if committed and batch < committed[-1]:
-            raise ValueError(f"Batch {batch} comes after batch {committed[-1]}; batch numbers must rise.")
-        self._changes.append(self._differences(upserts, deletes), batch)
-        self._complete(batch)
+        last = self._counts.last_batch()
+        if last is not None:
+            self._totals.append(self.totals(), last)
+            if self._counts.has(batch):
+                return
+            if batch < last:
+                raise ValueError(f"Batch {batch} comes after batch {last}; batch numbers must rise.")
+        self._counts.upsert(self._differences(upserts, deletes), batch, deleted=F.isnull("new") | F.isnull("doc_id"))
+        self._totals.append(self.totals(), batch)
 
     def totals(self, batch: int | None = None) -> DataFrame:
         """Per ``source``, ``lang`` and ``tokenizer``: documents, tokens and bytes, now or after ``batch``."""
-        done = [number for number in self._totals.batches() if batch is None or number <= batch]
-        return self._totals.read(done[-1:]).drop("batch")
+        last = self._counts.last_batch(batch)
+        if last is None or self._totals.has(last):
+            return self._totals.read([] if last is None else [last]).drop("batch")
+        signed = F.array_compact(F.array(_signed("old", -1), _signed("new", 1)))
+        deltas = self._counts.changes(last).select("tokenizer", F.inline(signed))
+        sums = (F.sum(name).alias(name) for name in ("n_documents", "n_tokens", "n_bytes"))
+        return self.totals(last - 1).unionByName(deltas).groupBy(*_GROUPS).agg(*sums).where(F.col("n_documents") > 0)
 
     def _differences(self, upserts: DataFrame | None, deletes: DataFrame | None) -> DataFrame:
         """The ``old`` and ``new`` entry of every document and tokenizer for which the batch changes something."""
-        nothing = self._counts.read().limit(0)
+        nothing = self._counts.read().drop("old").limit(0)
         counted = nothing if upserts is None else materialize(self._count(upserts))
         deleted = (nothing if deletes is None else deletes).select(F.col("doc_id").cast("long")).dropna().distinct()
-        named, nameless = counted.where(F.col("doc_id").isNotNull()), counted.where(F.col("doc_id").isNull())
-        new = named.groupBy(*_KEYS).agg(F.max("entry").alias("new")).join(deleted, "doc_id", "left_anti")
-        touched = named.select("doc_id").union(deleted).distinct()
-        old = self._counts.read(among=touched).withColumnRenamed("entry", "old")
-        changed = old.join(new, _KEYS, "full").where(~F.col("old").eqNullSafe(F.col("new")))
-        return changed.unionByName(nameless.withColumnRenamed("entry", "new"), allowMissingColumns=True)
+        named, nameless = counted.where(F.isnotnull("doc_id")), counted.where(F.isnull("doc_id"))
+        new = named.groupBy(*_KEYS).agg(F.max("new").alias("new")).join(deleted, "doc_id", "left_anti")
+        stored = self._counts.read(among=named.select("doc_id").union(deleted).distinct())
+        compared = stored.select(*_KEYS, F.col("new").alias("old")).join(new, _KEYS, "full")
+        return compared.where(differs("old", "new")).unionByName(nameless, allowMissingColumns=True)
 
     def _count(self, docs: DataFrame) -> DataFrame:
         tokenizers = list(self._tokenizers.values())
@@ -90,21 +94,9 @@ class TokenLedger:
         counted = docs.select(*described, F.octet_length(text).alias("size"), count(text).alias("counts"))
         by_version = F.map_from_arrays(F.lit(list(self._tokenizers)), "counts")
         return counted.select("*", F.explode(by_version).alias("tokenizer", "n_tokens")).select(
-            "doc_id", "tokenizer", F.struct("n_tokens", "size", "source", "lang").cast(_ENTRY).alias("entry")
+            "doc_id", "tokenizer", F.struct("n_tokens", "size", "source", "lang").cast(_ENTRY).alias("new")
         )
 
-    def _complete(self, batch: int) -> None:
-        """Carry a batch's stored changes over to the documents and the totals, unless that is done."""
-        if self._totals.has(batch):
-            return
-        changes = self._changes.read([batch])
-        named = changes.where(F.col("doc_id").isNotNull()).withColumnRenamed("new", "entry")
-        self._counts.upsert(named, batch, deleted=F.col("entry").isNull())
-        deltas = changes.select("tokenizer", F.inline(F.array_compact(F.array(_signed("old", -1), _signed("new", 1)))))
-        sums = (F.sum(name).alias(name) for name in ("n_documents", "n_tokens", "n_bytes"))
-        totals = self.totals().unionByName(deltas).groupBy(*_GROUPS).agg(*sums)
-        self._totals.append(totals.where(F.col("n_documents") > 0), batch)
-
 
 def _signed(name: str, sign: int) -> Column:
     """What adding or retracting an entry does to its group's totals."""

@@ -53,13 +53,18 @@ def test_totals_equal_a_recount_after_every_batch(spark, tmp_path):
         assert rows_of(ledger.totals()) == sorted((*group, *sums) for group, sums in expected.items())
 
 
-def test_a_stopped_batch_is_completed_and_a_repeated_one_does_nothing(spark, ledger, tmp_path, monkeypatch):
+def test_a_stopped_batch_is_all_or_nothing_and_a_repeated_one_does_nothing(spark, ledger, tmp_path, monkeypatch):
     ledger.commit(1, documents(spark, [(1, "one two", "en", "a")]))
     moved = documents(spark, [(1, "one two three", "en", "b")])
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(KeyedTable, "upsert", stop)
         ledger.commit(3, moved)
     assert counts(ledger) == [("a", "en", 1, 2)]
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        upsert = KeyedTable.upsert
+        patch.setattr(KeyedTable, "upsert", lambda *arguments, **options: stop(upsert(*arguments, **options)))
+        ledger.commit(3, moved)
+    assert counts(ledger) == [("b", "en", 1, 3)]
     ledger.commit(3, moved)
     files = files_in(tmp_path)
     ledger.commit(3, deletes=moved)
