@@ -38,18 +38,16 @@ class DecodedJournal:
         schema = """entry_id bigint, object_id string, created_at timestamp_ntz, creator_id string, action_code int,
             role_id string, user_id string, month date"""
         self.table = BatchTable(spark, f"{folder}/decoded_journal", schema, partition_by=["month"])
+        schema = "created_at timestamp_ntz, entry_id bigint"
+        self._seen = KeyedTable(spark, f"{folder}/decoded_entries", schema, ["created_at", "entry_id"])
 
     def apply(self, delivery: DataFrame, number: int) -> None:
-        """Add the entries not stored yet. Copies share their month, so only the delivery's months are searched."""
+        """Add the entries not stored yet. Copies share their time, so only the delivery's months are searched."""
         if self.table.has(number):
             return
-        delivery = delivery.withColumn("month", month_of("created_at"))
-        entries = with_role_and_user(delivery).select(*self.table.columns).distinct()
-        if self.table.batches():
-            months = [row["month"] for row in delivery.select("month").distinct().collect()]
-            stored = self.table.read().where(F.col("month").isin(months))
-            entries = entries.join(stored, "entry_id", "left_anti")
-        self.table.append(entries, number)
+        self._seen.upsert_changed(delivery.select(*self._seen.keys).distinct(), number)
+        entries = with_role_and_user(delivery.withColumn("month", month_of("created_at"))).select(*self.table.columns)
+        self.table.append(entries.distinct().join(self._seen.changes(number), self._seen.keys, "left_semi"), number)
 
     def read(self) -> DataFrame:
         """All entries, each with the ``delivery`` that first brought it."""

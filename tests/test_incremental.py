@@ -83,7 +83,8 @@ def test_a_late_entry_is_stored_in_its_own_month_and_a_repeated_one_not_at_all(s
     for number, entries in [(1, [january]), (2, [january, late, late]), (2, [late]), (3, [late])]:
         journal.apply(delivery(spark, *entries), number)
     assert rows_of(journal.read(), "delivery", "role_id") == [(1, None), (2, FIRST)]
-    assert {path.parent.name for path in files_in(tmp_path)} == {"month=2024-01-01", "month=2023-05-01"}
+    stored = files_in(tmp_path / "decoded_journal")
+    assert {path.parent.name for path in stored} == {"month=2024-01-01", "month=2023-05-01"}
 
 
 def test_a_delivery_writes_flags_only_for_the_tickets_it_touches(spark, make_desk, tmp_path):
