@@ -134,7 +134,8 @@ class IdleTickets(LiveTable):
     def apply(self, rows, batch):
         latest = self._clock.read([batch - 1]).select("latest").union(rows.select("idle_since"))
         self._clock.append(latest.agg(F.max("latest").alias("latest")), batch)
-        clock = self._time_after(batch) or datetime.min
+        if (clock := self._time_after(batch)) is None:
+            return
         days = F.sequence(F.lit((self._time_after(batch - 1) or clock).date()), F.lit(clock.date()))
         due = self._pending.read(batch - 1, among=self.spark.range(1).select(F.explode(days).alias("due_day")))
 
