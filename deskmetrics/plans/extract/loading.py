@@ -8,9 +8,12 @@ Every loader takes the same options. ``page_folder`` holds pages that have lande
 
 import logging
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,8 +51,8 @@ def ticket_activities(
     """
     desk, folder = Desk.open(spark, source), output_folder(spark, output)
     runs = _chosen_runs(desk, data_query_id, range_start, range_end)
-    extract = open_pages(desk, folder, runs, page_folder, on_error, first_page)
-    return replace_table(snapshot_rows(extract.kept_pages()), folder, "ticket_activities").drop("other_fields")
+    with open_pages(desk, folder, runs, page_folder, on_error, first_page) as extract:
+        return replace_table(snapshot_rows(extract.kept_pages()), folder, "ticket_activities").drop("other_fields")
 
 
 def load_extract(
@@ -71,11 +74,11 @@ def load_extract(
     """
     desk, folder = Desk.open(spark, source), output_folder(spark, output)
     runs = _chosen_runs(desk, data_query_id, range_start, range_end)
-    extract = open_pages(desk, folder, runs, page_folder, on_error, first_page)
-    replace_table(extract.metrics(), folder, "load_metrics")
+    with open_pages(desk, folder, runs, page_folder, on_error, first_page) as extract:
+        replace_table(extract.metrics(), folder, "load_metrics")
+        elements = page_elements(extract.kept_pages())
+        run_fields = replace_table(first_occurrences(elements), folder, "extract_fields")
 
-    elements = page_elements(extract.kept_pages())
-    run_fields = replace_table(first_occurrences(elements), folder, "extract_fields")
     in_order = run_fields.groupBy("field").agg(F.min(F.struct("run_id", "first")).alias("first")).orderBy("first")
     columns = _column_names(row["field"] for row in in_order.select("field").collect())
 
@@ -100,11 +103,10 @@ def load_query_window(
     never stands in. ``<output>/query_window`` has all typed fields, and the main ones are returned.
     """
     desk, folder = Desk.open(spark, source), output_folder(spark, output)
-    extract = open_pages(desk, folder, _chosen_runs(desk, data_query_id), page_folder, on_error, first_page)
+    with open_pages(desk, folder, _chosen_runs(desk, data_query_id), page_folder, on_error, first_page) as extract:
+        elements = page_elements(extract.kept_pages())
     refreshed = with_utc_zone("refreshed_at").alias("refresh_timestamp_utc")
-    records = page_elements(extract.kept_pages()).select(
-        "data_query_id", *ELEMENT, *map(typed_column, COLUMN_FIELDS), refreshed
-    )
+    records = elements.select("data_query_id", *ELEMENT, *map(typed_column, COLUMN_FIELDS), refreshed)
     identified = records.dropna(subset="id").withColumn("id", F.lower("id"))
     latest = latest_per_key(identified, ["data_query_id", "id"], RECENCY)
     changed, since, until = F.col("last_change_date"), with_utc_zone(instant(start)), with_utc_zone(instant(end))
@@ -113,6 +115,7 @@ def load_query_window(
     return replace_table(answer, folder, "query_window").select("data_query_id", "id", "run_id", *shown)
 
 
+@contextmanager
 def open_pages(
     desk: Desk,
     folder: str,
@@ -120,16 +123,23 @@ def open_pages(
     page_folder: str | None = None,
     on_error: OnError = "stop",
     first_page: int = 0,
-) -> Extract:
-    """The page files of ``runs``, or of all runs, as an extract whose faults are logged in ``<folder>/page_errors``."""
+) -> Iterator[Extract]:
+    """Yield the page files of ``runs``, or of all runs, and meanwhile log their faults in ``<folder>/page_errors``."""
     if page_folder is None:
         pages = desk["extract_pages"]
         with new_version(desk.spark, f"{folder}/pages") as page_folder:
             write_page_files(pages if runs is None else Extract(runs, pages, first_page=first_page).pages, page_folder)
     extract = FileExtract(desk["extract_runs"] if runs is None else runs, page_folder, on_error, first_page)
-    if faults := replace_table(extract.faults(), folder, "page_errors").count():
-        logger.warning("Pages not loaded: %d. Each is listed in %s/page_errors", faults, folder)
-    return extract
+
+    @inheritable_thread_target(desk.spark)
+    def log(faults: DataFrame) -> None:
+        if count := replace_table(faults, folder, "page_errors").count():
+            logger.warning("Pages not loaded: %d. Each is listed in %s/page_errors", count, folder)
+
+    with ThreadPoolExecutor(1) as pool:
+        logged = pool.submit(log, extract.faults())
+        yield extract
+        logged.result()
 
 
 def first_occurrences(elements: DataFrame, *keys: str) -> DataFrame:

@@ -36,7 +36,8 @@ class Report(NamedTuple):
 
 
 def _ticket_snapshot(_spark: SparkSession, desk: Desk, folder: str) -> DataFrame:
-    return snapshot_rows(open_pages(desk, folder).kept_pages())
+    with open_pages(desk, folder) as extract:
+        return snapshot_rows(extract.kept_pages())
 
 
 REPORTS = {
