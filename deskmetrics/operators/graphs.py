@@ -11,9 +11,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskmetrics.operators.joins import broadcast_if_small
+from deskmetrics.operators.joins import broadcast_if_small, join_spread
 from deskmetrics.operators.ordered import ordered_groups
-from deskmetrics.session import checkpoint
+from deskmetrics.session import checkpoint, materialize
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
@@ -76,7 +76,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if _is_star_forest(links):
             roots = links.select("dst", "dst").distinct()
             return links.union(roots).toDF("node", "component")
-        links = _small_star(checkpoint(_large_star(links)))
+        links = _small_star(materialize(_large_star(links)))
 
 
 def _both_ways(edges: DataFrame, *kept: str) -> DataFrame:
@@ -87,7 +87,7 @@ def _both_ways(edges: DataFrame, *kept: str) -> DataFrame:
 def _contract(links: DataFrame) -> DataFrame:
     """Replace each batch of edges by links from its nodes to the least node that they reach within it.
 
-    The outcome depends on how rows fall into batches. It is therefore checkpointed before any shuffle,
+    The outcome depends on how rows fall into batches. It is therefore stored before any shuffle,
     which after a lost executor could otherwise mix parts of two attempts and break a link.
     """
 
@@ -103,7 +103,7 @@ def _contract(links: DataFrame) -> DataFrame:
             linked = least != np.arange(len(nodes))
             yield pd.DataFrame({"src": nodes[linked], "dst": nodes[least[linked]]})
 
-    return checkpoint(links.mapInPandas(contract, links.schema))
+    return materialize(links.mapInPandas(contract, links.schema))
 
 
 def _is_star_forest(links: DataFrame) -> bool:
@@ -115,13 +115,13 @@ def _is_star_forest(links: DataFrame) -> bool:
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each node's greater neighbours at the least node of its neighbourhood."""
     least = _both_ways(links).groupBy("dst").agg(F.least("dst", F.min("src")).alias("least"))
-    joined = ordered_groups(links, ["dst"], ["src"]).join(least).rows
+    joined = join_spread(links, least, ["dst"], ["src"], 2 * links.count())
     return joined.select("src", F.col("least").alias("dst")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Point each node and its smaller neighbours at the least of those."""
     least = links.groupBy("src").agg(F.min("dst").alias("least"))
-    joined = ordered_groups(links, ["src"], ["dst"]).join(least).rows
+    joined = join_spread(links, least, ["src"], ["dst"], links.count())
     moved = joined.select(F.explode(F.array("src", "dst")).alias("node"), "least").toDF("src", "dst")
     return moved.where(F.col("src") != F.col("dst"))
