@@ -173,10 +173,11 @@ def _meeting_groups(members: DataFrame, threshold: Fraction, group_size: int) ->
     def large_enough(small: str, large: str) -> Column:
         return F.col(f"{small}.most") * threshold.denominator >= F.col(f"{large}.least") * threshold.numerator
 
+    # Opposite sides are tested as a sum. As an equality they would enter the join key, and need a second shuffle.
     meeting = (
         columns.alias("one")
         .join(columns.alias("other"), "key")
-        .where(F.col("one.side") == -F.col("other.side"))
+        .where(F.col("one.side") + F.col("other.side") == 0)
         .where(F.struct("one.n_sets", "one.group") < F.struct("other.n_sets", "other.group"))
         .where(large_enough("one", "other") & large_enough("other", "one"))
         .groupBy(F.col("one.group").alias("one"), F.col("other.group").alias("other"))
