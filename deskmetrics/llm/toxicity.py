@@ -21,7 +21,7 @@ def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 20_000,
-    max_bytes: int = 32_000_000,
+    max_bytes: int = 16_000_000,
     max_features: int = 4_096,
     penalty: float = 1.0,
 ) -> NoisyOrModel:
