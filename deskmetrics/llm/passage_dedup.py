@@ -52,7 +52,7 @@ def drop_repeated_passages(
     if not 0 < anchor_words <= min_words:
         raise ValueError("anchor_words must lie between 1 and min_words.")
     shared = _shared_anchors(materialize(_anchors(docs, min_words, anchor_words)), part_size)
-    suffixes = _suffixes(texts_of(docs).dropDuplicates(["doc"]).join(shared.hint("shuffle_hash"), "doc"), min_words)
+    suffixes = _suffixes(texts_of(docs).join(shared.hint("shuffle_hash"), "doc"), min_words)
     in_order = suffixes.repartition("bucket", "part").sortWithinPartitions("bucket", "right", "doc", "position")
     runs = materialize(_repeated_runs(_matches(in_order, min_words)))
 
@@ -202,7 +202,7 @@ def _repeated_runs(matches: DataFrame) -> DataFrame:
         }
     )
     settled = matches.where(F.col("window").isNull()).unionByName(unsettled).where("repeated")
-    return settled.groupBy("doc").agg(F.collect_list(F.struct("first", "last", "later")).alias("runs"))
+    return settled.groupBy("doc").agg(F.collect_set(F.struct("first", "last", "later")).alias("runs"))
 
 
 def _cut(batch: pa.RecordBatch, min_words: int) -> dict:
