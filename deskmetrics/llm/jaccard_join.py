@@ -2,10 +2,12 @@
 Learning-based Exact Set Similarity Search", 2021).
 
 1. Documents with the same set of shingles are collapsed, and similar sets are put into groups of bounded size.
-2. Similar sets share many of their rarest tokens, so those columns of the matrix bound which groups can meet.
-3. These groups are stored with their token unions. A set's overlap with a union bounds its overlap with every
+2. Where near copies fill many groups, those that are provably all linked form a clique, whose links are counted
+   and never compared. Its groups are opened only for sets outside it.
+3. Similar sets share many of their rarest tokens, so those columns of the matrix bound which groups can meet.
+4. These groups are stored with their token unions. A set's overlap with a union bounds its overlap with every
    member, and a group is opened only for the sets whose bound reaches the threshold.
-4. Tasks report one row per linked set, never the pairs, and connected components join them up.
+5. Tasks report one row per linked set, never the pairs, and connected components join them up.
 """
 
 from fractions import Fraction
@@ -19,14 +21,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskmetrics.llm.batches import map_batches
+from deskmetrics.llm.cliques import central_sets
 from deskmetrics.llm.frames import DOC_TYPE, annotate, identity, lookup, texts_of, unused_name
 from deskmetrics.llm.shingles import LEVEL_SHIFT, frequency_levels, level_of, token_sets
 from deskmetrics.llm.token_groups import GROUP_TYPE, Group, links_between, links_within, pack_group
 from deskmetrics.operators.graphs import connected_components
+from deskmetrics.operators.joins import broadcast_limit
 from deskmetrics.session import materialize
 
 # Beyond its first member, a group holds at most this many bytes of text.
 _GROUP_BYTES = 1 << 21
+# About how many groups of one family are filled in one task. A family with more is large.
+_PART_GROUPS = 2
 # About how many groups of one frequent token are paired in one task.
 _TILE_GROUPS = 64
 
@@ -70,10 +76,13 @@ def _classes(docs: DataFrame, width: int, similarity: float, group_size: int) ->
     threshold, texts = Fraction(similarity).limit_denominator(1_000_000), texts_of(docs)
     levels = docs.sparkSession.sparkContext.broadcast(frequency_levels(texts, width))
     profiles = materialize(_profiles(texts, width, threshold, levels))
-    members = materialize(_in_groups(profiles, group_size))
-    pairs = materialize(_meeting_groups(members, threshold, group_size))
+    distinct = materialize(_distinct_sets(profiles, group_size))
+    central = central_sets(materialize(_relatives(texts, distinct)), width, threshold, levels)
+    members = materialize(_in_groups(materialize(_with_cliques(distinct, central)), profiles))
+    cliques = _Cliques(members)
+    pairs = materialize(_meeting_groups(members, cliques, threshold, group_size))
     matrix = materialize(_matrix_rows(texts, members, pairs, width, levels))
-    links = materialize(_links(pairs, matrix, threshold))
+    links = materialize(_links(pairs, matrix, threshold).union(cliques.links()))
 
     components = connected_components(links.select(F.col("set").alias("src"), F.col("root").alias("dst")))
     sets = materialize(
@@ -129,43 +138,106 @@ def _family(tokens: np.ndarray) -> int:
     return tokens[np.searchsorted(tokens, tokens[len(tokens) // 2] >> LEVEL_SHIFT << LEVEL_SHIFT)]
 
 
-def _in_groups(profiles: DataFrame, group_size: int) -> DataFrame:
-    """One row per distinct set, with its first ``doc``, its number of ``copies`` and its ``group``.
+def _distinct_sets(profiles: DataFrame, group_size: int) -> DataFrame:
+    """Each ``set`` with its ``family``, its first ``doc``, its ``copies`` and the ``load`` it puts on a group."""
+    holders = profiles.where(F.col("size") > 0).select("set", "family", "size", "doc", "n_bytes").distinct()
+    load = F.greatest(F.max("n_bytes"), F.lit(-(-_GROUP_BYTES // group_size)))
+    return holders.groupBy("set", "family", "size").agg(
+        _first("doc").alias("doc"), F.count("*").alias("copies"), load.alias("load")
+    )
 
-    A family is first split by how frequent its token is, so that no window sees more than a few groups of it.
-    """
-    filled = profiles.where(F.col("size") > 0)
-    holders = filled.select("set", "doc", "n_bytes").distinct().groupBy("set")
-    copies = holders.agg(_first("doc").alias("doc"), F.count("*").alias("copies"), F.max("n_bytes").alias("n_bytes"))
-    sets = filled.drop("doc", "n_bytes").dropDuplicates(["set"]).join(copies, "set")
-    parts = F.ceil(F.pow(2, level_of("family")) / group_size)
+
+def _large_families(sets: DataFrame) -> DataFrame:
+    """Each ``family`` that is too large for one task, with its ``n_sets`` and the ``n_parts`` to split it into."""
+    n_parts = F.ceil(F.sum("load") / (_PART_GROUPS * _GROUP_BYTES))
+    families = sets.groupBy("family").agg(F.count("*").alias("n_sets"), n_parts.alias("n_parts"))
+    return materialize(families.where((F.col("n_parts") > 1) & (F.col("n_sets") > 1)))
+
+
+def _relatives(texts: DataFrame, sets: DataFrame) -> DataFrame:
+    """The sets of large families, with their texts."""
+    families = _large_families(sets)
+    n_families, n_sets = families.agg(F.count("*"), F.zeroifnull(F.sum("n_sets"))).first()
+    wanted = lookup(sets, families, ["family"], "set", table_size=n_families).select("doc", "set", "family", "n_sets")
+    strategy = "broadcast" if n_sets <= broadcast_limit(texts.sparkSession) else "shuffle_hash"
+    return texts.join(wanted.hint(strategy), "doc").drop("doc")
+
+
+def _with_cliques(sets: DataFrame, central: DataFrame) -> DataFrame:
+    """The ``central`` sets of a family become a family of their own, whose name is also their ``clique``."""
+    marked = sets.join(central.withColumn("central", F.lit(True)), "set", "left")
+    clique = F.when(F.col("central"), F.xxhash64("family"))
+    return marked.withColumns({"clique": clique, "family": F.coalesce(clique, "family")}).drop("central")
+
+
+def _in_groups(sets: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Every set with its ``prefix``, ``needed`` and ``group``. No window sees more than a few groups of a family."""
+    families = _large_families(sets)
+    counted = lookup(sets, families, ["family"], "set", "left", table_size=families.count())
     so_far = Window.partitionBy("family", "part").orderBy("size", "set").rowsBetween(Window.unboundedPreceding, 0)
-    load = F.sum(F.greatest("n_bytes", F.lit(-(-_GROUP_BYTES // group_size)))).over(so_far)
-    return (
-        sets.withColumn("part", F.pmod(F.xxhash64("set"), parts))
-        .withColumn("group", F.xxhash64("family", "part", F.ceil(load / _GROUP_BYTES)))
-        .drop("family", "part")
+    grouped = (
+        counted.withColumn("part", F.zeroifnull(F.pmod(F.xxhash64("set"), F.col("n_parts"))))
+        .withColumn("group", F.xxhash64("family", "part", F.ceil(F.sum("load").over(so_far) / _GROUP_BYTES)))
+        .select("set", "size", "doc", "copies", "clique", "group")
     )
+    return profiles.select("set", "prefix", "needed").dropDuplicates(["set"]).join(grouped, "set")
 
 
-def _meeting_groups(members: DataFrame, threshold: Fraction, group_size: int) -> DataFrame:
-    """The pairs of groups, ``one`` and ``other``, that share enough rare tokens and hold sets of compatible sizes.
-
-    ``one`` is the group with fewer sets, and a group of several sets also meets itself. The groups of a frequent
-    token are dealt into tiles, each pair of which is a join key of its own.
-    """
-    groups = members.groupBy("group").agg(
+def _outline() -> list[Column]:
+    """What decides, besides its rare tokens, whether a group or a clique can meet another."""
+    return [
         F.count("*").alias("n_sets"),
         F.min("needed").alias("needed"),
         F.min("size").alias("least"),
         F.max("size").alias("most"),
-        F.array_distinct(F.flatten(F.collect_list("prefix"))).alias("tokens"),
-    )
+    ]
+
+
+class _Cliques:
+    """In the search for groups that meet, a clique stands as one group, so that its own are never paired."""
+
+    def __init__(self, members: DataFrame):
+        self._members = members.where(F.isnotnull("clique"))
+        totals = F.min("set").alias("root"), F.sum("copies").alias("all_copies")
+        self._totals = materialize(self._members.groupBy("clique").agg(*_outline(), *totals))
+        self._count, self._n_sets = self._totals.agg(F.count("*"), F.zeroifnull(F.sum("n_sets"))).first()
+
+    def links(self) -> DataFrame:
+        """Per ``set``: the ``root`` of its clique, and its ``n_links`` to the copies of the other sets there."""
+        members = self._with_totals(self._members.select("clique", "set", "copies"), "set")
+        return members.select("set", "root", (F.col("all_copies") - F.col("copies")).alias("n_links"))
+
+    def tokens(self) -> DataFrame:
+        """One row per clique, as ``group``, and rare ``token``, with the clique's outline."""
+        tokens = self._members.select("clique", F.explode("prefix").alias("token")).distinct()
+        return self._with_totals(tokens, "token").drop("root", "all_copies").withColumnRenamed("clique", "group")
+
+    def as_groups(self, pairs: DataFrame) -> DataFrame:
+        """The stored ``pairs`` of ``one`` and ``other``, with every clique replaced by each of its groups."""
+        groups = self._members.select("clique", "group").distinct()
+        for side, opposite in (("one", "other"), ("other", "one")):
+            pairs = lookup(pairs, groups.toDF(side, "group"), [side], opposite, "left", table_size=self._n_sets)
+            pairs = pairs.withColumn(side, F.coalesce("group", side)).select("one", "other")
+        return pairs
+
+    def _with_totals(self, rows: DataFrame, spread_by: str) -> DataFrame:
+        return lookup(rows, self._totals, ["clique"], spread_by, table_size=self._count)
+
+
+def _meeting_groups(members: DataFrame, cliques: _Cliques, threshold: Fraction, group_size: int) -> DataFrame:
+    """The pairs of groups, ``one`` and ``other``, that share enough rare tokens and hold sets of compatible sizes.
+
+    A group of several sets also meets itself, unless it belongs to a clique. The groups of a frequent token are
+    dealt into tiles, each pair of which is a join key of its own.
+    """
+    loose = members.where(F.isnull("clique")).groupBy("group")
+    groups = loose.agg(*_outline(), F.array_distinct(F.flatten(F.collect_list("prefix"))).alias("token"))
     n_tiles = F.ceil(F.pow(2, level_of("token")) / (group_size * _TILE_GROUPS))
     own, partner = F.pmod("group", n_tiles), F.col("partner")
     key = F.xxhash64("token", F.least(own, partner), F.greatest(own, partner))
     columns = (
-        groups.withColumn("token", F.explode("tokens"))
+        groups.withColumn("token", F.explode("token"))
+        .unionByName(cliques.tokens())
         .withColumn("partner", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
         .select(key.alias("key"), (own - partner).alias("side"), "group", "n_sets", "needed", "least", "most")
     )
@@ -185,17 +257,17 @@ def _meeting_groups(members: DataFrame, threshold: Fraction, group_size: int) ->
         .where("qualifies")
         .drop("qualifies")
     )
-    crowded = members.groupBy("group").count().where(F.col("count") > 1).select("group", "group")
-    return meeting.union(crowded).distinct()
+    crowded = loose.count().where(F.col("count") > 1).select("group", "group")
+    return cliques.as_groups(materialize(meeting)).union(crowded).distinct()
 
 
 def _matrix_rows(texts: DataFrame, members: DataFrame, pairs: DataFrame, width: int, levels: Broadcast) -> DataFrame:
-    """Each ``group`` that meets one, with its ``content``: the token union and the members' places in it."""
+    """Each ``group`` that meets one, its ``clique`` and ``content``: the token union and the members' places in it."""
     needed = pairs.select(F.explode(F.array("one", "other")).alias("group")).distinct()
-    wanted = members.join(needed, "group", "left_semi").select("doc", "group", "set", "copies")
+    wanted = members.join(needed, "group", "left_semi").select("doc", "group", "clique", "set", "copies")
     gathered = (
         texts.join(wanted.hint("shuffle_hash"), "doc")
-        .groupBy("group")
+        .groupBy("group", "clique")
         .agg(F.collect_set(F.struct("set", "copies", "text")).alias("members"))
     )
 
@@ -204,9 +276,10 @@ def _matrix_rows(texts: DataFrame, members: DataFrame, pairs: DataFrame, width:
         return pack_group(group.field("set").to_pylist(), group.field("copies").to_pylist(), tokens)
 
     def pack_all(batch: pa.RecordBatch) -> dict:
-        return {"group": batch["group"], "content": [pack(group.values) for group in batch["members"]]}
+        contents = [pack(group.values) for group in batch["members"]]
+        return {"group": batch["group"], "clique": batch["clique"], "content": contents}
 
-    return map_batches(gathered, pack_all, f"group bigint, content {GROUP_TYPE}")
+    return map_batches(gathered, pack_all, f"group bigint, clique bigint, content {GROUP_TYPE}")
 
 
 def _links(pairs: DataFrame, matrix: DataFrame, threshold: Fraction) -> DataFrame:
@@ -219,11 +292,12 @@ def _links(pairs: DataFrame, matrix: DataFrame, threshold: Fraction) -> DataFram
         opened = zip(Group.each(batch["left"]), Group.each(batch["right"]))
         return [row for left, right in opened for row in links_between(left, right, threshold)]
 
-    crowded = matrix.where(F.size("content.sets") > 1).select("content")
+    crowded = matrix.where(F.isnull("clique") & (F.size("content.sets") > 1)).select("content")
+    contents = matrix.select("group", "content")
     paired = (
         pairs.where(F.col("one") != F.col("other"))
-        .join(matrix.toDF("one", "left"), "one")
-        .join(matrix.toDF("other", "right"), "other")
+        .join(contents.toDF("one", "left"), "one")
+        .join(contents.toDF("other", "right"), "other")
         .select("left", "right")
     )
     schema = "set string, root string, n_links bigint"

@@ -4,6 +4,8 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
+from deskmetrics.llm import jaccard_join
+from deskmetrics.llm.cliques import is_central
 from deskmetrics.llm.definitions import SIMILAR_DOCUMENTS_SQL
 from deskmetrics.llm.jaccard_join import drop_near_duplicates, link_similar
 from deskmetrics.llm.queries import similar_documents
@@ -37,6 +39,11 @@ def edited_copies(seed):
     return draw.sample(texts, len(texts))
 
 
+def with_words_replaced(words, n_edits, seed):
+    places = random.Random(seed).sample(range(len(words)), n_edits)
+    return [f"edit{seed}" if place in places else word for place, word in enumerate(words)]
+
+
 def test_the_sample_corpus_matches_the_definition(spark, sample_corpus):
     assert_same_rows(similar_documents(spark, sample_corpus), by_sql(SIMILAR_DOCUMENTS_SQL, sample_corpus))
 
@@ -48,6 +55,32 @@ def test_links_and_components_equal_brute_force(spark, as_if_huge, width, thresh
     assert rows_of(linked, *RESULT) == by_brute_force(texts, width, Fraction(threshold))
 
 
+def test_a_crowd_of_close_copies_is_linked_without_pairing_any_groups(spark, monkeypatch):
+    def counting(pairs, *others):
+        n_pairs.append(pairs.count())
+        return links(pairs, *others)
+
+    links, n_pairs, words = jaccard_join._links, [], prose("crowd", 200).split()
+    monkeypatch.setattr(jaccard_join, "_links", counting)
+    copies = documents(spark, [(n, " ".join([*words, f"edit{n}"])) for n in range(6_000)])
+    assert rows_of(link_similar(copies).groupBy("component_id", "n_links").count()) == [(0, 5_999, 6_000)]
+    assert n_pairs == [0]
+
+
+@pytest.mark.parametrize("huge", [False, True])
+def test_links_into_and_around_a_clique_equal_brute_force(spark, request, huge):
+    if huge:
+        request.getfixturevalue("as_if_huge")
+    texts = [with_words_replaced(prose("crowd", 120).split(), (1, 1, 1, 2, 3, 5)[n % 6], n) for n in range(300)]
+    texts += texts[:20]
+    linked = link_similar(documents(spark, list(enumerate(map(" ".join, texts)))), group_size=4)
+    assert rows_of(linked, *RESULT) == by_brute_force(texts, 5, Fraction(4, 5))
+
+
+def test_a_set_is_central_up_to_exactly_half_the_allowed_distance():
+    assert [is_central(np.arange(size), np.arange(20), Fraction(4, 5)) for size in (18, 17)] == [True, False]
+
+
 def test_a_group_whose_union_rules_out_a_link_is_not_opened(monkeypatch):
     def group(*members):
         packed = pack_group(list(map(str, members)), [1] * len(members), list(map(np.array, members)))
