@@ -18,7 +18,7 @@ from deskmetrics.llm.words import SENTENCE_END, plain_words
 # A longer sentence is taken as several, so that text without punctuation is scored like any other.
 _SENTENCE_WORDS = 64
 _SHORTEST_STEM, _LONGEST_STEM = 4, 12
-_MIN_LIFT, _MIN_EVIDENCE = 3, 4
+_MIN_LIFT, _MIN_EVIDENCE = 3, 6
 _STEPS = 300
 
 
@@ -45,15 +45,18 @@ class Sentences:
         self._feature_terms = np.append(np.arange(len(examples)), np.repeat(np.arange(len(examples)), n_stems))
 
     def occurrences(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a sentence and the place, in the sorted ``wanted``, of a feature that it has."""
+        """Pairs of a sentence and the place, in the sorted ``wanted``, of a feature, once per distinct word with it.
+
+        Several words of one stem thus weigh more than a single one, which may share the stem by chance.
+        """
         places = np.searchsorted(wanted, self.features)
         known = np.flatnonzero(np.append(wanted, np.uint64(0))[places] == self.features)
         known = known[np.argsort(self._feature_terms[known])]
         counts = np.bincount(self._feature_terms[known], minlength=self._n_terms)
         telling = np.flatnonzero(counts[self._terms])
-        terms, sentences = self._terms[telling], np.searchsorted(self.first, telling, "right") - 1
+        sentences, terms = _distinct_pairs(np.searchsorted(self.first, telling, "right") - 1, self._terms[telling])
         features = places[known][ranges(offsets_of(counts)[terms], counts[terms])]
-        return _distinct_pairs(np.repeat(sentences, counts[terms]), features)
+        return np.repeat(sentences, counts[terms]), features
 
 
 @dataclass(frozen=True)

@@ -52,6 +52,12 @@ def test_a_score_is_the_noisy_or_of_its_sentences(spark, model):
     assert row.score == pytest.approx(1 - np.prod([1 - found.score for found in row.offending]))
 
 
+def test_further_words_of_a_stem_raise_a_score_and_repeats_do_not(spark, model):
+    docs = documents(spark, [(1, "grobniks"), (2, "grobniks grobniks"), (3, "grobniks grobniker")])
+    (_, single), (_, repeated), (_, varied) = rows_of(score_toxicity(docs, model), "doc_id", "score")
+    assert single == pytest.approx(repeated) and single < varied
+
+
 def test_odd_rows_empty_tables_and_clashing_columns(spark, model):
     clean = [(None, "fine"), (1, None), (2, ""), (3, "..."), (4, harmless("new", 300)), (4, harmless("new", 300))]
     docs = with_clashing_columns(documents(spark, [*clean, (None, "grobniks"), (5, "grobniks"), (5, "grobniks")]))
