@@ -8,17 +8,21 @@ from typing import NamedTuple
 import xxhash
 
 _MARKUP = re.compile(
-    r"""<(?: !--.*?(?:-->|\Z)
-           | (script|style|title|textarea|iframe|noscript)(?=[\s/>]).*?(?:</\1\s*>|\Z)
+    r"""<(?: !--(?:-?>|.*?(?:--!?>|\Z))
+           | (script|style|title|textarea|iframe|noscript)(?=[\s/>])
+             (?: [^<>]*+(?<=[\s"']/)> | /> | .*?(?:</\1(?=[\s/>])[^>]*+>?|\Z) )
            | (/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?
            | [!?/][^>]*+>? )""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# Eight digits already lie beyond Unicode, and Python refuses to convert thousands of them.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*+")
 
 # HTML elements by what they do to the text.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _FURNITURE_TAGS = frozenset("aside button canvas dialog footer form header menu nav select svg template".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCKS = frozenset(
     """address article aside blockquote body br caption center dd details dialog div dl dt fieldset figcaption figure
     footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table tbody td
@@ -61,6 +65,7 @@ class Subtree(NamedTuple):
 class _Element:
     tag: str
     path: int = 0
+    number: int = 0
     start: int = 0
     furniture: bool = False
     in_article: bool = False
@@ -71,14 +76,21 @@ class _Element:
 class Page:
     """The ``blocks`` of a page in order, without what its markup declares as furniture, and their ``subtrees``.
 
-    Any string is accepted: stray end tags are ignored, and open elements end with their parent or the page.
+    Any string is accepted: stray end tags are ignored, and open elements end with their parent or the page. If
+    furniture would leave nothing of an article with a headline, the elements around that headline are no furniture.
     """
 
     def __init__(self, html: str):
+        self._read(html, wrappers=set())
+        if self._around_headline and not any(block.in_article for block in self.blocks):
+            self._read(html, wrappers=self._around_headline)
+
+    def _read(self, html: str, wrappers: set[int]) -> None:
         self.blocks: list[Block] = []
         self.subtrees: list[Subtree] = []
         self._stack, self._open = [_Element("")], {}
         self._pieces, self._linked = [], 0
+        self._wrappers, self._around_headline, self._n_elements = wrappers, set(), 0
         parts = iter(_MARKUP.split(html))
         self._text(next(parts))
         for _, closing, tag, attributes, text in zip(*[parts] * 5):
@@ -93,7 +105,7 @@ class Page:
 
     def _text(self, text: str) -> None:
         if text and not self._stack[-1].furniture:
-            self._pieces.append(unescape(text))
+            self._pieces.append(unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
             self._linked += self._stack[-1].in_link * len(self._pieces[-1].strip())
 
     def _start(self, tag: str, attributes: str) -> None:
@@ -103,13 +115,17 @@ class Page:
                 self._pop()
         if tag in _VOID or attributes.endswith("/") and tag == "svg":
             return
-        parent, names = self._stack[-1], _names(attributes)
+        self._n_elements += 1
+        parent, names = self._stack[-1], _names(tag, attributes)
+        if tag == "h1" and parent.in_article and parent.furniture and not self._around_headline:
+            self._around_headline = {element.number for element in self._stack}
         is_main = tag in ("article", "main") or "role=main" in names
         element = _Element(
             tag,
             parent.path,
+            number=self._n_elements,
             start=len(self.blocks),
-            furniture=self._is_furniture(tag, names),
+            furniture=self._n_elements not in self._wrappers and self._is_furniture(tag, names),
             in_article=parent.in_article or is_main,
             in_link=parent.in_link or tag == "a",
         )
@@ -164,12 +180,15 @@ class Page:
         self._stack[-1].children.append(digest)
 
 
-def _names(attributes: str) -> set[str]:
-    """The words of an element's class, id and role, plus ``role=<role>``, and ``hidden`` if it is not shown."""
+def _names(tag: str, attributes: str) -> set[str]:
+    """The words of an element's class, id and role, plus ``role=<role>``, and ``hidden`` if it is not shown.
+
+    A heading's id is left out, since it spells the heading's own text.
+    """
     names = set()
     for name, quoted in _ATTRIBUTE.findall(attributes.lower()):
         value = quoted.strip("\"'")
-        if name in ("class", "id", "role"):
+        if name in ("class", "role") or name == "id" and tag not in _HEADINGS:
             names |= set(re.findall("[a-z]+", _DESCRIPTIVE_CLASS.sub("", value))) - {"hidden"} | {f"{name}={value}"}
         elif name == "hidden" or name == "style" and "display:none" in value.replace(" ", ""):
             names.add("hidden")

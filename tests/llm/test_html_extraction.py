@@ -38,6 +38,43 @@ def test_blocks(html, blocks):
     assert [block.text for block in Page(html).blocks] == blocks
 
 
+def test_character_references_of_thousands_of_digits():
+    (block,) = Page(f"<p>&#{'9' * 5_000}; &#{'0' * 5_000}65; &#{'0' * 5_000};").blocks
+    assert block.text == "\ufffd A \ufffd"
+
+
+@pytest.mark.parametrize(
+    "markup",
+    [
+        "<!-->",
+        "<!--->",
+        "<!-- x --!>",
+        "<svg><title/></svg>",
+        '<iframe src="x"/>',
+        "<script>x</script defer>",
+        "<script src=//a.test/>x</script>",
+        "<script>'<br/></scripts>'</script>",
+    ],
+)
+def test_the_page_goes_on_after_oddly_closed_markup(markup):
+    assert [block.text for block in Page(f"<p>before{markup}<p>after").blocks] == ["before", "after"]
+
+
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<div class='layout sidebar-left'><nav>x</nav><article><h1>a</h1><p>b<p class=ad>x</article></div>",
+        "<article class='post comments-open'><header><h1>a</h1></header>b<div class=comments>x</div></article>",
+        "<div class=sidebar><article><h1>x</h1></article></div><article><h1>a</h1>b</article>",
+        "<h1>a</h1>b<div id=comments><article>x</article></div>",
+        "<article><h2 id=social-history>a</h2>b<h2 class=related>x</h2></article>",
+    ],
+    ids=["wrapper", "own class", "teaser", "comments", "heading id"],
+)
+def test_an_article_is_not_lost_to_a_name_that_sounds_like_furniture(html):
+    assert [block.text for block in Page(html).blocks] == ["a", "b"]
+
+
 def test_sample_pages_give_back_the_documents_that_they_show(spark, sample_corpus):
     shown = dict(rows_of(corpus_table(spark, sample_corpus), "doc_id", "text"))
     for page in page_texts(spark, sample_corpus).collect():
