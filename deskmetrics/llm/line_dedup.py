@@ -14,7 +14,7 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 3, min_chars: int
 
     Lines end at line feeds and are compared with ASCII white space stripped and A to Z lowered. One of at least
     ``min_chars`` code points that occurs in at least ``min_documents`` documents stays only in the document with
-    the largest id, where all its occurrences stay. A null id is the smallest.
+    the largest id, where all its occurrences stay. Texts that tie on that id all keep it; a null id is the smallest.
 
     A null or empty text is one empty line and comes back empty. Texts of any length are read whole. Repeated
     rows count as one document and all come back. An empty table gives an empty result.
@@ -45,7 +45,8 @@ def _positions_to_drop(docs: DataFrame, min_documents: int, min_chars: int) -> D
         .where(F.col("holders") >= min_documents)
         .select("high", "low", "keeper", F.explode("salts").alias("salt"))
     )
-    surplus = lines.join(shared, ["high", "low", "salt"]).where(F.col("doc") != F.col("keeper"))
+    elsewhere = F.coalesce(F.col("doc.id") != F.col("keeper.id"), F.col("doc") != F.col("keeper"))
+    surplus = lines.join(shared, ["high", "low", "salt"]).where(elsewhere)
     return materialize(surplus.groupBy("doc").agg(F.collect_set("position").alias("positions")))
 
 

@@ -32,6 +32,11 @@ def test_repeated_rows_count_once_and_null_ids_never_keep_a_line(spark):
     assert cleaned(spark, rows) == [(None, "", 1, 1), (None, "x", 2, 1), (-5, LINE, 1, 0), (6, "", 1, 0), (7, "", 1, 0)]
 
 
+def test_texts_that_tie_on_the_largest_id_all_keep_the_line(spark):
+    rows = [(1, LINE), (2, LINE), (3, f"a\n{LINE}"), (3, f"b\n{LINE}")]
+    assert [row[:2] for row in cleaned(spark, rows)] == [(1, ""), (2, ""), *rows[2:]]
+
+
 def test_a_very_long_text_is_read_to_its_end(spark):
     rows = [(1, f"{LINE}\nx\n" * 100_000 + LINE), (2, LINE), (3, LINE)]
     assert cleaned(spark, rows)[0] == (1, "\n".join("x" * 100_000), 200_001, 100_001)
