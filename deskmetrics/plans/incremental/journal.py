@@ -3,13 +3,14 @@
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskmetrics.codes import ROLE_ACTIONS
 from deskmetrics.functions.columns import differs, flag
 from deskmetrics.functions.times import month_of
 from deskmetrics.operators.ordered import ordered_groups
+from deskmetrics.operators.skew import find_hot_groups
 from deskmetrics.periods import DEFAULT_AS_OF, months_before
 from deskmetrics.plans.agents.activity import current_roles
 from deskmetrics.plans.history.entries import action_in, with_role_and_user
@@ -30,6 +31,9 @@ from deskmetrics.sources.stored import BatchTable, KeyedTable
 START_OF_YEAR = DEFAULT_AS_OF.replace(month=1, day=1)
 LAST_QUARTER = months_before(DEFAULT_AS_OF, 3)
 
+# About 100 MB of decoded entries, which a task sorts in memory.
+ENTRIES_PER_TASK = 500_000
+
 
 class DecodedJournal:
     """The journal with each entry once and its role and user extracted, stored by the month of the entry."""
@@ -43,16 +47,35 @@ class DecodedJournal:
 
     def apply(self, delivery: DataFrame, number: int) -> None:
         """Add the entries not stored yet. Copies share their time, so only the delivery's months are searched."""
-        if self.table.has(number):
-            return
-        self._seen.upsert_changed(delivery.select(*self._seen.keys).distinct(), number)
-        entries = with_role_and_user(delivery.withColumn("month", month_of("created_at"))).select(*self.table.columns)
-        self.table.append(entries.distinct().join(self._seen.changes(number), self._seen.keys, "left_semi"), number)
+        self._seen.check_order(number)
+        if not self.table.has(number):
+            self.table.append(self._new_entries(delivery, number), number, arranged=True)
+        self._seen.upsert(self.table.read([number]).select(*self._seen.keys), number)
 
     def read(self) -> DataFrame:
         """All entries, each with the ``delivery`` that first brought it."""
         return self.table.read().drop("month").withColumnRenamed("batch", "delivery")
 
+    def _new_entries(self, delivery: DataFrame, number: int) -> DataFrame:
+        """One shuffle and sort brings an entry's copies and its stored key together, and arranges the months.
+
+        Only copies so numerous that they would overload a task are first merged on the map side.
+        """
+        keys, columns = self._seen.keys, self.table.columns
+        month = {"month": month_of("created_at")}
+        delivery = delivery.dropna(subset=keys).withColumns(month)
+        entries = with_role_and_user(delivery).select(*columns, F.lit(False).alias("is_stored"))
+        if find_hot_groups(delivery, ["entry_id"], []):
+            entries = entries.distinct()
+        stored = self._seen.read(number - 1, among=delivery.select(*keys).distinct())
+        rows = entries.unionByName(stored.withColumns(month | {"is_stored": F.lit(True)}), allowMissingColumns=True)
+
+        values = [name for name in columns if name not in ("month", *keys)]
+        copies = Window.partitionBy("month", "task", *keys).orderBy(F.desc("is_stored"), *values)
+        is_first = differs(F.struct(*values), F.lag(F.struct(*values)).over(copies))
+        is_new = is_first & ~F.first("is_stored").over(copies)
+        return _spread_by_month(rows, delivery).withColumn("is_new", is_new).where("is_new")
+
 
 class FirstLevelFlags:
     """The first-level flags of each ticket, stored with the two values from which they can be continued."""
@@ -222,3 +245,18 @@ def incremental_active_agents(
     counts.apply(earlier, 1)
     counts.apply(later, 2)
     return counts.changes(2)
+
+
+def _spread_by_month(rows: DataFrame, delivery: DataFrame) -> DataFrame:
+    """Partition ``rows`` by the new column ``task``, giving each month its share of tasks as in ``delivery``.
+
+    Small months share a task and a large one gets many, whatever the number of shuffle partitions. Runs of 1,024
+    ids stay together, since neighbouring entries often name the same tickets and compress better side by side.
+    """
+    total = max(delivery.count(), 1)
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, total // ENTRIES_PER_TASK + 1)
+    earlier = F.sum("count").over(Window.orderBy("month")) - F.col("count")
+    months = delivery.groupBy("month").count().withColumn("earlier", earlier)
+    place = F.col("earlier") + F.pmod(F.xxhash64(F.shiftright("entry_id", 10)), F.col("count"))
+    task = (place * tasks / total).cast("int").alias("task")
+    return rows.join(F.broadcast(months), "month").select(*rows.columns, task).repartitionById(tasks, "task")

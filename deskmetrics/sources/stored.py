@@ -64,11 +64,14 @@ class BatchTable:
         """The finished batches, in order. This lists the whole table."""
         return sorted(current_batches(self.spark, self.location))
 
-    def append(self, rows: DataFrame, batch: int) -> None:
-        """Store ``rows`` as the given batch, unless that batch is finished already."""
+    def append(self, rows: DataFrame, batch: int, arranged: bool = False) -> None:
+        """Store ``rows`` as the given batch, unless that batch is finished already.
+
+        Rows that are ``arranged``, sorted and with few of the table's partitions per task, are not shuffled again.
+        """
         if not self.has(batch):
             location = f"{self.location}/batch={batch}"
-            _write_version(rows.select(*self.columns), location, self.partition_by, self.sort_by)
+            _write_version(rows.select(*self.columns), location, self.partition_by, self.sort_by, arranged=arranged)
 
     def read(self, batches: Iterable[int] | None = None) -> DataFrame:
         """The rows of the finished batches, each with its ``batch``. If ``batches`` are given, no other is listed."""
@@ -114,13 +117,18 @@ class KeyedTable:
         """Whether a batch has been applied."""
         return self.last_batch(batch) == batch
 
+    def check_order(self, batch: int) -> None:
+        """Raise ``ValueError`` for a batch that has not been applied although a later one has."""
+        last = self.last_batch()
+        if last is not None and batch < last and not self.has(batch):
+            raise ValueError(f"Batch {batch} comes after batch {last}; batch numbers must rise.")
+
     def upsert(self, rows: DataFrame, batch: int, deleted: Column | None = None) -> None:
         """Apply a batch with one row per key. Rows for which ``deleted`` holds remove their key."""
         commit = self._commit()
         if commit["batch"] is not None and batch <= commit["batch"]:
-            if self.has(batch):
-                return
-            raise ValueError(f"Batch {batch} comes after batch {commit['batch']}; batch numbers must rise.")
+            self.check_order(batch)
+            return
         is_deleted = F.lit(False) if deleted is None else deleted.eqNullSafe(True)
         self._changes.append(rows.withColumns({"deleted": is_deleted, "part": self._part(commit)}), batch)
 
@@ -184,10 +192,15 @@ class KeyedTable:
 
 
 def _write_version(
-    rows: DataFrame, location: str, partition_by: Sequence[str], sort_by: Sequence[str] = (), tag: str | None = None
+    rows: DataFrame,
+    location: str,
+    partition_by: Sequence[str],
+    sort_by: Sequence[str] = (),
+    tag: str | None = None,
+    arranged: bool = False,
 ) -> str:
     """Rebalancing gives each partition few files, and splits a very large partition over many tasks."""
-    if partition_by:
+    if partition_by and not arranged:
         rows = rows.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *sort_by)
     with new_version(rows.sparkSession, location, tag) as version:
         rows.write.partitionBy(*partition_by).parquet(version)

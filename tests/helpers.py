@@ -1,18 +1,20 @@
 """Builders for small desks, and ways to compare results."""
 
 import json
+import re
 from collections.abc import Iterable
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from io import StringIO
 from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -141,6 +143,20 @@ def plan_of(result: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextmanager
+def shuffles_into(table: str, column: str):
+    """Yield a list that gets, for each write to ``table``, the number of planned shuffles that carry ``column``."""
+    counts, write = [], DataFrameWriter.parquet
+
+    def counting(writer, path, *arguments, **options):
+        if table in Path(path).parts:
+            counts.append(len(re.findall(rf"\) Exchange\nInput .*\b{column}#", plan_of(writer._df))))
+        write(writer, path, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", counting):
+        yield counts
+
+
 def stop(*_arguments, **_options):
     """Stands in for a step during which the application is stopped."""
     raise InterruptedError

@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from deskmetrics import Desk
@@ -25,6 +26,7 @@ from tests.helpers import (
     payload,
     rows_of,
     run,
+    shuffles_into,
     stop,
     ticket,
 )
@@ -87,6 +89,47 @@ def test_a_late_entry_is_stored_in_its_own_month_and_a_repeated_one_not_at_all(s
     assert {path.parent.name for path in stored} == {"month=2024-01-01", "month=2023-05-01"}
 
 
+def test_a_delivery_is_shuffled_once_on_its_way_into_the_journal(spark, tmp_path):
+    first, second = entry("t", "09:00", EDITED), entry("t", "2023-05-05", EDITED)
+    journal = DecodedJournal(spark, str(tmp_path))
+    with shuffles_into("decoded_journal", "object_id") as shuffles:
+        journal.apply(delivery(spark, first, first), 1)
+        journal.apply(delivery(spark, first, first, second, second), 2)
+    assert shuffles == [1, 1]
+    assert rows_of(journal.read(), "entry_id", "delivery") == [(first["entry_id"], 1), (second["entry_id"], 2)]
+
+
+def test_a_large_month_is_sorted_by_as_many_tasks_as_its_size_asks_for(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("deskmetrics.plans.incremental.journal.ENTRIES_PER_TASK", 10_000)
+    ids = spark.range(300_000).selectExpr("id % 200000 AS entry_id")
+    entries = ids.crossJoin(delivery(spark, entry("t", "09:00", EDITED)).drop("entry_id"))
+    DecodedJournal(spark, str(tmp_path)).apply(entries, 1)
+    sizes = [pq.read_metadata(path).num_rows for path in files_in(tmp_path / "decoded_journal")]
+    assert sum(sizes) == 200_000 and max(sizes) < 20_000
+
+
+def test_a_flood_of_copies_is_merged_before_it_meets_in_one_task(spark, tmp_path, as_if_huge):
+    flood, other = entry("t", "09:00", EDITED), entry("t", "09:00", EDITED)
+    journal = DecodedJournal(spark, str(tmp_path))
+    with shuffles_into("decoded_journal", "object_id") as shuffles:
+        journal.apply(delivery(spark, other, *[flood] * 100), 1)
+    assert shuffles == [2]
+    assert rows_of(journal.read(), "entry_id") == [(flood["entry_id"],), (other["entry_id"],)]
+
+
+def test_a_stopped_delivery_is_completed_and_one_out_of_order_is_refused(spark, tmp_path, monkeypatch):
+    first, second = entry("t", "09:00", EDITED), entry("t", "10:00", EDITED)
+    journal = DecodedJournal(spark, str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("deskmetrics.sources.stored.KeyedTable.upsert", stop)
+        journal.apply(delivery(spark, first), 2)
+    journal.apply(delivery(spark, first), 2)
+    with pytest.raises(ValueError, match="must rise"):
+        journal.apply(delivery(spark, second), 1)
+    journal.apply(delivery(spark, first, second), 3)
+    assert rows_of(journal.read(), "entry_id", "delivery") == [(first["entry_id"], 2), (second["entry_id"], 3)]
+
+
 def test_a_delivery_writes_flags_only_for_the_tickets_it_touches(spark, make_desk, tmp_path):
     names = ["revised", "touched", "untouched"]
     states = [(name, 204) for name in names]
