@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from deskmetrics.functions.columns import ColumnOrName, column, differs, once
@@ -126,6 +126,10 @@ class OrderedGroups:
             per_group = per_group.withColumn(_SLICE, F.explode(self.hot.slices_of(self.keys)))
         return replace(self, sliced=self.sliced.join(per_group, self._partition, how))
 
+    def group_within_slices(self, *columns: ColumnOrName) -> GroupedData:
+        """Group by the keys and ``columns``, reusing the shuffle of a join. A hot group yields a row per slice."""
+        return self.sliced.groupBy(*self._partition, *columns)
+
     def distinct(self) -> OrderedGroups:
         """Keep one of the rows that are equal in key and order.
 

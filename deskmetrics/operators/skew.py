@@ -50,7 +50,7 @@ class HotGroups:
         The cuts are found by a binary search, one projection per step, which keeps it in generated code.
         """
         point, number = _point(keys, order[: self.cut_width]), F.col(name)
-        rows = rows.withColumn("_point", once(F.when(self._is_hot(keys), point)))
+        rows = rows.withColumn("_point", once(F.when(self.is_hot(keys), point)))
         rows = rows.withColumn(name, F.isnotnull("_point").cast("int"))
         for bit in reversed(range(self.cut_count.bit_length())):
             passed = F.col("_point") >= F.try_element_at(self.cuts, number + (2**bit - 1))
@@ -61,9 +61,10 @@ class HotGroups:
         """All slice numbers that the rows of a group can have."""
         ranges = F.from_json(F.lit(json.dumps(self.slice_ranges)), "map<string, array<int>>")
         own = ranges[_key_hash(keys).cast("string")]
-        return F.when(self._is_hot(keys), F.sequence(own[0], own[1])).otherwise(F.lit([0]))
+        return F.when(self.is_hot(keys), F.sequence(own[0], own[1])).otherwise(F.lit([0]))
 
-    def _is_hot(self, keys: Sequence[str]) -> Column:
+    def is_hot(self, keys: Sequence[str]) -> Column:
+        """Whether a row belongs to one of the oversized groups."""
         return _key_hash(keys).isin(*self.slice_ranges)
 
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskmetrics.functions.times import period_number
-from deskmetrics.operators.joins import broadcast_if_small
+from deskmetrics.operators.joins import broadcast_if_small, join_spread
 from deskmetrics.operators.ordered import ordered_groups
+from deskmetrics.operators.skew import find_hot_groups
 from deskmetrics.periods import DEFAULT_AS_OF
 from deskmetrics.plans.history.interactions import manual_entries, typed_objects
 from deskmetrics.session import checkpoint
@@ -67,9 +68,9 @@ class AgentSessions(LiveTable):
 
     Spark's session windows only emit a session once a watermark has ruled out late entries. Here none
     may be dropped, so a batch rebuilds the sessions that its interactions can reach and retracts those
-    that were joined to an earlier one. Interactions are kept per ticket and *cell*, a stretch of time as
-    long as the gap. A cell never straddles two sessions, so only cells need to be put in order, and even
-    an automation account has no more of them than the calendar.
+    that were joined to an earlier one. Interactions are kept as *visits* per ticket and *cell*, a stretch of
+    time as long as the gap. A cell never straddles two sessions, so of an account too busy for one task only
+    the cells need to be put in order, and it has no more of them than the calendar.
     """
 
     name = "agent_sessions"
@@ -102,60 +103,73 @@ class AgentSessions(LiveTable):
         self._visits.upsert(
             ordered_groups(rows, ["object_id"], ["at"])
             .join(typed_objects(self.desk))
-            .rows.groupBy("user_id", "object_id", period_number("at", self.gap).alias("cell"))
+            .group_within_slices("user_id", period_number("at", self.gap).alias("cell"))
             .agg(F.min("at").alias("first_at"), F.max("at").alias("last_at"), F.count("*").alias("interactions"))
             .withColumn("date", F.to_date("first_at")),
             batch,
         )
-        arrived = self._visits.changes(batch)
-        stored = self.sessions.read(batch - 1, among=arrived.select("user_id").distinct())
-        spans = checkpoint(self._spans_to_rebuild(arrived, stored))
-        days = spans.select(F.explode(F.sequence(F.to_date("since"), F.to_date("until"))).alias("date"), "user_id")
-        spans = broadcast_if_small(spans, spans.count())
-
-        rebuilt = self._sessions_within(spans, checkpoint(self._visits.read(batch, among=days)))
-        replaced = stored.join(spans, "user_id").where(F.col("session_start").between(F.col("since"), F.col("until")))
-        outcome = rebuilt.join(replaced.select(*self.sessions.keys), self.sessions.keys, "full")
-        self.sessions.upsert(outcome, batch, deleted=F.isnull("session_end"))
+        visits = self._visits.changes(batch).drop("deleted")
+        if self.sessions.last_batch(batch - 1) is not None:
+            reached = checkpoint(self._sessions_in_reach(visits, batch))
+            visits = visits.unionByName(self._reopened(reached, batch))
+        self.sessions.upsert(self._sessions_of(visits), batch, deleted=F.isnull("session_end"))
 
     def read(self):
         return self.sessions.read()
 
-    def _spans_to_rebuild(self, arrived: DataFrame, stored: DataFrame) -> DataFrame:
-        """Per agent, the span of the new interactions, widened to the stored sessions within reach of it."""
+    def _sessions_in_reach(self, arrived: DataFrame, batch: int) -> DataFrame:
+        """The stored sessions within a gap of the span of their agent's new visits."""
         gap, since, until = F.lit(self.gap), F.col("since"), F.col("until")
-        in_reach = (F.col("session_end") + gap >= since) & (F.col("session_start") - gap <= until)
+        spans = arrived.groupBy("user_id").agg(F.min("first_at").alias("since"), F.max("last_at").alias("until"))
+        spans = checkpoint(spans)
         return (
-            arrived.groupBy(F.col("user_id").alias("agent"))
-            .agg(F.min("first_at").alias("since"), F.max("last_at").alias("until"))
-            .join(stored, (F.col("agent") == F.col("user_id")) & in_reach, "left")
-            .groupBy(F.col("agent").alias("user_id"))
-            .agg(
-                F.min(F.least(since, "session_start")).alias("since"),
-                F.max(F.greatest(until, "session_end")).alias("until"),
-            )
+            self.sessions.read(batch - 1, among=spans.select("user_id"))
+            .join(broadcast_if_small(spans, spans.count()), "user_id")
+            .where((F.col("session_end") + gap >= since) & (F.col("session_start") - gap <= until))
+            .select(*self.sessions.keys, "session_end")
         )
 
-    def _sessions_within(self, spans: DataFrame, visits: DataFrame) -> DataFrame:
-        first_at, in_order = F.col("first_at"), Window.partitionBy("user_id").orderBy("cell")
-        visits = ordered_groups(visits, ["user_id"], ["cell", "object_id"]).join(spans).rows
-        visits = visits.where(first_at.between(F.col("since"), F.col("until")))
-        continues = first_at - F.lag("last_at").over(in_order) <= F.lit(self.gap)
-        cells = (
-            visits.groupBy("user_id", "cell")
-            .agg(F.min(first_at).alias("first_at"), F.max("last_at").alias("last_at"))
-            .withColumn("new_start", F.when(continues, None).otherwise(first_at))
-            .select("user_id", "cell", F.max("new_start").over(in_order).alias("session_start"))
-        )
+    def _reopened(self, sessions: DataFrame, batch: int) -> DataFrame:
+        """The stored visits of each agent's consecutive ``sessions``, and an empty visit at the start of each."""
+        start, end = F.col("session_start"), F.col("session_end")
+        days = sessions.select(F.explode(F.sequence(F.to_date(start), F.to_date(end))).alias("date"), "user_id")
+        spans = sessions.groupBy("user_id").agg(F.min(start).alias("since"), F.max(end).alias("until"))
+        nearby = checkpoint(self._visits.read(batch - 1, among=days))
+        empty = sessions.select("user_id", period_number(start, self.gap).alias("cell"), start.alias("first_at"))
         return (
-            visits.join(cells, ["user_id", "cell"])
-            .groupBy(*self.sessions.keys)
-            .agg(
-                F.max("last_at").alias("session_end"),
-                F.sum("interactions").alias("interactions"),
-                F.count_distinct("object_id").alias("tickets"),
-            )
+            join_spread(nearby, spans, ["user_id"], ["cell", "object_id"], sessions.count())
+            .where(F.col("first_at").between(F.col("since"), F.col("until")))
+            .select(*nearby.columns)
+            .unionByName(empty, allowMissingColumns=True)
+        )
+
+    def _sessions_of(self, visits: DataFrame) -> DataFrame:
+        """An ordinary agent's visits are shuffled once; those of a hot account learn their session from their cell."""
+        hot = find_hot_groups(visits, ["user_id"], [])
+        if not hot:
+            return self._totals(self._with_session_start(visits))
+        is_hot, cell = hot.is_hot(["user_id"]), ["user_id", "cell"]
+        busy = visits.where(is_hot)
+        cells = busy.groupBy(*cell).agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
+        placed = busy.join(self._with_session_start(cells).select(*cell, "session_start"), cell)
+        return self._totals(self._with_session_start(visits.where(~is_hot))).unionByName(self._totals(placed))
+
+    def _with_session_start(self, stretches: DataFrame) -> DataFrame:
+        first_at, in_order = F.col("first_at"), Window.partitionBy("user_id").orderBy("first_at")
+        latest = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        marked = stretches.withColumn("start", F.when(first_at - latest <= F.lit(self.gap), None).otherwise(first_at))
+        return marked.withColumn("session_start", F.max("start").over(in_order))
+
+    @staticmethod
+    def _totals(visits: DataFrame) -> DataFrame:
+        """An empty visit keeps its own start. Where no session begins there any more, it yields a row with no end."""
+        start = F.when(F.isnull("last_at"), F.col("first_at")).otherwise(F.col("session_start"))
+        totals = visits.groupBy("user_id", start.alias("session_start")).agg(
+            F.max("last_at").alias("session_end"),
+            F.sum("interactions").alias("interactions"),
+            F.count_distinct("object_id").alias("tickets"),
         )
+        return totals.withColumn("tickets", F.nullifzero("tickets"))
 
 
 def stream_agent_activity(

@@ -25,6 +25,7 @@ from tests.helpers import (
     rows_of,
     run,
     settings,
+    shuffles_into,
     spoil,
     stop,
     ticket,
@@ -99,6 +100,37 @@ def test_a_late_interaction_joins_two_sessions(spark, make_desk, tmp_path):
     ]
 
 
+def test_the_visits_of_ordinary_agents_are_shuffled_once_on_their_way_into_sessions(spark, make_desk, tmp_path):
+    sessions = AgentSessions(Desk(spark, make_desk(tickets=[ticket("a"), ticket("b")])), str(tmp_path))
+    with shuffles_into("sessions", "object_id") as shuffles:
+        deliver_entries(sessions, *(entry("a", time, EDITED, by="ann") for time in ("09:00", "09:29", "09:59")))
+        deliver_entries(sessions, entry("b", "09:01", EDITED, by="ann"), entry("a", "08:30", EDITED, by="ann"))
+    assert shuffles == [1, 1]
+    assert rows_of(sessions.sessions.changes(1)) == [
+        ("ann", at("08:30"), at("09:59"), 5, 2, False), ("ann", at("09:00"), None, None, None, True)
+    ]
+
+
+def test_new_visits_are_shuffled_once_even_where_nothing_can_be_broadcast(spark, make_desk, tmp_path, as_if_huge):
+    sessions = AgentSessions(Desk(spark, make_desk(tickets=[ticket("a"), ticket("b")])), str(tmp_path))
+    with shuffles_into("sessions", "object_id") as shuffles:
+        deliver_entries(sessions, entry("a", "09:00", EDITED, by="ann"), entry("b", "09:30", EDITED, by="ann"))
+    assert shuffles == [1]
+    assert rows_of(sessions.read()) == [("ann", at("09:00"), at("09:30"), 2, 2)]
+
+
+def test_sessions_of_a_hot_account_are_joined_across_midnight_like_any_other(spark, make_desk, tmp_path, as_if_huge):
+    names = [f"t{number}" for number in range(100)]
+    sessions = AgentSessions(Desk(spark, make_desk(tickets=[ticket(name) for name in names])), str(tmp_path))
+    before, between, after = "2024-01-31 23:30", "2024-02-01 00:00", "2024-02-01 00:30"
+    work = [("t0", "ann"), *((name, "robot") for name in names)]
+    deliver_entries(sessions, *(entry(name, time, EDITED, by=user) for name, user in work for time in (before, after)))
+    deliver_entries(sessions, *(entry("t1", between, EDITED, by=user) for user in ("ann", "robot")))
+    assert rows_of(sessions.read()) == [
+        ("ann", at(before), at(after), 3, 2), ("robot", at(before), at(after), 201, 100)
+    ]
+
+
 def test_inflow_counts_a_repeated_entry_once_and_sets_late_ones_aside(spark, make_desk, tmp_path):
     inflow, role = RoleInflow(Desk(spark, make_desk()), str(tmp_path)), guid(1)
     first = entry("a", "09:10", FORWARDED_TO_ROLE, role)
