Stop rereading each batch to size it in stream_agent_sessions

Symptom: Every batch read its log three times and its new visits up to four times, and rebuilt the reopened visits three times, mostly just to count rows and find hot tickets and accounts.
Evidence: On a journal of 2.44 million rows the job read 20.87 million rows in 67 scans and 98 stages; 3.97 million of those rows went into the searches for hot groups.
Fix: Find hot tickets in as few of the hash-partitioned log files as the estimate needs, find hot accounts from the per-agent counts, and count checkpoints while writing them. Every row is still processed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1814 -> 1314 s, shuffle 3.62 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 4.55 -> 3.98 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 5951 -> 4502 s, shuffle 21.24 -> 22.83 GB, spill 0.00 -> 0.00 GB, read 33.57 -> 30.57 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1946 -> 1829 s, shuffle 3.64 -> 3.65 GB, spill 0.00 -> 0.00 GB, read 5.06 -> 4.54 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 289 -> 289 MB.

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -105,11 +105,39 @@ def find_hot_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     return HotGroups(slice_ranges, literal, len(cuts), len(order), has_large_ties)
 
 
+def hot_groups_from_files(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> HotGroups:
+    """:func:`find_hot_groups` for distinct rows that were dealt to their files by a hash of all their columns.
+
+    Each such file holds a fair share of every group, so only as many are opened as the estimate needs.
+    """
+    names = sorted(path.rpartition("/")[2] for path in rows.inputFiles())
+    opened = names[:: _rows_per_sample(rows.sparkSession)]
+    if opened == names:
+        return find_hot_groups(rows, keys, order)
+    share = rows.where(rows.metadataColumn("_metadata")["file_name"].isin(opened))
+    return find_hot_groups(share, keys, order, row_weight=len(names) // len(opened))
+
+
+def hot_groups_from_counts(counts: DataFrame, keys: Sequence[str], count: str) -> HotGroups:
+    """:func:`find_hot_groups` for rows that have been counted by key already. The counts of one key add up.
+
+    Counts are rounded at random to whole samples, so that many small groups keep their share of the total.
+    """
+    weight = _rows_per_sample(counts.sparkSession)
+    scaled = counts.withColumn(count, (F.col(count) / weight + F.rand(seed=0)).cast("int"))
+    return find_hot_groups(scaled.select(*keys, F.explode(F.array_repeat(F.lit(0), F.col(count)))), keys, [], weight)
+
+
 def one_partition_per_core(rows: DataFrame) -> DataFrame:
     """For sketches that meet in one task: each core merges its share first, so more data brings no more of them."""
     return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
 
 
+def _rows_per_sample(spark: SparkSession) -> int:
+    """How many rows one sampled row may stand for, if the smallest slice is still to get its samples."""
+    return max(int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS))) // SAMPLES_PER_SLICE, 1)
+
+
 def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *keys)
 

@@ -3,7 +3,8 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from deskmetrics.sources.folders import make_temporary_folder
 
@@ -65,6 +66,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def counted_checkpoint(rows: DataFrame) -> tuple[DataFrame, int]:
+    """A :func:`checkpoint` and the number of its rows, which are counted as they are written."""
+    written = Observation()
+    kept = checkpoint(rows.observe(written, F.count("*").alias("rows")))
+    return kept, written.get["rows"]
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, as a Parquet table in the shared folder that lasts until the application ends.
 

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from deskmetrics.functions.times import period_number
 from deskmetrics.operators.joins import broadcast_if_small, join_spread
 from deskmetrics.operators.ordered import ordered_groups
-from deskmetrics.operators.skew import find_hot_groups
+from deskmetrics.operators.skew import HotGroups, hot_groups_from_counts, hot_groups_from_files
 from deskmetrics.periods import DEFAULT_AS_OF
 from deskmetrics.plans.history.interactions import manual_entries, typed_objects
-from deskmetrics.session import checkpoint
+from deskmetrics.session import checkpoint, counted_checkpoint
 from deskmetrics.sources.desk import Desk, Source
 from deskmetrics.sources.stored import KeyedTable
 from deskmetrics.streaming.live import LiveTable, first_seen
@@ -100,8 +100,9 @@ class AgentSessions(LiveTable):
         return first_seen(entries.toDF(*self.log.columns))
 
     def apply(self, rows, batch):
+        busy_tickets = hot_groups_from_files(rows, ["object_id"], ["at"])
         self._visits.upsert(
-            ordered_groups(rows, ["object_id"], ["at"])
+            ordered_groups(rows, ["object_id"], ["at"], busy_tickets)
             .join(typed_objects(self.desk))
             .group_within_slices("user_id", period_number("at", self.gap).alias("cell"))
             .agg(F.min("at").alias("first_at"), F.max("at").alias("last_at"), F.count("*").alias("interactions"))
@@ -109,43 +110,52 @@ class AgentSessions(LiveTable):
             batch,
         )
         visits = self._visits.changes(batch).drop("deleted")
+        spans, n_agents = counted_checkpoint(
+            visits.groupBy("user_id").agg(
+                F.min("first_at").alias("since"), F.max("last_at").alias("until"), F.count("*").alias("visits")
+            )
+        )
+        loads = spans.select("user_id", "visits")
         if self.sessions.last_batch(batch - 1) is not None:
-            reached = checkpoint(self._sessions_in_reach(visits, batch))
-            visits = visits.unionByName(self._reopened(reached, batch))
-        self.sessions.upsert(self._sessions_of(visits), batch, deleted=F.isnull("session_end"))
+            reached, n_reached = counted_checkpoint(self._sessions_in_reach(spans, n_agents, batch))
+            nearby = checkpoint(self._visits_near(reached, batch))
+            visits = visits.unionByName(self._reopened(reached, n_reached, nearby))
+            loads = loads.union(nearby.select("user_id", F.lit(1)))
+        hot_accounts = hot_groups_from_counts(loads, ["user_id"], "visits")
+        self.sessions.upsert(self._sessions_of(visits, hot_accounts), batch, deleted=F.isnull("session_end"))
 
     def read(self):
         return self.sessions.read()
 
-    def _sessions_in_reach(self, arrived: DataFrame, batch: int) -> DataFrame:
+    def _sessions_in_reach(self, spans: DataFrame, n_agents: int, batch: int) -> DataFrame:
         """The stored sessions within a gap of the span of their agent's new visits."""
         gap, since, until = F.lit(self.gap), F.col("since"), F.col("until")
-        spans = arrived.groupBy("user_id").agg(F.min("first_at").alias("since"), F.max("last_at").alias("until"))
-        spans = checkpoint(spans)
         return (
             self.sessions.read(batch - 1, among=spans.select("user_id"))
-            .join(broadcast_if_small(spans, spans.count()), "user_id")
+            .join(broadcast_if_small(spans, n_agents), "user_id")
             .where((F.col("session_end") + gap >= since) & (F.col("session_start") - gap <= until))
             .select(*self.sessions.keys, "session_end")
         )
 
-    def _reopened(self, sessions: DataFrame, batch: int) -> DataFrame:
-        """The stored visits of each agent's consecutive ``sessions``, and an empty visit at the start of each."""
+    def _visits_near(self, sessions: DataFrame, batch: int) -> DataFrame:
+        """Each agent's stored visits on the days of their ``sessions``."""
+        days = F.sequence(F.to_date("session_start"), F.to_date("session_end"))
+        return self._visits.read(batch - 1, among=sessions.select(F.explode(days).alias("date"), "user_id"))
+
+    def _reopened(self, sessions: DataFrame, n_sessions: int, nearby: DataFrame) -> DataFrame:
+        """The ``nearby`` visits in each agent's consecutive ``sessions``, and an empty visit at the start of each."""
         start, end = F.col("session_start"), F.col("session_end")
-        days = sessions.select(F.explode(F.sequence(F.to_date(start), F.to_date(end))).alias("date"), "user_id")
         spans = sessions.groupBy("user_id").agg(F.min(start).alias("since"), F.max(end).alias("until"))
-        nearby = checkpoint(self._visits.read(batch - 1, among=days))
         empty = sessions.select("user_id", period_number(start, self.gap).alias("cell"), start.alias("first_at"))
         return (
-            join_spread(nearby, spans, ["user_id"], ["cell", "object_id"], sessions.count())
+            join_spread(nearby, spans, ["user_id"], ["cell", "object_id"], n_sessions)
             .where(F.col("first_at").between(F.col("since"), F.col("until")))
             .select(*nearby.columns)
             .unionByName(empty, allowMissingColumns=True)
         )
 
-    def _sessions_of(self, visits: DataFrame) -> DataFrame:
+    def _sessions_of(self, visits: DataFrame, hot: HotGroups) -> DataFrame:
         """An ordinary agent's visits are shuffled once; those of a hot account learn their session from their cell."""
-        hot = find_hot_groups(visits, ["user_id"], [])
         if not hot:
             return self._totals(self._with_session_start(visits))
         is_hot, cell = hot.is_hot(["user_id"]), ["user_id", "cell"]

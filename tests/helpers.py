@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from deskmetrics.definitions import sql_definition
+from deskmetrics.operators import ordered, skew
 from deskmetrics.operators.joins import BROADCAST_ROWS_SETTING
 from deskmetrics.operators.skew import SLICE_ROWS_SETTING
 from deskmetrics.sources.desk import SCHEMAS
@@ -157,6 +158,19 @@ def shuffles_into(table: str, column: str):
         yield counts
 
 
+@contextmanager
+def rows_searched_for_hot_groups():
+    """Yield a dict that gets, by group key, the number of rows in each table that is searched for hot groups."""
+    sizes, find = {}, skew.find_hot_groups
+
+    def counting(rows, keys, *arguments, **options):
+        sizes.setdefault(keys[0], []).append(rows.count())
+        return find(rows, keys, *arguments, **options)
+
+    with patch.object(skew, "find_hot_groups", counting), patch.object(ordered, "find_hot_groups", counting):
+        yield sizes
+
+
 def stop(*_arguments, **_options):
     """Stands in for a step during which the application is stopped."""
     raise InterruptedError

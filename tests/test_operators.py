@@ -17,9 +17,9 @@ from deskmetrics.operators.markov import expected_totals
 from deskmetrics.operators.ordered import Following, Latest, Position, Previous, RunningSum, ordered_groups
 from deskmetrics.operators.overlap import crowd_candidates, overlapping_members
 from deskmetrics.operators.ranking import exact_percentiles
-from deskmetrics.operators.skew import find_hot_groups
+from deskmetrics.operators.skew import find_hot_groups, hot_groups_from_counts, hot_groups_from_files
 from deskmetrics.sources.desk import Desk
-from tests.helpers import frame, plan_of, rows_of, settings
+from tests.helpers import files_in, frame, plan_of, rows_of, settings, spoil
 
 
 def test_a_hot_group_is_cut_evenly_even_if_all_its_rows_share_one_instant(spark, as_if_huge):
@@ -56,6 +56,26 @@ def test_small_groups_are_left_alone(spark):
     assert not find_hot_groups(spark.range(400_000).withColumn("key", F.col("id") % 1_000), ["key"], ["id"])
 
 
+def test_one_hashed_file_is_enough_to_cut_a_hot_group_evenly(spark, tmp_path):
+    rows = spark.range(1_000_000).withColumn("key", F.when(F.col("id") >= 800_000, -1).otherwise(F.col("id") % 1_000))
+    rows.repartition(8, *rows.columns).write.parquet(str(tmp_path / "rows"))
+    spoil(sorted(files_in(tmp_path))[1:])
+    hot = hot_groups_from_files(spark.read.schema(rows.schema).parquet(str(tmp_path / "rows")), ["key"], ["id"])
+    slices = hot.with_slice(rows, ["key"], ["id"], "slice").where("slice > 0").groupBy("key", "slice").count().collect()
+    assert {row.key for row in slices} == {-1}
+    assert max(row["count"] for row in slices) < 100_000
+
+
+def test_a_hot_group_is_found_from_its_counts_however_they_are_split(spark):
+    ordinary = spark.range(10_000).select(F.col("id").alias("key"), F.lit(50).alias("size"))
+    at_once = spark.range(1).select(F.lit(-1), F.lit(200_000))
+    singly = spark.range(200_000).select(F.lit(-2), F.lit(1))
+    counts = ordinary.union(at_once).union(singly)
+    hot = hot_groups_from_counts(counts, ["key"], "size")
+    assert rows_of(counts.where(hot.is_hot(["key"])).select("key").distinct()) == [(-2,), (-1,)]
+    assert not hot_groups_from_counts(ordinary, ["key"], "size")
+
+
 def test_scans_over_slices_equal_scans_over_whole_groups(spark, as_if_huge):
     random = Random(1)
     rows = [(random.choice("aaaabbcdefgh"), time, random.choice([time] + [None] * 60)) for time in range(600)]

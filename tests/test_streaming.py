@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from deskmetrics import Desk
 from deskmetrics.codes import ACCEPTED, EDITED, FORWARDED_TO_ROLE
+from deskmetrics.plans.history.interactions import INTERACTION
 from deskmetrics.sources.desk import SCHEMAS
 from deskmetrics.sources.page_files import stream_page_files, write_page_files
 from deskmetrics.streaming.agents import AgentActivity, AgentSessions
@@ -23,6 +24,7 @@ from tests.helpers import (
     guid,
     pages,
     rows_of,
+    rows_searched_for_hot_groups,
     run,
     settings,
     shuffles_into,
@@ -131,6 +133,23 @@ def test_sessions_of_a_hot_account_are_joined_across_midnight_like_any_other(spa
     ]
 
 
+def test_sessions_do_not_read_a_whole_batch_again_to_find_its_hot_groups(spark, make_desk, tmp_path):
+    sessions = AgentSessions(Desk(spark, make_desk(tickets=[ticket("a")])), str(tmp_path))
+    with rows_searched_for_hot_groups() as searched:
+        deliver_entries(sessions, *(entry("a", "09:00", EDITED, by=f"user{number}") for number in range(400)))
+    assert 0 < sum(searched["object_id"]) < 100 and sum(searched["user_id"]) < 100
+    assert rows_of(sessions.read(), "interactions", "tickets") == [(1, 1)] * 400
+
+
+def test_sessions_pass_over_nulls_and_copies_and_a_batch_with_nothing_new(spark, make_desk, tmp_path):
+    sessions = AgentSessions(Desk(spark, make_desk(tickets=[ticket("a")])), str(tmp_path))
+    good = entry("a", "09:00", EDITED, by="ann")
+    for _ in range(2):
+        deliver_entries(sessions, good, good, *(good | {name: None} for name in INTERACTION))
+    assert rows_of(sessions.read()) == [("ann", at("09:00"), at("09:00"), 1, 1)]
+    assert sessions.sessions.has(1) and sessions.sessions.changes(1).isEmpty()
+
+
 def test_inflow_counts_a_repeated_entry_once_and_sets_late_ones_aside(spark, make_desk, tmp_path):
     inflow, role = RoleInflow(Desk(spark, make_desk()), str(tmp_path)), guid(1)
     first = entry("a", "09:10", FORWARDED_TO_ROLE, role)
