@@ -11,6 +11,7 @@ Learning-based Exact Set Similarity Search", 2021).
 """
 
 from fractions import Fraction
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskmetrics.llm.batches import map_batches
+from deskmetrics.llm.batches import map_batches, slices
 from deskmetrics.llm.cliques import central_sets
 from deskmetrics.llm.frames import DOC_TYPE, annotate, identity, lookup, texts_of, unused_name
 from deskmetrics.llm.shingles import LEVEL_SHIFT, frequency_levels, level_of, token_sets
@@ -262,7 +263,10 @@ def _meeting_groups(members: DataFrame, cliques: _Cliques, threshold: Fraction,
 
 
 def _matrix_rows(texts: DataFrame, members: DataFrame, pairs: DataFrame, width: int, levels: Broadcast) -> DataFrame:
-    """Each ``group`` that meets one, its ``clique`` and ``content``: the token union and the members' places in it."""
+    """Each ``group`` that meets one, its ``clique`` and ``content``: the token union and the members' places in it.
+
+    Most groups hold one or two texts, too few to repay a call of the tokeniser, so its slices span the groups.
+    """
     needed = pairs.select(F.explode(F.array("one", "other")).alias("group")).distinct()
     wanted = members.join(needed, "group", "left_semi").select("doc", "group", "clique", "set", "copies")
     gathered = (
@@ -271,12 +275,13 @@ def _matrix_rows(texts: DataFrame, members: DataFrame, pairs: DataFrame, width:
         .agg(F.collect_set(F.struct("set", "copies", "text")).alias("members"))
     )
 
-    def pack(group: pa.StructArray) -> dict:
-        tokens = token_sets(group.field("text"), width, levels.value)
+    def pack(group: pa.StructArray, tokens: list[np.ndarray]) -> dict:
         return pack_group(group.field("set").to_pylist(), group.field("copies").to_pylist(), tokens)
 
     def pack_all(batch: pa.RecordBatch) -> dict:
-        contents = [pack(group.values) for group in batch["members"]]
+        parts = slices([pa.RecordBatch.from_struct_array(batch["members"].flatten())])
+        sets = chain.from_iterable(token_sets(part["text"], width, levels.value) for part in parts)
+        contents = [pack(group.values, list(islice(sets, len(group)))) for group in batch["members"]]
         return {"group": batch["group"], "clique": batch["clique"], "content": contents}
 
     return map_batches(gathered, pack_all, f"group bigint, clique bigint, content {GROUP_TYPE}")

@@ -77,6 +77,31 @@ def test_links_into_and_around_a_clique_equal_brute_force(spark, request, huge):
     assert rows_of(linked, *RESULT) == by_brute_force(texts, 5, Fraction(4, 5))
 
 
+def test_small_groups_are_tokenised_together_and_keep_their_own_members(spark, monkeypatch):
+    def recording(rows, function, schema):
+        if "members" in rows.columns:
+            packing.extend((function, batch) for batch in rows.toArrow().combine_chunks().to_batches())
+        return map_batches(rows, function, schema)
+
+    def counting(texts, *others):
+        n_texts.append(len(texts))
+        return token_sets(texts, *others)
+
+    map_batches, token_sets, packing, n_texts = jaccard_join.map_batches, jaccard_join.token_sets, [], []
+    monkeypatch.setattr(jaccard_join, "map_batches", recording)
+    texts = [[*prose(n // 2, 60).split(), f"edit{n}"] for n in range(40)]
+    odd_rows = [(None, None), (40, ""), (41, "twice"), (41, "twice")]
+    linked = link_similar(documents(spark, [*enumerate(map(" ".join, texts)), *odd_rows]))
+    assert rows_of(linked, *RESULT) == [
+        (None, 0, None, 0), *by_brute_force(texts, 5, Fraction(4, 5)), (40, 0, 40, 0), (41, 1, 41, 0), (41, 1, 41, 0)
+    ]
+
+    monkeypatch.setattr(jaccard_join, "token_sets", counting)
+    for pack, batch in packing:
+        pack(batch)
+    assert n_texts == [40]
+
+
 def test_a_set_is_central_up_to_exactly_half_the_allowed_distance():
     assert [is_central(np.arange(size), np.arange(20), Fraction(4, 5)) for size in (18, 17)] == [True, False]
 
