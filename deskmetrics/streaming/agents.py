@@ -44,7 +44,8 @@ class AgentActivity(LiveTable):
     def apply(self, rows, batch):
         keys = self.days.keys
         timed = rows.withColumn("time", F.coalesce("at", F.col("date").cast("timestamp_ntz")))
-        on_typed_tickets = ordered_groups(timed, ["object_id"], ["time"]).join(typed_objects(self.desk)).rows
+        hot = hot_groups_from_files(timed, ["object_id"], ["time"])
+        on_typed_tickets = ordered_groups(timed, ["object_id"], ["time"], hot).join(typed_objects(self.desk)).rows
         added = on_typed_tickets.groupBy(*keys).agg(
             F.count("at").alias("interactions"),
             F.count_if(F.isnull("at")).alias("tickets"),

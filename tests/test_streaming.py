@@ -150,6 +150,23 @@ def test_sessions_pass_over_nulls_and_copies_and_a_batch_with_nothing_new(spark,
     assert sessions.sessions.has(1) and sessions.sessions.changes(1).isEmpty()
 
 
+def test_activity_does_not_read_a_whole_batch_again_to_find_its_hot_tickets(spark, make_desk, tmp_path):
+    activity = AgentActivity(Desk(spark, make_desk(tickets=[ticket("a")])), str(tmp_path))
+    with rows_searched_for_hot_groups() as searched:
+        deliver_entries(activity, *(entry("a", "09:00", EDITED, by=f"user{number}") for number in range(400)))
+    assert 0 < sum(searched["object_id"]) < activity.log.read().count() / 4
+    assert rows_of(activity.read(), "interactions", "tickets") == [(1, 1)] * 400
+
+
+def test_activity_passes_over_nulls_and_copies_and_a_batch_with_nothing_new(spark, make_desk, tmp_path):
+    activity = AgentActivity(Desk(spark, make_desk(tickets=[ticket("a")])), str(tmp_path))
+    good = entry("a", "09:00", EDITED, by="ann")
+    for _ in range(2):
+        deliver_entries(activity, good, good, *(good | {name: None} for name in INTERACTION))
+    assert rows_of(activity.read()) == [(at("09:00").date(), "ann", 1, 1, at("09:00"), at("09:00"))]
+    assert activity.days.has(1) and activity.days.changes(1).isEmpty()
+
+
 def test_inflow_counts_a_repeated_entry_once_and_sets_late_ones_aside(spark, make_desk, tmp_path):
     inflow, role = RoleInflow(Desk(spark, make_desk()), str(tmp_path)), guid(1)
     first = entry("a", "09:10", FORWARDED_TO_ROLE, role)
